@@ -1,0 +1,39 @@
+"""Folders of opaque files, as a table with one row per file."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlight.sources.filesystem import Location
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``uri`` and readable ``path`` of each file that Spark listed for a scan, empty ones included."""
+    uris = [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    listing = pa.table({"uri": pa.array(uris, pa.string()), "path": pa.array(map(unquote, uris), pa.string())})
+    return scan.sparkSession.createDataFrame(listing)
+
+
+def read_archive(spark: SparkSession, folders: Sequence[str], pattern: str = "*") -> DataFrame:
+    """``path``, ``modified_at`` and ``content`` of the files under ``folders`` whose names match.
+
+    Files are read by the executors, and only if the query needs their content. As in all Spark
+    file sources, names that start with ``_`` or ``.`` are hidden, and one file may have up to 2 GB.
+    """
+    scan = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(list(folders))
+    # The scan gives no row for an empty file, so those are taken from Spark's own listing.
+    empty = [row.path for row in listed_paths(scan).join(scan, "path", "left_anti").collect()]
+    modified = [Location(spark, path).status().modified_millis for path in empty]
+    empty_files = pa.table(
+        {
+            "path": pa.array(empty, pa.string()),
+            "modified_at": pa.array(modified, pa.timestamp("ms", "UTC")),
+            "content": pa.array([b""] * len(empty), pa.binary()),
+        }
+    )
+    files = scan.selectExpr("path", "modificationTime AS modified_at", "content")
+    return files.unionByName(spark.createDataFrame(empty_files)) if empty else files
