@@ -108,8 +108,8 @@ class Deliveries:
 
     def header_fields(self) -> DataFrame:
         """Each field of each well-formed header, with the standard column that it feeds."""
-        fed = F.expr("int(nullif(array_position(layout.positions, index), 0))")
-        target = F.when(F.col("layout.fault").isNull(), F.element_at(F.lit(list(self.export.columns)), fed))
+        fed = F.expr("int(array_position(layout.positions, index) - 1)")
+        target = F.when(F.col("layout.fault").isNull(), F.get(F.lit(list(self.export.columns)), fed))
         fields = self.files.selectExpr("file_id", "names", "layout", "posexplode(raw_names) AS (index, raw_name)")
         return fields.select(
             "file_id",
