@@ -17,6 +17,7 @@ from wardlight.functions import clinical
 from wardlight.functions.cells import null_if_missing, read_date, read_number, read_time, upper_stripped
 from wardlight.operators.columns import normalise_headers, with_standard_columns
 from wardlight.operators.dedup import first_of_equal_rows, first_per_key
+from wardlight.operators.frames import with_computed_once
 
 Reader = Callable[[Column], Column]
 
@@ -31,7 +32,7 @@ _FILE_POSITION = ("file_id", "line_no")
 
 
 def _read_gender(cell: Column) -> Column:
-    return upper_stripped(null_if_missing(cell))
+    return F.when(cell.isin("F", "M"), cell).otherwise(upper_stripped(null_if_missing(cell)))
 
 
 ADMISSION_READERS: Mapping[str, Reader] = {
@@ -120,7 +121,9 @@ def clean_admissions(raw: DataFrame) -> DataFrame:
     """
     typed = type_admissions(raw)
     position = [name for name in _FILE_POSITION if name in typed.columns]
-    return with_stay_measures(first_of_equal_rows(typed, data_columns(typed), ROW_ORDER, position))
+    # Nearly every report filters on the dates, and would otherwise read them again for each condition.
+    dated = with_computed_once(typed, d_o_a=F.col("d_o_a"), d_o_d=F.col("d_o_d"))
+    return with_stay_measures(first_of_equal_rows(dated, data_columns(typed), ROW_ORDER, position))
 
 
 def conform_admissions(raw: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ WHITE_SPACE = (
 # what lets a daily series of one ward or one patient be ordered within a single task.
 _YEAR = r"(?:2[01]\d\d|1[7-9]\d\d|167[89]|16[89]\d|22[0-5]\d|226[01])"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
-_SLASH_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
+_SLASH_DATE = rf"\d\d?/\d\d?/{_YEAR}"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 _TIME = rf"{_ISO_DATE}(?:[T ]{_CLOCK}{_ZONE}?)?"
@@ -80,10 +80,12 @@ def read_time(cell: Column) -> Column:
 
 def read_date(cell: Column, *, day_first: bool = True) -> Column:
     """``yyyy-MM-dd``, or a date with slashes: ``d/M/yyyy`` by default, else ``M/d/yyyy``."""
-    slashed = _whole_cell(_SLASH_DATE)
-    reordered = F.regexp_replace(cell, slashed, "$3-$2-$1" if day_first else "$3-$1-$2")
-    iso = F.when(cell.rlike(slashed), reordered).when(cell.rlike(_whole_cell(_ISO_DATE)), cell)
-    return iso.try_cast("date")
+    text = F.trim(cell)
+    first, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    second = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    reordered = F.concat_ws("-", year, *((second, first) if day_first else (first, second)))
+    iso = F.when(cell.rlike(_whole_cell(_SLASH_DATE)), reordered).when(cell.rlike(_whole_cell(_ISO_DATE)), text)
+    return F.try_to_date(iso)
 
 
 def upper_stripped(text: Column) -> Column:

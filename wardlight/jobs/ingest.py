@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from wardlight.analytics.cleaning import CLEANERS
 from wardlight.analytics.quality import Layer
 from wardlight.exports import EXPORTS
 from wardlight.operators.frames import row_counts, stack, union_all
-from wardlight.sources.deliveries import Deliveries
+from wardlight.session import run_together
+from wardlight.sources.deliveries import REJECT_COLUMNS, Deliveries
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import TableStore
 
@@ -28,17 +30,31 @@ def _counts_by_dataset(layers: Mapping[str, Layer]) -> DataFrame:
     return counts.groupBy("dataset").agg(*[F.max(name).alias(name) for name in layers])
 
 
+def save_snapshot(store: TableStore, delivered: Deliveries, load_id: str = "") -> tuple[DataFrame, DataFrame]:
+    """Parse the files once into ``raw_<dataset>`` and the quarantine ``rejected_<dataset>``, and return both.
+
+    With a ``load_id`` the records are appended, once only. Without one the tables are replaced.
+    """
+    raw, rejected = f"raw_{delivered.export.name}", f"rejected_{delivered.export.name}"
+    destination = F.when(F.col("reason").isNull(), raw).otherwise(rejected)
+    tables = {raw: delivered.raw_columns, rejected: REJECT_COLUMNS}
+    saved = store.save_divided(delivered.parsed(), destination, tables, load_id)
+    return saved[raw], saved[rejected]
+
+
 def extract(store: TableStore, deliveries: Sequence[Deliveries]) -> DataFrame:
-    """Save ``raw_<dataset>``, quarantine unreadable records in ``rejected_<dataset>``, and count both."""
+    """Save each export's snapshot, its rejects and, as ``files_<dataset>``, the path of each file id.
+
+    Returns the counts of all three.
+    """
     by_dataset = {delivered.export.name: delivered for delivered in deliveries}
-    saved = store.save_all(
-        {f"raw_{dataset}": delivered.accepted() for dataset, delivered in by_dataset.items()}
-        | {f"rejected_{dataset}": delivered.rejected() for dataset, delivered in by_dataset.items()}
-    )
+    listings = {f"files_{dataset}": delivered.files.drop("header") for dataset, delivered in by_dataset.items()}
+    snapshots = {dataset: partial(save_snapshot, store, delivered) for dataset, delivered in by_dataset.items()}
+    saved = run_together(store.spark, snapshots | {"listings": partial(store.save_all, listings)})
     layers = {
-        "files": {dataset: delivered.files for dataset, delivered in by_dataset.items()},
-        "rejected": {dataset: saved[f"rejected_{dataset}"] for dataset in by_dataset},
-        "snapshot_rows": {dataset: saved[f"raw_{dataset}"] for dataset in by_dataset},
+        "files": dict(zip(by_dataset, saved["listings"].values(), strict=True)),
+        "snapshot_rows": {dataset: saved[dataset][0] for dataset in by_dataset},
+        "rejected": {dataset: saved[dataset][1] for dataset in by_dataset},
     }
     return _counts_by_dataset(layers).selectExpr(
         "dataset", "files", "rejected + snapshot_rows AS records", "rejected", "snapshot_rows"

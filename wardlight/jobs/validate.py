@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardlight.analytics.validation import with_broken_rules
-from wardlight.sources.scratch import materialize
 from wardlight.sources.store import TableStore
 
 
@@ -16,9 +16,7 @@ def validate(store: TableStore, dataset: str, clean: DataFrame, rules: Mapping[s
 
     Quarantined rows keep all their columns and gain the list of their ``broken_rules``.
     """
-    judged = materialize(with_broken_rules(clean, rules))
-    tables = {
-        f"valid_{dataset}": judged.where("size(broken_rules) = 0").drop("broken_rules"),
-        f"quarantined_{dataset}": judged.where("size(broken_rules) > 0"),
-    }
-    return store.save_all(tables)[f"quarantined_{dataset}"]
+    valid, quarantined = f"valid_{dataset}", f"quarantined_{dataset}"
+    judged = with_broken_rules(clean, rules)
+    destination = F.when(F.size("broken_rules") == 0, valid).otherwise(quarantined)
+    return store.save_divided(judged, destination, {valid: clean.columns, quarantined: judged.columns})[quarantined]

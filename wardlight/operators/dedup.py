@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.operators.frames import union_all
 from wardlight.operators.joins import join_nulls_equal
 
 
@@ -44,3 +45,18 @@ def first_record_changes(
     displaced = matches.select(*keys, F.struct(*incoming.columns).alias("previous"))
     sorts_first = F.struct(*order) < F.struct(*[F.col("previous")[name].alias(name) for name in order])
     return join_nulls_equal(incoming, displaced, keys, "left").where(F.col("previous").isNull() | sorts_first)
+
+
+def newest_per_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Overlay the later parts on the first, which is usually far larger and so is only filtered.
+
+    Each part must be unique on ``keys``.
+    """
+    base, *later = parts
+    if not later:
+        return base
+    changes = later[0]
+    if len(later) > 1:
+        aged = union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(later)))
+        changes = first_per_key(aged, keys, ["_age"]).drop("_age")
+    return join_nulls_equal(base, changes, keys, "left_anti").unionByName(changes)

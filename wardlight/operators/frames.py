@@ -33,6 +33,15 @@ def fan_out(*variants: Mapping[str, Column | str | int | None]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns that are costly to compute and that later steps filter on.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, once
+    for each mention. It cannot do that with the output of a generator, so the columns go through one.
+    """
+    return df.select(*[name for name in df.columns if name not in columns], fan_out(columns))
+
+
 def constant_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
     """A table of a few literal rows, built without starting Python workers."""
     arrays = [F.lit(list(values)).alias(name) for name, values in zip(columns, zip(*rows), strict=True)]

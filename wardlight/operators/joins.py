@@ -21,13 +21,22 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table of flat columns and tell whether it is small enough to send to every executor."""
+    """Measure a table and tell whether it is small enough to send to every executor.
+
+    The planner goes by file sizes, which say little about a table that compresses well.
+    """
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *lengths])
+    texts = [f"`{name}`" for name, kind in df.dtypes if kind in ("string", "binary")]
+    texts += [f"to_json(`{name}`)" for name, kind in df.dtypes if kind.startswith(("struct", "array", "map"))]
+    row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *[f"coalesce(octet_length({text}), 0)" for text in texts]])
     return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """A saved table marked to be broadcast if it :func:`fits_broadcast`, and to be joined by shuffle if not."""
+    return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
+
+
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, *, small: bool | None = None) -> DataFrame:
     """Left-join facts to a dimension that is unique on ``key``, keeping every fact exactly once.
 

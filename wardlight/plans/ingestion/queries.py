@@ -19,9 +19,8 @@ log = logging.getLogger(__name__)
 
 
 def _read_files(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
-    delivered = inputs.deliveries(spark, data_dir, export)
-    inputs.output_store(spark).save(f"rejected_{export.name}", delivered.rejected())
-    return delivered.accepted().select("file_id", "line_no", *export.columns)
+    raw, _ = ingest.save_snapshot(inputs.output_store(spark), inputs.deliveries(spark, data_dir, export))
+    return raw.select("file_id", "line_no", *export.columns)
 
 
 def read_appointment_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from wardlight.exports import HAS_IDS, ROW_ORDER, Export
 from wardlight.functions.cells import null_if_missing
 from wardlight.functions.csv_text import is_well_formed, normalised_name, split_fields, split_lines, unescape
+from wardlight.operators.frames import with_computed_once
+from wardlight.operators.joins import broadcast_if_small
 from wardlight.operators.ordering import with_position
 from wardlight.sources.archive import listed_paths
 from wardlight.sources.scratch import materialize
@@ -26,13 +28,15 @@ _LINES_PER_SLICE = 4096
 # row_ord is the file id followed by the line number in this many decimal digits.
 _LINE_DIGITS = 12
 
+REJECT_COLUMNS = ("file_id", "line_no", "reason", "line")
+
 
 @dataclass(frozen=True)
 class Deliveries:
     """The files of one export, and their lines.
 
     Attributes:
-        files: One row per file: ``file_id``, ``path`` and its parsed header.
+        files: One row per file: ``file_id``, ``path`` and the ``header`` line, if it has one.
         records: One row per non-empty line after a header: ``file_id``, ``line_no``, ``line``
             and the ``layout`` of its file.
     """
@@ -44,14 +48,12 @@ class Deliveries:
     @classmethod
     def from_table(cls, table: DataFrame, export: Export, large_file_bytes: int = LARGE_FILE_BYTES) -> Deliveries:
         """Deliveries kept one per row, as ``file_id``, ``path`` and the whole ``content``."""
-
-        def parse_headers(files: DataFrame) -> DataFrame:
-            lines = files.select("file_id", "path", split_lines(F.col("content")).alias("lines"))
-            return _with_layout(lines.withColumn("header", F.expr("get(array_remove(lines, ''), 0)")), export)
+        lines = split_lines(F.col("content"))
 
         def records_of(files: DataFrame) -> DataFrame:
+            split = with_computed_once(files, lines=lines).withColumn("header", _first_filled(F.col("lines")))
             return (
-                parse_headers(files)
+                _with_layout(split, export)
                 .withColumn("header_line_no", F.expr("array_position(lines, header)"))
                 .selectExpr("file_id", "layout", "header_line_no", "posexplode(lines) AS (index, line)")
                 .where("index >= header_line_no AND line != ''")
@@ -60,118 +62,134 @@ class Deliveries:
 
         is_large = F.octet_length("content") > large_file_bytes
         spread = records_of(table.where(is_large)).repartition("file_id", F.expr(f"line_no div {_LINES_PER_SLICE}"))
-        return cls(export, parse_headers(table), records_of(table.where(~is_large)).unionByName(spread))
+        headers = table.select("file_id", "path", _first_filled(lines).alias("header"))
+        return cls(export, headers, records_of(table.where(~is_large)).unionByName(spread))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, export: Export, pattern: str = "*.csv") -> Deliveries:
         """Deliveries lying as files of any size under ``folder``, numbered from 1 in path order.
 
-        Large files are read in blocks by many tasks. A first pass counts the lines of each block
-        and finds the headers, so that the second can number lines without sorting them.
+        Large files are read in blocks by many tasks, and lines are numbered from the sizes of the
+        blocks without being sorted. The blocks are written out first, because a second scan could
+        cut them differently once the cluster has grown or shrunk.
         """
         text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-        lines = text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("counter"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        lines = materialize(
+            text.selectExpr(
+                "_metadata.file_path AS uri",
+                "_metadata.file_block_start AS block",
+                "monotonically_increasing_id() AS counter",
+                r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+            )
         )
         blocks = materialize(_describe_blocks(lines))
-        headers = blocks.groupBy("uri").agg(F.min("first_filled").alias("first_filled"))
-        numbered = with_position(listed_paths(text), ["path"], "file_id").join(headers, "uri", "left")
-        files = materialize(
-            _with_layout(
-                numbered.selectExpr(
-                    "file_id", "uri", "path", "first_filled.line_no AS header_line_no", "first_filled.line AS header"
-                ),
-                export,
-            )
+        headers = blocks.groupBy("uri").agg(F.min("first_filled").alias("first"))
+        files = (
+            with_position(listed_paths(text), ["path"], "file_id")
+            .join(headers, "uri", "left")
+            .selectExpr("file_id", "uri", "path", "first.line_no AS header_line_no", "first.line AS header")
         )
-        block_layouts = blocks.join(files, "uri").select("uri", "block", "shift", "file_id", "header_line_no", "layout")
+        layouts = _with_layout(files, export).select("uri", "file_id", "header_line_no", "layout")
+        block_layouts = materialize(blocks.drop("first_filled").join(layouts, "uri"))
         records = (
-            lines.join(materialize(block_layouts), ["uri", "block"])
+            lines.join(broadcast_if_small(block_layouts), ["uri", "block"])
             .withColumn("line_no", F.col("counter") + F.col("shift"))
             .where("line_no > header_line_no AND line != ''")
             .select("file_id", "line_no", "line", "layout")
         )
-        return cls(export, files, records)
+        return cls(export, files.select("file_id", "path", "header"), records)
+
+    @property
+    def raw_columns(self) -> tuple[str, ...]:
+        """The columns of the raw table: lineage, then the standard columns."""
+        return (ROW_ORDER, "file_id", "line_no", *([HAS_IDS] if self.export.ids else []), *self.export.columns)
+
+    def parsed(self) -> DataFrame:
+        """Every record: its cells if it can be read, or else the ``reason`` why not and the ``line`` itself."""
+        return with_computed_once(self.records, fields=_fields()).select(*_record_columns(self.export))
 
     def accepted(self) -> DataFrame:
         """The raw table: the standard columns as text, with missing cells null, plus lineage."""
-        ids = [f"layout.{HAS_IDS}"] if self.export.ids else []
-        order = F.expr(f"cast(file_id AS decimal(19)) * {10**_LINE_DIGITS}BD + line_no").alias(ROW_ORDER)
-        return self._judged().where("reason IS NULL").select(order, "file_id", "line_no", *ids, *_cells(self.export))
+        return self.parsed().where("reason IS NULL").select(*self.raw_columns)
 
     def rejected(self) -> DataFrame:
-        """Records that cannot be read: ``file_id``, ``line_no``, ``reason`` and the ``line`` itself."""
-        return self._judged().where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line")
+        """The records that cannot be read."""
+        return self.parsed().where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
     def header_fields(self) -> DataFrame:
         """Each field of each well-formed header, with the standard column that it feeds."""
         fed = F.expr("int(array_position(layout.positions, index) - 1)")
         target = F.when(F.col("layout.fault").isNull(), F.get(F.lit(list(self.export.columns)), fed))
-        fields = self.files.selectExpr("file_id", "names", "layout", "posexplode(raw_names) AS (index, raw_name)")
-        return fields.select(
-            "file_id",
-            F.expr("index + 1L AS position"),
-            "raw_name",
-            F.expr("names[index] AS normalised_name"),
-            F.expr("size(array_remove(names, names[index])) < size(names) - 1 AS collides"),
-            target.alias("target"),
-        )
-
-    def _judged(self) -> DataFrame:
-        line = F.col("line")
-        reason = F.coalesce(
-            F.col("layout.fault"),
-            F.when(F.col("fields").isNull(), "malformed_record"),
-            F.when(F.size("fields") > F.col("layout.width"), "too_many_fields"),
+        return (
+            _with_layout(self.files, self.export)
+            .selectExpr("file_id", "names", "layout", "posexplode(raw_names) AS (index, raw_name)")
+            .select(
+                "file_id",
+                F.expr("index + 1L AS position"),
+                "raw_name",
+                F.expr("names[index] AS normalised_name"),
+                F.expr("size(array_remove(names, names[index])) < size(names) - 1 AS collides"),
+                target.alias("target"),
+            )
         )
-        fields = F.when(is_well_formed(line), split_fields(line))
-        return self.records.withColumn("fields", _once(fields)).withColumn("reason", reason)
 
 
-def _once(value: Column) -> Column:
-    """``value`` behind a generator, which stops the optimizer from copying it into pushed-down filters."""
-    return F.explode(F.array(value))
+def _first_filled(lines: Column) -> Column:
+    return F.get(F.array_remove(lines, ""), 0)
 
 
 def _with_layout(files: DataFrame, export: Export) -> DataFrame:
     """Parse each ``header`` into ``raw_names``, normalised ``names`` and the file's ``layout``."""
-    header = F.col("header")
-    raw_names = F.when(is_well_formed(header), F.transform(split_fields(header), unescape))
-    return (
-        files.withColumn("raw_names", _once(raw_names))
-        .withColumn("names", F.transform("raw_names", normalised_name))
-        .withColumn("layout", _once(_layout(export)))
-    )
+    raw_names, names, layout = _header_columns(export)
+    return with_computed_once(with_computed_once(files, raw_names=raw_names).withColumn("names", names), layout=layout)
 
 
 @cache
-def _layout(export: Export) -> Column:
-    """A header's ``fault`` if any, its ``width``, and the field index of each standard column."""
+def _header_columns(export: Export) -> tuple[Column, Column, Column]:
+    """A layout holds the header's ``fault`` if any, its ``width``, and the field index of each standard column."""
 
     def position(column: str) -> str:
         found = [f"nullif(array_position(names, '{name}'), 0)" for name in export.names_of(column)]
         return f"int(coalesce({', '.join(found)}) - 1)"
 
-    fault = F.when(F.col("names").isNull(), "malformed_header").when(
-        F.size(F.array_distinct("names")) < F.size("names"), "repeated_header_name"
-    )
+    header = F.col("header")
+    raw_names = F.when(is_well_formed(header), F.transform(split_fields(header), unescape))
+    repeats_a_name = F.size(F.array_distinct("names")) < F.size("names")
+    fault = F.when(F.col("names").isNull(), "malformed_header").when(repeats_a_name, "repeated_header_name")
     has_ids = " OR ".join(f"{position(column)} IS NOT NULL" for column in export.ids) or "false"
-    return F.struct(
+    layout = F.struct(
         fault.alias("fault"),
         F.size("names").alias("width"),
         F.expr(f"array({', '.join(map(position, export.columns))})").alias("positions"),
         F.expr(has_ids).alias(HAS_IDS),
     )
+    return raw_names, F.transform("raw_names", normalised_name), layout
 
 
 @cache
-def _cells(export: Export) -> tuple[Column, ...]:
-    return tuple(
+def _fields() -> Column:
+    return F.when(is_well_formed(F.col("line")), split_fields(F.col("line")))
+
+
+@cache
+def _record_columns(export: Export) -> tuple[Column, ...]:
+    reason = F.coalesce(
+        F.col("layout.fault"),
+        F.when(F.col("fields").isNull(), "malformed_record"),
+        F.when(F.size("fields") > F.col("layout.width"), "too_many_fields"),
+    )
+    cells = [
         null_if_missing(unescape(F.expr(f"get(fields, layout.positions[{index}])"))).alias(column)
         for index, column in enumerate(export.columns)
+    ]
+    return (
+        F.expr(f"cast(file_id AS decimal(19)) * {10**_LINE_DIGITS}BD + line_no").alias(ROW_ORDER),
+        F.col("file_id"),
+        F.col("line_no"),
+        F.col(f"layout.{HAS_IDS}"),
+        *cells,
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
     )
 
 

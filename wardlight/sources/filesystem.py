@@ -40,8 +40,14 @@ class Location:
         """Sorted names of the folder's entries, hidden ones left out; none if it does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith("."))
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        # Joined in the JVM, because fetching each entry would cost a round trip of its own.
+        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith("."))
+
+    def ensure_folder(self) -> None:
+        self._fs.mkdirs(self._path)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -78,4 +84,4 @@ class Location:
     def _create_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self._path.toString())
-        self._fs.mkdirs(self._path)
+        self.ensure_folder()

@@ -24,14 +24,12 @@ _CSV_DIALECT = {
 }
 
 
-def write_files(df: DataFrame, path: str, file_format: str) -> None:
-    """Write ``df`` to a new folder, one file per task."""
-    if file_format == "parquet":
-        df.write.parquet(path)
-    elif file_format == "csv":
-        df.write.options(**_CSV_DIALECT).csv(path)
-    else:
+def write_files(df: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to a new folder, one file per task and partition."""
+    if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {FORMATS}")
+    options = _CSV_DIALECT if file_format == "csv" else {}
+    df.write.save(path, format=file_format, partitionBy=list(partition_by) or None, **options)
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType) -> DataFrame:

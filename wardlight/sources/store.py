@@ -2,12 +2,13 @@
 
 Each write goes to a new folder and then becomes visible through a small commit file::
 
-    <root>/<table>/v00000002-1f3a9c0e/part-*.parquet
+    <root>/<table>/20240701T020000-1f3a9c0e/part-*.parquet
     <root>/<table>/_commits/00000002_<load id>.json
 
 So a job that stops half-way leaves the previous table intact, a job may read the table it is
-replacing, and a load that is repeated can be recognised. Nothing is ever deleted; see
-:meth:`TableStore.superseded` for retention. Each table must have one writer at a time.
+replacing, and a load that is repeated can be recognised. Spark's ``overwrite`` mode gives none of
+these. Nothing is ever deleted; see :meth:`TableStore.superseded` for retention. Each table must
+have one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,21 +17,20 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlight.operators.dedup import first_per_key
-from wardlight.operators.frames import union_all
-from wardlight.operators.joins import join_nulls_equal
+from wardlight.operators.dedup import newest_per_key
 from wardlight.session import run_together
 from wardlight.sources.filesystem import Location
 from wardlight.sources.formats import read_files, write_files
 
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_DESTINATION = "saved_as"
 
 
 def checked_name(name: str) -> str:
@@ -48,28 +48,28 @@ class _Commit:
     file_format: str
     schema: dict
     whole: bool
-    keys: list[str]
+    keys: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
 class TableStore:
     """Saves and loads tables by name.
 
-    Args:
+    Attributes:
         spark: The session that reads the tables.
         root: Folder that holds them.
         file_format: ``parquet`` or ``csv``, for new writes. Tables in either can be loaded.
         max_upserts: How many upserts may pile up before the next one rewrites the whole table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", max_upserts: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.file_format = file_format
-        self.max_upserts = max_upserts
+    spark: SparkSession
+    root: str
+    file_format: str = "parquet"
+    max_upserts: int = 16
 
     def writing(self, file_format: str) -> TableStore:
         """The same tables, with new writes in another format."""
-        return TableStore(self.spark, self.root, file_format, self.max_upserts)
+        return replace(self, file_format=file_format)
 
     def exists(self, name: str) -> bool:
         return bool(self._commit_files(name))
@@ -78,19 +78,39 @@ class TableStore:
         """Whether a write labelled ``load_id`` has been committed to the table."""
         return self._commit_file_of(name, load_id) is not None
 
-    def save(self, name: str, df: DataFrame, load_id: str = "") -> DataFrame:
+    def save(self, name: str, df: DataFrame, load_id: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table by ``df`` and return it as read from storage."""
-        return self._write(name, df, load_id, whole=True)
+        folder = self._write(name, df, partition_by)
+        return self._publish(name, load_id, _Commit(folder, self.file_format, df.schema.jsonValue(), whole=True))
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Save independent tables side by side."""
         return run_together(self.spark, {name: partial(self.save, name, df) for name, df in tables.items()})
 
-    def append(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
-        """Add rows to the table, unless that load is already in; returns the load as stored."""
-        if file := self._commit_file_of(name, load_id):
-            return self._read(name, [self._commit(name, file)])
-        return self._write(name, rows, load_id, whole=False)
+    def save_divided(
+        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]], load_id: str = ""
+    ) -> dict[str, DataFrame]:
+        """Write each row to exactly one of several tables, in a single pass, and return what each one got.
+
+        Args:
+            destination: The name of a row's table.
+            tables: The columns of each table. The files of all lie in the first one's folder.
+            load_id: If given, the rows are appended as by :meth:`append`. Otherwise the tables are replaced.
+        """
+        parent = self._write(next(iter(tables)), rows.withColumn(_DESTINATION, destination), [_DESTINATION])
+        saved = {}
+        for name, columns in tables.items():
+            folder = f"{parent}/{_DESTINATION}={name}"
+            Location(self.spark, f"{self.root}/{folder}").ensure_folder()
+            schema = StructType([rows.schema[column] for column in columns]).jsonValue()
+            saved[name] = self._publish(name, load_id, _Commit(folder, self.file_format, schema, whole=not load_id))
+        return saved
+
+    def append(self, name: str, rows: DataFrame, load_id: str) -> None:
+        """Add rows to the table, unless that load is already in."""
+        if not self.has_load(name, load_id):
+            commit = _Commit(self._write(name, rows), self.file_format, rows.schema.jsonValue(), whole=False)
+            self._publish(name, load_id, commit)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], load_id: str) -> None:
         """Insert rows or replace those with the same ``keys``, unless that load is already in.
@@ -100,21 +120,25 @@ class TableStore:
         """
         if self.has_load(name, load_id):
             return
-        parts = [self._read(name, [commit]) for commit in self._current_commits(name)]
-        if len(parts) > self.max_upserts:
-            self._write(name, _newest_per_key([*parts, rows], keys), load_id, whole=True)
+        if len(self._current_commits(name)) > self.max_upserts:
+            self.save(name, newest_per_key([self.load(name), rows], keys), load_id)
         else:
-            self._write(name, rows, load_id, whole=False, keys=keys)
+            commit = _Commit(self._write(name, rows), self.file_format, rows.schema.jsonValue(), whole=False, keys=keys)
+            self._publish(name, load_id, commit)
 
     def load(self, name: str) -> DataFrame:
         """The table as of its latest commit."""
         commits = self._current_commits(name)
         if not commits:
             raise FileNotFoundError(f"No table {name!r} has been saved under {self.root}")
-        keys = commits[-1].keys
-        if keys:
-            return _newest_per_key([self._read(name, [commit]) for commit in commits], keys)
-        return self._read(name, commits)
+        if keys := commits[-1].keys:
+            return newest_per_key([self._read([commit]) for commit in commits], keys)
+        return self._read(commits)
+
+    def names(self) -> list[str]:
+        """The names of all saved tables."""
+        entries = Location(self.spark, self.root).names()
+        return [name for name in entries if _SAFE_NAME.fullmatch(name) and self.exists(name)]
 
     def create_views(self, names: Iterable[str]) -> None:
         """Make saved tables available to Spark SQL under their names."""
@@ -123,27 +147,45 @@ class TableStore:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table's current files."""
-        return [f"{self._path(name)}/{commit.folder}" for commit in self._current_commits(name)]
+        return self._folders(self._current_commits(name))
 
     def superseded(self, name: str) -> list[str]:
-        """Folders older than the current table, which a retention policy may expire."""
-        commits = self._current_commits(name)
-        oldest = commits[0].folder if commits else ""
-        entries = Location(self.spark, self._path(name)).names()
-        return [f"{self._path(name)}/{entry}" for entry in entries if entry.startswith("v") and entry < oldest]
+        """The folders of the table's earlier versions, which a retention policy may expire."""
+        earlier = self._commit_files(name)[: -len(self._current_commits(name))]
+        return self._folders([self._commit(name, file) for file in earlier])
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{checked_name(name)}"
+    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{checked_name(name)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().time_low:08x}"
+        write_files(df, f"{self.root}/{folder}", self.file_format, partition_by)
+        return folder
+
+    def _publish(self, name: str, load_id: str, commit: _Commit) -> DataFrame:
+        """Make a write visible, unless an earlier attempt at its load was; returns the one that counts."""
+        if load_id and (earlier := self._commit_file_of(name, load_id)):
+            return self._read([self._commit(name, earlier)])
+        file = f"{len(self._commit_files(name)) + 1:08d}_{load_id}.json"
+        Location(self.spark, f"{self._commit_folder(name)}/{file}").publish_text(json.dumps(asdict(commit)))
+        return self._read([commit])
+
+    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
+        latest = commits[-1]
+        return read_files(self.spark, self._folders(commits), latest.file_format, StructType.fromJson(latest.schema))
+
+    def _folders(self, commits: Sequence[_Commit]) -> list[str]:
+        return [f"{self.root}/{commit.folder}" for commit in commits]
+
+    def _commit_folder(self, name: str) -> str:
+        return f"{self.root}/{checked_name(name)}/_commits"
 
     def _commit_files(self, name: str) -> list[str]:
-        return Location(self.spark, f"{self._path(name)}/_commits").names()
+        return Location(self.spark, self._commit_folder(name)).names()
 
     def _commit_file_of(self, name: str, load_id: str) -> str | None:
         label = f"{checked_name(load_id)}.json"
         return next((file for file in self._commit_files(name) if file.partition("_")[2] == label), None)
 
     def _commit(self, name: str, file: str) -> _Commit:
-        return _Commit(**json.loads(Location(self.spark, f"{self._path(name)}/_commits/{file}").read_text()))
+        return _Commit(**json.loads(Location(self.spark, f"{self._commit_folder(name)}/{file}").read_text()))
 
     def _current_commits(self, name: str) -> list[_Commit]:
         """The last commit of the whole table and those after it, oldest first."""
@@ -153,28 +195,3 @@ class TableStore:
             if commits[-1].whole:
                 break
         return commits[::-1]
-
-    def _write(self, name: str, df: DataFrame, load_id: str, whole: bool, keys: Sequence[str] = ()) -> DataFrame:
-        version = f"{len(self._commit_files(name)) + 1:08d}"
-        commit_file = f"{self._path(name)}/_commits/{version}_{load_id and checked_name(load_id)}.json"
-        folder = f"v{version}-{uuid.uuid4().hex[:8]}"
-        commit = _Commit(folder, self.file_format, df.schema.jsonValue(), whole, list(keys))
-        write_files(df, f"{self._path(name)}/{folder}", self.file_format)
-        Location(self.spark, commit_file).publish_text(json.dumps(asdict(commit)))
-        return self._read(name, [commit])
-
-    def _read(self, name: str, commits: Sequence[_Commit]) -> DataFrame:
-        paths = [f"{self._path(name)}/{commit.folder}" for commit in commits]
-        return read_files(self.spark, paths, commits[-1].file_format, StructType.fromJson(commits[-1].schema))
-
-
-def _newest_per_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Overlay the later parts on the first, which is usually far larger and so is only filtered."""
-    base, *later = parts
-    if not later:
-        return base
-    changes = later[0]
-    if len(later) > 1:
-        aged = union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(later)))
-        changes = first_per_key(aged, keys, ["_age"]).drop("_age")
-    return join_nulls_equal(base, changes, keys, "left_anti").unionByName(changes)

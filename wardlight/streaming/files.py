@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.exports import EXPORTS, Export
+from wardlight.jobs.ingest import save_snapshot
 from wardlight.operators.frames import stack
-from wardlight.session import run_together
 from wardlight.sources.deliveries import Deliveries
 from wardlight.sources.store import TableStore
 from wardlight.streaming.batches import start_loads
@@ -21,13 +21,8 @@ def append_deliveries(export: Export, store: TableStore, files: DataFrame, load_
 
     The ledger counts what was written, so a file that it lists is fully in the snapshot.
     """
-    delivered = Deliveries.from_table(files, export)
-    outcomes = {"raw": delivered.accepted(), "rejected": delivered.rejected()}
-    written = run_together(
-        store.spark,
-        {layer: partial(store.append, f"{layer}_{export.name}", rows, load_id) for layer, rows in outcomes.items()},
-    )
-    entries = {layer: rows.select("file_id") for layer, rows in written.items()} | {"file": files.select("file_id", "path")}
+    raw, rejected = save_snapshot(store, Deliveries.from_table(files, export), load_id)
+    entries = {"raw": raw.select("file_id"), "rejected": rejected.select("file_id"), "file": files.drop("content")}
     ledger_rows = (
         stack(entries, "layer")
         .groupBy("file_id")
