@@ -32,7 +32,7 @@ def los_summary(admissions: DataFrame, name: str, group: Column) -> DataFrame:
 def los_by_age_band(admissions: DataFrame) -> DataFrame:
     """The summary for all eight age bands, empty ones included. Ages without a band are left out."""
     bands = constant_table(admissions.sparkSession, ["age_band"], zip(AGE_BANDS))
-    summary = los_summary(admissions, "age_band", age_band(F.col("age")))
+    summary = los_summary(admissions, "age_band", inpatient_label(age_band(F.col("age"))))
     return bands.join(F.broadcast(summary), "age_band", "left").fillna({"stays": 0})
 
 

@@ -16,6 +16,7 @@ from wardlight.operators.frames import fan_out
 from wardlight.operators.joins import fits_broadcast, join_dimension
 from wardlight.operators.ordering import with_position
 from wardlight.session import run_together
+from wardlight.sources.scratch import materialize
 
 # The model's inputs, in the order of the feature vector, and what it predicts.
 NUMERIC_FEATURES = (
@@ -35,8 +36,11 @@ LABEL = "no_show_flag"
 # Name of the level for a null category. Being a missing marker, it is never a real level.
 NULL_LEVEL = "nan"
 
-# Values are also measured at this scale, for columns whose squares would overflow a double.
-_SHRINK = 2.0**-600
+WEIGHT = "weight"
+"""How many appointments an *example* stands for. Everything that learns takes examples."""
+
+# Sums of squares give a variance to 12 digits as long as it is this large a share of them.
+_WELL_CONDITIONED = 1e-4
 
 
 def model_rows(appointments: DataFrame) -> DataFrame:
@@ -45,43 +49,64 @@ def model_rows(appointments: DataFrame) -> DataFrame:
     return appointments.where(f"{LABEL} IS NOT NULL AND ({any_feature})")
 
 
+def counted_examples(rows: DataFrame, *keys: str) -> DataFrame:
+    """One example per distinct combination of features, label and ``keys``, written out.
+
+    The features are days, years and flags, so the combinations level off as the table grows, and
+    the many passes of a fit cost far less than passes over the rows would.
+    """
+    return materialize(rows.groupBy(*keys, *FEATURES, LABEL).agg(F.count("*").alias(WEIGHT)))
+
+
+def single_examples(rows: DataFrame) -> DataFrame:
+    """Each row as an example of its own, for learners that take too few passes to repay the counting."""
+    return rows.withColumn(WEIGHT, F.lit(1))
+
+
 class Scale(NamedTuple):
     """How one numeric feature is standardised. Without a ``mean``, it had no values to learn from."""
 
     mean: float | None
     deviation: float
 
-    def apply(self, name: str) -> Column:
+    def sql(self, name: str) -> str:
         """The standardised column. A null takes the mean and so becomes 0."""
-        if self.mean is None:
-            return F.lit(0.0)
-        return F.expr(f"coalesce(({name} - ({self.mean!r}D)) / {self.deviation!r}D, 0D)")
+        return "0D" if self.mean is None else f"coalesce(({name} - ({self.mean!r}D)) / {self.deviation!r}D, 0D)"
+
+
+def _moments(examples: DataFrame, units: Mapping[str, Scale]) -> dict[str, list[float | None]]:
+    """Each feature's minimum and maximum, and its weighted mean and mean square in the given units."""
+    measures = []
+    for name, unit in units.items():
+        value, filled = unit.sql(name), f"sum(if({name} IS NULL, NULL, {WEIGHT}))"
+        means = f"sum({WEIGHT} * {value}) / {filled}, sum({WEIGHT} * {value} * {value}) / {filled}"
+        measures.append(f"array(min({name}), max({name}), {means}) AS {name}")
+    return examples.selectExpr(*measures).first().asDict() if measures else {}
 
 
-def fit_scales(rows: DataFrame) -> dict[str, Scale]:
+def fit_scales(examples: DataFrame) -> dict[str, Scale]:
     """Mean and population deviation of each numeric feature; a constant one is divided by 1.
 
-    MLlib's scaler is of no use here: it takes the sample deviation and cannot skip nulls.
+    MLlib's scaler takes the sample deviation and cannot skip nulls, and ``stddev_pop`` takes no
+    weights. A feature whose squares overflow or swamp its variance is measured again within its range.
     """
-    measures = [
-        f"array(min({name}), max({name}), avg({name}), stddev_pop({name}),"
-        f" avg({name} * {_SHRINK!r}D), stddev_pop({name} * {_SHRINK!r}D)) AS {name}"
-        for name in NUMERIC_FEATURES
-    ]
-    scales = {}
-    for name, (low, high, mean, deviation, *shrunk) in rows.selectExpr(*measures).first().asDict().items():
+    scales, ranges = {}, {}
+    for name, (low, high, mean, square) in _moments(examples, dict.fromkeys(NUMERIC_FEATURES, Scale(0.0, 1.0))).items():
         if low == high:
             scales[name] = Scale(low, 1.0)
-        elif math.isfinite(mean + deviation):
-            scales[name] = Scale(mean, deviation or 1.0)
+        elif square - mean * mean > _WELL_CONDITIONED * square:
+            scales[name] = Scale(mean, math.sqrt(square - mean * mean))
         else:
-            scales[name] = Scale(*(value / _SHRINK for value in shrunk))
-    return scales
+            ranges[name] = Scale(low / 2 + high / 2, high / 2 - low / 2 or 1.0)
+    for name, (_, _, mean, square) in _moments(examples, ranges).items():
+        middle, reach = ranges[name]
+        scales[name] = Scale(middle + reach * mean, reach * math.sqrt(max(square - mean * mean, 0.0)) or 1.0)
+    return {name: scales[name] for name in NUMERIC_FEATURES}
 
 
 def standardise(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """``df`` with its numeric features replaced by their standardised values."""
-    return df.withColumns({name: scale.apply(name) for name, scale in scales.items()})
+    return df.withColumns({name: F.expr(scale.sql(name)) for name, scale in scales.items()})
 
 
 def level_name(category: str) -> Column:
@@ -89,7 +114,7 @@ def level_name(category: str) -> Column:
     return F.expr(f"concat('{category}_', coalesce({category}, '{NULL_LEVEL}'))")
 
 
-def fit_levels(rows: DataFrame) -> DataFrame:
+def fit_levels(examples: DataFrame) -> DataFrame:
     """One row per level: ``category``, ``feature``, vector ``index``, ``rows`` and ``no_shows``.
 
     Levels follow the numeric features, in code point order within their category, null last.
@@ -102,9 +127,9 @@ def fit_levels(rows: DataFrame) -> DataFrame:
         ]
     )
     levels = (
-        rows.select(occurrences, LABEL)
+        examples.select(occurrences, LABEL, WEIGHT)
         .groupBy("rank", "category", "is_null", "feature")
-        .agg(F.count("*").alias("rows"), F.expr(f"count_if({LABEL} = 1) AS no_shows"))
+        .agg(F.sum(WEIGHT).alias("rows"), F.expr(f"sum(if({LABEL} = 1, {WEIGHT}, 0)) AS no_shows"))
     )
     numbered = with_position(levels, ["rank", "is_null", "feature"], "index", start=len(NUMERIC_FEATURES))
     return numbered.drop("rank", "is_null")
@@ -137,10 +162,10 @@ class FeatureEncoder:
     small: bool
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> FeatureEncoder:
-        """Learn from labelled rows, which are read twice."""
-        spark = rows.sparkSession
-        learnt = run_together(spark, {"scales": partial(fit_scales, rows), "levels": partial(fit_levels, rows)})
+    def fit(cls, examples: DataFrame) -> FeatureEncoder:
+        """Learn from examples, which are read twice."""
+        spark = examples.sparkSession
+        learnt = run_together(spark, {"scales": partial(fit_scales, examples), "levels": partial(fit_levels, examples)})
         levels = learnt["levels"]
         per_category = levels.groupBy("category").agg(
             F.count("*").alias("levels"), F.expr("min(struct(-rows, index)).index AS baseline")

@@ -1,4 +1,4 @@
-"""Unpenalised logistic regression with MLlib, with standard errors where they exist."""
+"""Logistic regression with MLlib, with standard errors where they exist."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,28 +36,32 @@ class LogisticFit:
     standard_errors: np.ndarray
 
 
-def fit_logistic(examples: DataFrame, width: int) -> LogisticFit:
+def fit_logistic(examples: DataFrame, width: int, ridge: float = 0.0) -> LogisticFit:
     """Maximum-likelihood fit, with an intercept, to rows of ``features``, ``label`` and ``weight``.
 
     Reweighted least squares comes first: it needs some six passes over the data where L-BFGS
     needs dozens, and it yields standard errors. L-BFGS takes over when the design is too wide for
     it, or when it does not converge because some combination of features separates the classes.
+    A fit with a ``ridge`` penalty also goes to L-BFGS, since Wald errors do not hold for it.
     """
     coefficients, errors = np.full(width, np.nan), np.full(width, np.nan)
     with cached(examples.select("features", "label", "weight")) as rows:
         positives, negatives = rows.selectExpr("sum(weight * label)", "sum(weight * (1 - label))").first()
         if not positives or not negatives:
             return LogisticFit(CERTAIN_LOGIT * (bool(positives) - bool(negatives)), coefficients, errors)
-        [spread] = rows.select(Summarizer.metrics("min", "max", "std").summary(F.col("features"), F.col("weight"))).first()
+        summary = Summarizer.metrics("min", "max", "std").summary(F.col("features"), F.col("weight"))
+        [spread] = rows.select(summary).first()
         varying = np.flatnonzero(spread["min"].toArray() < spread["max"].toArray())
         if not varying.size:
             return LogisticFit(math.log(positives / negatives), coefficients, errors)
 
         sliced = VectorSlicer(inputCol="features", outputCol="varying", indices=varying.tolist()).transform(rows)
         with cached(sliced.selectExpr("varying AS features", "label", "weight")) as design:
-            model, model_errors = _fit_newton(design) if varying.size <= _NEWTON_MAX_FEATURES else (None, None)
+            suits_newton = not ridge and varying.size <= _NEWTON_MAX_FEATURES
+            model, model_errors = _fit_newton(design) if suits_newton else (None, None)
             if model is None:
-                model = LogisticRegression(weightCol="weight", maxIter=_LBFGS_MAX_ITERATIONS, tol=1e-9).fit(design)
+                lbfgs = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=_LBFGS_MAX_ITERATIONS, tol=1e-9)
+                model = lbfgs.fit(design)
 
     coefficients[varying] = model.coefficients.toArray()
     if model_errors is not None:
@@ -67,10 +71,10 @@ def fit_logistic(examples: DataFrame, width: int) -> LogisticFit:
     return LogisticFit(model.intercept, coefficients, errors)
 
 
-def _fit_newton(design: DataFrame):
+def _fit_newton(design: DataFrame) -> tuple[GeneralizedLinearRegressionModel | None, np.ndarray | None]:
     """The converged model, if any, and its standard errors, if the normal equations were regular."""
-    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=_NEWTON_MAX_ITERATIONS, tol=1e-4)
-    model = estimator.fit(design)
+    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-4)
+    model = estimator.setMaxIter(_NEWTON_MAX_ITERATIONS).fit(design)
     summary = model.summary
     if summary.numIterations >= _NEWTON_MAX_ITERATIONS or not np.isfinite(model.coefficients.toArray()).all():
         return None, None

@@ -1,7 +1,4 @@
-"""The logistic no-show model: fitting, scoring, explaining, saving and evaluating it.
-
-Fitting takes several passes over the clean appointments, so pass a saved table.
-"""
+"""The logistic no-show model: fitting, scoring, explaining, saving and evaluating it."""
 
 from __future__ import annotations
 
@@ -21,8 +18,10 @@ from wardlight.models.features import (
     FEATURES,
     LABEL,
     NUMERIC_FEATURES,
+    WEIGHT,
     FeatureEncoder,
     Scale,
+    counted_examples,
     model_rows,
     standardise,
     with_level_values,
@@ -54,32 +53,40 @@ class NoShowModel:
 
     terms: DataFrame
     intercept: float
-    slopes: Mapping[str, tuple[float, Scale]]
+    slopes: Mapping[str, float]
+    scales: Mapping[str, Scale]
     small: bool
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> NoShowModel:
-        """Learn scaling, levels and coefficients from :func:`model_rows`, which are read three times.
+    def fit(cls, appointments: DataFrame, ridge: float = 0.0) -> NoShowModel:
+        """Learn from all model rows of the clean appointments, which are read once."""
+        return cls.fit_examples(counted_examples(model_rows(appointments)), ridge)
+
+    @classmethod
+    def fit_examples(cls, examples: DataFrame, ridge: float = 0.0) -> NoShowModel:
+        """Learn scaling, levels and coefficients from :func:`counted_examples`.
 
         Each category's most frequent level is its baseline. A level seen with only one outcome has
         no finite estimate: its rows stay out of the fit, which is where the likelihood tends to
         anyway, and it is scored as all but certain.
+
+        Args:
+            ridge: Strength of an L2 penalty, for data too thin to bear the plain fit.
         """
-        encoder = FeatureEncoder.fit(rows)
-        fit = fit_logistic(_weighted_examples(rows, encoder), encoder.width)
-        return cls.from_terms(materialize(_terms(encoder, fit)))
+        encoder = FeatureEncoder.fit(examples)
+        fit = fit_logistic(_design(examples, encoder), encoder.width, ridge)
+        slopes = dict(zip(NUMERIC_FEATURES, np.nan_to_num(fit.coefficients[: len(NUMERIC_FEATURES)]).tolist()))
+        return cls(materialize(_terms(encoder, fit)), fit.intercept, slopes, encoder.scales, encoder.small)
 
     @classmethod
-    def from_terms(cls, terms: DataFrame) -> NoShowModel:
+    def load(cls, store: TableStore, name: str = MODEL_TABLE) -> NoShowModel:
+        terms = store.load(name)
         fixed_terms = terms.where("kind IN ('intercept', 'numeric')")
-        read = run_together(terms.sparkSession, {"fixed": fixed_terms.collect, "small": partial(fits_broadcast, terms)})
+        read = run_together(store.spark, {"fixed": fixed_terms.collect, "small": partial(fits_broadcast, terms)})
         fixed = {row.feature: row for row in read["fixed"]}
-        slopes = {name: (fixed[name].weight, Scale(fixed[name].mean, fixed[name].deviation)) for name in NUMERIC_FEATURES}
-        return cls(terms, fixed["intercept"].weight, slopes, read["small"])
-
-    @classmethod
-    def load(cls, store: TableStore, name: str = MODEL_TABLE) -> NoShowModel:
-        return cls.from_terms(store.load(name))
+        slopes = {feature: fixed[feature].weight for feature in NUMERIC_FEATURES}
+        scales = {feature: Scale(fixed[feature].mean, fixed[feature].deviation) for feature in NUMERIC_FEATURES}
+        return cls(terms, fixed["intercept"].weight, slopes, scales, read["small"])
 
     def save(self, store: TableStore, name: str = MODEL_TABLE) -> None:
         store.save(name, self.terms)
@@ -90,10 +97,10 @@ class NoShowModel:
         A null number takes its training mean, and an unseen level scores as the baseline.
         """
         levels = self.terms.where("kind IN ('level', 'baseline')")
-        effects = [scale.apply(name) * slope for name, (slope, scale) in self.slopes.items() if slope]
-        effects += [F.expr(f"coalesce({category}_weight, 0D)") for category in CATEGORIES]
+        effects = [f"{self.scales[name].sql(name)} * ({slope!r}D)" for name, slope in self.slopes.items() if slope]
+        effects += [f"coalesce({category}_weight, 0D)" for category in CATEGORIES]
         # Two absurdly large features can overflow in opposite directions.
-        logit = F.nanvl(sum(effects, F.lit(self.intercept)), F.lit(self.intercept))
+        logit = F.expr(f"nanvl({' + '.join(effects)}, 0D)") + self.intercept
         return (
             with_level_values(appointments, levels, "weight", self.small)
             .select(*appointments.columns, (1 / (1 + F.exp(-logit))).alias("probability"))
@@ -116,21 +123,13 @@ class NoShowModel:
         return with_position(effects, [F.desc_nulls_last("odds_ratio"), "feature"])
 
 
-def _weighted_examples(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """One weighted example per distinct combination of features and label.
-
-    The features are days, years and flags, so the combinations level off as the table grows, and
-    the solver's passes cost far less than passes over the rows would.
-    """
+def _design(examples: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    """The examples that enter the fit, as vectors in which a baseline level sets no indicator."""
     slot = F.when(F.expr(_ONE_OUTCOME), _LEFT_OUT).when(~F.col("index").isin(*encoder.baselines), F.col("index"))
-    indexes = [f"{category}_index" for category in CATEGORIES]
-    combinations = (
-        with_level_values(rows.select(*FEATURES, LABEL), encoder.levels.withColumn("index", slot), "index", encoder.small)
-        .where(" AND ".join(f"NOT {index} <=> {_LEFT_OUT}" for index in indexes))
-        .groupBy(*NUMERIC_FEATURES, *indexes, F.col(LABEL).alias("label"))
-        .agg(F.expr("double(count(*)) AS weight"))
-    )
-    return encoder.assemble(standardise(combinations, encoder.scales))
+    indexed = with_level_values(examples, encoder.levels.withColumn("index", slot), "index", encoder.small)
+    fitted = indexed.where(" AND ".join(f"NOT {category}_index <=> {_LEFT_OUT}" for category in CATEGORIES))
+    vectors = encoder.assemble(standardise(fitted, encoder.scales))
+    return vectors.selectExpr("features", f"{LABEL} AS label", f"double({WEIGHT}) AS weight")
 
 
 def _terms(encoder: FeatureEncoder, fit: LogisticFit) -> DataFrame:
@@ -167,10 +166,15 @@ def _terms(encoder: FeatureEncoder, fit: LogisticFit) -> DataFrame:
     )
 
 
+def _written_model_rows(appointments: DataFrame) -> DataFrame:
+    """Drawing, fitting and scoring each read these rows, and only the columns they need."""
+    return materialize(model_rows(appointments).select(ROW_ORDER, *FEATURES, LABEL))
+
+
 def fit_with_holdout(appointments: DataFrame, seed: int = DEFAULT_SEED) -> tuple[NoShowModel, DataFrame]:
     """Fit on a stratified three quarters of the model rows; returns the model and all those rows, scored."""
-    rows = stratified_split(model_rows(appointments), ROW_ORDER, LABEL, seed=seed)
-    model = NoShowModel.fit(rows.where("split = 'train'"))
+    rows = stratified_split(_written_model_rows(appointments), ROW_ORDER, LABEL, seed=seed)
+    model = NoShowModel.fit_examples(counted_examples(rows.where("split = 'train'")))
     return model, model.score(rows).select(ROW_ORDER, LABEL, "split", "probability", "predicted")
 
 
@@ -191,10 +195,11 @@ def holdout_metrics(scores: DataFrame) -> DataFrame:
 
 def cross_validate(appointments: DataFrame, folds: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each model row's probability from a model that never saw its fold, and that fold's AUC."""
-    rows = stratified_folds(model_rows(appointments), ROW_ORDER, LABEL, folds, seed)
+    rows = stratified_folds(_written_model_rows(appointments), ROW_ORDER, LABEL, folds, seed)
+    examples = counted_examples(rows, "fold")
 
     def score_fold(fold: int) -> DataFrame:
-        model = NoShowModel.fit(rows.where(f"fold != {fold}"))
+        model = NoShowModel.fit_examples(examples.where(f"fold != {fold}"))
         return model.score(rows.where(f"fold = {fold}")).select(ROW_ORDER, LABEL, "fold", "probability")
 
     by_fold = run_together(rows.sparkSession, {fold: partial(score_fold, fold) for fold in range(1, folds + 1)})

@@ -63,10 +63,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
             }
         )
     )
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_positions = ", ".join(f"{position}L" for position in starts)
-    return ranges.withColumn(name, F.expr(f"array({first_positions})[_range] + _row")).drop("_range", "_row")
+    range_start = f"{start}L"
+    if len(ranges.inputFiles()) > 1:
+        sizes = dict(ranges.groupBy("_range").count().collect())
+        starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+        range_start = f"array({', '.join(f'{position}L' for position in starts)})[_range]"
+    return ranges.withColumn(name, F.expr(f"{range_start} + _row")).drop("_range", "_row")
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:

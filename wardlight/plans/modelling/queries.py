@@ -18,7 +18,7 @@ SAMPLE_SIZES = (5_000, 20_000, 50_000, 100_000)
 
 
 def _feature_table(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    """Every clean appointment's features and label, written out because fitting takes several passes."""
+    """Every clean appointment's features and label, written out to be learnt from and then transformed."""
     return materialize(inputs.appointments(spark, data_dir).select(ROW_ORDER, *carry, *FEATURES, LABEL))
 
 
@@ -37,40 +37,42 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every appointment's numeric features, standardised on the labelled ones."""
     rows = _feature_table(spark, data_dir)
-    return features.standardise(rows, features.fit_scales(model_rows(rows))).select(ROW_ORDER, *NUMERIC_FEATURES)
+    scales = features.fit_scales(features.single_examples(model_rows(rows)))
+    return features.standardise(rows, scales).select(ROW_ORDER, *NUMERIC_FEATURES)
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every appointment's feature vector, and return where its two indicators lie in it."""
     rows = _feature_table(spark, data_dir)
-    encoder = FeatureEncoder.fit(model_rows(rows))
+    encoder = FeatureEncoder.fit(features.single_examples(model_rows(rows)))
     places = [f"{category}_{part}" for category in CATEGORIES for part in ("index", "feature")]
-    saved = inputs.output_store(spark).save("feature_vectors", encoder.transform(rows).select(ROW_ORDER, *places, "features"))
+    vectors = encoder.transform(rows).select(ROW_ORDER, *places, "features")
+    saved = inputs.output_store(spark).save("feature_vectors", vectors)
     return saved.select(ROW_ORDER, *places, F.lit(encoder.width).cast("long").alias("width"))
 
 
 def no_show_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row's probability and predicted class, from a model fitted on the training rows."""
-    _, scores = no_show.fit_with_holdout(_feature_table(spark, data_dir))
+    _, scores = no_show.fit_with_holdout(inputs.appointments(spark, data_dir))
     return scores
 
 
 def no_show_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient, odds ratio and 95% interval of every feature, from a fit on all model rows."""
-    return NoShowModel.fit(model_rows(_feature_table(spark, data_dir))).odds_ratios()
+    return NoShowModel.fit(inputs.appointments(spark, data_dir)).odds_ratios()
 
 
 def score_open_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model, then score the appointments without a known outcome with the saved one."""
     store, rows = inputs.output_store(spark), _feature_table(spark, data_dir, *APPOINTMENTS.ids)
-    NoShowModel.fit(model_rows(rows)).save(store)
+    NoShowModel.fit(rows).save(store)
     scored = NoShowModel.load(store).score(rows.where(F.col(LABEL).isNull()))
     return scored.select(ROW_ORDER, *APPOINTMENTS.ids, "probability", "predicted")
 
 
 def no_show_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-fold probability for every model row, from four stratified folds."""
-    return no_show.cross_validate(_feature_table(spark, data_dir))
+    return no_show.cross_validate(inputs.appointments(spark, data_dir))
 
 
 def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:

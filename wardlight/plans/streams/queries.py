@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.models.features import FEATURES, LABEL, model_rows
 from wardlight.models.no_show import NoShowModel
 from wardlight.plans import inputs
-from wardlight.sources.scratch import materialize
 from wardlight.sources.tables import DELIVERY_TABLES, stream_table
 from wardlight.streaming import files, monitor, records
 
@@ -53,6 +51,6 @@ def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_no_show_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the no-show model, then score each arriving record with the saved one."""
     store = inputs.output_store(spark)
-    NoShowModel.fit(materialize(model_rows(inputs.appointments(spark, data_dir)).select(*FEATURES, LABEL))).save(store)
+    NoShowModel.fit(inputs.appointments(spark, data_dir)).save(store)
     records.start_scoring(stream_table(spark, data_dir, "appointments"), store).awaitTermination()
     return records.scores(store)
