@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests import odd_inputs
-from tests.support import write_inputs
+from tests.support import AS_IF_LARGE, settings, write_inputs
 from wardlight.session import get_session
 from wardlight.sources.store import TableStore
 
@@ -14,7 +14,7 @@ from wardlight.sources.store import TableStore
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving time, on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
+    overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
@@ -22,11 +22,17 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.log.level": "ERROR",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*]", overrides)
     yield session
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

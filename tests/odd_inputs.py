@@ -8,7 +8,9 @@ from datetime import UTC, date, datetime, timedelta
 from tests.support import EARLY, LATE
 from wardlight.functions.cells import MISSING_MARKERS
 
-_NUMBERS = ["7.", ".5", "4e1", "4E-1", " 12 ", "+3", "-0", "1.0", "3d", "inf", "7,5", "1e999", "\t5", "5\n", "0x1F", " "]
+_READABLE_NUMBERS = ["7.", ".5", "4e1", "4E-1", " 12 ", "+3", "-0", "1.0"]
+_NUMBERS = [*_READABLE_NUMBERS, "3d", "inf", "7,5", "1e999", "\t5", "5\n", "0x1F", " "]
+_AGES = ["0", "11.5", "12", "45", "89", "90", "119.9", "120", "-1"]
 _TIMES = [
     "2023-03-02",
     "2023-03-26 02:30:00",
@@ -63,14 +65,14 @@ def appointments(seed: int = 1, count: int = 400) -> list[dict]:
                 "gender": _sometimes(rng, rng.choice(_GENDERS)),
                 "scheduledday": _sometimes(rng, f"{booked:%Y-%m-%dT%H:%M:%SZ}", _TIMES),
                 "appointmentday": _sometimes(rng, f"{held:%Y-%m-%dT%H:%M:%SZ}", _TIMES[:8]),
-                "age": _sometimes(rng, rng.choice(["0", "11.5", "12", "45", "89", "90", "119.9", "120", "-1"]), _NUMBERS),
+                "age": _sometimes(rng, rng.choice(_AGES), _NUMBERS),
                 "neighbourhood": _sometimes(rng, rng.choice(_PLACES)),
                 **{flag: _sometimes(rng, rng.choice("01"), _NUMBERS) for flag in flags},
                 "no_show": _sometimes(rng, rng.choice(["Yes", "No", "No"]), ["yes", "No ", "cancelled"]),
             }
         )
-    changes = [{}, {"no_show": "Yes"}, {"neighbourhood": "MOVED"}, {"appointmentday": "2023-06-01"}, {"appointmentday": ""}]
-    return _with_resends(rng, rows, changes)
+    moved = [{"neighbourhood": "MOVED"}, {"appointmentday": "2023-06-01"}, {"appointmentday": ""}]
+    return _with_resends(rng, rows, [{}, {"no_show": "Yes"}, *moved])
 
 
 def admissions(seed: int = 2, count: int = 300) -> list[dict]:
@@ -80,8 +82,9 @@ def admissions(seed: int = 2, count: int = 300) -> list[dict]:
         {"ward": "UNDATED"},
         {"ward": "ONE-DAY", "d_o_a": "1/3/2023", "mrd_no": "500"},
         {"ward": "ONLY-LEAVES", "d_o_d": "1/3/2023", "duration_of_stay": "2", "outcome": "LONE"},
-        *({"ward": f"SHORT-{days}", "d_o_a": "2023-01-01", "d_o_d": str(date(2022, 12, 30) + timedelta(days))} for days in (20, 21, 41, 42, 49)),
     ]
+    for days in (20, 21, 41, 42, 49):
+        rows.append({"ward": f"SHORT-{days}", "d_o_a": "1/1/2023", "d_o_d": str(date(2022, 12, 30) + timedelta(days))})
     for number in range(count):
         admitted = date(2023, 1, 1) + timedelta(days=rng.randrange(120))
         nights = rng.choice([0, 0, 1, 2, 3, 9, -2])
@@ -107,7 +110,7 @@ def admissions(seed: int = 2, count: int = 300) -> list[dict]:
 
 APPOINTMENT_FILES = [
     "PatientId,AppointmentID,Age,No-show\n1,1,30,No\n\n2,2,NA,Yes\n3,3\n4,4,40,No,extra\n1,1,31,No",
-    '\ufeff\r\n\r\n"No show", AGE ,Hipertension,Hypertension?,PATIENTID\r\nYes,"4,5",1,,5\r\n"a""b","",0,1,"6"\r\n',
+    '﻿\r\n\r\n"No show", AGE ,Hipertension,Hypertension?,PATIENTID\r\nYes,"4,5",1,,5\r\n"a""b","",0,1,"6"\r\n',
     'PatientId,Neighbourhood,Hipertension\n7,"open,1\n7,x"y,1\n7,"x"y,1\n7, "x",1\n7,"""",1\n,,\n \n8,tail\r',
     "Gender,Age,Desk\nF,30,1\nF,30.0,2\nF,31,1\n,,\n",
     "Age,Gender\n3e1,F\n",
@@ -122,7 +125,8 @@ APPOINTMENT_FILES = [
 ]
 
 ADMISSION_FILES = [
-    "SNO,MRD No.,D.O.A,D.O.D,GENDER,DURATION OF STAY,OUTCOME\n1,1,1/4/2020,3/4/2020,F,3,DISCHARGE\n2,2,2/4/2020,x,M,,dama\n",
+    "SNO,MRD No.,D.O.A,D.O.D,GENDER,DURATION OF STAY,OUTCOME\n1,1,1/4/2020,3/4/2020,F,3,DISCHARGE\n",
+    "SNO,MRD No.,D.O.A,D.O.D,GENDER,DURATION OF STAY,OUTCOME\n2,2,2/4/2020,x,M,,dama\n",
     "SNO,MRD No.,DOA,Date of Discharge,GENDER,Duration,Disposition\n1,1,01/04/2020,2020-04-03, f,3,DISCHARGE\n",
     "Admission Date,DOA,D.O.A,discharge_date,ICU days,ICU stay\n1/1/2020,2/1/2020,,4/1/2020,1,2\n",
     'mrd_no,admission_date,dod,duration,remarks\n3,5/4/2020,1/4/2020,3 days,"' + 'a, ""b"" \\' * 4000 + '"\n',
@@ -156,11 +160,15 @@ def report_files() -> list[dict]:
     ]
 
 
+def _numbered_files(contents: list[str], first_id: int, step: int) -> list[dict]:
+    return [{"content": text, "file_id": first_id + step * number} for number, text in enumerate(contents)]
+
+
 def tables() -> dict[str, list[dict]]:
     return {
         "appointments": appointments(),
         "admissions": admissions(),
-        "appointment_files": [{"content": text, "file_id": 5 - number} for number, text in enumerate(APPOINTMENT_FILES)],
-        "admission_files": [{"content": text, "file_id": 2**62 + number} for number, text in enumerate(ADMISSION_FILES)],
+        "appointment_files": _numbered_files(APPOINTMENT_FILES, first_id=5, step=-1),
+        "admission_files": _numbered_files(ADMISSION_FILES, first_id=2**62, step=1),
         "report_files": report_files(),
     }

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,13 +14,26 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.operators.joins import BROADCAST_LIMIT_SETTING
 from wardlight.sources.tables import SCHEMAS
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 EARLY = datetime(2024, 1, 1, tzinfo=UTC)
 LATE = datetime(2024, 12, 1, tzinfo=UTC)
 
+# Under these settings small tables take the paths of large ones: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def given_tables(scale: str) -> str:
     """The folder of the given tables at one scale, such as ``sf0.01``."""
@@ -28,10 +42,11 @@ def given_tables(scale: str) -> str:
 
 def input_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """An input table from partial rows. Rows are numbered in order, and other cells default to null."""
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", "))])
+    fields = map(str.split, SCHEMAS[name].split(", "))
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
+    times = {"received_at": EARLY, "modified_at": EARLY}
     filled = [
-        {"row_ord": number, "file_id": number, "path": f"landing/{number}.csv", "received_at": EARLY, "modified_at": EARLY}
-        | dict(row)
+        {"row_ord": number, "file_id": number, "path": f"landing/{number}.csv", **times, **row}
         for number, row in enumerate(rows, 1)
     ]
     return pa.Table.from_pylist(filled, schema)
@@ -49,6 +64,26 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def input_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+@contextmanager
+def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    try:
+        for key, value in overrides.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A DataFrame from columns of values."""
     return spark.createDataFrame(pa.table(columns))

@@ -6,7 +6,7 @@ appointments out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardlight.functions.clinical import age_band, outpatient_label
@@ -63,15 +63,15 @@ def sms_reminder_effect(appointments: DataFrame) -> DataFrame:
     )
 
 
+def _by_department_and_day(appointments: DataFrame) -> GroupedData:
+    return appointments.where("appointmentday IS NOT NULL").groupBy(
+        outpatient_label("neighbourhood").alias("department_name"), utc_day(F.col("appointmentday")).alias("date")
+    )
+
+
 def daily_attendance(appointments: DataFrame) -> DataFrame:
     """Appointments known to be ``attended``, per ``department_name`` and each UTC ``date`` that has any."""
-    return (
-        appointments.where("no_show_flag = 0 AND appointmentday IS NOT NULL")
-        .groupBy(
-            outpatient_label("neighbourhood").alias("department_name"), utc_day(F.col("appointmentday")).alias("date")
-        )
-        .agg(F.count("*").alias("attended"))
-    )
+    return _by_department_and_day(appointments.where("no_show_flag = 0")).agg(F.count("*").alias("attended"))
 
 
 def _lead_times(appointments: DataFrame) -> DataFrame:
@@ -112,8 +112,8 @@ def approximate_monthly_auc(appointments: DataFrame, tolerance: float = 0.004) -
 
 def approximate_lead_time_quantiles(appointments: DataFrame) -> DataFrame:
     """Sketched median and 95th percentile of lead time per neighbourhood and month."""
-    quantiles = {"median_seconds": 0.5, "p95_seconds": 0.95}
-    summary = approximate_quantiles(_lead_times(appointments), ["neighbourhood", "year_month"], "lead_seconds", quantiles)
+    keys, quantiles = ["neighbourhood", "year_month"], {"median_seconds": 0.5, "p95_seconds": 0.95}
+    summary = approximate_quantiles(_lead_times(appointments), keys, "lead_seconds", quantiles)
     return summary.withColumnRenamed("count", "appointments")
 
 
@@ -122,3 +122,16 @@ def waiting_threshold_metrics(appointments: DataFrame) -> DataFrame:
     labelled = appointments.where("waitingdays IS NOT NULL AND no_show_flag IS NOT NULL")
     confusion = classification.confusion_by_threshold(labelled, "waitingdays", "no_show_flag")
     return classification.with_threshold_metrics(confusion)
+
+
+def expected_attendance(scored: DataFrame) -> DataFrame:
+    """Per department and UTC day: appointments ``booked``, and how many to expect by their no-show ``probability``.
+
+    The ``deviation`` treats patients as independent. It tells how far a day can safely be overbooked.
+    """
+    return _by_department_and_day(scored).agg(
+        F.count("*").alias("booked"),
+        F.expr("sum(probability) AS expected_no_shows"),
+        F.expr("sum(1 - probability) AS expected_attended"),
+        F.expr("sqrt(sum(probability * (1 - probability))) AS deviation"),
+    )

@@ -104,9 +104,9 @@ def clean_appointments(raw: DataFrame) -> DataFrame:
     return first_per_key(keyed, [*APPOINTMENTS.ids, "_content"], [ROW_ORDER]).drop("_content", HAS_IDS)
 
 
-def type_admissions(raw: DataFrame) -> DataFrame:
+def type_admissions(raw: DataFrame, readers: Mapping[str, Reader] = ADMISSION_READERS) -> DataFrame:
     """Every record with its dates and age read and its gender normalised. Works on streams too."""
-    return read_cells(_standardised(raw, ADMISSIONS), ADMISSION_READERS)
+    return read_cells(_standardised(raw, ADMISSIONS), readers)
 
 
 def with_stay_measures(typed: DataFrame) -> DataFrame:
@@ -114,12 +114,15 @@ def with_stay_measures(typed: DataFrame) -> DataFrame:
     return typed.withColumns(_stay_measures())
 
 
-def clean_admissions(raw: DataFrame) -> DataFrame:
+def clean_admissions(raw: DataFrame, readers: Mapping[str, Reader] = ADMISSION_READERS) -> DataFrame:
     """The first of each set of records that are equal once typed, with the stay measures added.
 
     The export has no reliable key, so the whole record is compared.
+
+    Args:
+        readers: How each typed column is read. A site that writes the month first needs its own.
     """
-    typed = type_admissions(raw)
+    typed = type_admissions(raw, readers)
     position = [name for name in _FILE_POSITION if name in typed.columns]
     # Nearly every report filters on the dates, and would otherwise read them again for each condition.
     dated = with_computed_once(typed, d_o_a=F.col("d_o_a"), d_o_d=F.col("d_o_d"))

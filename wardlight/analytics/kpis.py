@@ -66,6 +66,11 @@ def bed_occupancy(census: DataFrame, grains: Sequence[str] = ("month", "year"))
     return periods.selectExpr("grain", "period", "days", "bed_days / days AS avg_occupied_beds")
 
 
+def monthly_occupancy(census: DataFrame) -> DataFrame:
+    """Mean occupied beds per ``year_month``. A partial month uses the days it has."""
+    return bed_occupancy(census, ["month"]).selectExpr("period AS year_month", "avg_occupied_beds")
+
+
 def average_los(admissions: DataFrame, patients: DataFrame, grains: Sequence[str] = ALL_GRAINS) -> DataFrame:
     """Mean length of stay, negative values included, by admission type and the patient's gender.
 

@@ -8,6 +8,7 @@ deficit as 0. In both, each date of a stay counts even if the other is missing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,13 +50,24 @@ def extend_census(census: DataFrame, new_stays: DataFrame) -> DataFrame:
     return calendar.select("date", running_total(F.col("change")).alias("occupied_beds"))
 
 
-def daily_occupancy(admissions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def daily_occupancy(
+    admissions: DataFrame, keys: Sequence[str] = (), between: tuple[date, date] | None = None
+) -> DataFrame:
     """The gap-free occupancy with each day's patient flow.
 
     The floor at 0 applies after summing, so a deficit carries forward until it is made up.
+
+    Args:
+        between: First and last day to report, so that a mistyped year does not stretch the
+            calendar. Earlier stays still count towards the opening balance.
     """
-    flow = fill_calendar(daily_flow(admissions, F.col("d_o_a"), F.date_add("d_o_d", 1), keys), keys)
-    return with_occupied_beds(flow, keys).selectExpr(
+    ends, shown = [F.col("d_o_a"), F.date_add("d_o_d", 1)], F.lit(True)
+    if between:
+        before, after = between[0] - timedelta(days=1), between[1] + timedelta(days=1)
+        ends = [F.when(day < before, before).when(day > after, after).otherwise(day) for day in ends]
+        shown = F.col("date").between(*between)
+    series = with_occupied_beds(fill_calendar(daily_flow(admissions, *ends, keys), keys), keys)
+    return series.where(shown).selectExpr(
         *keys,
         "date",
         "arrivals",
@@ -65,6 +77,16 @@ def daily_occupancy(admissions: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
+def until_last_arrival(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """A :func:`daily_occupancy` without the days after its last admission.
+
+    On those days the export knows of discharges only, so the beds seem to empty, and a forecast
+    made from them is far too low.
+    """
+    last_arrival = F.max(F.when(F.col("arrivals") > 0, F.col("date"))).over(Window.partitionBy(*keys))
+    return series.withColumn("_last_arrival", last_arrival).where("date <= _last_arrival").drop("_last_arrival")
+
+
 def ward_occupancy(admissions: DataFrame) -> DataFrame:
     """The occupancy of every ward over its own range of dates."""
     return daily_occupancy(with_ward_label(admissions), BY_WARD).select("ward", "date", "occupied_beds")

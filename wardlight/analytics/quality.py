@@ -22,9 +22,25 @@ Layer = Mapping[str, DataFrame]
 # The fields of each dataset that are declared to feed each warehouse table.
 FIELD_TARGETS = {
     "appointments": {
-        "dim_patient": ("patientid", "gender", "age", "scholarship", "hypertension", "diabetes", "alcoholism", "handcap"),
+        "dim_patient": (
+            "patientid",
+            "gender",
+            "age",
+            "scholarship",
+            "hypertension",
+            "diabetes",
+            "alcoholism",
+            "handcap",
+        ),
         "dim_department": ("neighbourhood",),
-        "fact_appointments": ("appointmentid", "scheduledday", "appointmentday", "sms_received", "no_show", "waitingdays"),
+        "fact_appointments": (
+            "appointmentid",
+            "scheduledday",
+            "appointmentday",
+            "sms_received",
+            "no_show",
+            "waitingdays",
+        ),
     },
     "admissions": {
         "dim_patient": ("mrd_no", "age", "gender"),
@@ -44,8 +60,14 @@ def null_profiles(layer: Layer) -> DataFrame:
     return stack({dataset: null_profile(df, data_columns(df)) for dataset, df in layer.items()}, "dataset")
 
 
+def stage_profiles(raw: Layer, clean: Layer) -> DataFrame:
+    """The :func:`null_profiles` of both layers by ``stage``. Unreadable cells count only after cleaning."""
+    stages = {"raw": {dataset: read_cells(df) for dataset, df in raw.items()}, "clean": clean}
+    return stack({stage: null_profiles(layer) for stage, layer in stages.items()}, "stage")
+
+
 def layer_profiles(raw: Layer, clean: Layer) -> DataFrame:
-    """Four rows, one per ``dataset`` and ``stage``: :func:`null_profiles` plus ``duplicates``.
+    """Four rows, one per ``dataset`` and ``stage``: :func:`stage_profiles` plus ``duplicates``.
 
     Raw records are duplicates if they share their export's ids. Where there are no ids, and
     after cleaning, they are duplicates if they are equal in every column.
@@ -64,10 +86,9 @@ def _per_column(profiles: DataFrame) -> DataFrame:
     return columns.withColumn("null_fraction", rounded_ratio(F.col("null_count"), F.col("row_count"), 3))
 
 
-def missing_by_column(raw: Layer, clean: Layer) -> DataFrame:
-    """Null cells of every column at both stages. Unreadable cells count only after cleaning."""
-    stages = {"raw": {dataset: read_cells(df) for dataset, df in raw.items()}, "clean": clean}
-    columns = _per_column(stack({stage: null_profiles(layer) for stage, layer in stages.items()}, "stage"))
+def missing_by_column(profiles: DataFrame) -> DataFrame:
+    """Null cells of every column at both stages, from :func:`stage_profiles`."""
+    columns = _per_column(profiles)
     return columns.select("dataset", "stage", "column_name", "row_count", "null_count", "null_fraction")
 
 
@@ -76,8 +97,9 @@ def top_missing_columns(profiles: DataFrame, top: int = 8) -> DataFrame:
     worst_first = Window.partitionBy("dataset").orderBy(F.desc("null_fraction"), "column_name")
     return (
         _per_column(profiles.where("row_count > 0"))
-        .select("dataset", F.row_number().over(worst_first).cast("long").alias("position"), "column_name", "null_fraction")
+        .withColumn("position", F.row_number().over(worst_first).cast("long"))
         .where(F.col("position") <= top)
+        .select("dataset", "position", "column_name", "null_fraction")
     )
 
 
@@ -88,7 +110,8 @@ def with_cell_totals(profiles: DataFrame) -> DataFrame:
         "bigint(size(null_counts)) AS column_count",
         "aggregate(map_values(null_counts), 0L, (total, cells) -> total + cells) AS null_cells",
     )
-    return totals.withColumn("missing_pct", ratio_or_zero(F.expr("100 * null_cells"), F.expr("row_count * column_count")))
+    missing_pct = ratio_or_zero(F.expr("100 * null_cells"), F.expr("row_count * column_count"))
+    return totals.withColumn("missing_pct", missing_pct)
 
 
 def quality_audit(profiles: DataFrame) -> DataFrame:
@@ -134,9 +157,10 @@ def field_mapping_coverage(clean_profiles: DataFrame) -> DataFrame:
 def duplicate_appointment_keys(raw: DataFrame) -> DataFrame:
     """Pairs of ids delivered more than once, and whether the copies agree with each other."""
     records = read_cells(raw)
-    versions = records.groupBy(*data_columns(records)).agg(F.count("*").alias("_rows"), F.min(ROW_ORDER).alias("_first"))
     return (
-        versions.groupBy(*APPOINTMENTS.ids)
+        records.groupBy(*data_columns(records))
+        .agg(F.count("*").alias("_rows"), F.min(ROW_ORDER).alias("_first"))
+        .groupBy(*APPOINTMENTS.ids)
         .agg(
             F.min("_first").alias("kept_row_ord"),
             F.sum("_rows").alias("copies"),
@@ -178,5 +202,6 @@ def unreadable_values(raw: Layer) -> DataFrame:
     for dataset, df in raw.items():
         readers = {name: read for name, read in _TYPED_CELLS[dataset].items() if name in df.columns}
         columns = constant_table(df.sparkSession, ["column_name"], zip(readers))
+        # The profile has one row per column, or none for an empty table.
         audits[dataset] = columns.join(F.broadcast(readability_profile(df, readers)), "column_name", "left").fillna(0)
     return stack(audits, "dataset")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.exports import ADMISSION_TYPE
+from wardlight.functions.cells import read_number
 from wardlight.functions.clinical import AGE_BANDS, age_band, inpatient_label
+from wardlight.functions.dates import year_month
 from wardlight.operators.distributions import approximate_quantiles, describe, gaussian_density, value_counts
 from wardlight.operators.frames import constant_table, fan_out
 from wardlight.sources.scratch import materialize
@@ -33,6 +35,7 @@ def los_by_age_band(admissions: DataFrame) -> DataFrame:
     """The summary for all eight age bands, empty ones included. Ages without a band are left out."""
     bands = constant_table(admissions.sparkSession, ["age_band"], zip(AGE_BANDS))
     summary = los_summary(admissions, "age_band", inpatient_label(age_band(F.col("age"))))
+    # One row per band at most, and one for all other ages.
     return bands.join(F.broadcast(summary), "age_band", "left").fillna({"stays": 0})
 
 
@@ -81,3 +84,22 @@ def approximate_los_quantiles(admissions: DataFrame) -> DataFrame:
     stays = valid_stays(admissions).select(scopes, "final_los")
     summary = approximate_quantiles(stays, ["scope", "label"], "final_los", {**QUARTILES, "p95": 0.95})
     return summary.withColumnRenamed("count", "stays")
+
+
+def icu_utilisation(admissions: DataFrame) -> DataFrame:
+    """Use of intensive care per ward and month of admission.
+
+    Only stays whose reported days in intensive care read as a number from 0 to the length of the stay count.
+    """
+    return (
+        admissions.withColumn("icu_days", read_number(F.col("duration_of_intensive_unit_stay")))
+        .where("d_o_a IS NOT NULL AND icu_days BETWEEN 0 AND final_los")
+        .groupBy(inpatient_label("ward").alias("ward"), year_month(F.col("d_o_a")).alias("year_month"))
+        .agg(
+            F.count("*").alias("stays"),
+            F.expr("count_if(icu_days > 0) AS icu_stays"),
+            F.sum("icu_days").alias("icu_days"),
+            F.sum("final_los").alias("bed_days"),
+        )
+        .withColumn("icu_share", F.try_divide("icu_days", "bed_days"))
+    )

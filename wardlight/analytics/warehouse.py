@@ -38,6 +38,24 @@ STAR_TABLES = {
     "fact_daily_census": StarTable("Fact", ("date_key",), "day, over all wards"),
 }
 
+# The columns of each clean table that the star is built from.
+SOURCE_COLUMNS = {
+    "appointments": (
+        ROW_ORDER,
+        "patientid",
+        "appointmentid",
+        "gender",
+        "scheduledday",
+        "appointmentday",
+        "age",
+        "neighbourhood",
+        "sms_received",
+        "no_show",
+        "waitingdays",
+    ),
+    "admissions": (ROW_ORDER, "mrd_no", "d_o_a", "d_o_d", "age", "gender", ADMISSION_TYPE, "final_los", "outcome_norm"),
+}
+
 DEPARTMENT_CATEGORY = "OutpatientLocation"
 
 PATIENT_PRECEDENCE = ("source_rank", ROW_ORDER)
@@ -46,6 +64,14 @@ PATIENT_PRECEDENCE = ("source_rank", ROW_ORDER)
 PATIENT_COLUMNS = ("patient_key", "source", "age", "gender", "neighbourhood")
 
 
+def with_separate_patient_keys(appointments: DataFrame, admissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with their source before each patient id, for sites where equal ids are different people."""
+    return (
+        appointments.withColumn("patientid", F.expr("concat('appointments:', patientid)")),
+        admissions.withColumn("mrd_no", F.expr("concat('admissions:', mrd_no)")),
+    )
+
+
 def _patient_records(appointments: DataFrame, admissions: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = (ROW_ORDER, "age", "gender")
     outpatient = appointments.selectExpr(
@@ -205,7 +231,8 @@ def care_events(star: Star) -> DataFrame:
 
 def audit_keys(star: Star) -> DataFrame:
     """How well the declared primary key of each table holds."""
-    return stack({name: key_profile(star[name], table.primary_key) for name, table in STAR_TABLES.items()}, "table_name")
+    profiles = {name: key_profile(star[name], table.primary_key) for name, table in STAR_TABLES.items()}
+    return stack(profiles, "table_name")
 
 
 def schema_catalog(star: Star) -> DataFrame:

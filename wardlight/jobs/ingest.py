@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -12,12 +13,14 @@ from wardlight.analytics import quality
 from wardlight.analytics.cleaning import CLEANERS
 from wardlight.analytics.quality import Layer
 from wardlight.exports import EXPORTS
-from wardlight.operators.frames import row_counts, stack, union_all
+from wardlight.operators.frames import row_counts, stack
 from wardlight.session import run_together
 from wardlight.sources.deliveries import REJECT_COLUMNS, Deliveries
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def load_layer(store: TableStore, layer: str) -> dict[str, DataFrame]:
     """The saved ``raw``, ``rejected`` or ``clean`` table of each dataset."""
@@ -26,8 +29,10 @@ def load_layer(store: TableStore, layer: str) -> dict[str, DataFrame]:
 
 def _counts_by_dataset(layers: Mapping[str, Layer]) -> DataFrame:
     """One row per ``dataset``, with the rows of each layer in a column named after it."""
-    counts = union_all(row_counts(layer, "dataset").withColumnRenamed("row_count", name) for name, layer in layers.items())
-    return counts.groupBy("dataset").agg(*[F.max(name).alias(name) for name in layers])
+    counts = stack({name: row_counts(layer, "dataset") for name, layer in layers.items()}, "layer")
+    return counts.groupBy("dataset").agg(
+        *[F.max(F.when(F.col("layer") == name, F.col("row_count"))).alias(name) for name in layers]
+    )
 
 
 def save_snapshot(store: TableStore, delivered: Deliveries, load_id: str = "") -> tuple[DataFrame, DataFrame]:
@@ -61,10 +66,12 @@ def extract(store: TableStore, deliveries: Sequence[Deliveries]) -> DataFrame:
     )
 
 
-def save_clean(store: TableStore, raw: Layer) -> dict[str, DataFrame]:
-    """Clean each dataset of ``raw``, save it as ``clean_<dataset>`` and return the saved layer."""
-    saved = store.save_all({f"clean_{dataset}": CLEANERS[dataset](df) for dataset, df in raw.items()})
-    return {dataset: saved[f"clean_{dataset}"] for dataset in raw}
+def save_clean(store: TableStore, dataset: str, raw: DataFrame) -> DataFrame:
+    """Clean one dataset, save it as ``clean_<dataset>``, log the rows kept and dropped, and return it."""
+    clean = store.save(f"clean_{dataset}", CLEANERS[dataset](raw))
+    rows = dict(row_counts({"raw": raw, "clean": clean}, "stage").collect())
+    log.info("Cleaned %s: kept %d rows, dropped %d repeats", dataset, rows["clean"], rows["raw"] - rows["clean"])
+    return clean
 
 
 def cleaning_counts(raw: Layer, clean: Layer) -> DataFrame:
@@ -76,7 +83,7 @@ def cleaning_counts(raw: Layer, clean: Layer) -> DataFrame:
 def clean_snapshots(store: TableStore) -> DataFrame:
     """Clean the saved snapshots, and save ``cleaning_summary`` (returned) and ``top_missing_columns``."""
     raw = load_layer(store, "raw")
-    clean = save_clean(store, raw)
+    clean = run_together(store.spark, {dataset: partial(save_clean, store, dataset, df) for dataset, df in raw.items()})
     profiles = materialize(quality.null_profiles(clean))
     null_cells = quality.with_cell_totals(profiles).select("dataset", "null_cells")
     reports = {

@@ -10,9 +10,9 @@ Stored rows remember the load that last changed them and how; see :func:`with_ac
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.analytics import cleaning, occupancy, warehouse
@@ -22,7 +22,8 @@ from wardlight.functions.dates import date_of_key, utc_day
 from wardlight.operators.dedup import first_record_changes
 from wardlight.operators.frames import fan_out
 from wardlight.operators.timeseries import running_total
-from wardlight.sources.scratch import staged
+from wardlight.session import run_together
+from wardlight.sources.scratch import materialize, scratch_scope
 from wardlight.sources.store import TableStore
 
 # The merged tables are named apart from those of a full build, so one store can hold both.
@@ -41,6 +42,10 @@ def with_actions(table: DataFrame, load_id: str) -> DataFrame:
     return table.withColumn("action", action).drop("load_id")
 
 
+def _stamped(rows: DataFrame, action: Column, load_id: str) -> DataFrame:
+    return rows.withColumns({"action": action, "load_id": F.lit(load_id)})
+
+
 def _stored(store: TableStore, name: str) -> DataFrame | None:
     return store.load(name) if store.exists(name) else None
 
@@ -53,20 +58,21 @@ def _merge_first_records(
     order: Sequence[str],
     load_id: str,
     update_derived: Callable[[DataFrame], None] | None = None,
+    recall: Sequence[str] = (),
 ) -> None:
     """Keep the first record per key in a table; ``update_derived`` sees the changes before they are committed."""
     if store.has_load(name, load_id):
         return
     stored = _stored(store, name)
-    with ExitStack() as scratch:
+    with scratch_scope(store.spark):
         if stored is not None:
-            incoming = scratch.enter_context(staged(incoming))
-        changes = first_record_changes(stored, incoming, keys, order)
+            incoming = materialize(incoming)
+        changes = first_record_changes(stored, incoming, keys, order, recall)
         if update_derived:
-            changes = scratch.enter_context(staged(changes))
+            changes = materialize(changes)
             update_derived(changes)
-        stamp = {"action": F.expr("if(previous IS NULL, 'inserted', 'replaced')"), "load_id": F.lit(load_id)}
-        store.upsert(name, changes.withColumns(stamp).drop("previous"), keys, load_id)
+        action = F.expr("if(previous IS NULL, 'inserted', 'replaced')")
+        store.upsert(name, _stamped(changes, action, load_id).drop("previous"), keys, load_id)
 
 
 def merge_appointment_facts(store: TableStore, appointments: DataFrame, load_id: str) -> None:
@@ -77,16 +83,18 @@ def merge_appointment_facts(store: TableStore, appointments: DataFrame, load_id:
 
 def merge_patients(store: TableStore, appointments: DataFrame, admissions: DataFrame, load_id: str) -> None:
     """Merge raw records into ``PATIENTS``; an inpatient entry gives way to an outpatient one."""
-    patients = warehouse.deciding_patient_records(cleaning.type_appointments(appointments), cleaning.type_admissions(admissions))
+    typed = cleaning.type_appointments(appointments), cleaning.type_admissions(admissions)
+    patients = warehouse.deciding_patient_records(*typed)
     _merge_first_records(store, PATIENTS, patients, ["patient_key"], warehouse.PATIENT_PRECEDENCE, load_id)
 
 
 def merge_departments(store: TableStore, appointments: DataFrame, load_id: str) -> None:
     """Append the new locations of raw appointments to ``DEPARTMENTS``. No id ever changes."""
-    name = DEPARTMENTS
-    if not store.has_load(name, load_id):
-        added = warehouse.dim_department(cleaning.clean_appointments(appointments), _stored(store, name))
-        store.append(name, added.withColumns({"action": F.lit("inserted"), "load_id": F.lit(load_id)}), load_id)
+    if store.has_load(DEPARTMENTS, load_id):
+        return
+    with scratch_scope(store.spark):
+        added = warehouse.dim_department(cleaning.clean_appointments(appointments), _stored(store, DEPARTMENTS))
+        store.append(DEPARTMENTS, _stamped(added, F.lit("inserted"), load_id), load_id)
 
 
 def merge_clean_appointments(store: TableStore, appointments: DataFrame, load_id: str) -> None:
@@ -102,10 +110,11 @@ def merge_no_show_rates(store: TableStore, appointments: DataFrame, load_id: str
     from another day and department. A group can thus fall to 0 appointments.
     """
     name, group = NO_SHOW_RATES, ["date", "department_name"]
+    counted_as = [*group, "missed"]
 
     def update_rates(changes: DataFrame) -> None:
-        counted = {"date": F.col("date"), "department_name": F.col("department_name"), "missed": F.col("missed")}
-        taken_back = {column: F.col("previous")[column] for column in counted}
+        counted = {column: F.col(column) for column in counted_as}
+        taken_back = {column: F.col("previous")[column] for column in counted_as}
         counts = (
             changes.select(fan_out({**counted, "sign": 1}, {**taken_back, "sign": -1}))
             .where("date IS NOT NULL")
@@ -124,7 +133,8 @@ def merge_no_show_rates(store: TableStore, appointments: DataFrame, load_id: str
         outpatient_label("neighbourhood").alias("department_name"),
         F.expr("no_show_flag <=> 1 AS missed"),
     )
-    _merge_first_records(store, f"{name}_records", records, APPOINTMENTS.ids, [ROW_ORDER], load_id, update_rates)
+    keys = APPOINTMENTS.ids
+    _merge_first_records(store, f"{name}_records", records, keys, [ROW_ORDER], load_id, update_rates, counted_as)
 
 
 def _merge_stays(
@@ -154,9 +164,9 @@ def merge_daily_census(store: TableStore, admissions: DataFrame, load_id: str) -
         dated = stored.withColumn("date", date_of_key(F.col("date_key")))
         # A census cannot outgrow the readable calendar.
         before = F.broadcast(stored.selectExpr("date_key", "occupied_beds AS previous_beds"))
-        action = "CASE WHEN previous_beds IS NULL THEN 'inserted' WHEN previous_beds = occupied_beds THEN 'kept' ELSE 'replaced' END"
+        action = F.expr("if(previous_beds IS NULL, 'inserted', if(previous_beds = occupied_beds, 'kept', 'replaced'))")
         census = warehouse.census_fact(occupancy.extend_census(dated, new_stays)).join(before, "date_key", "left")
-        store.save(name, census.withColumns({"action": F.expr(action), "load_id": F.lit(load_id)}), load_id)
+        store.save(name, _stamped(census, action, load_id), load_id)
 
     _merge_stays(store, name, admissions, load_id, restate)
 
@@ -172,10 +182,22 @@ def merge_bed_board(store: TableStore, admissions: DataFrame, load_id: str) -> N
     def update_board(new_stays: DataFrame) -> None:
         flow = occupancy.census_flow(occupancy.with_ward_label(new_stays), by_ward).withColumn("new", F.lit(1))
         if store.exists(name):
-            known = store.load(name).selectExpr("ward", "date", "admissions AS arrivals", "discharges AS departures", "0 AS new")
+            known = store.load(name).select("ward", "date", *board_names.values(), F.lit(0)).toDF(*flow.columns)
             touched = known.join(flow.select("ward").distinct(), "ward", "left_semi")
             flow = flow.unionByName(touched).groupBy("ward", "date").sum().toDF(*flow.columns)
         board = occupancy.with_occupied_beds(flow, by_ward).withColumn("new", running_total(F.col("new"), by_ward))
-        store.upsert(name, board.where("new > 0").drop("new").withColumnsRenamed(board_names), ["ward", "date"], load_id)
+        restated = board.where("new > 0").drop("new").withColumnsRenamed(board_names)
+        store.upsert(name, restated, ["ward", "date"], load_id)
 
     _merge_stays(store, name, admissions, load_id, update_board)
+
+
+def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: DataFrame, load_id: str) -> None:
+    """Merge one load of both exports into the appointment facts, both growing dimensions and the census."""
+    merges = {
+        APPOINTMENT_FACTS: partial(merge_appointment_facts, store, appointments, load_id),
+        PATIENTS: partial(merge_patients, store, appointments, admissions, load_id),
+        DEPARTMENTS: partial(merge_departments, store, appointments, load_id),
+        DAILY_CENSUS: partial(merge_daily_census, store, admissions, load_id),
+    }
+    run_together(store.spark, merges)

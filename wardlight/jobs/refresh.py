@@ -20,6 +20,7 @@ from wardlight.operators.frames import row_counts, stack
 from wardlight.session import run_together
 from wardlight.sources.deliveries import Deliveries
 from wardlight.sources.filesystem import Location
+from wardlight.sources.scratch import scratch_scope
 from wardlight.sources.store import TableStore, checked_name
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,9 @@ REPORT_STAGES = ("quality_report", "no_show_report", "warehouse_report", "los_oc
 PHASES = (("extract",), ("clean",), ("star",), REPORT_STAGES, ("manifest",))
 STAGES = tuple(stage for phase in PHASES for stage in phase)
 
+# Stages that no run includes, but that can be run alone once the star is saved.
+OPTIONAL_STAGES = ("kpi_report",)
+
 # The outputs whose sizes sum up a run.
 MAIN_OUTPUTS = {
     "extract": ("raw_appointments", "raw_admissions"),
@@ -87,11 +91,12 @@ class Refresh:
 
     def output_sizes(self) -> DataFrame:
         """``output_name``, ``stage`` and saved ``row_count`` of the main outputs; 0 for one that is absent."""
-        store = self.store
-        sizes = {
-            stage: row_counts({n: store.load(n) if store.exists(n) else store.spark.range(0) for n in names}, "output_name")
-            for stage, names in MAIN_OUTPUTS.items()
-        }
+
+        def table(name: str) -> DataFrame:
+            return self.store.load(name) if self.store.exists(name) else self.store.spark.range(0)
+
+        outputs = {stage: {name: table(name) for name in names} for stage, names in MAIN_OUTPUTS.items()}
+        sizes = {stage: row_counts(tables, "output_name") for stage, tables in outputs.items()}
         return stack(sizes, "stage").select("output_name", "stage", "row_count")
 
     def _note(self, stage: str) -> Location:
@@ -99,7 +104,8 @@ class Refresh:
 
     def _run_and_note(self, stage: str) -> None:
         log.info("%s: starting %s", self.run_id, stage)
-        run_stage(self.store, stage, self.deliveries, self.run_id, self.report_format)
+        with scratch_scope(self.store.spark):
+            run_stage(self.store, stage, self.deliveries, self.run_id, self.report_format)
         self._note(stage).publish_text("")
 
 
@@ -125,9 +131,11 @@ def run_stage(
             reports.no_show_report(published, store.load("clean_appointments"))
         case "warehouse_report":
             reports.warehouse_report(published, star.load_star(store), store.load("clean_admissions"))
+        case "kpi_report":
+            reports.kpi_report(published, star.load_star(store))
         case "los_occupancy_report":
             reports.los_occupancy_report(published, store.load("clean_admissions"))
         case "manifest":
             reports.report_manifest(published, run_id or new_run_id())
         case _:
-            raise ValueError(f"Unknown stage {stage!r}; choose from {STAGES}")
+            raise ValueError(f"Unknown stage {stage!r}; choose from {STAGES + OPTIONAL_STAGES}")

@@ -95,12 +95,9 @@ def _model_report(store: TableStore, appointments: DataFrame) -> Tables:
                 for name, (actual, predicted) in CONFUSION_CELLS.items()
             ]
         )
-        return {"no_show_report": metrics} | store.save_all(
-            {
-                "no_show_confusion_matrix": metrics.select("scope", cells),
-                "no_show_threshold_metrics": metrics.unpivot("scope", ["accuracy", "precision", "recall"], "metric", "value"),
-            }
-        )
+        rates = metrics.unpivot("scope", ["accuracy", "precision", "recall"], "metric", "value")
+        details = {"no_show_confusion_matrix": metrics.select("scope", cells), "no_show_threshold_metrics": rates}
+        return {"no_show_report": metrics} | store.save_all(details)
 
     def explain() -> Tables:
         return store.save_all(
@@ -120,12 +117,13 @@ def warehouse_report(store: TableStore, star: Star, admissions: DataFrame) -> Ta
 
     The answers must agree; a difference shows that the star is out of date.
     """
+    clean_census = occupancy.daily_census(admissions)
     from_clean = {
-        "monthly_occupancy": occupancy.daily_census(admissions).groupBy(year_month(F.col("date"))).avg("occupied_beds"),
+        "monthly_occupancy": clean_census.groupBy(year_month(F.col("date"))).avg("occupied_beds"),
         "avg_los": kpis.average_los_by_type(admissions, ADMISSION_TYPE, "final_los"),
     }
     from_star = {
-        "monthly_occupancy": kpis.bed_occupancy(star["fact_daily_census"], ["month"]).select("period", "avg_occupied_beds"),
+        "monthly_occupancy": kpis.monthly_occupancy(star["fact_daily_census"]),
         "avg_los": kpis.average_los_by_type(star["fact_admissions"]),
     }
     clean_answers, star_answers = (
@@ -158,7 +156,9 @@ def kpi_report(store: TableStore, star: Star) -> Tables:
     )
 
 
-def los_occupancy_report(store: TableStore, admissions: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> Tables:
+def los_occupancy_report(
+    store: TableStore, admissions: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST
+) -> Tables:
     """The bed forecast with its backtest, and the summaries and distributions of length of stay.
 
     A series too short to backtest leaves no backtest table, except to replace an outdated one.
@@ -183,7 +183,8 @@ def los_occupancy_report(store: TableStore, admissions: DataFrame, settings: For
 
     def distribute() -> Tables:
         counts = stays.capped_los_counts(admissions)
-        return store.save_all({"los_capped_summary": stays.capped_summary(counts), "los_density": stays.capped_density(counts)})
+        tables = {"los_capped_summary": stays.capped_summary(counts), "los_density": stays.capped_density(counts)}
+        return store.save_all(tables)
 
     parts = run_together(store.spark, {"forecast": forecast, "summaries": summarise, "distributions": distribute})
     return parts["forecast"] | parts["summaries"] | parts["distributions"]
@@ -192,5 +193,13 @@ def los_occupancy_report(store: TableStore, admissions: DataFrame, settings: For
 def report_manifest(store: TableStore, run_id: str) -> DataFrame:
     """Save ``report_manifest``: checksum, size and time of every current file of the report tables."""
     folders = [folder for names in REPORT_TABLES.values() for name in names for folder in store.folders(name)]
-    files = read_archive(store.spark, folders)
+    files = read_archive(store.spark, store.root, folders)
     return store.save("report_manifest", provenance.manifest(files, run_id, provenance.ALL_FILES))
+
+
+def archive_manifest(store: TableStore, files: DataFrame) -> DataFrame:
+    """Save ``provenance_manifest`` for the figures and tables among the files of a report archive.
+
+    The manifest's own files match neither pattern, so the store may lie inside the archive.
+    """
+    return store.save("provenance_manifest", provenance.manifest(files, provenance.new_run_id()))

@@ -13,31 +13,53 @@ from wardlight.operators.frames import stack
 from wardlight.session import run_together
 from wardlight.sources.store import TableStore
 
+# The date key by whose year each event fact can be partitioned.
+_EVENT_DATES = {
+    "fact_appointments": "appointment_date_key",
+    "fact_admissions": "admission_date_key",
+    "fact_discharges": "discharge_date_key",
+}
 
-def build_star(store: TableStore, appointments: DataFrame, admissions: DataFrame) -> dict[str, DataFrame]:
+
+def build_star(
+    store: TableStore, appointments: DataFrame, admissions: DataFrame, *, partition_by_year: bool = False
+) -> dict[str, DataFrame]:
     """Save the seven tables from the two saved clean tables, and register each as a view.
 
     Only two tables wait for another: appointments need the department ids, and the date
     dimension needs the days of the census.
+
+    Args:
+        partition_by_year: Give the event facts a partition column ``year``, so that a query about
+            some years does not read the others.
     """
+    saved = {}
+
+    def save(name: str, table: DataFrame) -> DataFrame:
+        by_year = partition_by_year and name in _EVENT_DATES
+        if by_year:
+            table = table.withColumn("year", F.expr(f"{_EVENT_DATES[name]} div 10000"))
+        saved[name] = store.save(name, table, partition_by=["year"] if by_year else [])
+        saved[name].createOrReplaceTempView(name)
+        return saved[name]
 
     def departments_then_appointments() -> None:
-        departments = store.save("dim_department", warehouse.dim_department(appointments))
-        store.save("fact_appointments", warehouse.fact_appointments(appointments, departments))
+        departments = save("dim_department", warehouse.dim_department(appointments))
+        save("fact_appointments", warehouse.fact_appointments(appointments, departments))
 
     def census_then_dates() -> None:
-        census = store.save("fact_daily_census", warehouse.fact_daily_census(admissions))
-        store.save("dim_date", warehouse.dim_date(appointments, admissions, census))
+        census = save("fact_daily_census", warehouse.fact_daily_census(admissions))
+        save("dim_date", warehouse.dim_date(appointments, admissions, census))
 
-    independent = {
-        "dim_patient": warehouse.dim_patient(appointments, admissions),
-        "fact_admissions": warehouse.fact_admissions(admissions),
-        "fact_discharges": warehouse.fact_discharges(admissions),
-    }
-    branches = (departments_then_appointments, census_then_dates, partial(store.save_all, independent))
+    branches = (
+        departments_then_appointments,
+        census_then_dates,
+        partial(save, "dim_patient", warehouse.dim_patient(appointments, admissions)),
+        partial(save, "fact_admissions", warehouse.fact_admissions(admissions)),
+        partial(save, "fact_discharges", warehouse.fact_discharges(admissions)),
+    )
     run_together(store.spark, dict(enumerate(branches)))
-    store.create_views(STAR_TABLES)
-    return load_star(store)
+    return {name: saved[name] for name in STAR_TABLES}
 
 
 def load_star(store: TableStore) -> dict[str, DataFrame]:

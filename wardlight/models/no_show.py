@@ -27,7 +27,7 @@ from wardlight.models.features import (
     with_level_values,
 )
 from wardlight.models.logistic import CERTAIN_LOGIT, LogisticFit, fit_logistic
-from wardlight.operators.classification import confusion_counts, roc_auc, with_threshold_metrics
+from wardlight.operators.classification import CONFUSION_CELLS, confusion_counts, roc_auc, with_threshold_metrics
 from wardlight.operators.frames import constant_table, union_all
 from wardlight.operators.joins import fits_broadcast
 from wardlight.operators.ordering import with_position
@@ -160,9 +160,8 @@ def _terms(encoder: FeatureEncoder, fit: LogisticFit) -> DataFrame:
     return (
         union_all([spark.createDataFrame(fixed), levels])
         .join(spark.createDataFrame(estimates), "index")
-        .selectExpr(
-            "kind", "feature", "mean", "deviation", "coalesce(certainty, estimate, 0D) AS weight", "estimate", "standard_error"
-        )
+        .withColumn("weight", F.expr("coalesce(certainty, estimate, 0D)"))
+        .select("kind", "feature", "mean", "deviation", "weight", "estimate", "standard_error")
     )
 
 
@@ -181,16 +180,17 @@ def fit_with_holdout(appointments: DataFrame, seed: int = DEFAULT_SEED) -> tuple
 def holdout_metrics(scores: DataFrame) -> DataFrame:
     """Confusion counts, threshold metrics and AUC for the ``test`` rows and for ``all`` rows."""
     scoped = scores.withColumn("scope", F.expr("explode(if(split = 'test', array('test', 'all'), array('all')))"))
-    counts = ("tn", "fp", "fn", "tp")
+    counts = tuple(CONFUSION_CELLS)
+    # Each broadcast side has at most the two scopes.
     per_scope = (
         constant_table(scores.sparkSession, ["scope"], [("test",), ("all",)])
         .join(F.broadcast(confusion_counts(scoped, "predicted", LABEL, ["scope"])), "scope", "left")
         .join(F.broadcast(roc_auc(scoped, "probability", LABEL, ["scope"])), "scope", "left")
         .fillna(0, counts)
     )
-    return with_threshold_metrics(per_scope).selectExpr(
-        "scope", "tn + fp + fn + tp AS row_count", "fn + tp AS no_shows", *counts, "accuracy", "precision", "recall", "auc"
-    )
+    sizes = ("tn + fp + fn + tp AS row_count", "fn + tp AS no_shows")
+    rates = ("accuracy", "precision", "recall", "auc")
+    return with_threshold_metrics(per_scope).selectExpr("scope", *sizes, *counts, *rates)
 
 
 def cross_validate(appointments: DataFrame, folds: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -205,4 +205,5 @@ def cross_validate(appointments: DataFrame, folds: int = 4, seed: int = DEFAULT_
     by_fold = run_together(rows.sparkSession, {fold: partial(score_fold, fold) for fold in range(1, folds + 1)})
     scores = materialize(union_all(by_fold.values()))
     areas = roc_auc(scores, "probability", LABEL, ["fold"]).selectExpr("fold", "auc AS fold_auc")
+    # One row per fold.
     return scores.join(F.broadcast(areas), "fold").select(*scores.columns, "fold_auc")

@@ -29,20 +29,21 @@ def first_of_equal_rows(df: DataFrame, columns: Sequence[str], order: str, carry
 
 
 def first_record_changes(
-    stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]
+    stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], recall: Sequence[str] = ()
 ) -> DataFrame:
     """The incoming rows that are new, or that sort before the stored row with their key.
 
     Both sides must be unique on ``keys``, so no key can be hot. The added struct ``previous``
-    holds the stored row that is displaced, and is null for a new key.
+    holds the ``order`` and ``recall`` columns of the stored row that is displaced, and is null for
+    a new key.
 
     The stored table is first narrowed to the incoming keys. A small load is then broadcast by the
-    planner, and the large table is scanned but never shuffled.
+    planner, and of the large table only those columns are scanned and nothing is shuffled.
     """
+    previous = F.struct(*order, *recall).alias("previous")
     if stored is None:
-        return incoming.withColumn("previous", F.lit(None).cast(incoming.schema))
-    matches = join_nulls_equal(stored, incoming, keys, "left_semi")
-    displaced = matches.select(*keys, F.struct(*incoming.columns).alias("previous"))
+        return incoming.withColumn("previous", F.when(F.lit(False), previous))
+    displaced = join_nulls_equal(stored, incoming, keys, "left_semi").select(*keys, previous)
     sorts_first = F.struct(*order) < F.struct(*[F.col("previous")[name].alias(name) for name in order])
     return join_nulls_equal(incoming, displaced, keys, "left").where(F.col("previous").isNull() | sorts_first)
 

@@ -2,13 +2,12 @@
 
 Each row draws a number by hashing its unique id with the seed, so the outcome does not depend on
 how the table is stored and survives task retries. Taking k rows then means finding the k-th
-lowest draw, which a few histogram passes do. Those passes re-read the input: pass a saved table.
+lowest draw, which ever finer histograms do. They read the input twice, so pass a saved table.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -16,12 +15,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.sources.scratch import cached
+
 DEFAULT_SEED = 42
 
-# Each pass resolves 12 more bits of a 64-bit draw, so it returns at most 4,096 counts per cut.
+# Each histogram resolves 12 more bits of a 64-bit draw, so it returns at most 4,096 counts per cut.
 _SHIFTS = (52, 40, 28, 16, 4, 0)
 
 _Quotas = Callable[[Mapping[bool, int]], Mapping[bool, Sequence[int]]]
+_Histogram = Sequence[tuple[bool, int, int]]
 
 
 @dataclass
@@ -34,7 +36,7 @@ class _Cut:
     high: int = 2**63 - 1
     found: bool = False
 
-    def narrow(self, histogram: Sequence[tuple[bool, int, int]], shift: int) -> None:
+    def narrow(self, histogram: _Histogram, shift: int) -> None:
         """Move into the bucket of a sorted histogram that holds the last needed draw."""
         for stratum, bucket, rows in histogram:
             if stratum != self.stratum or not self.low <= bucket << shift <= self.high:
@@ -49,6 +51,22 @@ class _Cut:
         return draw <= self.high if self.needed else F.lit(False)
 
 
+def _histogram(draws: DataFrame, shift: int) -> _Histogram:
+    return sorted(draws.groupBy("stratum", F.shiftright("draw", shift)).count().collect())
+
+
+def _undecided(draws: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
+    return draws.where(" OR ".join(f"draw BETWEEN {cut.low} AND {cut.high}" for cut in cuts))
+
+
+def _narrow_all(cuts: Sequence[_Cut], histogram: _Histogram, shift: int) -> list[_Cut]:
+    """Narrow the cuts that are not found yet, and return those that still are not."""
+    for cut in cuts:
+        if not cut.found:
+            cut.narrow(histogram, shift)
+    return [cut for cut in cuts if not cut.found]
+
+
 def _lowest_draws(df: DataFrame, id_column: str, seed: int, stratum: Column, quotas: _Quotas) -> list[Column]:
     """Conditions that each hold for an exact number of rows in both strata of a boolean column.
 
@@ -56,26 +74,19 @@ def _lowest_draws(df: DataFrame, id_column: str, seed: int, stratum: Column, quo
     """
     draw = F.xxhash64(F.lit(seed), id_column)
     draws = df.select(stratum.alias("stratum"), draw.alias("draw"))
-
-    def histogram(rows: DataFrame, shift: int) -> list[tuple[bool, int, int]]:
-        return sorted(rows.groupBy("stratum", F.shiftright("draw", shift)).count().collect())
-
-    counts = histogram(draws, _SHIFTS[0])
-    sizes = Counter({False: 0, True: 0})
-    for side, _, rows in counts:
-        sizes[side] += rows
+    coarsest, *finer = _SHIFTS
+    counts = _histogram(draws, coarsest)
+    sizes = {side: sum(rows for counted, _, rows in counts if counted == side) for side in (False, True)}
     cuts = {side: [_Cut(side, rows, found=rows == 0) for rows in wanted] for side, wanted in quotas(sizes).items()}
 
-    searching = [cut for cut in cuts[False] + cuts[True] if not cut.found]
-    for shift in _SHIFTS:
-        if searching and shift != _SHIFTS[0]:
-            ranges = " OR ".join(f"draw BETWEEN {cut.low} AND {cut.high}" for cut in searching)
-            counts = histogram(draws.where(ranges), shift)
-        for cut in searching:
-            cut.narrow(counts, shift)
-        searching = [cut for cut in searching if not cut.found]
-    if searching:
-        raise ValueError(f"Cannot draw an exact number of rows: {id_column!r} is not unique")
+    if searching := _narrow_all(cuts[False] + cuts[True], counts, coarsest):
+        with cached(_undecided(draws, searching)) as near_cuts:
+            for shift in finer:
+                searching = _narrow_all(searching, _histogram(_undecided(near_cuts, searching), shift), shift)
+                if not searching:
+                    break
+            else:
+                raise ValueError(f"Cannot draw an exact number of rows: {id_column!r} is not unique")
     return [
         F.when(stratum, positive.includes(draw)).otherwise(negative.includes(draw))
         for negative, positive in zip(cuts[False], cuts[True], strict=True)

@@ -177,7 +177,9 @@ def compare_windows(
     that ``is_best`` can give an exact tie to the shorter window.
     """
     denominator = math.lcm(*windows)
-    scaled_means = {f"_mean_{days}": F.sum(value).over(_trailing(keys, days)) * (denominator // days) for days in windows}
+    scaled_means = {
+        f"_mean_{days}": F.sum(value).over(_trailing(keys, days)) * (denominator // days) for days in windows
+    }
     origins = series.withColumns(
         {"history": F.row_number().over(_by_date(keys)), "future": _next_values(value, keys, horizon), **scaled_means}
     ).where(f"history >= {max(windows)} AND size(future) = {horizon}")

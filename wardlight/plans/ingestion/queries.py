@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from wardlight.operators.frames import stack
 from wardlight.plans import inputs
 from wardlight.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _read_files(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
     raw, _ = ingest.save_snapshot(inputs.output_store(spark), inputs.deliveries(spark, data_dir, export))
@@ -53,22 +50,14 @@ def ingest_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_and_clean(inputs.output_store(spark), inputs.all_deliveries(spark, data_dir))
 
 
-def _clean_and_save(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
-    raw = read_table(spark, data_dir, export.name)
-    clean = ingest.save_clean(inputs.output_store(spark), {export.name: raw})[export.name]
-    kept = clean.count()
-    log.info("Cleaned %s: kept %d rows, dropped %d repeats", export.name, kept, raw.count() - kept)
-    return clean
-
-
 def clean_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the typed outpatient table with the first record of each pair of ids."""
-    return _clean_and_save(spark, data_dir, APPOINTMENTS)
+    return ingest.save_clean(inputs.output_store(spark), "appointments", read_table(spark, data_dir, "appointments"))
 
 
 def clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the typed inpatient table without repeated records."""
-    return _clean_and_save(spark, data_dir, ADMISSIONS)
+    return ingest.save_clean(inputs.output_store(spark), "admissions", read_table(spark, data_dir, "admissions"))
 
 
 def clean_layer_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH texts AS (
         scholarship, hipertension, diabetes, alcoholism, handcap, sms_received
     ]) AS text FROM appointments
     UNION
-    SELECT unnest([d_o_a, d_o_d, age, gender, duration_of_stay, outcome]) FROM admissions
+    SELECT unnest([d_o_a, d_o_d, age, gender, duration_of_stay, duration_of_intensive_unit_stay, outcome])
+    FROM admissions
 ), matches AS (
     SELECT text, bare,
         regexp_extract(bare, '^(\d{4}-\d\d-\d\d)(?:[T ](\d\d):(\d\d):(\d\d)(?:Z|([+-])(\d\d):(\d\d))?)?$',

@@ -1,4 +1,4 @@
-"""The indicators, each from just the facts it needs. ``jobs.reports.kpi_report`` uses a saved star."""
+"""The indicators, each from just the facts it needs. The query ``kpi_report`` uses a saved star."""
 
 from __future__ import annotations
 
@@ -15,6 +15,16 @@ def kpi_bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.bed_occupancy(warehouse.fact_daily_census(inputs.admissions(spark, data_dir)))
 
 
+def monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean occupied beds of each month."""
+    return kpis.monthly_occupancy(warehouse.fact_daily_census(inputs.admissions(spark, data_dir)))
+
+
+def avg_los_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean length of stay of each known admission type, over all time."""
+    return kpis.average_los_by_type(warehouse.fact_admissions(inputs.admissions(spark, data_dir)))
+
+
 def kpi_average_los(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean length of stay per day, month and year, by admission type and the patient's gender."""
     patients = warehouse.dim_patient(**inputs.typed_layer(spark, data_dir))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.analytics import attendance
 from wardlight.exports import APPOINTMENTS, ROW_ORDER
 from wardlight.jobs import reports
 from wardlight.models import features, no_show, wait_models
 from wardlight.models.features import CATEGORIES, FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoder, model_rows
 from wardlight.models.no_show import NoShowModel
-from wardlight.operators import sampling
+from wardlight.operators import classification, sampling
 from wardlight.plans import inputs
 from wardlight.sources.scratch import materialize
 
@@ -62,14 +63,33 @@ def no_show_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return NoShowModel.fit(inputs.appointments(spark, data_dir)).odds_ratios()
 
 
+def no_show_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's exact ROC curve on the held-out rows."""
+    return classification.roc_curve(no_show_scores(spark, data_dir).where("split = 'test'"), "probability", LABEL)
+
+
+def no_show_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted beside observed no-show rates of the held-out rows, for each tenth of the probability scale."""
+    return classification.calibration(no_show_scores(spark, data_dir).where("split = 'test'"), "probability", LABEL)
+
+
+def _scored_open_appointments(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
+    store, rows = inputs.output_store(spark), _feature_table(spark, data_dir, *carry)
+    NoShowModel.fit(rows).save(store)
+    return NoShowModel.load(store).score(rows.where(F.col(LABEL).isNull()))
+
+
 def score_open_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model, then score the appointments without a known outcome with the saved one."""
-    store, rows = inputs.output_store(spark), _feature_table(spark, data_dir, *APPOINTMENTS.ids)
-    NoShowModel.fit(rows).save(store)
-    scored = NoShowModel.load(store).score(rows.where(F.col(LABEL).isNull()))
+    scored = _scored_open_appointments(spark, data_dir, *APPOINTMENTS.ids)
     return scored.select(ROW_ORDER, *APPOINTMENTS.ids, "probability", "predicted")
 
 
+def expected_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each department's open appointments will probably be kept on each day."""
+    return attendance.expected_attendance(_scored_open_appointments(spark, data_dir, "appointmentday"))
+
+
 def no_show_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-fold probability for every model row, from four stratified folds."""
     return no_show.cross_validate(inputs.appointments(spark, data_dir))

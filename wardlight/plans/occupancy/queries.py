@@ -43,7 +43,8 @@ def _ward_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ward_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ward's daily occupied beds and their 7-day moving average."""
-    return _ward_series(spark, data_dir).withColumn("moving_average", timeseries.moving_average("occupied_beds", BY_WARD))
+    moving_average = timeseries.moving_average("occupied_beds", BY_WARD)
+    return _ward_series(spark, data_dir).withColumn("moving_average", moving_average)
 
 
 def ward_occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,12 @@ def ward_occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.flat_forecast(_ward_series(spark, data_dir), "occupied_beds", BY_WARD)
 
 
+def ward_forecast_from_last_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ward's forecast for the 14 days after its last admission, before its beds seem to empty."""
+    series = occupancy.daily_occupancy(occupancy.with_ward_label(inputs.admissions(spark, data_dir)), BY_WARD)
+    return timeseries.flat_forecast(occupancy.until_last_arrival(series, BY_WARD), "occupied_beds", BY_WARD)
+
+
 def ward_occupancy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest for each ward, with fewer folds for a short history."""
     return timeseries.backtest(_ward_series(spark, data_dir), "occupied_beds", BY_WARD)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.analytics import provenance
+from wardlight.jobs import reports
 from wardlight.plans import inputs
 from wardlight.sources.tables import read_table
 
 
 def provenance_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the SHA-256, size and change time of every report figure and table."""
-    manifest = provenance.manifest(read_table(spark, data_dir, "report_files"), provenance.new_run_id())
-    return inputs.output_store(spark).save("provenance_manifest", manifest)
+    return reports.archive_manifest(inputs.output_store(spark), read_table(spark, data_dir, "report_files"))
 
 
 def report_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.analytics import quality, validation
 from wardlight.exports import APPOINTMENTS, ROW_ORDER
-from wardlight.jobs import reports
+from wardlight.jobs import ingest, reports
 from wardlight.jobs.validate import validate
 from wardlight.plans import inputs
 from wardlight.sources.tables import read_table
 
 
+def _layers(spark: SparkSession, data_dir: str) -> tuple[quality.Layer, quality.Layer]:
+    return inputs.raw_layer(spark, data_dir), inputs.clean_layer(spark, data_dir)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the quality tables; returns rows, duplicates and missingness before and after cleaning."""
-    layers = inputs.raw_layer(spark, data_dir), inputs.clean_layer(spark, data_dir)
-    return reports.quality_report(inputs.output_store(spark), *layers)["quality_report"]
+    return reports.quality_report(inputs.output_store(spark), *_layers(spark, data_dir))["quality_report"]
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each export before and after cleaning, without saving anything."""
+    return ingest.cleaning_counts(*_layers(spark, data_dir))
 
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null cells of every column of both exports, raw and clean."""
-    return quality.missing_by_column(inputs.raw_layer(spark, data_dir), inputs.clean_layer(spark, data_dir))
+    return quality.missing_by_column(quality.stage_profiles(*_layers(spark, data_dir)))
+
+
+def missing_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of null cells in each export before and after cleaning, side by side."""
+    return quality.missing_before_after(quality.stage_profiles(*_layers(spark, data_dir)))
 
 
 def top_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,8 @@ def los_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_los_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 95th percentile of length of stay, per ward and overall."""
     return stays.approximate_los_quantiles(inputs.admissions(spark, data_dir))
+
+
+def icu_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays and days in intensive care, and their share of all bed days, per ward and month."""
+    return stays.icu_utilisation(inputs.admissions(spark, data_dir))

@@ -13,7 +13,10 @@ from wardlight.streaming import files, monitor, records
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving CSV files to the raw snapshots exactly once; returns the ledger of files."""
     store = inputs.output_store(spark)
-    streams = [files.start_file_ingest(stream_table(spark, data_dir, name), export, store) for export, name in DELIVERY_TABLES.items()]
+    streams = [
+        files.start_file_ingest(stream_table(spark, data_dir, name), export, store)
+        for export, name in DELIVERY_TABLES.items()
+    ]
     for stream in streams:
         stream.awaitTermination()
     return files.ledger(store)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.analytics import warehouse
-from wardlight.jobs import ingest, reports, star
+from wardlight.jobs import reports, star
+from wardlight.operators.frames import row_counts
 from wardlight.plans import inputs
+from wardlight.session import run_together
+from wardlight.sources.scratch import materialize
 
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +55,19 @@ def patient_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.patient_key_collisions(**inputs.typed_layer(spark, data_dir))
 
 
+def _star_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """What the star needs of both clean tables, written out because each feeds several of its tables."""
+    clean = inputs.clean_layer(spark, data_dir)
+    narrowed = {dataset: clean[dataset].select(*columns) for dataset, columns in warehouse.SOURCE_COLUMNS.items()}
+    return run_together(spark, {dataset: partial(materialize, df) for dataset, df in narrowed.items()})
+
+
 def _saved_star(spark: SparkSession, data_dir: str) -> warehouse.Star:
-    store = inputs.output_store(spark)
-    return star.build_star(store, **ingest.save_clean(store, inputs.raw_layer(spark, data_dir)))
+    return star.build_star(inputs.output_store(spark), **_star_sources(spark, data_dir))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the clean tables and the seven star tables, and count the rows of the latter."""
+    """Save the three dimensions and the four facts, register them as views, and count their rows."""
     return star.table_sizes(_saved_star(spark, data_dir))
 
 
@@ -72,6 +83,11 @@ def star_join_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star, save its catalogs, and compare its answers with those of the clean table."""
-    store = inputs.output_store(spark)
-    clean = ingest.save_clean(store, inputs.raw_layer(spark, data_dir))
+    store, clean = inputs.output_store(spark), _star_sources(spark, data_dir)
     return reports.warehouse_report(store, star.build_star(store, **clean), clean["admissions"])["warehouse_report"]
+
+
+def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star, save all five indicators and the scorecard from it, and count their rows."""
+    store = inputs.output_store(spark)
+    return row_counts(reports.kpi_report(store, star.build_star(store, **_star_sources(spark, data_dir))), "table_name")

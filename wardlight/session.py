@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,8 +41,11 @@ def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> d
     """Submit independent actions at once, so that one's last tasks do not idle the cluster.
 
     Every action runs to its end even if another fails; the first failure is then raised.
-    The actions inherit the caller's job group and tags, so they can be cancelled with it.
+    The actions inherit the caller's scratch scope, job group and tags, so they can be cancelled with it.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
+        futures = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
+        }
     return {key: future.result() for key, future in futures.items()}

@@ -1,4 +1,8 @@
-"""Folders of opaque files, as a table with one row per file."""
+"""Folders of opaque files, as a table or a stream with one row per file.
+
+As in all Spark file sources, names that start with ``_`` or ``.`` are hidden. A file that is read
+as one cell may have up to 2 GB.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,12 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.sources.filesystem import Location
+from wardlight.sources.tables import stream_options
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def listed_paths(scan: DataFrame) -> DataFrame:
@@ -18,22 +26,33 @@ def listed_paths(scan: DataFrame) -> DataFrame:
     return scan.sparkSession.createDataFrame(listing)
 
 
-def read_archive(spark: SparkSession, folders: Sequence[str], pattern: str = "*") -> DataFrame:
-    """``path``, ``modified_at`` and ``content`` of the files under ``folders`` whose names match.
+def read_archive(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """``path`` below ``root``, ``modified_at`` and ``content`` of every file there, or of those in ``folders``.
 
-    Files are read by the executors, and only if the query needs their content. As in all Spark
-    file sources, names that start with ``_`` or ``.`` are hidden, and one file may have up to 2 GB.
+    Files are read by the executors, and only if the query needs their content.
     """
-    scan = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(list(folders))
-    # The scan gives no row for an empty file, so those are taken from Spark's own listing.
-    empty = [row.path for row in listed_paths(scan).join(scan, "path", "left_anti").collect()]
-    modified = [Location(spark, path).status().modified_millis for path in empty]
-    empty_files = pa.table(
-        {
-            "path": pa.array(empty, pa.string()),
-            "modified_at": pa.array(modified, pa.timestamp("ms", "UTC")),
-            "content": pa.array([b""] * len(empty), pa.binary()),
-        }
-    )
-    files = scan.selectExpr("path", "modificationTime AS modified_at", "content")
-    return files.unionByName(spark.createDataFrame(empty_files)) if empty else files
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    scan = reader.load([root] if folders is None else list(folders))
+    files = scan.selectExpr("path", "modificationTime AS modified_at", "content").unionByName(_empty_files(scan))
+    return files.withColumn("path", F.substr("path", F.lit(len(Location(spark, root).qualified_name()) + 2)))
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """A scan gives no row for an empty file, so those are taken from the listing that Spark already holds."""
+    spark = scan.sparkSession
+    paths = [row.path for row in listed_paths(scan).join(scan, "path", "left_anti").collect()]
+    columns = {
+        "path": pa.array(paths, pa.string()),
+        "modified_at": pa.array([Location(spark, path).modified_millis() for path in paths], pa.timestamp("ms", "UTC")),
+        "content": pa.array([b""] * len(paths), pa.binary()),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
+def stream_folder(
+    spark: SparkSession, folder: str, pattern: str = "*.csv", files_per_batch: int | None = None
+) -> DataFrame:
+    """``path``, ``received_at`` and UTF-8 ``content`` of each non-empty file, as it lands under ``folder``."""
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, **stream_options(files_per_batch)}
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(folder)
+    return files.selectExpr("path", "modificationTime AS received_at", "string(content) AS content")

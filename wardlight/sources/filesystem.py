@@ -8,16 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileStatus(NamedTuple):
-    size_bytes: int
-    modified_millis: int
-
-
 class Location:
     """A file or folder on any file system that Spark can reach."""
 
@@ -32,9 +26,12 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def status(self) -> FileStatus:
-        status = self._fs.getFileStatus(self._path)
-        return FileStatus(status.getLen(), status.getModificationTime())
+    def qualified_name(self) -> str:
+        """The absolute path with its scheme, as Spark's file sources report it."""
+        return self._fs.makeQualified(self._path).toString().rstrip("/")
+
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries, hidden ones left out; none if it does not exist."""

@@ -6,12 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.sources.filesystem import Location
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -19,13 +22,16 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without one gets a temporary folder. A cluster must name its own.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlight-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="wardlight-")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
@@ -33,34 +39,36 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/wardlight-{label}-{uuid.uuid4().hex}"
 
 
-@lru_cache(maxsize=8)
-def _scratch_folder(spark: SparkSession) -> str:
-    path = fresh_path(spark, "scratch")
-    Location(spark, path).create_folder_until_exit()
-    return path
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, and return it as a Parquet table in the shared folder.
 
     This cuts the lineage like ``checkpoint()``. Unlike a checkpoint, later passes read only the
     columns they need and the planner knows the table's true size. The files last until the
-    application ends, so the result may be handed to a caller.
+    enclosing :func:`scratch_scope` ends, or without one until the application does.
     """
-    return _written(df, f"{_scratch_folder(df.sparkSession)}/{uuid.uuid4().hex}")
+    spark = df.sparkSession
+    folder = _scope_folder.get()
+    if folder is None:
+        folder = fresh_path(spark, "scratch")
+        Location(spark, folder).create_folder_until_exit()
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the files go when the block ends. Long-running streams use this."""
-    path = fresh_path(df.sparkSession, "staged")
-    with Location(df.sparkSession, path).temporary_folder():
-        yield _written(df, f"{path}/rows")
-
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes inside the block when the block ends.
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    Jobs whose results are all saved use this, so that a stream does not pile up scratch files.
+    """
+    folder = fresh_path(spark, "scratch")
+    with Location(spark, folder).temporary_folder():
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 @contextmanager

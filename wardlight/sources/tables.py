@@ -34,12 +34,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that appear in it.
+def stream_options(files_per_batch: int | None) -> dict[str, int | str]:
+    """Options for a file stream: a backlog is taken in batches of so many files, or else of ``DEFAULT_BATCH_BYTES``.
 
-    A backlog is taken in batches of ``DEFAULT_BATCH_BYTES``, or of ``files_per_batch`` files.
+    Spark would also skip files that are a week older than the newest. No delivery may be, however late.
     """
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
+    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
+    return {**size, "maxFileAge": "36500d"}
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream of the files that appear in it."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**stream_options(files_per_batch))
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
     folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", data_dir)
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -11,7 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlight.exports import EXPORTS, Export
 from wardlight.jobs.ingest import save_snapshot
 from wardlight.operators.frames import stack
+from wardlight.operators.joins import broadcast_if_small
+from wardlight.operators.ordering import with_position
 from wardlight.sources.deliveries import Deliveries
+from wardlight.sources.scratch import scratch_scope
 from wardlight.sources.store import TableStore
 from wardlight.streaming.batches import start_loads
 
@@ -36,13 +39,28 @@ def append_deliveries(export: Export, store: TableStore, files: DataFrame, load_
     store.append(f"ledger_{export.name}", ledger_rows, load_id)
 
 
-def start_file_ingest(files: DataFrame, export: Export, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Ingest a stream with one row per file (``file_id``, ``path``, ``content``) exactly once.
+def _number_and_append(export: Export, store: TableStore, files: DataFrame, load_id: str) -> None:
+    """Give files the next free ids in order of arrival. A repeated load finds the same ids still free."""
+    name = f"ledger_{export.name}"
+    if store.has_load(name, load_id):
+        return
+    last_id = store.load(name).selectExpr("coalesce(max(file_id), 0)").first()[0] if store.exists(name) else 0
+    with scratch_scope(store.spark):
+        ids = with_position(files.drop("content"), ["received_at", "path"], "file_id", start=last_id + 1)
+        numbered = files.join(broadcast_if_small(ids.select("path", "file_id")), "path")
+        append_deliveries(export, store, numbered, load_id)
 
-    No content can stop the stream: what cannot be read is quarantined with a reason.
+
+def start_file_ingest(
+    files: DataFrame, export: Export, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
+    """Ingest a stream with one row per file exactly once.
+
+    The stream has ``path`` and ``content``, and either a ``file_id`` or a ``received_at`` to number
+    the files by. No content can stop it: what cannot be read is quarantined with a reason.
     """
-    needed = files.select("file_id", "path", "content")
-    return start_loads(needed, store, f"{export.name}_files", partial(append_deliveries, export), interval)
+    append = append_deliveries if "file_id" in files.columns else _number_and_append
+    return start_loads(files, store, f"{export.name}_files", partial(append, export), interval)
 
 
 def ledger(store: TableStore) -> DataFrame:

@@ -31,8 +31,9 @@ def daily_delivery_quality(appointments: DataFrame, admissions: DataFrame) -> Da
 
     A record's event is its appointment, or its discharge. The raw inputs may be streams or tables.
     """
+    appointment_day = utc_day(read_time(F.col("appointmentday")))
     arrivals = {
-        "appointments": _arrivals(appointments, "patientid", "appointmentday", utc_day(read_time(F.col("appointmentday")))),
+        "appointments": _arrivals(appointments, "patientid", "appointmentday", appointment_day),
         "admissions": _arrivals(admissions, "mrd_no", "d_o_d", read_date(F.col("d_o_d"))),
     }
     return (
