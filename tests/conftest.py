@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests import odd_inputs
-from tests.support import AS_IF_LARGE, settings, write_inputs
+from tests.support import AS_IF_LARGE, given_tables, settings, write_inputs
 from wardlight.session import get_session
 from wardlight.sources.store import TableStore
 
@@ -46,3 +46,9 @@ def odd_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["given", "odd", "empty"])
+def data_dir(request, odd_data, empty_data):
+    """Each of the three sets of input tables in turn."""
+    return {"given": given_tables("sf0.01"), "odd": odd_data, "empty": empty_data}[request.param]

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.joins import BROADCAST_LIMIT_SETTING
+from wardlight.sources.filesystem import Location
 from wardlight.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -84,6 +86,20 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_commit(table: str) -> Iterator[None]:
+    """Stop a job after it has written the files of a table, just before they would become visible."""
+    publish = Location.publish_text
+
+    def publish_or_stop(location: Location, text: str) -> None:
+        if f"/{table}/_commits/" in location.qualified_name():
+            raise OSError("stopped for the test")
+        publish(location, text)
+
+    with patch.object(Location, "publish_text", publish_or_stop):
+        yield
+
+
 def frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A DataFrame from columns of values."""
     return spark.createDataFrame(pa.table(columns))

@@ -14,6 +14,7 @@ from wardlight.analytics.cleaning import ADMISSION_READERS, APPOINTMENT_READERS,
 from wardlight.exports import ADMISSION_TYPE, APPOINTMENTS, EXPORTS, ROW_ORDER, data_columns
 from wardlight.functions.cells import read_date, read_number
 from wardlight.functions.numeric import ratio_or_zero, rounded_ratio
+from wardlight.operators.columns import normalise_headers
 from wardlight.operators.frames import constant_table, fan_out, stack, union_all
 from wardlight.operators.profiling import null_and_duplicate_profile, null_profile, readability_profile
 
@@ -62,7 +63,7 @@ def null_profiles(layer: Layer) -> DataFrame:
 
 def stage_profiles(raw: Layer, clean: Layer) -> DataFrame:
     """The :func:`null_profiles` of both layers by ``stage``. Unreadable cells count only after cleaning."""
-    stages = {"raw": {dataset: read_cells(df) for dataset, df in raw.items()}, "clean": clean}
+    stages = {"raw": {dataset: read_cells(normalise_headers(df)) for dataset, df in raw.items()}, "clean": clean}
     return stack({stage: null_profiles(layer) for stage, layer in stages.items()}, "stage")
 
 
@@ -74,7 +75,9 @@ def layer_profiles(raw: Layer, clean: Layer) -> DataFrame:
     """
     profiles = []
     for export in EXPORTS:
-        for stage, df, ids in (("raw", read_cells(raw[export.name]), export.ids), ("clean", clean[export.name], ())):
+        delivered = read_cells(normalise_headers(raw[export.name]))
+        delivered_ids = [name for name in export.ids if name in delivered.columns]
+        for stage, df, ids in (("raw", delivered, delivered_ids), ("clean", clean[export.name], [])):
             columns = data_columns(df)
             profile = null_and_duplicate_profile(df, columns, ids or columns)
             profiles.append(profile.selectExpr(f"'{export.name}' AS dataset", f"'{stage}' AS stage", "*"))

@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 
 FORMATS = ("parquet", "csv")
 
-# RFC 4180 quoting. Null is an empty field and the empty text is "". Naming the line separator
-# stops the reader from rewriting carriage returns inside quoted text.
+# RFC 4180 quoting. Null is an empty field and the empty text is "". Left to its defaults for the
+# line separator and the second escape, the reader would alter CR and NUL inside quoted text.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
