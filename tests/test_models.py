@@ -19,7 +19,9 @@ from wardlight.models.features import (
     FEATURES,
     LABEL,
     NUMERIC_FEATURES,
+    WEIGHT,
     FeatureEncoder,
+    counted_examples,
     fit_scales,
     single_examples,
 )
@@ -83,6 +85,22 @@ def test_a_two_by_two_table_has_its_closed_form(spark):
     assert constant.drop(columns="position").isna().all(axis=None)
 
 
+def test_examples_that_stand_for_billions_of_rows_give_the_same_estimate_and_tighter_bounds(spark):
+    examples = counted_examples(appointments(spark, ({"gender": "F"}, 20, 80), ({"gender": "M"}, 50, 50)))
+    found = effects(NoShowModel.fit_examples(examples.withColumn(WEIGHT, F.col(WEIGHT) * 10**8))).loc["gender_M"]
+    assert found.odds_ratio == pytest.approx(4)
+    assert found.ci_high - found.coef_logit == pytest.approx(1.959964 * 0.320156e-4, rel=1e-3)
+
+
+@pytest.mark.parametrize("outlier", [{"age": 1e9}, {"waitingdays": -100_000}, {"waitingdays": 80_000, "age": -1e5}])
+def test_a_few_absurd_values_do_not_derail_the_fit(spark, outlier):
+    usual = [({"age": age, "waitingdays": days}, age + days, 60) for age in (5, 20, 40) for days in (0, 7, 30)]
+    rows = appointments(spark, *usual, (outlier, 1, 0))
+    scored = by_row(NoShowModel.fit(rows).score(rows))
+    lowest = brute_force.log_loss(brute_force.best_probabilities(scored, scored), scored[LABEL])
+    assert brute_force.log_loss(scored.probability, scored[LABEL]) <= lowest + 1e-4
+
+
 def test_odds_ratios_and_intervals_match_a_numpy_fit(spark, clean):
     rows = labelled(clean)
     fitted = well_supported(rows, rows, least=1)

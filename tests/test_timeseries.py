@@ -53,6 +53,11 @@ def test_days_on_which_forecast_and_actual_are_both_zero_count_as_exact(spark):
     assert rows_of(found, "mae", "smape") == [(0.5, 14.29)]
 
 
+@pytest.mark.parametrize(("level", "actual", "smape"), [(321, 319, 0.62), (323, 317, 1.88), (327, 313, 4.38)])
+def test_an_exact_tie_in_the_error_goes_to_the_even_digit(spark, level, actual, smape):
+    assert rows_of(timeseries.backtest(series(spark, [level] * 7 + [actual] * 14), "beds"), "smape") == [(smape,)]
+
+
 def test_a_tie_between_windows_goes_to_the_shortest(spark):
     found = timeseries.compare_windows(series(spark, [5] * 45), "beds", [], (28, 3, 7))
     assert rows_of(found) == [(3, 4, 0, True), (7, 4, 0, False), (28, 4, 0, False)]

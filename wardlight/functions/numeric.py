@@ -12,8 +12,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 
 
 def round_half_even(value: Column, decimals: int) -> Column:
-    """A double rounded to ``decimals`` places, ties going to the even digit."""
-    return F.rint(value * 10**decimals) / 10**decimals
+    """A computed double rounded to ``decimals`` places, ties going to the even digit.
+
+    The noise that summing leaves in the last digits is removed first, so that it cannot tip a tie.
+    """
+    return F.rint(F.round(value * 10**decimals, 8)) / 10**decimals
 
 
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,48 +38,56 @@ class LogisticFit:
 
 
 def fit_logistic(examples: DataFrame, width: int, ridge: float = 0.0) -> LogisticFit:
-    """Maximum-likelihood fit, with an intercept, to rows of ``features``, ``label`` and ``weight``.
-
-    Reweighted least squares comes first: it needs some six passes over the data where L-BFGS
-    needs dozens, and it yields standard errors. L-BFGS takes over when the design is too wide for
-    it, or when it does not converge because some combination of features separates the classes.
-    A fit with a ``ridge`` penalty also goes to L-BFGS, since Wald errors do not hold for it.
-    """
+    """Maximum-likelihood fit, with an intercept, to rows of ``features``, ``label`` and a count as ``weight``."""
     coefficients, errors = np.full(width, np.nan), np.full(width, np.nan)
     with cached(examples.select("features", "label", "weight")) as rows:
-        positives, negatives = rows.selectExpr("sum(weight * label)", "sum(weight * (1 - label))").first()
-        if not positives or not negatives:
-            return LogisticFit(CERTAIN_LOGIT * (bool(positives) - bool(negatives)), coefficients, errors)
+        positives, total, heaviest = rows.selectExpr("sum(weight * label)", "sum(weight)", "max(weight)").first()
+        if not total:
+            return LogisticFit(0.0, coefficients, errors)
+        if positives in (0, total):
+            return LogisticFit(CERTAIN_LOGIT if positives else -CERTAIN_LOGIT, coefficients, errors)
+
         summary = Summarizer.metrics("min", "max", "std").summary(F.col("features"), F.col("weight"))
         [spread] = rows.select(summary).first()
         varying = np.flatnonzero(spread["min"].toArray() < spread["max"].toArray())
         if not varying.size:
-            return LogisticFit(math.log(positives / negatives), coefficients, errors)
+            return LogisticFit(math.log(positives / (total - positives)), coefficients, errors)
 
+        # MLlib starts each example the nearer to certainty the heavier it is, and from a start
+        # like that the iteration diverges. Weights up to 1 give the same estimates safely.
         sliced = VectorSlicer(inputCol="features", outputCol="varying", indices=varying.tolist()).transform(rows)
-        with cached(sliced.selectExpr("varying AS features", "label", "weight")) as design:
-            suits_newton = not ridge and varying.size <= _NEWTON_MAX_FEATURES
-            model, model_errors = _fit_newton(design) if suits_newton else (None, None)
-            if model is None:
-                lbfgs = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=_LBFGS_MAX_ITERATIONS, tol=1e-9)
-                model = lbfgs.fit(design)
-
-    coefficients[varying] = model.coefficients.toArray()
-    if model_errors is not None:
-        inflation = model_errors * spread["std"].toArray()[varying] * math.sqrt(positives + negatives)
-        if np.all(inflation < _MAX_ERROR_INFLATION):
-            errors[varying] = model_errors
-    return LogisticFit(model.intercept, coefficients, errors)
-
-
-def _fit_newton(design: DataFrame) -> tuple[GeneralizedLinearRegressionModel | None, np.ndarray | None]:
-    """The converged model, if any, and its standard errors, if the normal equations were regular."""
-    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-4)
-    model = estimator.setMaxIter(_NEWTON_MAX_ITERATIONS).fit(design)
-    summary = model.summary
-    if summary.numIterations >= _NEWTON_MAX_ITERATIONS or not np.isfinite(model.coefficients.toArray()).all():
-        return None, None
-    try:
-        return model, np.array(summary.coefficientStandardErrors[:-1])
-    except UnsupportedOperationException:
-        return model, None
+        with cached(sliced.selectExpr("varying AS features", "label", f"weight / {heaviest}D AS weight")) as design:
+            fit = _solve(design, total / heaviest, spread["std"].toArray()[varying], ridge)
+
+    coefficients[varying], errors[varying] = fit.coefficients, fit.standard_errors / math.sqrt(heaviest)
+    return LogisticFit(fit.intercept, coefficients, errors)
+
+
+def _solve(design: DataFrame, total_weight: float, deviations: np.ndarray, ridge: float) -> LogisticFit:
+    """Fit features that all vary.
+
+    Reweighted least squares comes first: it needs some six passes where L-BFGS needs dozens, and
+    it yields standard errors. If those show that no unique finite estimate exists, L-BFGS is tried
+    too and the lower loss wins. It also takes very wide designs, and penalised fits.
+    """
+    losses = {}
+    if not ridge and deviations.size <= _NEWTON_MAX_FEATURES:
+        estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-4)
+        newton = estimator.setMaxIter(_NEWTON_MAX_ITERATIONS).fit(design)
+        errors = _standard_errors(newton)
+        if np.all(errors * deviations * math.sqrt(total_weight) < _MAX_ERROR_INFLATION):
+            return LogisticFit(newton.intercept, newton.coefficients.toArray(), errors)
+        losses[newton] = np.nan_to_num(newton.summary.deviance / (2 * total_weight), nan=math.inf)
+
+    lbfgs = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=_LBFGS_MAX_ITERATIONS, tol=1e-9).fit(design)
+    losses[lbfgs] = lbfgs.summary.objectiveHistory[-1]
+    best = min(losses, key=losses.get)
+    return LogisticFit(best.intercept, best.coefficients.toArray(), np.full(deviations.size, np.nan))
+
+
+def _standard_errors(model: GeneralizedLinearRegressionModel) -> np.ndarray:
+    """Those of the coefficients; NaN unless the fit converged and its normal equations were regular."""
+    if model.summary.numIterations < _NEWTON_MAX_ITERATIONS:
+        with suppress(UnsupportedOperationException):
+            return np.array(model.summary.coefficientStandardErrors[:-1])
+    return np.full(model.numFeatures, np.nan)

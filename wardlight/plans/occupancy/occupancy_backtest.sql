@@ -12,7 +12,7 @@ WITH origins AS (
 SELECT fold_origin, count(*) AS horizon_days,
     round_even(avg(abs(f - y)) * 1000, 0) / 1000 AS mae,
     round_even(sqrt(avg(pow(f - y, 2))) * 1000, 0) / 1000 AS rmse,
-    round_even(avg(if(f + y = 0, 0, 2 * abs(f - y) / (f + y))) * 10000, 0) / 100 AS smape
+    round_even(round(avg(if(f + y = 0, 0, 2 * abs(f - y) / (f + y))) * 10000, 8), 0) / 100 AS smape
 FROM forecasts
 JOIN (SELECT date, occupied_beds AS y FROM daily_occupancy) ON date BETWEEN fold_origin + 1 AND fold_origin + 14
 GROUP BY ALL

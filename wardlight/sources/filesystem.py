@@ -6,6 +6,7 @@ credentials as the tables do. This is the only module that talks to the JVM dire
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -55,7 +56,7 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create a small file such that readers see all of it or nothing. It must not exist yet."""
-        draft = self._class("org.apache.hadoop.fs.Path")(self._path.getParent(), f".{self._path.getName()}.draft")
+        draft = self._class("org.apache.hadoop.fs.Path")(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft)
         try:
             stream.write(text.encode())
