@@ -37,7 +37,7 @@ def test_every_query_is_listed_with_a_description(capsys):
 
 def test_stages_run_alone_on_real_files_and_feed_the_scoring_stream(spark, store, run, landing):
     data_dir = given_tables("sf0.001")
-    run("stage", "extract", "--landing", landing)
+    run("stage", "extract", "--appointments", landing / "appointments", "--admissions", landing / "admissions")
     run("stage", "clean")
     from_tables = catalog.named_queries()["ingest_and_clean"](spark, data_dir)
     assert rows_of(store.load("cleaning_summary")) == rows_of(from_tables)
@@ -47,14 +47,14 @@ def test_stages_run_alone_on_real_files_and_feed_the_scoring_stream(spark, store
     assert records.scores(store).count() == len(input_rows(data_dir, "appointments"))
 
 
-def test_the_extract_stage_asks_for_its_folder(run):
-    with pytest.raises(SystemExit, match="--landing"):
+def test_the_extract_stage_asks_for_its_files(run):
+    with pytest.raises(SystemExit, match="--appointments"):
         run("stage", "extract")
 
 
 def test_loads_watched_files_and_queries_are_saved_and_shown(store, run, landing, capsys):
     run("load", "--data", given_tables("sf0.001"), "--load-id", "first")
-    run("watch", "admissions", "--landing", landing)
+    run("watch", "admissions", "--folder", landing / "admissions")
     run("query", "row_counts", "--data", given_tables("sf0.001"), "--report-format", "csv")
     capsys.readouterr()
     run("show")

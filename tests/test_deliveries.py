@@ -57,14 +57,22 @@ def test_a_folder_reads_like_a_table_of_the_same_files(spark, tmp_path, block_by
 
     expected = from_texts(spark, contents)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
-        found = Deliveries.from_folder(spark, str(tmp_path), APPOINTMENTS)
+        found = Deliveries.from_files(spark, str(tmp_path), APPOINTMENTS)
     assert found.files.count() == len(contents)
     assert_same_rows(found.parsed(), expected.parsed())
     assert_same_rows(found.header_fields(), expected.header_fields())
 
 
+def test_unknown_fields_of_a_single_file_can_be_kept_and_then_tell_records_apart(spark, store, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text(",MRD No.,Blood Group,Reason\n0,1,A,fall\n1,1,NA,fall\n2,1,A,fall\n")
+    raw, _ = ingest.save_snapshot(store, Deliveries.from_files(spark, str(path), ADMISSIONS, keep_unknown=True))
+    clean = ingest.save_clean(store, "admissions", raw)
+    assert rows_of(clean, "line_no", "blood_group", "delivered_reason") == [(2, "A", "fall"), (3, None, "fall")]
+
+
 def test_an_empty_folder_gives_no_records(spark, tmp_path):
-    assert Deliveries.from_folder(spark, str(tmp_path), ADMISSIONS).parsed().count() == 0
+    assert Deliveries.from_files(spark, str(tmp_path), ADMISSIONS).parsed().count() == 0
 
 
 def test_conformed_stays_match_a_plain_reading(spark, data_dir):

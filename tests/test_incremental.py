@@ -17,7 +17,7 @@ from wardlight.exports import APPOINTMENTS
 from wardlight.jobs import loads
 from wardlight.models.no_show import NoShowModel
 from wardlight.plans import catalog, inputs
-from wardlight.sources.archive import stream_folder
+from wardlight.sources.folders import stream_folder
 from wardlight.sources.store import TableStore
 from wardlight.sources.tables import stream_table
 from wardlight.streaming import files, monitor, records

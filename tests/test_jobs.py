@@ -104,6 +104,11 @@ def test_the_manifest_covers_every_report_file_as_it_lies_on_disk(unbroken):
         assert (run_id, digest) == (unbroken.run_id, sha256(Path(unbroken.store.root, path).read_bytes()).hexdigest())
 
 
+@pytest.mark.parametrize("name", ["quality_report", "dim_patient", "no_show_by_cohort", "los_by_outcome"])
+def test_named_queries_also_run_on_the_tables_that_a_refresh_saved(spark, unbroken, name):
+    assert_same_rows(catalog.named_queries()[name](spark, unbroken.store.root), unbroken.store.load(name))
+
+
 def test_a_finished_run_is_not_resumed(unbroken, deliveries):
     assert Refresh.open(unbroken.store, deliveries).run_id != unbroken.run_id
 

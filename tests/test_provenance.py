@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, input_frame, input_rows, rows_of
 from wardlight.analytics import provenance
 from wardlight.jobs import reports
 from wardlight.plans.provenance.queries import provenance_manifest
-from wardlight.sources.archive import read_archive
+from wardlight.sources.folders import read_archive
 from wardlight.sources.store import TableStore
 
 COLUMNS = ("position", "path", "file", "sha256", "size_bytes", "modified_at")

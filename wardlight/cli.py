@@ -18,8 +18,8 @@ from wardlight.jobs import loads, refresh, reports
 from wardlight.models.no_show import NoShowModel
 from wardlight.plans import catalog, inputs
 from wardlight.session import get_session
-from wardlight.sources.archive import read_archive, stream_folder
 from wardlight.sources.deliveries import Deliveries
+from wardlight.sources.folders import read_archive, stream_folder
 from wardlight.sources.formats import FORMATS
 from wardlight.sources.store import TableStore
 from wardlight.sources.tables import stream_table
@@ -35,21 +35,23 @@ RECORD_STREAMS: dict[str, tuple[Callable[..., StreamingQuery], Sequence[str]]] =
 }
 
 
-def _landed_files(spark: SparkSession, landing: str | None) -> list[Deliveries]:
-    if landing is None:
-        raise SystemExit("The extract stage needs --landing")
-    return [Deliveries.from_folder(spark, f"{landing}/{export.name}", export) for export in EXPORTS]
+def _delivered_files(spark: SparkSession, options: Namespace) -> list[Deliveries]:
+    paths = {export: getattr(options, export.name) for export in EXPORTS}
+    if not all(paths.values()):
+        raise SystemExit("The extract stage needs --appointments and --admissions")
+    read = partial(Deliveries.from_files, spark, keep_unknown=options.keep_unknown)
+    return [read(path, export) for export, path in paths.items()]
 
 
 def run_refresh(store: TableStore, options: Namespace) -> DataFrame:
     """Go from delivered CSV files to reports, carrying on from an unfinished run."""
-    deliveries = partial(_landed_files, store.spark, options.landing)
+    deliveries = partial(_delivered_files, store.spark, options)
     return refresh.Refresh.open(store, deliveries, not options.restart, options.report_format).run()
 
 
 def run_stage(store: TableStore, options: Namespace) -> None:
     """Run one stage of the refresh on the tables that are saved."""
-    deliveries = partial(_landed_files, store.spark, options.landing)
+    deliveries = partial(_delivered_files, store.spark, options)
     refresh.run_stage(store, options.name, deliveries, report_format=options.report_format)
 
 
@@ -75,7 +77,7 @@ def run_stream(store: TableStore, options: Namespace) -> None:
 def run_watch(store: TableStore, options: Namespace) -> None:
     """Append one export's CSV files to its raw snapshot as they land."""
     export = next(export for export in EXPORTS if export.name == options.name)
-    landing = stream_folder(store.spark, f"{options.landing}/{export.name}")
+    landing = stream_folder(store.spark, options.folder)
     files.start_file_ingest(landing, export, store, options.interval).awaitTermination()
 
 
@@ -87,7 +89,7 @@ def run_manifest(store: TableStore, options: Namespace) -> DataFrame:
 
 
 def run_query(store: TableStore, options: Namespace) -> DataFrame:
-    """Run a named query on the input tables of a data folder, and save what it returns as result_<name>."""
+    """Run a named query on a data folder or a refreshed store, and save what it returns as result_<name>."""
     store.spark.conf.set(inputs.OUTPUT_SETTING, store.root)
     result = catalog.named_queries()[options.name](store.spark, options.data)
     return store.writing(options.report_format).save(f"result_{options.name}", result)
@@ -105,7 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="Describe the named queries.")
     shared = {
         "--data": {"required": True, "help": "folder with the input tables, each as <name>.parquet"},
-        "--landing": {"required": True, "help": "folder with the CSV files under appointments/ and admissions/"},
+        "--appointments": {"help": "CSV file of the outpatient export, or a folder of them"},
+        "--admissions": {"help": "CSV file of the inpatient export, or a folder of them"},
+        "--keep-unknown": {"action": "store_true", "help": "also keep the fields that feed no standard column"},
         "--report-format": {"choices": FORMATS, "default": "parquet"},
         "--interval": {"help": "such as '1 minute'; without it, work off what has arrived and end"},
     }
@@ -118,15 +122,16 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(flag, **shared[flag])
         return added
 
-    whole_run = command("refresh", run_refresh, "--landing", "--report-format")
+    chain_flags = ("--appointments", "--admissions", "--keep-unknown", "--report-format")
+    whole_run = command("refresh", run_refresh, *chain_flags)
     whole_run.add_argument("--restart", action="store_true", help="abandon an unfinished run")
-    stage = command("stage", run_stage, "--report-format")
-    stage.add_argument("name", choices=refresh.STAGES + refresh.OPTIONAL_STAGES)
-    stage.add_argument("--landing", help=shared["--landing"]["help"])
+    command("stage", run_stage, *chain_flags).add_argument("name", choices=refresh.STAGES + refresh.OPTIONAL_STAGES)
     command("load", run_load, "--data").add_argument("--load-id", required=True, help="a repeated id changes nothing")
     command("train", run_train).add_argument("--ridge", type=float, default=0.0, help="strength of an L2 penalty")
     command("stream", run_stream, "--data", "--interval").add_argument("name", choices=RECORD_STREAMS)
-    command("watch", run_watch, "--landing", "--interval").add_argument("name", choices=[e.name for e in EXPORTS])
+    watch = command("watch", run_watch, "--interval")
+    watch.add_argument("name", choices=[export.name for export in EXPORTS])
+    watch.add_argument("--folder", required=True, help="folder in which the CSV files land")
     command("manifest", run_manifest).add_argument("--archive", required=True, help="folder of the report archive")
     query = command("query", run_query, "--data", "--report-format")
     query.add_argument("name", choices=catalog.named_queries(), metavar="name")

@@ -33,14 +33,11 @@ def is_well_formed(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line without their outer quotes; pass each to :func:`unescape`."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def unescape(field: Column) -> Column:
-    """A field with its doubled quotes made single."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    """The unquoted fields of a well-formed line."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    # No field holds a line feed, so with one between them all can be unescaped at once.
+    unescaped = F.split(F.replace(F.array_join(fields, "\n"), F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unescaped).otherwise(F.split(line, ","))
 
 
 def normalised_name(name: Column) -> Column:

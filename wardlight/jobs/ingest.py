@@ -13,7 +13,7 @@ from wardlight.analytics import quality
 from wardlight.analytics.cleaning import CLEANERS
 from wardlight.analytics.quality import Layer
 from wardlight.exports import EXPORTS
-from wardlight.operators.frames import row_counts, stack
+from wardlight.operators.frames import row_counts, stack, union_all
 from wardlight.session import run_together
 from wardlight.sources.deliveries import REJECT_COLUMNS, Deliveries
 from wardlight.sources.scratch import materialize
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def load_layer(store: TableStore, layer: str) -> dict[str, DataFrame]:
-    """The saved ``raw``, ``rejected`` or ``clean`` table of each dataset."""
+    """The saved table ``<layer>_<dataset>`` of each dataset, such as the ``raw`` or the ``clean`` one."""
     return {export.name: store.load(f"{layer}_{export.name}") for export in EXPORTS}
 
 
@@ -66,28 +66,32 @@ def extract(store: TableStore, deliveries: Sequence[Deliveries]) -> DataFrame:
     )
 
 
-def save_clean(store: TableStore, dataset: str, raw: DataFrame) -> DataFrame:
-    """Clean one dataset, save it as ``clean_<dataset>``, log the rows kept and dropped, and return it."""
-    clean = store.save(f"clean_{dataset}", CLEANERS[dataset](raw))
-    rows = dict(row_counts({"raw": raw, "clean": clean}, "stage").collect())
-    log.info("Cleaned %s: kept %d rows, dropped %d repeats", dataset, rows["clean"], rows["raw"] - rows["clean"])
-    return clean
-
-
 def cleaning_counts(raw: Layer, clean: Layer) -> DataFrame:
     """Per ``dataset``, the rows before and after cleaning and the repeats dropped."""
     counts = _counts_by_dataset({"rows_raw": raw, "rows_clean": clean})
     return counts.withColumn("rows_removed", F.expr("rows_raw - rows_clean"))
 
 
+def save_clean(store: TableStore, dataset: str, raw: DataFrame) -> DataFrame:
+    """Save and return ``clean_<dataset>``. The rows kept and dropped go to the log and to ``counts_<dataset>``."""
+    clean = store.save(f"clean_{dataset}", CLEANERS[dataset](raw))
+    counts = store.save(f"counts_{dataset}", cleaning_counts({dataset: raw}, {dataset: clean})).first()
+    log.info("Cleaned %s: kept %d rows, dropped %d repeats", dataset, counts.rows_clean, counts.rows_removed)
+    return clean
+
+
 def clean_snapshots(store: TableStore) -> DataFrame:
     """Clean the saved snapshots, and save ``cleaning_summary`` (returned) and ``top_missing_columns``."""
-    raw = load_layer(store, "raw")
-    clean = run_together(store.spark, {dataset: partial(save_clean, store, dataset, df) for dataset, df in raw.items()})
-    profiles = materialize(quality.null_profiles(clean))
-    null_cells = quality.with_cell_totals(profiles).select("dataset", "null_cells")
+
+    def clean_and_profile(dataset: str) -> DataFrame:
+        clean = save_clean(store, dataset, store.load(f"raw_{dataset}"))
+        return materialize(quality.null_profiles({dataset: clean}))
+
+    cleanings = {export.name: partial(clean_and_profile, export.name) for export in EXPORTS}
+    profiles = union_all(run_together(store.spark, cleanings).values())
+    counts = union_all(load_layer(store, "counts").values())
     reports = {
-        "cleaning_summary": cleaning_counts(raw, clean).join(F.broadcast(null_cells), "dataset"),
+        "cleaning_summary": counts.join(quality.with_cell_totals(profiles).select("dataset", "null_cells"), "dataset"),
         "top_missing_columns": quality.top_missing_columns(profiles),
     }
     return store.save_all(reports)["cleaning_summary"]

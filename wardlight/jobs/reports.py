@@ -23,7 +23,7 @@ from wardlight.operators.frames import fan_out, stack
 from wardlight.operators.joins import join_dimension
 from wardlight.operators.timeseries import DEFAULT_FORECAST, ForecastSettings
 from wardlight.session import run_together
-from wardlight.sources.archive import read_archive
+from wardlight.sources.folders import read_archive
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import TableStore
 

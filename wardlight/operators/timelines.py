@@ -38,6 +38,8 @@ def with_nearby_events(
         events.where(salting.is_hot)
         .groupBy(key, "day", "nearest_day")
         .agg(F.expr("if(count(*) > 1, day, NULL) AS second_day"), *[F.sum(name).alias(name) for name in amounts])
+        # These few rows are about to be copied to every slice, which one task should not do alone.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "day")
     )
     timeline = union_all(
         [

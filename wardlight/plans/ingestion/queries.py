@@ -12,7 +12,6 @@ from wardlight.jobs import ingest
 from wardlight.jobs.refresh import Refresh
 from wardlight.operators.frames import stack
 from wardlight.plans import inputs
-from wardlight.sources.tables import read_table
 
 
 def _read_files(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
@@ -52,12 +51,12 @@ def ingest_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the typed outpatient table with the first record of each pair of ids."""
-    return ingest.save_clean(inputs.output_store(spark), "appointments", read_table(spark, data_dir, "appointments"))
+    return ingest.save_clean(inputs.output_store(spark), "appointments", inputs.raw(spark, data_dir, "appointments"))
 
 
 def clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the typed inpatient table without repeated records."""
-    return ingest.save_clean(inputs.output_store(spark), "admissions", read_table(spark, data_dir, "admissions"))
+    return ingest.save_clean(inputs.output_store(spark), "admissions", inputs.raw(spark, data_dir, "admissions"))
 
 
 def clean_layer_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""What the named queries start from, and where they save."""
+"""What the named queries start from, and where they save.
+
+``data_dir`` is a folder of input tables, or the root of a store into which the extract and clean
+stages have saved. On a store, queries start from the saved tables and skip the cleaning shuffle.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.analytics import cleaning
-from wardlight.exports import EXPORTS, Export
+from wardlight.exports import ADMISSIONS, APPOINTMENTS, EXPORTS, Export
 from wardlight.sources.deliveries import Deliveries
 from wardlight.sources.scratch import fresh_path
 from wardlight.sources.store import TableStore
@@ -28,31 +32,43 @@ def output_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, root)
 
 
-def raw_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Both exports as delivered."""
-    return {export.name: read_table(spark, data_dir, export.name) for export in EXPORTS}
+def raw(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """One export as delivered."""
+    store, name = TableStore(spark, data_dir), f"raw_{dataset}"
+    return store.load(name) if store.exists(name) else read_table(spark, data_dir, dataset)
+
+
+def clean(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """One clean table. Unless it is saved, it is computed on the fly, from only the columns in use."""
+    store, name = TableStore(spark, data_dir), f"clean_{dataset}"
+    return store.load(name) if store.exists(name) else cleaning.CLEANERS[dataset](raw(spark, data_dir, dataset))
 
 
 def appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean appointments, computed on the fly so that only the columns in use are read and typed."""
-    return cleaning.clean_appointments(read_table(spark, data_dir, "appointments"))
+    """The clean appointments."""
+    return clean(spark, data_dir, APPOINTMENTS.name)
 
 
 def admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean admissions, computed on the fly."""
-    return cleaning.clean_admissions(read_table(spark, data_dir, "admissions"))
+    """The clean admissions."""
+    return clean(spark, data_dir, ADMISSIONS.name)
+
+
+def raw_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Both exports as delivered."""
+    return {export.name: raw(spark, data_dir, export.name) for export in EXPORTS}
 
 
 def clean_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Both clean tables, computed on the fly."""
-    return {"appointments": appointments(spark, data_dir), "admissions": admissions(spark, data_dir)}
+    """Both clean tables."""
+    return {export.name: clean(spark, data_dir, export.name) for export in EXPORTS}
 
 
 def typed_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Both exports typed, repeats included, for queries that repeats cannot affect."""
     return {
-        "appointments": cleaning.type_appointments(read_table(spark, data_dir, "appointments")),
-        "admissions": cleaning.type_admissions(read_table(spark, data_dir, "admissions")),
+        APPOINTMENTS.name: cleaning.type_appointments(raw(spark, data_dir, APPOINTMENTS.name)),
+        ADMISSIONS.name: cleaning.type_admissions(raw(spark, data_dir, ADMISSIONS.name)),
     }
 
 

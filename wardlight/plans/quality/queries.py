@@ -9,7 +9,6 @@ from wardlight.exports import APPOINTMENTS, ROW_ORDER
 from wardlight.jobs import ingest, reports
 from wardlight.jobs.validate import validate
 from wardlight.plans import inputs
-from wardlight.sources.tables import read_table
 
 
 def _layers(spark: SparkSession, data_dir: str) -> tuple[quality.Layer, quality.Layer]:
@@ -48,12 +47,12 @@ def field_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_appointment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments delivered more than once, and whether the copies disagree."""
-    return quality.duplicate_appointment_keys(read_table(spark, data_dir, "appointments"))
+    return quality.duplicate_appointment_keys(inputs.raw(spark, data_dir, "appointments"))
 
 
 def duplicate_admission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays delivered more than once, including copies that only match once typed."""
-    return quality.duplicate_admission_rows(read_table(spark, data_dir, "admissions"))
+    return quality.duplicate_admission_rows(inputs.raw(spark, data_dir, "admissions"))
 
 
 def unreadable_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +76,4 @@ def validate_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_swapped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays whose dates were written month first, with the corrected dates."""
-    return validation.swapped_date_repairs(read_table(spark, data_dir, "admissions"))
+    return validation.swapped_date_repairs(inputs.raw(spark, data_dir, "admissions"))

@@ -6,19 +6,19 @@ field positions of the standard columns; every record then picks its cells by th
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.exports import HAS_IDS, ROW_ORDER, Export
+from wardlight.exports import HAS_IDS, LINEAGE_COLUMNS, ROW_ORDER, Export
 from wardlight.functions.cells import null_if_missing
-from wardlight.functions.csv_text import is_well_formed, normalised_name, split_fields, split_lines, unescape
+from wardlight.functions.csv_text import is_well_formed, normalised_name, split_fields, split_lines
+from wardlight.operators.dedup import first_per_key
 from wardlight.operators.frames import with_computed_once
-from wardlight.operators.joins import broadcast_if_small
-from wardlight.operators.ordering import with_position
-from wardlight.sources.archive import listed_paths
+from wardlight.operators.joins import join_dimension
+from wardlight.sources.folders import read_lines
 from wardlight.sources.scratch import materialize
 
 # The lines of a larger file are shuffled before parsing, so that it cannot hold up one task.
@@ -28,6 +28,8 @@ _LINES_PER_SLICE = 4096
 # row_ord is the file id followed by the line number in this many decimal digits.
 _LINE_DIGITS = 12
 
+MAX_COLUMNS = 1000
+
 REJECT_COLUMNS = ("file_id", "line_no", "reason", "line")
 
 
@@ -66,38 +68,24 @@ class Deliveries:
         return cls(export, headers, records_of(table.where(~is_large)).unionByName(spread))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, export: Export, pattern: str = "*.csv") -> Deliveries:
-        """Deliveries lying as files of any size under ``folder``, numbered from 1 in path order.
-
-        Large files are read in blocks by many tasks, and lines are numbered from the sizes of the
-        blocks without being sorted. The blocks are written out first, because a second scan could
-        cut them differently once the cluster has grown or shrunk.
+    def from_files(
+        cls, spark: SparkSession, path: str, export: Export, pattern: str = "*.csv", keep_unknown: bool = False
+    ) -> Deliveries:
+        """One real file, or all those under a folder, of any size. They are numbered from 1 in path order.
+
+        Args:
+            keep_unknown: Also keep the fields that feed no standard column. They then count
+                when records are compared and when missing cells are.
         """
-        text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-        lines = materialize(
-            text.selectExpr(
-                "_metadata.file_path AS uri",
-                "_metadata.file_block_start AS block",
-                "monotonically_increasing_id() AS counter",
-                r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-            )
-        )
-        blocks = materialize(_describe_blocks(lines))
-        headers = blocks.groupBy("uri").agg(F.min("first_filled").alias("first"))
-        files = (
-            with_position(listed_paths(text), ["path"], "file_id")
-            .join(headers, "uri", "left")
-            .selectExpr("file_id", "uri", "path", "first.line_no AS header_line_no", "first.line AS header")
-        )
-        layouts = _with_layout(files, export).select("uri", "file_id", "header_line_no", "layout")
-        block_layouts = materialize(blocks.drop("first_filled").join(layouts, "uri"))
-        records = (
-            lines.join(broadcast_if_small(block_layouts), ["uri", "block"])
-            .withColumn("line_no", F.col("counter") + F.col("shift"))
-            .where("line_no > header_line_no AND line != ''")
-            .select("file_id", "line_no", "line", "layout")
-        )
-        return cls(export, files.select("file_id", "path", "header"), records)
+        files, lines = read_lines(spark, path, pattern)
+        filled = lines.where("line != ''")
+        first_lines = first_per_key(filled, ["file_id"], ["line_no"])
+        headers = materialize(first_lines.selectExpr("file_id", "line_no AS header_line_no", "line AS header"))
+        if keep_unknown:
+            export = _with_unknown_columns(export, headers)
+        layouts = _with_layout(headers, export).select("file_id", "header_line_no", "layout")
+        records = join_dimension(filled, layouts, "file_id").where("line_no > header_line_no").drop("header_line_no")
+        return cls(export, files.join(headers.drop("header_line_no"), "file_id", "left"), records)
 
     @property
     def raw_columns(self) -> tuple[str, ...]:
@@ -106,7 +94,7 @@ class Deliveries:
 
     def parsed(self) -> DataFrame:
         """Every record: its cells if it can be read, or else the ``reason`` why not and the ``line`` itself."""
-        return with_computed_once(self.records, fields=_fields()).select(*_record_columns(self.export))
+        return with_computed_once(self.records, fields=_fields_of("line")).select(*_record_columns(self.export))
 
     def accepted(self) -> DataFrame:
         """The raw table: the standard columns as text, with missing cells null, plus lineage."""
@@ -140,20 +128,19 @@ def _first_filled(lines: Column) -> Column:
 
 def _with_layout(files: DataFrame, export: Export) -> DataFrame:
     """Parse each ``header`` into ``raw_names``, normalised ``names`` and the file's ``layout``."""
-    raw_names, names, layout = _header_columns(export)
-    return with_computed_once(with_computed_once(files, raw_names=raw_names).withColumn("names", names), layout=layout)
+    names, layout = _names_and_layout(export)
+    named_fields = with_computed_once(files, raw_names=_fields_of("header")).withColumn("names", names)
+    return with_computed_once(named_fields, layout=layout)
 
 
 @cache
-def _header_columns(export: Export) -> tuple[Column, Column, Column]:
+def _names_and_layout(export: Export) -> tuple[Column, Column]:
     """A layout holds the header's ``fault`` if any, its ``width``, and the field index of each standard column."""
 
     def position(column: str) -> str:
         found = [f"nullif(array_position(names, '{name}'), 0)" for name in export.names_of(column)]
         return f"int(coalesce({', '.join(found)}) - 1)"
 
-    header = F.col("header")
-    raw_names = F.when(is_well_formed(header), F.transform(split_fields(header), unescape))
     repeats_a_name = F.size(F.array_distinct("names")) < F.size("names")
     fault = F.when(F.col("names").isNull(), "malformed_header").when(repeats_a_name, "repeated_header_name")
     has_ids = " OR ".join(f"{position(column)} IS NOT NULL" for column in export.ids) or "false"
@@ -163,12 +150,12 @@ def _header_columns(export: Export) -> tuple[Column, Column, Column]:
         F.expr(f"array({', '.join(map(position, export.columns))})").alias("positions"),
         F.expr(has_ids).alias(HAS_IDS),
     )
-    return raw_names, F.transform("raw_names", normalised_name), layout
+    return F.transform("raw_names", normalised_name), layout
 
 
 @cache
-def _fields() -> Column:
-    return F.when(is_well_formed(F.col("line")), split_fields(F.col("line")))
+def _fields_of(line: str) -> Column:
+    return F.when(is_well_formed(F.col(line)), split_fields(F.col(line)))
 
 
 @cache
@@ -179,7 +166,7 @@ def _record_columns(export: Export) -> tuple[Column, ...]:
         F.when(F.size("fields") > F.col("layout.width"), "too_many_fields"),
     )
     cells = [
-        null_if_missing(unescape(F.expr(f"get(fields, layout.positions[{index}])"))).alias(column)
+        null_if_missing(F.expr(f"get(fields, layout.positions[{index}])")).alias(column)
         for index, column in enumerate(export.columns)
     ]
     return (
@@ -193,21 +180,13 @@ def _record_columns(export: Export) -> tuple[Column, ...]:
     )
 
 
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Per block of a file: the ``shift`` from its row counter to line numbers, and its ``first_filled`` line."""
-    so_far = Window.partitionBy("uri").orderBy("block")
-    return (
-        lines.groupBy("uri", "block")
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("counter").alias("first_counter"),
-            F.expr("min(if(line != '', struct(counter, line), NULL))").alias("filled"),
-        )
-        .withColumn("shift", F.sum("lines").over(so_far) - F.col("lines") - F.col("first_counter") + 1)
-        .selectExpr(
-            "uri",
-            "block",
-            "shift",
-            "if(filled IS NULL, NULL, struct(filled.counter + shift AS line_no, filled.line AS line)) AS first_filled",
-        )
-    )
+def _with_unknown_columns(export: Export, headers: DataFrame) -> Export:
+    """``export`` with one more column for each other name that a usable header has."""
+    known = ["", *(name for column in export.columns for name in export.names_of(column))]
+    names = _with_layout(headers, export).where("layout.fault IS NULL").selectExpr("explode(names) AS name")
+    unknown = sorted(row.name for row in names.where(~F.col("name").isin(known)).distinct().head(MAX_COLUMNS + 1))
+    if len(unknown) > MAX_COLUMNS:
+        raise ValueError(f"The {export.name} files have over {MAX_COLUMNS} unknown columns; do some lack a header?")
+    taken = (*LINEAGE_COLUMNS, *REJECT_COLUMNS)
+    added = {f"delivered_{name}" if name in taken else name: (name,) for name in unknown}
+    return replace(export, columns=(*export.columns, *added), aliases={**export.aliases, **added})

@@ -1,4 +1,4 @@
-"""Folders of opaque files, as a table or a stream with one row per file.
+"""Folders of real files, as numbered lines or with one row per file.
 
 As in all Spark file sources, names that start with ``_`` or ``.`` are hidden. A file that is read
 as one cell may have up to 2 GB.
@@ -10,22 +10,53 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlight.operators.joins import broadcast_if_small
+from wardlight.operators.ordering import with_position
 from wardlight.sources.filesystem import Location
+from wardlight.sources.scratch import materialize
 from wardlight.sources.tables import stream_options
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def listed_paths(scan: DataFrame) -> DataFrame:
+def _listed_paths(scan: DataFrame) -> DataFrame:
     """The ``uri`` and readable ``path`` of each file that Spark listed for a scan, empty ones included."""
     uris = [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
     listing = pa.table({"uri": pa.array(uris, pa.string()), "path": pa.array(map(unquote, uris), pa.string())})
     return scan.sparkSession.createDataFrame(listing)
 
 
+def read_lines(spark: SparkSession, path: str, pattern: str) -> tuple[DataFrame, DataFrame]:
+    """The matching text files (``file_id``, ``path``) and their lines (``file_id``, ``line_no``, ``line``).
+
+    Large files are read in blocks by many tasks, and lines are numbered from the sizes of the
+    blocks without being sorted. The blocks are written out first, because a second scan could cut
+    them differently once the cluster has grown or shrunk.
+    """
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = with_position(_listed_paths(text), ["path"], "file_id")
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS counter",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        )
+    )
+    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("block")) - F.col("lines")
+    shifts = materialize(
+        lines.groupBy("uri", "block")
+        .agg(F.count("*").alias("lines"), F.min("counter").alias("first_counter"))
+        .join(files, "uri")
+        .select("uri", "block", "file_id", (lines_before + 1 - F.col("first_counter")).alias("shift"))
+    )
+    numbered = lines.join(broadcast_if_small(shifts), ["uri", "block"])
+    return files.select("file_id", "path"), numbered.selectExpr("file_id", "counter + shift AS line_no", "line")
+
+
 def read_archive(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     """``path`` below ``root``, ``modified_at`` and ``content`` of every file there, or of those in ``folders``.
 
@@ -40,7 +71,7 @@ def read_archive(spark: SparkSession, root: str, folders: Sequence[str] | None =
 def _empty_files(scan: DataFrame) -> DataFrame:
     """A scan gives no row for an empty file, so those are taken from the listing that Spark already holds."""
     spark = scan.sparkSession
-    paths = [row.path for row in listed_paths(scan).join(scan, "path", "left_anti").collect()]
+    paths = [row.path for row in _listed_paths(scan).join(scan, "path", "left_anti").collect()]
     columns = {
         "path": pa.array(paths, pa.string()),
         "modified_at": pa.array([Location(spark, path).modified_millis() for path in paths], pa.timestamp("ms", "UTC")),

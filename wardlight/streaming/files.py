@@ -36,7 +36,7 @@ def append_deliveries(export: Export, store: TableStore, files: DataFrame, load_
             F.expr("count_if(layer = 'rejected') AS rejected"),
         )
     )
-    store.append(f"ledger_{export.name}", ledger_rows, load_id)
+    store.upsert(f"ledger_{export.name}", ledger_rows, ["file_id"], load_id)
 
 
 def _number_and_append(export: Export, store: TableStore, files: DataFrame, load_id: str) -> None:
