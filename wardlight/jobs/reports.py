@@ -5,6 +5,7 @@ Their inputs are read several times, so pass saved tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,8 @@ from wardlight.exports import ADMISSION_TYPE
 from wardlight.functions.dates import year_month
 from wardlight.models.features import LABEL
 from wardlight.models.no_show import fit_with_holdout, holdout_metrics
-from wardlight.operators import timeseries
-from wardlight.operators.classification import CONFUSION_CELLS, roc_curve
-from wardlight.operators.frames import fan_out, stack
+from wardlight.operators import classification, timeseries
+from wardlight.operators.frames import stack
 from wardlight.operators.joins import join_dimension
 from wardlight.operators.timeseries import DEFAULT_FORECAST, ForecastSettings
 from wardlight.session import run_together
@@ -29,87 +29,96 @@ from wardlight.sources.store import TableStore
 
 Tables = dict[str, DataFrame]
 
-# The tables that each job saves.
+# The tables that each job saves, and the columns by which their files are sorted for reading.
 REPORT_TABLES = {
-    "quality_report": ("quality_report", "missing_before_after", "field_mapping_coverage"),
-    "no_show_report": (
-        "no_show_report",
-        "waiting_histogram",
-        "no_show_by_cohort",
-        "no_show_holdout_model",
-        "no_show_roc_curve",
-        "no_show_confusion_matrix",
-        "no_show_threshold_metrics",
-        "no_show_odds_ratios",
-    ),
-    "warehouse_report": ("warehouse_report", "schema_catalog", "kpi_catalog"),
-    "kpi_report": (*(indicator.kpi for indicator in kpis.KPIS), "monthly_kpi_scorecard"),
-    "los_occupancy_report": (
-        "los_occupancy_report",
-        "occupancy_backtest",
-        "los_by_age_band",
-        "los_by_admission_type",
-        "los_by_outcome",
-        "los_capped_summary",
-        "los_density",
-    ),
+    "quality_report": {
+        "quality_report": ["dataset", "metric"],
+        "missing_before_after": ["dataset"],
+        "field_mapping_coverage": ["dataset", "target_table", "field"],
+    },
+    "no_show_report": {
+        "no_show_report": ["scope"],
+        "waiting_histogram": ["bin"],
+        "no_show_by_cohort": ["position"],
+        "no_show_holdout_model": ["kind", "feature"],
+        "no_show_roc_curve": ["fp", "tp"],
+        "no_show_confusion_matrix": ["scope", "actual", "predicted"],
+        "no_show_threshold_metrics": ["scope", "metric"],
+        "no_show_odds_ratios": ["position"],
+    },
+    "warehouse_report": {
+        "warehouse_report": ["question", "label"],
+        "schema_catalog": ["table_name"],
+        "kpi_catalog": ["kpi"],
+    },
+    "kpi_report": {
+        **{indicator.kpi: ["grain", "period"] for indicator in kpis.KPIS},
+        "monthly_kpi_scorecard": ["year_month"],
+    },
+    "los_occupancy_report": {
+        "los_occupancy_report": ["date"],
+        "occupancy_backtest": ["fold_origin"],
+        "los_by_age_band": ["age_band"],
+        "los_by_admission_type": ["admission_type"],
+        "los_by_outcome": ["outcome"],
+        "los_capped_summary": ["dimension", "label"],
+        "los_density": ["dimension", "label", "point"],
+    },
 }
 
+_READING_ORDER = {name: order for tables in REPORT_TABLES.values() for name, order in tables.items()}
+
+
+def _save(store: TableStore, **tables: DataFrame) -> Tables:
+    return store.save_all({name: df.sortWithinPartitions(_READING_ORDER[name]) for name, df in tables.items()})
+
+
+def _side_by_side(store: TableStore, *parts: Callable[[], Tables]) -> Tables:
+    saved = run_together(store.spark, dict(enumerate(parts)))
+    return {name: table for tables in saved.values() for name, table in tables.items()}
+
 
 def quality_report(store: TableStore, raw: Layer, clean: Layer) -> Tables:
     """The audit of both datasets, the before-and-after grid and the field mapping, from one pass each."""
     profiles = materialize(quality.layer_profiles(raw, clean))
-    return store.save_all(
-        {
-            "quality_report": quality.quality_audit(profiles),
-            "missing_before_after": quality.missing_before_after(profiles),
-            "field_mapping_coverage": quality.field_mapping_coverage(profiles.where("stage = 'clean'")),
-        }
+    return _save(
+        store,
+        quality_report=quality.quality_audit(profiles),
+        missing_before_after=quality.missing_before_after(profiles),
+        field_mapping_coverage=quality.field_mapping_coverage(profiles.where("stage = 'clean'")),
     )
 
 
 def no_show_report(store: TableStore, appointments: DataFrame) -> Tables:
     """The waiting histogram and the cohort rates, and a model with its evaluation on held-out rows."""
-
-    def describe() -> Tables:
-        return store.save_all(
-            {
-                "waiting_histogram": attendance.waiting_histogram(appointments),
-                "no_show_by_cohort": attendance.no_show_by_cohort(appointments),
-            }
-        )
-
-    parts = run_together(store.spark, {"descriptive": describe, "model": partial(_model_report, store, appointments)})
-    return parts["descriptive"] | parts["model"]
+    return _side_by_side(
+        store,
+        lambda: _save(store, waiting_histogram=attendance.waiting_histogram(appointments)),
+        lambda: _save(store, no_show_by_cohort=attendance.no_show_by_cohort(appointments)),
+        partial(_model_report, store, appointments),
+    )
 
 
 def _model_report(store: TableStore, appointments: DataFrame) -> Tables:
     model, scores = fit_with_holdout(appointments)
     scores = materialize(scores.select(LABEL, "split", "probability", "predicted"))
+    curve = classification.roc_curve(scores.where("split = 'test'"), "probability", LABEL)
+    return _side_by_side(
+        store,
+        lambda: _save(store, no_show_odds_ratios=model.odds_ratios()),
+        lambda: _save(store, no_show_holdout_model=model.terms, no_show_roc_curve=curve),
+        partial(_metric_report, store, scores),
+    )
 
-    def evaluate() -> Tables:
-        metrics = store.save("no_show_report", holdout_metrics(scores))
-        cells = fan_out(
-            *[
-                {"actual": actual, "predicted": predicted, "appointments": F.col(name)}
-                for name, (actual, predicted) in CONFUSION_CELLS.items()
-            ]
-        )
-        rates = metrics.unpivot("scope", ["accuracy", "precision", "recall"], "metric", "value")
-        details = {"no_show_confusion_matrix": metrics.select("scope", cells), "no_show_threshold_metrics": rates}
-        return {"no_show_report": metrics} | store.save_all(details)
-
-    def explain() -> Tables:
-        return store.save_all(
-            {
-                "no_show_holdout_model": model.terms,
-                "no_show_roc_curve": roc_curve(scores.where("split = 'test'"), "probability", LABEL),
-                "no_show_odds_ratios": model.odds_ratios(),
-            }
-        )
-
-    parts = run_together(store.spark, {"evaluation": evaluate, "explanation": explain})
-    return parts["evaluation"] | parts["explanation"]
+
+def _metric_report(store: TableStore, scores: DataFrame) -> Tables:
+    saved = _save(store, no_show_report=holdout_metrics(scores))
+    metrics = saved["no_show_report"]
+    return saved | _save(
+        store,
+        no_show_confusion_matrix=classification.confusion_matrix(metrics, ["scope"]),
+        no_show_threshold_metrics=metrics.unpivot("scope", ["accuracy", "precision", "recall"], "metric", "value"),
+    )
 
 
 def warehouse_report(store: TableStore, star: Star, admissions: DataFrame) -> Tables:
@@ -117,26 +126,26 @@ def warehouse_report(store: TableStore, star: Star, admissions: DataFrame) -> Ta
 
     The answers must agree; a difference shows that the star is out of date.
     """
-    clean_census = occupancy.daily_census(admissions)
-    from_clean = {
-        "monthly_occupancy": clean_census.groupBy(year_month(F.col("date"))).avg("occupied_beds"),
-        "avg_los": kpis.average_los_by_type(admissions, ADMISSION_TYPE, "final_los"),
-    }
-    from_star = {
-        "monthly_occupancy": kpis.monthly_occupancy(star["fact_daily_census"]),
-        "avg_los": kpis.average_los_by_type(star["fact_admissions"]),
-    }
-    clean_answers, star_answers = (
-        stack({question: answer.toDF("label", side) for question, answer in answers.items()}, "question")
-        for side, answers in (("from_clean", from_clean), ("from_star", from_star))
+    from_clean = _answers(
+        "from_clean",
+        monthly_occupancy=occupancy.daily_census(admissions).groupBy(year_month(F.col("date"))).avg("occupied_beds"),
+        avg_los=kpis.average_los_by_type(admissions, ADMISSION_TYPE, "final_los"),
     )
-    return store.save_all(
-        {
-            "warehouse_report": clean_answers.join(star_answers, ["question", "label"], "full"),
-            "schema_catalog": warehouse.schema_catalog(star),
-            "kpi_catalog": kpis.kpi_catalog(store.spark),
-        }
+    from_star = _answers(
+        "from_star",
+        monthly_occupancy=kpis.monthly_occupancy(star["fact_daily_census"]),
+        avg_los=kpis.average_los_by_type(star["fact_admissions"]),
     )
+    return _save(
+        store,
+        warehouse_report=from_clean.join(from_star, ["question", "label"], "full"),
+        schema_catalog=warehouse.schema_catalog(star),
+        kpi_catalog=kpis.kpi_catalog(store.spark),
+    )
+
+
+def _answers(source: str, **by_question: DataFrame) -> DataFrame:
+    return stack({question: answer.toDF("label", source) for question, answer in by_question.items()}, "question")
 
 
 def kpi_report(store: TableStore, star: Star) -> Tables:
@@ -144,56 +153,49 @@ def kpi_report(store: TableStore, star: Star) -> Tables:
     census, admissions, discharges = star["fact_daily_census"], star["fact_admissions"], star["fact_discharges"]
     appointments = star["fact_appointments"]
     located = join_dimension(appointments, star["dim_department"].drop("category"), "department_id")
-    return store.save_all(
-        {
-            "kpi_bed_occupancy": kpis.bed_occupancy(census),
-            "kpi_average_los": kpis.average_los(admissions, star["dim_patient"]),
-            "kpi_admission_volume": kpis.admission_volume(admissions),
-            "kpi_discharge_volume": kpis.discharge_volume(discharges),
-            "kpi_no_show_rate": kpis.no_show_rate(located, "department_name"),
-            "monthly_kpi_scorecard": kpis.monthly_scorecard(census, admissions, discharges, appointments),
-        }
+    return _save(
+        store,
+        kpi_bed_occupancy=kpis.bed_occupancy(census),
+        kpi_average_los=kpis.average_los(admissions, star["dim_patient"]),
+        kpi_admission_volume=kpis.admission_volume(admissions),
+        kpi_discharge_volume=kpis.discharge_volume(discharges),
+        kpi_no_show_rate=kpis.no_show_rate(located, "department_name"),
+        monthly_kpi_scorecard=kpis.monthly_scorecard(census, admissions, discharges, appointments),
     )
 
 
 def los_occupancy_report(
     store: TableStore, admissions: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST
 ) -> Tables:
-    """The bed forecast with its backtest, and the summaries and distributions of length of stay.
-
-    A series too short to backtest leaves no backtest table, except to replace an outdated one.
-    """
+    """The bed forecast with its backtest, and the summaries and distributions of length of stay."""
+    return _side_by_side(
+        store,
+        partial(_distribution_report, store, admissions),
+        partial(_forecast_report, store, admissions, settings),
+        lambda: _save(store, los_by_age_band=stays.los_by_age_band(admissions)),
+        lambda: _save(store, los_by_admission_type=stays.los_by_admission_type(admissions)),
+        lambda: _save(store, los_by_outcome=stays.los_by_outcome(admissions)),
+    )
 
-    def forecast() -> Tables:
-        series = materialize(occupancy.daily_occupancy(admissions))
-        tables = {"los_occupancy_report": timeseries.actual_and_forecast(series, "occupied_beds", settings=settings)}
-        backtest = timeseries.backtest(series, "occupied_beds", settings=settings)
-        if store.exists("occupancy_backtest") or not backtest.isEmpty():
-            tables["occupancy_backtest"] = backtest
-        return store.save_all(tables)
 
-    def summarise() -> Tables:
-        return store.save_all(
-            {
-                "los_by_age_band": stays.los_by_age_band(admissions),
-                "los_by_admission_type": stays.los_by_admission_type(admissions),
-                "los_by_outcome": stays.los_by_outcome(admissions),
-            }
-        )
+def _forecast_report(store: TableStore, admissions: DataFrame, settings: ForecastSettings) -> Tables:
+    """A series too short to backtest leaves no backtest table, except to replace an outdated one."""
+    series = materialize(occupancy.daily_occupancy(admissions))
+    tables = {"los_occupancy_report": timeseries.actual_and_forecast(series, "occupied_beds", settings=settings)}
+    backtest = timeseries.backtest(series, "occupied_beds", settings=settings)
+    if store.exists("occupancy_backtest") or not backtest.isEmpty():
+        tables["occupancy_backtest"] = backtest
+    return _save(store, **tables)
 
-    def distribute() -> Tables:
-        counts = stays.capped_los_counts(admissions)
-        tables = {"los_capped_summary": stays.capped_summary(counts), "los_density": stays.capped_density(counts)}
-        return store.save_all(tables)
 
-    parts = run_together(store.spark, {"forecast": forecast, "summaries": summarise, "distributions": distribute})
-    return parts["forecast"] | parts["summaries"] | parts["distributions"]
+def _distribution_report(store: TableStore, admissions: DataFrame) -> Tables:
+    counts = stays.capped_los_counts(admissions)
+    return _save(store, los_capped_summary=stays.capped_summary(counts), los_density=stays.capped_density(counts))
 
 
 def report_manifest(store: TableStore, run_id: str) -> DataFrame:
     """Save ``report_manifest``: checksum, size and time of every current file of the report tables."""
-    folders = [folder for names in REPORT_TABLES.values() for name in names for folder in store.folders(name)]
-    files = read_archive(store.spark, store.root, folders)
+    files = read_archive(store.spark, store.root, [folder for name in _READING_ORDER for folder in store.folders(name)])
     return store.save("report_manifest", provenance.manifest(files, run_id, provenance.ALL_FILES))
 
 

@@ -45,6 +45,15 @@ def confusion_counts(df: DataFrame, predicted: str, label: str, keys: Sequence[s
     return df.groupBy(*keys).agg(*counts)
 
 
+def confusion_matrix(confusion: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Confusion counts as four rows per key: the ``actual`` class, the ``predicted`` one and ``row_count``."""
+    cells = [
+        {"actual": actual, "predicted": predicted, "row_count": F.col(name)}
+        for name, (actual, predicted) in CONFUSION_CELLS.items()
+    ]
+    return confusion.select(*keys, fan_out(*cells))
+
+
 def with_threshold_metrics(confusion: DataFrame) -> DataFrame:
     """Add ``accuracy``, ``precision`` and ``recall`` to confusion counts; 0 on a zero denominator."""
     tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
