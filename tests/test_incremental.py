@@ -55,7 +55,7 @@ def test_loads_end_at_the_full_build_despite_stops_and_repeats(spark, store, odd
 
     merge(0)
     first_ids = set(rows_of(store.load(loads.DEPARTMENTS)))
-    for part, table in enumerate((loads.DAILY_CENSUS, f"{loads.DAILY_CENSUS}_stays", loads.PATIENTS), 1):
+    for part, table in enumerate((loads.DAILY_CENSUS, f"{loads.DAILY_CENSUS}_records", loads.PATIENTS), 1):
         with failing_commit(table), pytest.raises(OSError, match="stopped"):
             merge(part)
         merge(part)
@@ -71,6 +71,14 @@ def test_loads_end_at_the_full_build_despite_stops_and_repeats(spark, store, odd
     assert sorted(row[1] for row in departments) == list(range(1, len(departments) + 1))
 
 
+def test_no_load_may_overtake_one_that_stopped_half_way(spark, store, odd_data):
+    admissions = inputs.raw(spark, odd_data, "admissions")
+    with failing_commit(f"{loads.DAILY_CENSUS}_records"), pytest.raises(OSError, match="stopped"):
+        loads.merge_daily_census(store, admissions, "monday")
+    with pytest.raises(RuntimeError, match="monday"):
+        loads.merge_daily_census(store, admissions, "tuesday")
+
+
 # By the SQL of its result: how a stream starts, its inputs, how it is read, and a table whose commit fails once.
 STREAMS = {
     "stream_clean_appointments": (
@@ -85,7 +93,7 @@ STREAMS = {
         records.no_show_rates,
         f"{loads.NO_SHOW_RATES}_records",
     ),
-    "stream_ward_census": (records.start_bed_board, ["admissions"], records.bed_board, f"{loads.BED_BOARD}_stays"),
+    "stream_ward_census": (records.start_bed_board, ["admissions"], records.bed_board, f"{loads.BED_BOARD}_records"),
     "stream_delivery_quality": (
         monitor.start_delivery_monitor,
         ["appointments", "admissions"],

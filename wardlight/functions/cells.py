@@ -8,6 +8,7 @@ text gives null and never raises, whether or not ANSI mode is on.
 from __future__ import annotations
 
 import sys
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,9 +59,14 @@ def _whole_cell(pattern: str) -> str:
     return rf"\A *+{pattern} *+\z"
 
 
+@cache
+def _marker_literals() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
+
+
 def null_if_missing(cell: Column) -> Column:
     """The cell unchanged, or null if it is one of the ``MISSING_MARKERS``."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    return F.when(~cell.isin(_marker_literals()), cell)
 
 
 def read_number(cell: Column) -> Column:

@@ -2,7 +2,8 @@
 
 Every function takes a ``load_id`` and does nothing if that load is already in. Where a load
 changes two tables, the derived one is committed first: after a stop in between, the change can
-still be worked out from the other, and only that other table is left to write.
+still be worked out from the other, and only that other table is left to write. Until such a load
+has been repeated, others are refused.
 
 Stored rows remember the load that last changed them and how; see :func:`with_actions`.
 """
@@ -11,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.analytics import cleaning, occupancy, warehouse
-from wardlight.exports import ADMISSIONS, APPOINTMENTS, ROW_ORDER
+from wardlight.exports import APPOINTMENTS, ROW_ORDER, data_columns
 from wardlight.functions.clinical import outpatient_label
 from wardlight.functions.dates import date_of_key, utc_day
 from wardlight.operators.dedup import first_record_changes
@@ -50,31 +52,51 @@ def _stored(store: TableStore, name: str) -> DataFrame | None:
     return store.load(name) if store.exists(name) else None
 
 
+class _Derived(NamedTuple):
+    """A table that is kept up to date from the changes to another.
+
+    Attributes:
+        update: Commits the effect of the changed rows. Each has the row it displaces as ``previous``.
+        recall: The columns that it needs of ``previous``.
+    """
+
+    name: str
+    update: Callable[[DataFrame], None]
+    recall: Sequence[str] = ()
+
+
+def _changes(
+    store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], recall: Sequence[str]
+) -> DataFrame:
+    stored = _stored(store, name)
+    return first_record_changes(stored, incoming if stored is None else materialize(incoming), keys, order, recall)
+
+
 def _merge_first_records(
-    store: TableStore,
-    name: str,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    load_id: str,
-    update_derived: Callable[[DataFrame], None] | None = None,
-    recall: Sequence[str] = (),
+    store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], load_id: str
 ) -> None:
-    """Keep the first record per key in a table; ``update_derived`` sees the changes before they are committed."""
+    """Keep the first record per key in a table."""
     if store.has_load(name, load_id):
         return
-    stored = _stored(store, name)
+    action = F.expr("if(previous IS NULL, 'inserted', 'replaced')")
     with scratch_scope(store.spark):
-        if stored is not None:
-            incoming = materialize(incoming)
-        changes = first_record_changes(stored, incoming, keys, order, recall)
-        if update_derived:
-            changes = materialize(changes)
-            update_derived(changes)
-        action = F.expr("if(previous IS NULL, 'inserted', 'replaced')")
+        changes = _changes(store, name, incoming, keys, order, recall=())
         store.upsert(name, _stamped(changes, action, load_id).drop("previous"), keys, load_id)
 
 
+def _merge_derived(store: TableStore, derived: _Derived, records: DataFrame, keys: Sequence[str], load_id: str) -> None:
+    """Keep the first record per key in ``<derived>_records``, and pass the changes on to the derived table."""
+    name = f"{derived.name}_records"
+    if store.has_load(name, load_id):
+        return
+    half_done = store.load_ids(derived.name) - store.load_ids(name)
+    if others := half_done - {load_id}:
+        raise RuntimeError(f"Load {min(others)!r} stopped half-way through {derived.name}; repeat it before any other")
+    with scratch_scope(store.spark):
+        changes = _changes(store, name, records, keys, [ROW_ORDER], derived.recall)
+        store.upsert(name, changes, keys, load_id, before_commit=None if half_done else derived.update)
+
+
 def merge_appointment_facts(store: TableStore, appointments: DataFrame, load_id: str) -> None:
     """Merge raw appointments into ``APPOINTMENT_FACTS``; a late but earlier record replaces the stored one."""
     facts = warehouse.appointment_facts(cleaning.clean_appointments(appointments), ROW_ORDER)
@@ -133,21 +155,16 @@ def merge_no_show_rates(store: TableStore, appointments: DataFrame, load_id: str
         outpatient_label("neighbourhood").alias("department_name"),
         F.expr("no_show_flag <=> 1 AS missed"),
     )
-    keys = APPOINTMENTS.ids
-    _merge_first_records(store, f"{name}_records", records, keys, [ROW_ORDER], load_id, update_rates, counted_as)
+    _merge_derived(store, _Derived(name, update_rates, counted_as), records, APPOINTMENTS.ids, load_id)
 
 
 def _merge_stays(
     store: TableStore, name: str, admissions: DataFrame, load_id: str, count_new: Callable[[DataFrame], None]
 ) -> None:
     """Keep the clean stays behind table ``name``, and pass on those that no earlier load had."""
+    derived = _Derived(name, lambda changes: count_new(changes.where("previous IS NULL")))
     stays = cleaning.clean_admissions(admissions)
-
-    def update_derived(changes: DataFrame) -> None:
-        if not store.has_load(name, load_id):
-            count_new(changes.where("previous IS NULL"))
-
-    _merge_first_records(store, f"{name}_stays", stays, ADMISSIONS.columns, [ROW_ORDER], load_id, update_derived)
+    _merge_derived(store, derived, stays, data_columns(cleaning.type_admissions(admissions)), load_id)
 
 
 def merge_daily_census(store: TableStore, admissions: DataFrame, load_id: str) -> None:

@@ -31,7 +31,8 @@ def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per appointment, with its patient, date and department keys."""
-    appointments = inputs.appointments(spark, data_dir)
+    needed = [name for name in warehouse.SOURCE_COLUMNS["appointments"] if name not in ("age", "gender")]
+    appointments = materialize(inputs.appointments(spark, data_dir).select(needed))
     return warehouse.fact_appointments(appointments, warehouse.dim_department(appointments))
 
 

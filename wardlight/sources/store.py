@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -59,7 +59,7 @@ class TableStore:
         spark: The session that reads the tables.
         root: Folder that holds them.
         file_format: ``parquet`` or ``csv``, for new writes. Tables in either can be loaded.
-        max_upserts: How many upserts may pile up before the next one rewrites the whole table.
+        max_upserts: After so many upserts, a table is written anew as a whole.
     """
 
     spark: SparkSession
@@ -74,9 +74,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._commit_files(name))
 
+    def load_ids(self, name: str) -> set[str]:
+        """The labels of all loads that have been committed to the table."""
+        return set(self._commit_files_by_load(name))
+
     def has_load(self, name: str, load_id: str) -> bool:
         """Whether a write labelled ``load_id`` has been committed to the table."""
-        return self._commit_file_of(name, load_id) is not None
+        return checked_name(load_id) in self.load_ids(name)
 
     def save(self, name: str, df: DataFrame, load_id: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table by ``df`` and return it as read from storage."""
@@ -112,19 +116,30 @@ class TableStore:
             commit = _Commit(self._write(name, rows), self.file_format, rows.schema.jsonValue(), whole=False)
             self._publish(name, load_id, commit)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], load_id: str) -> None:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        load_id: str,
+        before_commit: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Insert rows or replace those with the same ``keys``, unless that load is already in.
 
         ``rows`` must be unique on ``keys``, nulls being equal. Only they are written, so the cost
         follows the size of the change rather than that of the table.
+
+        Args:
+            before_commit: Is given the written rows before they become visible.
         """
         if self.has_load(name, load_id):
             return
+        commit = _Commit(self._write(name, rows), self.file_format, rows.schema.jsonValue(), whole=False, keys=keys)
+        if before_commit:
+            before_commit(self._read([commit]))
+        self._publish(name, load_id, commit)
         if len(self._current_commits(name)) > self.max_upserts:
-            self.save(name, newest_per_key([self.load(name), rows], keys), load_id)
-        else:
-            commit = _Commit(self._write(name, rows), self.file_format, rows.schema.jsonValue(), whole=False, keys=keys)
-            self._publish(name, load_id, commit)
+            self.save(name, self.load(name))
 
     def load(self, name: str) -> DataFrame:
         """The table as of its latest commit."""
@@ -161,7 +176,7 @@ class TableStore:
 
     def _publish(self, name: str, load_id: str, commit: _Commit) -> DataFrame:
         """Make a write visible, unless an earlier attempt at its load was; returns the one that counts."""
-        if load_id and (earlier := self._commit_file_of(name, load_id)):
+        if load_id and (earlier := self._commit_files_by_load(name).get(checked_name(load_id))):
             return self._read([self._commit(name, earlier)])
         file = f"{len(self._commit_files(name)) + 1:08d}_{load_id}.json"
         Location(self.spark, f"{self._commit_folder(name)}/{file}").publish_text(json.dumps(asdict(commit)))
@@ -180,9 +195,9 @@ class TableStore:
     def _commit_files(self, name: str) -> list[str]:
         return Location(self.spark, self._commit_folder(name)).names()
 
-    def _commit_file_of(self, name: str, load_id: str) -> str | None:
-        label = f"{checked_name(load_id)}.json"
-        return next((file for file in self._commit_files(name) if file.partition("_")[2] == label), None)
+    def _commit_files_by_load(self, name: str) -> dict[str, str]:
+        labelled = ((file.partition("_")[2].removesuffix(".json"), file) for file in self._commit_files(name))
+        return {load_id: file for load_id, file in labelled if load_id}
 
     def _commit(self, name: str, file: str) -> _Commit:
         return _Commit(**json.loads(Location(self.spark, f"{self._commit_folder(name)}/{file}").read_text()))
