@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 import numpy as np
 import pandas as pd
 
-from wardlight.exports import Export
+from wardlight.exports import ADMISSIONS, APPOINTMENTS, FLAGS, Export
 from wardlight.functions.cells import MISSING_MARKERS, WHITE_SPACE
 from wardlight.functions.clinical import OUTCOME_NAMES
 from wardlight.models.features import CATEGORIES, LABEL, NUMERIC_FEATURES
@@ -102,6 +102,24 @@ def delivered_records(files: Sequence[dict], export: Export) -> tuple[list[dict]
     return accepted, rejected
 
 
+def typed_appointment(record: dict) -> tuple[tuple, list]:
+    """What identifies the record, and its cells; a derived cell only needs to be null at the right times."""
+    readers = dict.fromkeys(("scheduledday", "appointmentday"), time)
+    readers |= dict.fromkeys(("age", *FLAGS), number)
+    row = {name: readers.get(name, lambda cell: cell)(record[name]) for name in APPOINTMENTS.columns}
+    identity = tuple(row[name] for name in (APPOINTMENTS.ids if record["has_ids"] else row))
+    derived = [row["scheduledday"] and row["appointmentday"], {"Yes": 1, "No": 0}.get(row["no_show"])]
+    return identity, [*row.values(), *derived]
+
+
+def typed_admission(record: dict) -> tuple[tuple, list]:
+    readers = dict.fromkeys(("d_o_a", "d_o_d"), day)
+    readers |= {"age": number, "gender": code}
+    row = {name: readers.get(name, lambda cell: cell)(record[name]) for name in ADMISSIONS.columns}
+    length, _, outcome = stay_measures(record)
+    return tuple(row.values()), [*row.values(), row["d_o_a"] and row["d_o_d"], length, outcome]
+
+
 def auc(scores: Sequence[float], labels: Sequence[float]) -> float | None:
     """The share of won pairs, from a comparison of every positive with every negative."""
     scores, labels = np.asarray(scores), np.asarray(labels)

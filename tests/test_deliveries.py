@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force, odd_inputs
 from tests.support import assert_same_rows, input_frame, input_rows, rows_of, settings, write_inputs
-from wardlight.exports import ADMISSION_TYPE, ADMISSIONS, APPOINTMENTS, FLAGS
+from wardlight.exports import ADMISSION_TYPE, ADMISSIONS, APPOINTMENTS
 from wardlight.jobs import ingest
 from wardlight.plans import inputs
 from wardlight.plans.ingestion import queries
@@ -92,27 +92,9 @@ def test_conformed_stays_match_a_plain_reading(spark, data_dir):
     assert rows_of(queries.conform_admission_files(spark, data_dir)) == expected
 
 
-def typed_appointment(record: dict) -> tuple[tuple, list]:
-    """What identifies the record, and its cells; a derived cell only needs to be null at the right times."""
-    readers = dict.fromkeys(("scheduledday", "appointmentday"), brute_force.time)
-    readers |= dict.fromkeys(("age", *FLAGS), brute_force.number)
-    row = {name: readers.get(name, lambda cell: cell)(record[name]) for name in APPOINTMENTS.columns}
-    identity = tuple(row[name] for name in (APPOINTMENTS.ids if record["has_ids"] else row))
-    derived = [row["scheduledday"] and row["appointmentday"], {"Yes": 1, "No": 0}.get(row["no_show"])]
-    return identity, [*row.values(), *derived]
-
-
-def typed_admission(record: dict) -> tuple[tuple, list]:
-    readers = dict.fromkeys(("d_o_a", "d_o_d"), brute_force.day)
-    readers |= {"age": brute_force.number, "gender": brute_force.code}
-    row = {name: readers.get(name, lambda cell: cell)(record[name]) for name in ADMISSIONS.columns}
-    length, _, outcome = brute_force.stay_measures(record)
-    return tuple(row.values()), [*row.values(), row["d_o_a"] and row["d_o_d"], length, outcome]
-
-
 def test_ingest_and_clean_keeps_the_first_copy_across_files(spark, store, data_dir):
     summary = rows_of(ingest.ingest_and_clean(store, inputs.all_deliveries(spark, data_dir)))
-    datasets = ((ADMISSIONS, typed_admission), (APPOINTMENTS, typed_appointment))
+    datasets = ((ADMISSIONS, brute_force.typed_admission), (APPOINTMENTS, brute_force.typed_appointment))
     for (export, typed), counts in zip(datasets, summary, strict=True):
         records, _ = brute_force.delivered_records(input_rows(data_dir, DELIVERY_TABLES[export]), export)
         kept = {typed(record)[0]: record for record in reversed(records)}.values()

@@ -9,11 +9,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, failing_commit, given_tables, rows_of, run_sql
+from tests import brute_force
+from tests.support import assert_same_rows, failing_commit, given_tables, input_rows, rows_of, run_sql, write_inputs
 from wardlight.analytics import validation
 from wardlight.analytics.warehouse import STAR_TABLES
+from wardlight.exports import ADMISSIONS, APPOINTMENTS
 from wardlight.jobs import ingest, reports, star
-from wardlight.jobs.refresh import REPORT_STAGES, STAGES, Refresh
+from wardlight.jobs.refresh import MAIN_OUTPUTS, REPORT_STAGES, STAGES, Refresh
 from wardlight.jobs.validate import validate
 from wardlight.plans import catalog, inputs
 from wardlight.plans.ingestion.queries import full_refresh
@@ -78,10 +80,28 @@ def test_a_series_too_short_to_backtest_leaves_no_backtest_table(store, clean):
     assert store.exists("los_occupancy_report") and not store.exists("occupancy_backtest")
 
 
-def test_a_refresh_without_deliveries_still_lists_every_output(spark, empty_data):
-    sizes = dict(rows_of(full_refresh(spark, empty_data), "output_name", "row_count"))
-    assert len(sizes) == 18
-    assert {name: rows for name, rows in sizes.items() if rows} == {"quality_report": 12, "no_show_report": 2}
+def exports_from_files(data_dir: str, folder: Path) -> str:
+    """Input tables that hold what a plain parser reads from the delivered files, in file order."""
+    appointments, _ = brute_force.delivered_records(input_rows(data_dir, "appointment_files"), APPOINTMENTS)
+    admissions, _ = brute_force.delivered_records(input_rows(data_dir, "admission_files"), ADMISSIONS)
+    for record in appointments:
+        record["hipertension"] = record["hypertension"]
+        if not record["has_ids"]:
+            record["appointmentid"] = str(brute_force.typed_appointment(record)[0])
+    return write_inputs(folder, appointments=appointments, admissions=admissions)
+
+
+def test_a_refresh_saves_as_many_rows_as_sql_finds_in_the_plainly_parsed_files(spark, data_dir, tmp_path):
+    parsed = exports_from_files(data_dir, tmp_path)
+    stated = [name for name in MAIN_OUTPUTS["clean"] + MAIN_OUTPUTS["report"] if catalog.has_sql(name)]
+    expected = {
+        **{f"raw_{dataset}": len(input_rows(parsed, dataset)) for dataset in ("appointments", "admissions")},
+        **{name: len(run_sql(catalog.sql_for(name), parsed)) for name in stated},
+        **dict(rows_of(run_sql(catalog.sql_for("build_star_schema"), parsed), "table_name", "row_count")),
+        "no_show_report": 2,
+    }
+    assert len(expected) == 18
+    assert rows_of(full_refresh(spark, data_dir), "output_name", "row_count") == sorted(expected.items())
 
 
 @pytest.fixture(scope="module")

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -27,7 +28,7 @@ from wardlight.models.features import (
 )
 from wardlight.models.no_show import NoShowModel
 from wardlight.models.wait_models import neighbourhood_wait_models
-from wardlight.plans import inputs
+from wardlight.plans import catalog, inputs
 from wardlight.plans.modelling import queries
 from wardlight.plans.streams.queries import stream_no_show_scoring
 from wardlight.session import run_together
@@ -38,6 +39,18 @@ SCHEMA = pa.schema(
     | dict.fromkeys(CATEGORIES, pa.string())
 )
 
+FITTING_QUERIES = (
+    "expected_attendance",
+    "no_show_calibration",
+    "no_show_cross_validation",
+    "no_show_odds_ratios",
+    "no_show_report",
+    "no_show_roc_curve",
+    "no_show_scores",
+    "score_open_appointments",
+    "stream_no_show_scoring",
+)
+
 
 def appointments(spark, *groups: tuple[dict, int, int]):
     """Clean appointments from groups of: features, number of no-shows, number of attenders."""
@@ -65,14 +78,26 @@ def well_supported(rows: pd.DataFrame, fitting: pd.DataFrame, least: int = 20) -
     return rows
 
 
+@pytest.fixture(scope="module", params=["given", "odd"])
+def data_dir(request, odd_data) -> str:
+    return odd_data if request.param == "odd" else given_tables("sf0.01")
+
+
 @pytest.fixture(scope="module")
-def clean(spark) -> pd.DataFrame:
-    return by_row(inputs.appointments(spark, given_tables("sf0.01")))
+def clean(spark, data_dir) -> pd.DataFrame:
+    return by_row(inputs.appointments(spark, data_dir))
 
 
 @pytest.fixture(scope="module")
-def holdout(spark) -> pd.DataFrame:
-    return by_row(queries.no_show_scores(spark, given_tables("sf0.001")))
+def results(spark, data_dir) -> dict[str, DataFrame]:
+    """The queries that fit the no-show model, run side by side."""
+    named = catalog.named_queries()
+    return run_together(spark, {name: partial(named[name], spark, data_dir) for name in FITTING_QUERIES})
+
+
+@pytest.fixture(scope="module")
+def holdout(results) -> pd.DataFrame:
+    return by_row(results["no_show_scores"])
 
 
 def test_a_two_by_two_table_has_its_closed_form(spark):
@@ -101,13 +126,13 @@ def test_a_few_absurd_values_do_not_derail_the_fit(spark, outlier):
     assert brute_force.log_loss(scored.probability, scored[LABEL]) <= lowest + 1e-4
 
 
-def test_odds_ratios_and_intervals_match_a_numpy_fit(spark, clean):
+def test_odds_ratios_and_intervals_match_a_numpy_fit(results, clean):
     rows = labelled(clean)
     fitted = well_supported(rows, rows, least=1)
     design = brute_force.design_matrix(fitted, rows)
     estimates, errors = brute_force.newton_fit(design.loc[:, design.any()], fitted[LABEL])
 
-    found = queries.no_show_odds_ratios(spark, given_tables("sf0.01")).toPandas().sort_values("position")
+    found = results["no_show_odds_ratios"].toPandas().sort_values("position")
     assert sorted(found.feature) == sorted(design.columns.drop("intercept"))
     assert found.position.tolist() == list(range(1, len(found) + 1))
     assert found.odds_ratio.fillna(0).is_monotonic_decreasing
@@ -181,25 +206,24 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, store, odd_data):
     assert by_row(model.score(rows)).probability.between(0, 1).all()
 
 
-def test_training_loss_is_the_lowest_possible_even_with_thin_levels(spark, holdout):
-    training = by_row(inputs.appointments(spark, given_tables("sf0.001"))).loc[holdout.index[holdout.split == "train"]]
+def test_training_loss_is_the_lowest_possible_even_with_thin_levels(clean, holdout):
+    training = clean.loc[holdout.index[holdout.split == "train"]]
     lowest = brute_force.log_loss(brute_force.best_probabilities(training, training), training[LABEL])
     assert brute_force.log_loss(holdout.probability[training.index], training[LABEL]) == pytest.approx(lowest, abs=1e-4)
     assert (holdout.predicted == (holdout.probability >= 0.5)).all()
 
 
-def test_held_out_rows_never_affect_the_fit(spark, holdout):
+def test_held_out_rows_never_affect_the_fit(spark, data_dir, holdout):
     held_out = F.col("row_ord").isin(holdout.index[holdout.split == "test"].tolist())
-    rows = inputs.appointments(spark, given_tables("sf0.001"))
+    rows = inputs.appointments(spark, data_dir)
     _, scores = no_show.fit_with_holdout(rows.withColumn("age", F.when(held_out, 500.0).otherwise(F.col("age"))))
     training = holdout[holdout.split == "train"]
     np.testing.assert_allclose(by_row(scores).probability[training.index], training.probability, atol=1e-4)
 
 
-def test_report_curve_and_calibration_follow_from_the_scores(spark, holdout):
-    parts = (queries.no_show_report, queries.no_show_roc_curve, queries.no_show_calibration)
-    results = run_together(spark, {query: partial(query, spark, given_tables("sf0.001")) for query in parts})
-    report, curve, calibration = (result.toPandas() for result in results.values())
+def test_report_curve_and_calibration_follow_from_the_scores(results, holdout):
+    parts = ("no_show_report", "no_show_roc_curve", "no_show_calibration")
+    report, curve, calibration = (results[name].toPandas() for name in parts)
     test = holdout[holdout.split == "test"]
 
     for scope, rows in (("test", test), ("all", holdout)):
@@ -216,8 +240,8 @@ def test_report_curve_and_calibration_follow_from_the_scores(spark, holdout):
     np.testing.assert_allclose(calibration.sort_values("bin"), expected.reset_index(), atol=1e-4)
 
 
-def test_each_fold_is_scored_by_the_best_model_of_the_others(spark, clean):
-    found = by_row(queries.no_show_cross_validation(spark, given_tables("sf0.01")))
+def test_each_fold_is_scored_by_the_best_model_of_the_others(results, clean):
+    found = by_row(results["no_show_cross_validation"])
     rows = labelled(clean)
     assert found.index.equals(rows.index)
     assert np.ptp(pd.crosstab(found[LABEL], found.fold).to_numpy(), axis=1).max() <= 1
@@ -227,11 +251,15 @@ def test_each_fold_is_scored_by_the_best_model_of_the_others(spark, clean):
         expected = brute_force.best_probabilities(checked, others)
         np.testing.assert_allclose(scored.probability[checked.index], expected, atol=1e-4)
         np.testing.assert_allclose(scored.fold_auc, brute_force.auc(scored.probability, scored[LABEL]))
-        assert scored.fold_auc.min() > 0.6
 
 
-def test_open_appointments_and_their_daily_totals_follow_the_best_model(spark, clean):
-    found = by_row(queries.score_open_appointments(spark, given_tables("sf0.01")))
+@pytest.mark.parametrize("data_dir", ["given"], indirect=True)
+def test_the_model_beats_chance_on_rows_it_never_saw(results):
+    assert by_row(results["no_show_cross_validation"]).fold_auc.min() > 0.6
+
+
+def test_open_appointments_and_their_daily_totals_follow_the_best_model(results, clean):
+    found = by_row(results["score_open_appointments"])
     unlabelled = clean[clean[LABEL].isna()]
     assert found.index.equals(unlabelled.index)
     checked = well_supported(unlabelled, labelled(clean))
@@ -240,21 +268,21 @@ def test_open_appointments_and_their_daily_totals_follow_the_best_model(spark, c
 
     days = found.probability.groupby([unlabelled.neighbourhood.fillna("unknown"), unlabelled.appointmentday.dt.date])
     totals = {key: (len(p), p.sum(), (1 - p).sum(), math.sqrt((p * (1 - p)).sum())) for key, p in days}
-    attendance = {row[:2]: row[2:] for row in rows_of(queries.expected_attendance(spark, given_tables("sf0.01")))}
+    attendance = {row[:2]: row[2:] for row in rows_of(results["expected_attendance"])}
     assert attendance == {key: pytest.approx(values, abs=1e-6) for key, values in totals.items()}
 
 
-def test_streamed_records_are_scored_by_the_best_model(spark, clean):
-    records = by_row(inputs.typed_layer(spark, given_tables("sf0.01"))["appointments"])
-    found = by_row(stream_no_show_scoring(spark, given_tables("sf0.01")))
+def test_streamed_records_are_scored_by_the_best_model(spark, data_dir, results, clean):
+    records = by_row(inputs.typed_layer(spark, data_dir)["appointments"])
+    found = by_row(results["stream_no_show_scoring"])
     assert found.index.equals(records.index)
     checked = well_supported(records, labelled(clean))
     expected = brute_force.best_probabilities(checked, labelled(clean))
     np.testing.assert_allclose(found.probability[checked.index], expected, atol=1e-4)
 
 
-def test_wait_models_match_a_numpy_fit_of_each_neighbourhood(spark, clean):
-    found = queries.neighbourhood_wait_models(spark, given_tables("sf0.01")).toPandas().set_index("neighbourhood")
+def test_wait_models_match_a_numpy_fit_of_each_neighbourhood(spark, data_dir, clean):
+    found = queries.neighbourhood_wait_models(spark, data_dir).toPandas().set_index("neighbourhood")
     rows = clean.dropna(subset=[LABEL, "waitingdays"])
     places = rows.groupby(rows.neighbourhood.fillna("unknown"))
     assert len(found) == len(places)
