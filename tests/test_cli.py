@@ -47,9 +47,21 @@ def test_stages_run_alone_on_real_files_and_feed_the_scoring_stream(spark, store
     assert records.scores(store).count() == len(input_rows(data_dir, "appointments"))
 
 
-def test_the_extract_stage_asks_for_its_files(run):
+def test_the_extract_stage_refuses_to_run_without_files(run, store, tmp_path):
     with pytest.raises(SystemExit, match="--appointments"):
         run("stage", "extract")
+    with pytest.raises(SystemExit, match="No CSV file"):
+        run("refresh", "--appointments", tmp_path, "--admissions", tmp_path)
+    assert store.names() == []
+
+
+def test_an_archive_gets_a_manifest_and_a_change_audit(run, store, tmp_path):
+    figures = tmp_path / "archive" / "north" / "figures"
+    figures.mkdir(parents=True)
+    (figures / "RQ1_Fig1.pdf").write_bytes(b"chart")
+    run("manifest", "--archive", tmp_path / "archive")
+    assert rows_of(store.load("provenance_manifest"), "path", "size_bytes") == [("north/figures/RQ1_Fig1.pdf", 5)]
+    assert rows_of(store.load("report_change_audit"), "site", "status") == [("north", "first")]
 
 
 def test_loads_watched_files_and_queries_are_saved_and_shown(store, run, landing, capsys):

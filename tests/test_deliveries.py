@@ -71,6 +71,12 @@ def test_unknown_fields_of_a_single_file_can_be_kept_and_then_tell_records_apart
     assert rows_of(clean, "line_no", "blood_group", "delivered_reason") == [(2, "A", "fall"), (3, None, "fall")]
 
 
+def test_a_large_file_without_line_feeds_is_one_header_and_no_records(spark):
+    delivered = from_texts(spark, ["".join(f"{n},F,{n}\r" for n in range(100_000))])
+    assert delivered.parsed().isEmpty()
+    assert rows_of(delivered.header_fields().groupBy("collides").count()) == [(False, 100_001), (True, 100_000)]
+
+
 def test_an_empty_folder_gives_no_records(spark, tmp_path):
     assert Deliveries.from_files(spark, str(tmp_path), ADMISSIONS).parsed().count() == 0
 

@@ -129,6 +129,13 @@ def test_named_queries_also_run_on_the_tables_that_a_refresh_saved(spark, unbrok
     assert_same_rows(catalog.named_queries()[name](spark, unbroken.store.root), unbroken.store.load(name))
 
 
+def test_the_saved_star_can_be_audited_and_queried_by_name_later(spark, unbroken):
+    audit = catalog.named_queries()["star_key_audit"](spark, unbroken.store.root)
+    assert all(unbroken.store.root in file for file in audit.inputFiles())
+    unbroken.store.create_views(STAR_TABLES)
+    assert dict(rows_of(audit, "table_name", "row_count")) == {name: spark.table(name).count() for name in STAR_TABLES}
+
+
 def test_a_finished_run_is_not_resumed(unbroken, deliveries):
     assert Refresh.open(unbroken.store, deliveries).run_id != unbroken.run_id
 

@@ -24,6 +24,7 @@ from wardlight.models.features import (
     FeatureEncoder,
     counted_examples,
     fit_scales,
+    model_rows,
     single_examples,
 )
 from wardlight.models.no_show import NoShowModel
@@ -215,7 +216,7 @@ def test_training_loss_is_the_lowest_possible_even_with_thin_levels(clean, holdo
 
 def test_held_out_rows_never_affect_the_fit(spark, data_dir, holdout):
     held_out = F.col("row_ord").isin(holdout.index[holdout.split == "test"].tolist())
-    rows = inputs.appointments(spark, data_dir)
+    rows = model_rows(inputs.appointments(spark, data_dir))
     _, scores = no_show.fit_with_holdout(rows.withColumn("age", F.when(held_out, 500.0).otherwise(F.col("age"))))
     training = holdout[holdout.split == "train"]
     np.testing.assert_allclose(by_row(scores).probability[training.index], training.probability, atol=1e-4)

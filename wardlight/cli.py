@@ -36,11 +36,16 @@ RECORD_STREAMS: dict[str, tuple[Callable[..., StreamingQuery], Sequence[str]]] =
 
 
 def _delivered_files(spark: SparkSession, options: Namespace) -> list[Deliveries]:
-    paths = {export: getattr(options, export.name) for export in EXPORTS}
-    if not all(paths.values()):
-        raise SystemExit("The extract stage needs --appointments and --admissions")
-    read = partial(Deliveries.from_files, spark, keep_unknown=options.keep_unknown)
-    return [read(path, export) for export, path in paths.items()]
+    deliveries = []
+    for export in EXPORTS:
+        path = getattr(options, export.name)
+        if path is None:
+            raise SystemExit(f"The extract stage needs --{export.name}")
+        deliveries.append(Deliveries.from_files(spark, path, export, keep_unknown=options.keep_unknown))
+        # A mistyped path must not replace every table by an empty one.
+        if deliveries[-1].files.isEmpty():
+            raise SystemExit(f"No CSV file at {path}")
+    return deliveries
 
 
 def run_refresh(store: TableStore, options: Namespace) -> DataFrame:

@@ -16,7 +16,7 @@ from wardlight.analytics.quality import Layer
 from wardlight.analytics.warehouse import Star
 from wardlight.exports import ADMISSION_TYPE
 from wardlight.functions.dates import year_month
-from wardlight.models.features import LABEL
+from wardlight.models.features import LABEL, model_rows
 from wardlight.models.no_show import fit_with_holdout, holdout_metrics
 from wardlight.operators import classification, timeseries
 from wardlight.operators.frames import stack
@@ -100,7 +100,7 @@ def no_show_report(store: TableStore, appointments: DataFrame) -> Tables:
 
 
 def _model_report(store: TableStore, appointments: DataFrame) -> Tables:
-    model, scores = fit_with_holdout(appointments)
+    model, scores = fit_with_holdout(model_rows(appointments))
     scores = materialize(scores.select(LABEL, "split", "probability", "predicted"))
     curve = classification.roc_curve(scores.where("split = 'test'"), "probability", LABEL)
     return _side_by_side(

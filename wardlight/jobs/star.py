@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from wardlight.analytics import warehouse
 from wardlight.analytics.warehouse import STAR_TABLES, Star
 from wardlight.operators.frames import stack
 from wardlight.session import run_together
+from wardlight.sources.scratch import materialize
 from wardlight.sources.store import TableStore
 
 # The date key by whose year each event fact can be partitioned.
@@ -23,46 +25,62 @@ _EVENT_DATES = {
 
 def build_star(
     store: TableStore, appointments: DataFrame, admissions: DataFrame, *, partition_by_year: bool = False
-) -> dict[str, DataFrame]:
+) -> Star:
     """Save the seven tables from the two saved clean tables, and register each as a view.
 
-    Only two tables wait for another: appointments need the department ids, and the date
-    dimension needs the days of the census.
-
     Args:
         partition_by_year: Give the event facts a partition column ``year``, so that a query about
             some years does not read the others.
     """
-    saved = {}
 
     def save(name: str, table: DataFrame) -> DataFrame:
         by_year = partition_by_year and name in _EVENT_DATES
         if by_year:
             table = table.withColumn("year", F.expr(f"{_EVENT_DATES[name]} div 10000"))
-        saved[name] = store.save(name, table, partition_by=["year"] if by_year else [])
-        saved[name].createOrReplaceTempView(name)
-        return saved[name]
+        saved = store.save(name, table, partition_by=["year"] if by_year else [])
+        saved.createOrReplaceTempView(name)
+        return saved
+
+    return _assemble(appointments, admissions, save)
+
+
+def derive_star(appointments: DataFrame, admissions: DataFrame) -> Star:
+    """The same tables for one-off use. Nothing is published, and the event facts stay mere projections."""
+    return _assemble(appointments, admissions, lambda name, df: df if name in _EVENT_DATES else materialize(df))
+
+
+def _assemble(appointments: DataFrame, admissions: DataFrame, keep: Callable[[str, DataFrame], DataFrame]) -> Star:
+    """Pass each table through ``keep``, side by side.
+
+    Only two wait for another: appointments need the department ids, and the date dimension needs
+    the days of the census.
+    """
+    star = {}
+
+    def add(name: str, table: DataFrame) -> DataFrame:
+        star[name] = keep(name, table)
+        return star[name]
 
     def departments_then_appointments() -> None:
-        departments = save("dim_department", warehouse.dim_department(appointments))
-        save("fact_appointments", warehouse.fact_appointments(appointments, departments))
+        departments = add("dim_department", warehouse.dim_department(appointments))
+        add("fact_appointments", warehouse.fact_appointments(appointments, departments))
 
     def census_then_dates() -> None:
-        census = save("fact_daily_census", warehouse.fact_daily_census(admissions))
-        save("dim_date", warehouse.dim_date(appointments, admissions, census))
+        census = add("fact_daily_census", warehouse.fact_daily_census(admissions))
+        add("dim_date", warehouse.dim_date(appointments, admissions, census))
 
     branches = (
         departments_then_appointments,
         census_then_dates,
-        partial(save, "dim_patient", warehouse.dim_patient(appointments, admissions)),
-        partial(save, "fact_admissions", warehouse.fact_admissions(admissions)),
-        partial(save, "fact_discharges", warehouse.fact_discharges(admissions)),
+        partial(add, "dim_patient", warehouse.dim_patient(appointments, admissions)),
+        partial(add, "fact_admissions", warehouse.fact_admissions(admissions)),
+        partial(add, "fact_discharges", warehouse.fact_discharges(admissions)),
     )
-    run_together(store.spark, dict(enumerate(branches)))
-    return {name: saved[name] for name in STAR_TABLES}
+    run_together(appointments.sparkSession, dict(enumerate(branches)))
+    return {name: star[name] for name in STAR_TABLES}
 
 
-def load_star(store: TableStore) -> dict[str, DataFrame]:
+def load_star(store: TableStore) -> Star:
     """The saved star by table name."""
     return {name: store.load(name) for name in STAR_TABLES}
 

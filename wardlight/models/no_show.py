@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wardlight.exports import ROW_ORDER
 from wardlight.models.features import (
     CATEGORIES,
-    FEATURES,
     LABEL,
     NUMERIC_FEATURES,
     WEIGHT,
@@ -165,14 +164,12 @@ def _terms(encoder: FeatureEncoder, fit: LogisticFit) -> DataFrame:
     )
 
 
-def _written_model_rows(appointments: DataFrame) -> DataFrame:
-    """Drawing, fitting and scoring each read these rows, and only the columns they need."""
-    return materialize(model_rows(appointments).select(ROW_ORDER, *FEATURES, LABEL))
+def fit_with_holdout(rows: DataFrame, seed: int = DEFAULT_SEED) -> tuple[NoShowModel, DataFrame]:
+    """Fit on a stratified three quarters of :func:`model_rows`; returns the model and all those rows, scored.
 
-
-def fit_with_holdout(appointments: DataFrame, seed: int = DEFAULT_SEED) -> tuple[NoShowModel, DataFrame]:
-    """Fit on a stratified three quarters of the model rows; returns the model and all those rows, scored."""
-    rows = stratified_split(_written_model_rows(appointments), ROW_ORDER, LABEL, seed=seed)
+    Drawing, fitting and scoring each read the rows, so take them from a saved table.
+    """
+    rows = stratified_split(rows, ROW_ORDER, LABEL, seed=seed)
     model = NoShowModel.fit_examples(counted_examples(rows.where("split = 'train'")))
     return model, model.score(rows).select(ROW_ORDER, LABEL, "split", "probability", "predicted")
 
@@ -193,9 +190,9 @@ def holdout_metrics(scores: DataFrame) -> DataFrame:
     return with_threshold_metrics(per_scope).selectExpr("scope", *sizes, *counts, *rates)
 
 
-def cross_validate(appointments: DataFrame, folds: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each model row's probability from a model that never saw its fold, and that fold's AUC."""
-    rows = stratified_folds(_written_model_rows(appointments), ROW_ORDER, LABEL, folds, seed)
+def cross_validate(rows: DataFrame, folds: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For saved :func:`model_rows`: each one's probability from a model that never saw its fold, and the fold's AUC."""
+    rows = stratified_folds(rows, ROW_ORDER, LABEL, folds, seed)
     examples = counted_examples(rows, "fold")
 
     def score_fold(fold: int) -> DataFrame:

@@ -23,6 +23,10 @@ def _feature_table(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame
     return materialize(inputs.appointments(spark, data_dir).select(ROW_ORDER, *carry, *FEATURES, LABEL))
 
 
+def _model_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return materialize(model_rows(inputs.appointments(spark, data_dir)).select(ROW_ORDER, *columns, LABEL))
+
+
 def sample_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable random samples of exactly 5,000, 20,000, 50,000 and 100,000 clean appointments."""
     rows = materialize(inputs.appointments(spark, data_dir).select(ROW_ORDER, *APPOINTMENTS.ids, "waitingdays"))
@@ -31,8 +35,7 @@ def sample_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows split 75/25 into training and test rows with the same share of no-shows."""
-    rows = materialize(model_rows(inputs.appointments(spark, data_dir)).select(ROW_ORDER, LABEL))
-    return sampling.stratified_split(rows, ROW_ORDER, LABEL)
+    return sampling.stratified_split(_model_rows(spark, data_dir), ROW_ORDER, LABEL)
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_show_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row's probability and predicted class, from a model fitted on the training rows."""
-    _, scores = no_show.fit_with_holdout(inputs.appointments(spark, data_dir))
+    _, scores = no_show.fit_with_holdout(_model_rows(spark, data_dir, *FEATURES))
     return scores
 
 
@@ -92,7 +95,7 @@ def expected_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_show_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-fold probability for every model row, from four stratified folds."""
-    return no_show.cross_validate(inputs.appointments(spark, data_dir))
+    return no_show.cross_validate(_model_rows(spark, data_dir, *FEATURES))
 
 
 def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:

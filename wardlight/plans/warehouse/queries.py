@@ -1,4 +1,4 @@
-"""The tables of the star schema, the job that saves them, and checks on the saved star."""
+"""The tables of the star schema, the job that saves them, and checks and reports on the star."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from wardlight.operators.frames import row_counts
 from wardlight.plans import inputs
 from wardlight.session import run_together
 from wardlight.sources.scratch import materialize
+from wardlight.sources.store import TableStore
 
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,9 @@ def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day that a clean record mentions, with its key and calendar fields."""
-    return warehouse.dim_date(**inputs.clean_layer(spark, data_dir))
+    # A repeated stay adds no new day, so stays can skip the cleaning shuffle.
+    stays = inputs.typed_layer(spark, data_dir)["admissions"]
+    return warehouse.dim_date(inputs.appointments(spark, data_dir), stays)
 
 
 def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,23 +66,27 @@ def _star_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return run_together(spark, {dataset: partial(materialize, df) for dataset, df in narrowed.items()})
 
 
-def _saved_star(spark: SparkSession, data_dir: str) -> warehouse.Star:
-    return star.build_star(inputs.output_store(spark), **_star_sources(spark, data_dir))
+def _star(spark: SparkSession, data_dir: str) -> warehouse.Star:
+    """The star that is saved in ``data_dir``, or else one derived from its tables."""
+    store = TableStore(spark, data_dir)
+    if all(map(store.exists, warehouse.STAR_TABLES)):
+        return star.load_star(store)
+    return star.derive_star(**_star_sources(spark, data_dir))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the three dimensions and the four facts, register them as views, and count their rows."""
-    return star.table_sizes(_saved_star(spark, data_dir))
+    return star.table_sizes(star.build_star(inputs.output_store(spark), **_star_sources(spark, data_dir)))
 
 
 def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the declared primary key of each saved star table holds."""
-    return warehouse.audit_keys(_saved_star(spark, data_dir))
+    """Whether the declared primary key of each star table holds."""
+    return warehouse.audit_keys(_star(spark, data_dir))
 
 
 def star_join_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All appointments, admissions and discharges of the saved star with their dimension attributes."""
-    return warehouse.care_events(_saved_star(spark, data_dir))
+    """All appointments, admissions and discharges of the star with their dimension attributes."""
+    return warehouse.care_events(_star(spark, data_dir))
 
 
 def warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from wardlight.functions.csv_text import is_well_formed, normalised_name, split_
 from wardlight.operators.dedup import first_per_key
 from wardlight.operators.frames import with_computed_once
 from wardlight.operators.joins import join_dimension
-from wardlight.sources.folders import read_lines
+from wardlight.sources.folders import CSV_NAMES, read_lines
 from wardlight.sources.scratch import materialize
 
 # The lines of a larger file are shuffled before parsing, so that it cannot hold up one task.
@@ -69,7 +69,7 @@ class Deliveries:
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, path: str, export: Export, pattern: str = "*.csv", keep_unknown: bool = False
+        cls, spark: SparkSession, path: str, export: Export, pattern: str = CSV_NAMES, keep_unknown: bool = False
     ) -> Deliveries:
         """One real file, or all those under a folder, of any size. They are numbered from 1 in path order.
 
@@ -106,17 +106,21 @@ class Deliveries:
 
     def header_fields(self) -> DataFrame:
         """Each field of each well-formed header, with the standard column that it feeds."""
-        fed = F.expr("int(array_position(layout.positions, index) - 1)")
+        fed = F.expr("int(array_position(layout.positions, field.index) - 1)")
         target = F.when(F.col("layout.fault").isNull(), F.get(F.lit(list(self.export.columns)), fed))
+        # Sorting puts equal names next to each other. A file without line feeds is one enormous header.
+        headers = _with_layout(self.files, self.export).withColumn("index", F.expr("sequence(0, size(names) - 1)"))
         return (
-            _with_layout(self.files, self.export)
-            .selectExpr("file_id", "names", "layout", "posexplode(raw_names) AS (index, raw_name)")
+            with_computed_once(headers, by_name=F.expr("sort_array(arrays_zip(names, raw_names, index))"))
+            .selectExpr("file_id", "layout", "by_name", "posexplode(by_name) AS (place, field)")
             .select(
                 "file_id",
-                F.expr("index + 1L AS position"),
-                "raw_name",
-                F.expr("names[index] AS normalised_name"),
-                F.expr("size(array_remove(names, names[index])) < size(names) - 1 AS collides"),
+                F.expr("field.index + 1L AS position"),
+                F.expr("field.raw_names AS raw_name"),
+                F.expr("field.names AS normalised_name"),
+                F.expr(
+                    "get(by_name, place - 1).names <=> field.names OR get(by_name, place + 1).names <=> field.names"
+                ).alias("collides"),
                 target.alias("target"),
             )
         )

@@ -19,6 +19,8 @@ from wardlight.sources.filesystem import Location
 from wardlight.sources.scratch import materialize
 from wardlight.sources.tables import stream_options
 
+CSV_NAMES = "*.{csv,CSV}"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -81,7 +83,7 @@ def _empty_files(scan: DataFrame) -> DataFrame:
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, pattern: str = "*.csv", files_per_batch: int | None = None
+    spark: SparkSession, folder: str, pattern: str = CSV_NAMES, files_per_batch: int | None = None
 ) -> DataFrame:
     """``path``, ``received_at`` and UTF-8 ``content`` of each non-empty file, as it lands under ``folder``."""
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, **stream_options(files_per_batch)}
