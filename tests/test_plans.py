@@ -84,3 +84,11 @@ def test_no_rows_are_paired_or_sorted_in_one_task_or_passed_to_python(spark, nam
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
     # A window without partition keys may only run along the calendar, or along blocks of values.
     assert set(re.findall(r"windowspecdefinition\((\w+)#\w+ (?:ASC|DESC)", plan)) <= {"date", "_block"}
+
+
+def test_a_small_load_filters_the_stored_table_in_its_scan(spark, store):
+    for load_id in "abc":
+        store.upsert("table", spark.range(1000), ["id"], load_id)
+    plan = plan_of(store.matching("table", spark.range(3), ["id"]))
+    from_the_top = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan)
+    assert from_the_top == ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"]

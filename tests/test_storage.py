@@ -70,6 +70,9 @@ def test_upserts_replace_by_key_before_and_after_they_are_folded_in(spark, tmp_p
         expected |= dict.fromkeys(keys, load)
         assert rows_of(store.load("table")) == rows_of(frame(spark, key=[*expected], load=[*expected.values()]))
         assert len(store.folders("table")) <= 3
+        wanted = frame(spark, key=[None, "a", "z"])
+        matched = dict(rows_of(store.matching("table", wanted, ["key"])))
+        assert matched == {key: value for key, value in expected.items() if key in (None, "a")}
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_commits"])

@@ -68,8 +68,10 @@ class _Derived(NamedTuple):
 def _changes(
     store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], recall: Sequence[str]
 ) -> DataFrame:
-    stored = _stored(store, name)
-    return first_record_changes(stored, incoming if stored is None else materialize(incoming), keys, order, recall)
+    if not store.exists(name):
+        return first_record_changes(None, incoming, keys, order, recall)
+    incoming = materialize(incoming)
+    return first_record_changes(store.matching(name, incoming, keys), incoming, keys, order, recall)
 
 
 def _merge_first_records(
@@ -144,7 +146,7 @@ def merge_no_show_rates(store: TableStore, appointments: DataFrame, load_id: str
             .agg(F.sum("sign").alias("appointments"), F.expr("sum(if(missed, sign, 0)) AS no_shows"))
         )
         if store.exists(name):
-            touched = store.load(name).drop("no_show_rate").join(counts, group, "left_semi")
+            touched = store.matching(name, counts, group).drop("no_show_rate")
             counts = counts.unionByName(touched).groupBy(*group).sum().toDF(*counts.columns)
         store.upsert(name, counts.withColumn("no_show_rate", F.try_divide("no_shows", "appointments")), group, load_id)
 
@@ -199,9 +201,9 @@ def merge_bed_board(store: TableStore, admissions: DataFrame, load_id: str) -> N
     def update_board(new_stays: DataFrame) -> None:
         flow = occupancy.census_flow(occupancy.with_ward_label(new_stays), by_ward).withColumn("new", F.lit(1))
         if store.exists(name):
-            known = store.load(name).select("ward", "date", *board_names.values(), F.lit(0)).toDF(*flow.columns)
-            touched = known.join(flow.select("ward").distinct(), "ward", "left_semi")
-            flow = flow.unionByName(touched).groupBy("ward", "date").sum().toDF(*flow.columns)
+            touched = store.matching(name, flow.select("ward").distinct(), by_ward)
+            known = touched.select("ward", "date", *board_names.values(), F.lit(0))
+            flow = flow.union(known).groupBy("ward", "date").sum().toDF(*flow.columns)
         board = occupancy.with_occupied_beds(flow, by_ward).withColumn("new", running_total(F.col("new"), by_ward))
         restated = board.where("new > 0").drop("new").withColumnsRenamed(board_names)
         store.upsert(name, restated, ["ward", "date"], load_id)

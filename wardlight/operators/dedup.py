@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.operators.frames import union_all
 from wardlight.operators.joins import join_nulls_equal
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that sorts first by ``order``, in one shuffle.
 
     Spark plans this filter as a partial ``WindowGroupLimit`` ahead of the exchange: each task
@@ -36,28 +35,10 @@ def first_record_changes(
     Both sides must be unique on ``keys``, so no key can be hot. The added struct ``previous``
     holds the ``order`` and ``recall`` columns of the stored row that is displaced, and is null for
     a new key.
-
-    The stored table is first narrowed to the incoming keys. A small load is then broadcast by the
-    planner, and of the large table only those columns are scanned and nothing is shuffled.
     """
     previous = F.struct(*order, *recall).alias("previous")
     if stored is None:
         return incoming.withColumn("previous", F.when(F.lit(False), previous))
-    displaced = join_nulls_equal(stored, incoming, keys, "left_semi").select(*keys, previous)
     sorts_first = F.struct(*order) < F.struct(*[F.col("previous")[name].alias(name) for name in order])
-    return join_nulls_equal(incoming, displaced, keys, "left").where(F.col("previous").isNull() | sorts_first)
-
-
-def newest_per_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Overlay the later parts on the first, which is usually far larger and so is only filtered.
-
-    Each part must be unique on ``keys``.
-    """
-    base, *later = parts
-    if not later:
-        return base
-    changes = later[0]
-    if len(later) > 1:
-        aged = union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(later)))
-        changes = first_per_key(aged, keys, ["_age"]).drop("_age")
-    return join_nulls_equal(base, changes, keys, "left_anti").unionByName(changes)
+    compared = join_nulls_equal(incoming, stored.select(*keys, previous), keys, "left")
+    return compared.where(F.col("previous").isNull() | sorts_first)

@@ -22,15 +22,18 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.operators.dedup import newest_per_key
+from wardlight.operators.dedup import first_per_key
+from wardlight.operators.joins import join_nulls_equal
 from wardlight.session import run_together
 from wardlight.sources.filesystem import Location
 from wardlight.sources.formats import read_files, write_files
 
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _DESTINATION = "saved_as"
+_VERSION = "_version"
 
 
 def checked_name(name: str) -> str:
@@ -65,7 +68,7 @@ class TableStore:
     spark: SparkSession
     root: str
     file_format: str = "parquet"
-    max_upserts: int = 16
+    max_upserts: int = 200
 
     def writing(self, file_format: str) -> TableStore:
         """The same tables, with new writes in another format."""
@@ -134,9 +137,10 @@ class TableStore:
         """
         if self.has_load(name, load_id):
             return
+        rows = rows.withColumn(_VERSION, F.lit(len(self._commit_files(name))))
         commit = _Commit(self._write(name, rows), self.file_format, rows.schema.jsonValue(), whole=False, keys=keys)
         if before_commit:
-            before_commit(self._read([commit]))
+            before_commit(self._read([commit]).drop(_VERSION))
         self._publish(name, load_id, commit)
         if len(self._current_commits(name)) > self.max_upserts:
             self.save(name, self.load(name))
@@ -146,9 +150,22 @@ class TableStore:
         commits = self._current_commits(name)
         if not commits:
             raise FileNotFoundError(f"No table {name!r} has been saved under {self.root}")
-        if keys := commits[-1].keys:
-            return newest_per_key([self._read([commit]) for commit in commits], keys)
-        return self._read(commits)
+        base, *upserts = commits
+        if not commits[-1].keys or not upserts:
+            return self._read(commits).drop(_VERSION)
+        # The base is usually far larger than all later changes, and so is only filtered.
+        changes = _latest_versions(self._read(upserts), upserts)
+        unchanged = join_nulls_equal(self._read([base]).drop(_VERSION), changes, commits[-1].keys, "left_anti")
+        return unchanged.unionByName(changes)
+
+    def matching(self, name: str, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows of an upserted table that equal a row of ``wanted`` in some or all of the key ``columns``.
+
+        The files are narrowed before versions are compared. A small ``wanted`` is then broadcast by
+        the planner, and the table is scanned but never shuffled.
+        """
+        commits = self._current_commits(name)
+        return _latest_versions(join_nulls_equal(self._read(commits), wanted, columns, "left_semi"), commits)
 
     def names(self) -> list[str]:
         """The names of all saved tables."""
@@ -210,3 +227,10 @@ class TableStore:
             if commits[-1].whole:
                 break
         return commits[::-1]
+
+
+def _latest_versions(rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
+    """The newest row of each key among rows of ``commits``. Those of a whole table have no version, and are oldest."""
+    if len(commits) > 1:
+        rows = first_per_key(rows, commits[-1].keys, [F.desc_nulls_last(_VERSION)])
+    return rows.drop(_VERSION)
