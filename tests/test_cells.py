@@ -48,6 +48,14 @@ def test_readers_accept_exactly_the_stated_forms(spark, kind, ansi):
         assert dict(zip(texts, evaluate(spark, read, texts))) == {text: expected(text) for text in texts}
 
 
+def test_times_that_only_look_usual_are_unreadable(spark):
+    rng, texts = random.Random(8), []
+    for _ in range(20_000):
+        changes = {place: rng.choice("0129 -:.+TZ") for place in rng.sample(range(2, 19), rng.randint(1, 3))}
+        texts.append("".join(changes.get(place, usual) for place, usual in enumerate("2023-01-11T01:11:11Z")))
+    assert evaluate(spark, cells.read_time, texts) == list(map(brute_force.time, texts))
+
+
 def test_month_first_reading_changes_only_dates_with_slashes(spark):
     found = evaluate(spark, partial(cells.read_date, day_first=False), ["4/13/2023", "13/4/2023", "2023-04-05"])
     assert found == [date(2023, 4, 13), None, date(2023, 4, 5)]

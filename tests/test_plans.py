@@ -10,8 +10,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import given_tables
-from wardlight.plans import catalog
+from tests.support import given_tables, settings
+from wardlight.plans import catalog, inputs
 
 QUERIES = catalog.named_queries()
 
@@ -46,9 +46,9 @@ ORDERING_OR_PAIRING = (
 )
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain()
+        df.explain(mode)
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
@@ -92,3 +92,10 @@ def test_a_small_load_filters_the_stored_table_in_its_scan(spark, store):
     plan = plan_of(store.matching("table", spark.range(3), ["id"]))
     from_the_top = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan)
     assert from_the_top == ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"]
+
+
+def test_the_code_that_parses_and_cleans_is_short_enough_for_the_jvm_to_compile(spark, empty_data):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parsed = [delivered.parsed() for delivered in inputs.all_deliveries(spark, empty_data)]
+        for df in (*parsed, *inputs.clean_layer(spark, empty_data).values()):
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen")))) < 8000
