@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import given_tables, settings
+from wardlight.models.no_show import NoShowModel
 from wardlight.plans import catalog, inputs
 
 QUERIES = catalog.named_queries()
@@ -94,8 +95,10 @@ def test_a_small_load_filters_the_stored_table_in_its_scan(spark, store):
     assert from_the_top == ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"]
 
 
-def test_the_code_that_parses_and_cleans_is_short_enough_for_the_jvm_to_compile(spark, empty_data):
+def test_the_code_that_parses_cleans_and_scores_is_short_enough_for_the_jvm_to_compile(spark, odd_data):
+    model = NoShowModel.fit(inputs.appointments(spark, odd_data))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        parsed = [delivered.parsed() for delivered in inputs.all_deliveries(spark, empty_data)]
-        for df in (*parsed, *inputs.clean_layer(spark, empty_data).values()):
+        parsed = [delivered.parsed() for delivered in inputs.all_deliveries(spark, odd_data)]
+        scored = model.score(inputs.typed_layer(spark, odd_data)["appointments"]).select("patientid", "probability")
+        for df in (*parsed, *inputs.clean_layer(spark, odd_data).values(), scored):
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen")))) < 8000

@@ -3,11 +3,14 @@
 Each reader checks the shape of the text before casting it, because Spark's casts accept more
 than an export may contain (``3d`` and ``inf`` as numbers, ``2023-03`` as a date). Unreadable
 text gives null and never raises, whether or not ANSI mode is on.
+
+All readers of a table end up in one generated method, which the JVM compiles only up to 8,000
+bytes. So they mention each costly step once.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 from functools import cache, reduce
 from operator import and_
 
@@ -72,10 +75,11 @@ def null_if_missing(cell: Column) -> Column:
 
 def read_number(cell: Column) -> Column:
     """A finite decimal number such as ``7``, ``.5`` or ``-4e1``, as a double."""
-    value = cell.try_cast("double")
-    readable = cell.rlike(_whole_cell(_NUMBER)) & (F.abs(value) <= sys.float_info.max)
+    value = F.when(cell.rlike(_whole_cell(_NUMBER)), cell).try_cast("double")
+    # Modulo infinity, a finite number stays as it is and one that overflowed becomes NaN.
+    finite = F.nanvl(value % math.inf, F.lit(None))
     # Most numeric cells are flags; settling those first spares them the pattern match.
-    return F.when(cell == "0", 0.0).when(cell == "1", 1.0).when(readable, value)
+    return F.when(cell == "0", 0.0).when(cell == "1", 1.0).otherwise(finite)
 
 
 def _is_usual_time(cell: Column) -> Column:
