@@ -88,6 +88,6 @@ def by_id(df: DataFrame, key: str = "doc_id") -> dict:
 
 def prose(seed: int, words: int = 120) -> str:
     """Made-up sentences, different for every seed."""
-    draw = random.Random(seed)
-    made = ["".join(draw.choices(["ta", "ro", "mi", "sel", "un", "ka", "dor"], k=draw.randint(1, 4))) for _ in range(words)]
+    draw, syllables = random.Random(seed), ["ta", "ro", "mi", "sel", "un", "ka", "dor"]
+    made = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words)]
     return " ".join(" ".join(made[start : start + 10]).capitalize() + "." for start in range(0, words, 10))

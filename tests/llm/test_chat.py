@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, frame, given_rows, rows_of, with_clashes
 from wardlight.llm import chat, vocabulary
 
-FRAGMENTS = st.lists(st.sampled_from([*chat.MARKS, "<", "\\", "|im_end|>", "\n", "%0A", "%", " ", "é😀", "ok"])).map("".join)
+PIECES = [*chat.MARKS, "<", "\\", "|im_end|>", "\n", "%0A", "%", " ", "é😀", "ok"]
+FRAGMENTS = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -48,8 +49,9 @@ def test_no_content_can_forge_a_turn(codec, turns):
 def test_given_odd_and_very_long_conversations_come_back_whole(spark):
     rows = [tuple(row.values()) for row in given_rows("conversations")]
     rows += [(-2, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
-    rows += [(-3, None, "user", "last"), (-3, 1, "user", "b"), (-3, 1, "user", "a"), (-3, 1, "user", "a"), (-3, -70, None, "x")]
-    rows += [(None, 0, "assistant", "no id"), *((-4, turn, "assistant", f"turn {turn}") for turn in range(500, 0, -1))]
+    rows += [(-3, None, "user", "last"), (-3, 1, "user", "b"), (-3, 1, "user", "a"), (-3, 1, "user", "a")]
+    rows += [(-3, -70, None, "no role"), (None, 0, "assistant", "no id")]
+    rows += [(-4, turn, "assistant", f"turn {turn}") for turn in range(500, 0, -1)]
     chat_format = chat.ChatFormat(section_turns=64, part_chars=20_000)
     sequences = chat.format_conversations(with_clashes(frame(spark, "conversations", rows)), chat_format)
     assert sequences.where("conv_id = -4").count() == 8

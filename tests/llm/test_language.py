@@ -53,12 +53,14 @@ def test_held_out_documents_are_identified_without_their_languages(spark, tmp_pa
 
 
 def test_odd_rows_ties_and_clashing_columns(spark):
-    training = [(1, "one word of many", "b"), (2, "one word of many", "a"), (3, "漢字かな", "ja"), (4, None, "x"), (5, "one")]
+    training = [(1, "one word of many", "b"), (2, "one word of many", "a"), (3, "漢字かな", "ja")]
+    training += [(4, None, "x"), (5, "one", None)]
     model = fit_language_identifier(with_clashes(frame(spark, "documents", training)))
     assert model.languages == ["a", "b", "ja"]
     assert np.exp(model.log_probabilities).sum(axis=0, dtype=float) == pytest.approx(1, abs=1e-4)
 
-    found = rows_of(model.predict(with_clashes(frame(spark, "documents", [*odd_rows(), (9, "12 + 3 €")]))).drop("text"))
+    docs = with_clashes(frame(spark, "documents", [*odd_rows(), (9, "12 + 3 €")]))
+    found = rows_of(model.predict(docs).drop("text"))
     assert [row["lang_pred"] for row in found[:4]] == ["und", "und", "und", "a"]
     assert found[3]["score"] == pytest.approx(0.5, abs=0.01) and found[3] == found[8]
     assert found[5]["lang_pred"] == "ja" and (found[-1]["lang_pred"], found[-1]["score"]) == ("und", 0)

@@ -28,7 +28,8 @@ def edit_distance(first, second):
 
 
 def test_exact_places_equal_a_scan_of_all_words(spark, tmp_path):
-    tricky = ["CC-BY cc_by, cc\nby cc by", "submit license; MIT  License!", "é mit license apache licenseé", "cc cc by by"]
+    tricky = ["CC-BY cc_by, cc\nby cc by", "submit license; MIT  License!"]
+    tricky += ["é mit license apache licenseé", "cc cc by by"]
     texts = [*given_texts().values(), *tricky, *(text for _, text in odd_rows())]
     found = by_id(queries.license_scan(spark, write_tables(tmp_path, documents=enumerate(texts))))
     for doc_id, text in enumerate(texts):

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, frame, given_folder, given_rows, rows_of, with_clashes, write_tables
 from wardlight.llm import mixing, queries, tables
@@ -17,7 +16,8 @@ def test_draws_equal_serving_the_queues_one_by_one(spark, as_if_large):
     sizes = mixing.document_sizes(tables.read_table(spark, given_folder(), "documents").repartition(5))
     targets = mixing.source_targets(sizes, tables.cycling_weights(sizes))
     target = {row.source: row.target for row in targets.collect()}
-    queued = sizes.withColumn("epoch", F.expr("explode(array(0, 1, 2))")).withColumn("draw", F.expr("xxhash64(42, epoch, id)"))
+    queued = sizes.selectExpr("*", "explode(array(0, 1, 2)) AS epoch")
+    queued = queued.selectExpr("*", "xxhash64(42, epoch, id) AS draw")
     queues = defaultdict(list)
     for row in sorted(queued.collect(), key=lambda row: (row.epoch, row.draw)):
         queues[row.source].append(row)
@@ -63,9 +63,10 @@ def test_the_excess_of_small_sources_is_shared_until_none_is_above_its_cap(spark
 
 
 def test_odd_rows_weights_and_clashing_columns(spark):
-    rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "c", None, None), (2, "", None, "x"), (3, "d", None, "y")]
-    docs = with_clashes(frame(spark, "documents", [*rows, (4, "w " * 500_000, None, "x")]))
-    weights = spark.createDataFrame([("x", 1.0), ("x", 1.0), (None, 1.0), ("y", float("nan"))], "source string, weight double")
+    rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "c", None, None), (2, "", None, "x")]
+    docs = with_clashes(frame(spark, "documents", [*rows, (3, "d", None, "y"), (4, "w " * 500_000, None, "x")]))
+    named = [("x", 1.0), ("x", 1.0), (None, 1.0), ("y", float("nan"))]
+    weights = spark.createDataFrame(named, "source string, weight double")
     settings = mixing.MixSettings(budget=10**9, max_epochs=2)
     sizes = mixing.document_sizes(docs)
     draws = mixing.fair_queue(sizes, mixing.source_targets(sizes, weights, settings), settings)

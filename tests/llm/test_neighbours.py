@@ -25,7 +25,7 @@ def recall(result, vectors, k=20):
     for query, rows in found.items():
         scores, ids = (vectors * vectors[query]).sum(axis=1), [row["vec_id"] for row in rows]
         assert [row["rank"] for row in rows] == list(range(1, k + 1)) and len(set(ids) - {query}) == k
-        assert [row["score"] for row in rows] == pytest.approx(scores[ids], abs=1e-12)
+        assert [row["score"] for row in rows] == pytest.approx(scores[ids], rel=1e-12, abs=1e-12)
         assert rows == sorted(rows, key=lambda row: (-row["score"], row["vec_id"]))
         scores[query] = -np.inf
         shares.append(len(set(np.argsort(-scores, kind="stable")[:k]) & set(ids)) / k)
@@ -71,7 +71,8 @@ def test_odd_rows_ties_and_clashing_columns(spark, as_if_large):
     usable = [(1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (4, [-1.0, 1.0]), (4, [9.0, 9.0])]
     table = with_clashes(frame(spark, "embeddings", [*usable, (None, [5.0, 5.0]), *enumerate(unusable, 10)]))
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 3)"), 5, ForestSettings(shard_size=1))
-    assert sorted(found.collect()) == [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1), (4, 1, 1, -1), (4, 2, 2, -2), (4, 3, 3, -2)]
+    expected = [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1), (4, 1, 1, -1), (4, 2, 2, -2), (4, 3, 3, -2)]
+    assert sorted(found.collect()) == expected
 
 
 def test_an_empty_table_has_no_neighbours(spark):

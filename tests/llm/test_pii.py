@@ -16,14 +16,16 @@ def digits_of(value):
     return [int(character) for character in value if character.isdigit()]
 
 
-def passes_luhn(digits):
-    return (sum(digits[::-2]) + sum([0, 2, 4, 6, 8, 1, 3, 5, 7, 9][digit] for digit in digits[-2::-2])) % 10 == 0
+def is_card(value):
+    digits = digits_of(value)
+    doubled = [[0, 2, 4, 6, 8, 1, 3, 5, 7, 9][digit] for digit in digits[-2::-2]]
+    return 13 <= len(digits) <= 19 and sum(digits[::-2] + doubled) % 10 == 0
 
 
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits_of(value)) <= 19 and passes_luhn(digits_of(value))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits_of(value)) <= 15),
 }
 

@@ -6,10 +6,15 @@ import re
 
 import corpus_pipeline
 from tests.llm.support import by_id, frame, given_folder, given_rows, odd_rows, rows_of, with_clashes, write_tables
+from tests.llm.test_pii import searched
 from wardlight.llm.tables import read_table
 from wardlight.sources.scratch import materialize
 
 
+def is_personal(text):
+    return searched(text) or re.search(r'token = "\w', text)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     docs, results = read_table(spark, given_folder(), "documents"), []
     original, columns = by_id(docs), docs.dtypes
@@ -30,11 +35,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert not any(item in row["text"] for row in clean.values() for item in items)
     assert len(clean) > 0.95 * len(distinct) and all(row == original[key] for key, row in clean.items())
 
-    personal = re.compile(r"@\w+\.|\d{13}|\d+\.\d+\.\d+\.\d+|\+\d|token = \"\w")
     assert masked.keys() == clean.keys() and masked != clean
     for key, row in masked.items():
-        assert not personal.search(row["text"]) and row["n_chars"] == len(row["text"])
-        assert personal.search(clean[key]["text"]) or row == clean[key]
+        assert not is_personal(row["text"]) and row["n_chars"] == len(row["text"])
+        assert is_personal(clean[key]["text"]) or row == clean[key]
 
     assert all(row["text"] == masked[key]["text"] for key, row in mixed.items())
     budget, taken = (sum(len(row["text"].split()) for row in rows) for rows in (masked.values(), rows_of(docs)))

@@ -40,7 +40,8 @@ def clustered_points():
     draw = np.random.default_rng(5)
     points = draw.integers(2**64, size=1000, dtype=np.uint64)
     for _ in range(3):
-        points = np.append(points, draw.choice(points, 700) ^ (np.uint64(1) << draw.integers(64, size=700, dtype=np.uint64)))
+        flips = np.uint64(1) << draw.integers(64, size=700, dtype=np.uint64)
+        points = np.append(points, draw.choice(points, 700) ^ flips)
     return np.unique(np.append(points, points[0] ^ np.arange(1024, dtype=np.uint64)))
 
 
@@ -78,13 +79,15 @@ def test_the_query_equals_brute_force(spark, tmp_path):
     assert any(points[key] != points[root] for key, root in expected.items())
     found = by_id(queries.simhash_groups(spark, write_tables(tmp_path, documents=enumerate(texts))))
     assert found == {
-        key: {"doc_id": key, "fingerprint": f"{points[key]:016x}", "component_id": root} for key, root in expected.items()
+        key: {"doc_id": key, "fingerprint": f"{points[key]:016x}", "component_id": root}
+        for key, root in expected.items()
     }
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     long, other = prose(1, 3000), prose(2)
-    rows = [*odd_rows(), (21, long + " more"), (20, long), (None, long), (22, long), (22, other), (None, "b"), (None, "b")]
+    rows = [*odd_rows(), (21, long + " more"), (20, long), (None, long), (22, long), (22, other)]
+    rows += [(None, "b"), (None, "b")]
     docs = with_clashes(frame(spark, "documents", rows))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

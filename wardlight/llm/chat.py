@@ -167,7 +167,8 @@ def format_conversations(
     )
     ranks = chat_format.broadcast_ranks(turns)
     layout = Layout(
-        f"conv_id {type_of(ordered, 'conv_id')}, section long, part long, token_ids array<int>, loss_mask array<boolean>"
+        f"conv_id {type_of(ordered, 'conv_id')}, section long, part long, "
+        "token_ids array<int>, loss_mask array<boolean>"
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

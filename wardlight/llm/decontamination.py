@@ -124,7 +124,8 @@ def find_leaks(
     items = benchmark.select(F.col(item_col).alias("id"), whole_text(text_col).alias("text"))
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     item_windows = materialize(_item_windows(items, settings))
-    candidates = _candidate_windows(texts, item_windows).selectExpr("id AS doc", "key", "place AS at", "values AS found")
+    candidates = _candidate_windows(texts, item_windows)
+    candidates = candidates.selectExpr("id AS doc", "key", "place AS at", "values AS found")
 
     bindings = "transform(kinds, (kind, i) -> named_struct('kind', kind, 'was', values[i], 'now', found[i]))"
     matches = candidates.join(broadcast_if_small(item_windows), "key").selectExpr(
@@ -137,14 +138,15 @@ def find_leaks(
         f"filter({bindings}, slot -> templated AND slot.kind <> {LITERAL}) AS bindings",
     )
 
-    # An occurrence is the windows that line up at one shift, so it is no longer than its item.
     def union(name: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
 
     def conflicts(slots: str, side: str) -> str:
         return f"size({slots}) - size(array_distinct({slots}.{side}))"
 
-    occurrences = matches.groupBy("doc", "item", "tokens", "templated", "shift").agg(union("covered"), union("bindings"))
+    # An occurrence is the windows that line up at one shift, so it is no longer than its item.
+    lined_up = matches.groupBy("doc", "item", "tokens", "templated", "shift")
+    occurrences = lined_up.agg(union("covered"), union("bindings"))
     clashes = f"{conflicts('bindings', 'was')} + {conflicts(f'filter(bindings, slot -> slot.kind = {NAME})', 'now')}"
     consistent = occurrences.where(f"size(bindings) - ({clashes}) >= {settings.min_consistency} * size(bindings)")
 

@@ -231,7 +231,7 @@ def _fit_trunk(vectors: DataFrame, rows: int, sphere: _Sphere, settings: ForestS
 
 
 def _search(members: DataFrame, visits: DataFrame, sphere: _Sphere, k: int, settings: ForestSettings) -> DataFrame:
-    """Run each visit of a query in its shard. A shard with many visitors is copied, and they are dealt to the copies."""
+    """Run each visit of a query in its shard. A shard with many visitors is copied, and the copies share them."""
     layout = Layout("query_id long, id long, score double")
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
