@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,15 @@ _END = np.uint64(0x2545F4914F6CDD1D)
 _ADDED_COUNT = 0.5
 _MERGED_AT_ONCE = 1_000_000
 
+_SHARD_PARTS = {
+    "cells": np.uint64,
+    "rare_words": np.uint64,
+    "rare_counts": np.uint8,
+    "common_words": np.uint64,
+    "common_counts": np.int64,
+}
+_EMPTY_SHARD = (bytes(8), b"", b"", b"", b"")
+
 
 @dataclass(frozen=True)
 class NgramSettings:
@@ -80,24 +88,43 @@ def _is_word(keys: np.ndarray) -> np.ndarray:
     return keys & 1 == 1
 
 
-def _shard_runs(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that some sorted keys fall in, and the bounds of each one's run of keys."""
-    shards = (((keys >> 32) * np.uint64(n_shards)) >> 32).view(np.int64)
+def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """The shards that some sorted keys fall in, the bounds of each one's run of keys, and the runs packed.
+
+    Within a shard, the low half of a hash tells n-grams apart far better than the filter can. So the
+    high half is packed only for words, whose counts must be exact.
+    """
+    low, high, words = keys.astype(np.uint32), keys >> 32, np.flatnonzero(_is_word(keys))
+    shards = ((high * np.uint64(n_shards)) >> 32).view(np.int64)
     bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-    return shards[bounds[:-1]], bounds
+    packed_high = pack(high[words].astype(np.uint32), np.searchsorted(words, bounds))
+    return shards[bounds[:-1]], bounds, pack(low, bounds), packed_high
 
 
-def _look_up(shard: Sequence[bytes], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From a shard's cells, words and word counts: the level of every key, and the exact count of every word."""
-    cells, words, counts = (np.frombuffer(data, np.uint64) for data in shard)
-    wanted = keys[_is_word(keys)]
-    at, exact = np.searchsorted(words, wanted), np.zeros(len(wanted), np.int64)
-    found = np.flatnonzero(at < len(words))
-    exact[found] = counts[at[found]] * (words[at[found]] == wanted[found])
-    return count_filter.read_levels(cells, keys), exact
+def _keys_within_shard(low: bytes, high: bytes) -> np.ndarray:
+    keys = np.frombuffer(low, np.uint32).astype(np.uint64)
+    keys[_is_word(keys)] |= np.frombuffer(high, np.uint32).astype(np.uint64) << 32
+    return keys
 
 
-_EMPTY_SHARD = (bytes(8), b"", b"")
+def _build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> list[bytes]:
+    """The ``_SHARD_PARTS`` for sorted distinct keys. Nearly all words are rare, and their counts take one byte."""
+    rare, common = _is_word(keys) & (counts < 256), _is_word(keys) & (counts >= 256)
+    cells = count_filter.build(keys, counts, bits_per_entry)
+    return [part.tobytes() for part in (cells, keys[rare], counts[rare].astype(np.uint8), keys[common], counts[common])]
+
+
+def _look_up(shard: Sequence[bytes], low: bytes, high: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For a packed run of keys: the level of every key, and the exact count of every word."""
+    keys = _keys_within_shard(low, high)
+    cells, *tables = map(np.frombuffer, shard, _SHARD_PARTS.values())
+    wanted = keys[_is_word(keys)]
+    exact = np.zeros(len(wanted), np.int64)
+    for words, counts in (tables[:2], tables[2:]):
+        if len(words):
+            at = np.searchsorted(words, wanted).clip(max=len(words) - 1)
+            exact += counts[at] * (words[at] == wanted)
+    return count_filter.read_levels(cells, keys), exact
 
 
 @dataclass(frozen=True)
@@ -163,14 +190,13 @@ class NgramModel:
 
     def _score_in_place(self, texts: DataFrame, layout: Layout) -> DataFrame:
         n_shards, order, smoothing = self.n_shards, self.settings.order, self.smoothing
-        rows = self.shards.select("shard", "cells", "words", "word_counts").toLocalIterator(prefetchPartitions=True)
+        rows = self.shards.select("shard", *_SHARD_PARTS).toLocalIterator(prefetchPartitions=True)
         shared = {shard: texts.sparkSession.sparkContext.broadcast(tuple(map(bytes, data))) for shard, *data in rows}
 
         def look_up(keys: np.ndarray) -> Iterator[np.ndarray]:
-            shards, bounds = _shard_runs(keys, n_shards)
+            shards, _, low, high = _by_shard(keys, n_shards)
             held = (shared[shard].value if shard in shared else _EMPTY_SHARD for shard in shards)
-            answers = (_look_up(shard, keys[start:stop]) for shard, (start, stop) in zip(held, pairwise(bounds)))
-            return map(np.concatenate, zip(*answers))
+            return map(np.concatenate, zip(*map(_look_up, held, low.to_pylist(), high.to_pylist())))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -188,18 +214,18 @@ class NgramModel:
         rows = texts.selectExpr("*", "1L AS count") if unique_ids else texts.groupBy("id", "text").count()
         blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil(text_bytes / SLICE_BYTES))))
         # A shard is copied to several lanes when there is more text to score than it was sized for.
-        lanes = math.ceil(_shards_for(text_bytes, self.settings) / n_shards)
-        asking = Layout("shard int, block long, keys binary")
+        lanes = max(1, round(_shards_for(text_bytes, self.settings) / n_shards))
+        asking = Layout("shard int, block long, low binary, high binary")
         answering = Layout("shard int, block long, levels binary, word_counts binary")
 
         def ask(block: pa.Table) -> pa.Table:
             keys, _ = np.unique(_Ngrams(block["text"].combine_chunks(), order).all_keys(), return_counts=True)
-            shards, bounds = _shard_runs(keys, n_shards)
-            return asking.table(shards, pa.repeat(block["block"][0], len(shards)), pack(keys, bounds))
+            shards, _, low, high = _by_shard(keys, n_shards)
+            return asking.table(shards, pa.repeat(block["block"][0], len(shards)), low, high)
 
         def answer(questions: pa.Table, held: pa.Table) -> pa.Table:
-            shard = [held[name][0].as_py() for name in ("cells", "words", "word_counts")] if held else _EMPTY_SHARD
-            found = [_look_up(shard, np.frombuffer(keys, np.uint64)) for keys in questions["keys"].to_pylist()]
+            shard = [held[name][0].as_py() for name in _SHARD_PARTS] if held else _EMPTY_SHARD
+            found = [_look_up(shard, *run) for run in zip(questions["low"].to_pylist(), questions["high"].to_pylist())]
             packed = ([pair[side].tobytes() for pair in found] for side in (0, 1))
             return answering.table(questions["shard"].to_numpy(), questions["block"].to_numpy(), *packed)
 
@@ -252,33 +278,31 @@ def fit_ngram_model(
     """
     texts = docs.select(whole_text(text_col).alias("text"))
     n_shards = _shards_for(_text_bytes(texts), settings)
-    counted = Layout("shard int, keys binary, counts binary")
-    stored = Layout(
-        "shard int, cells binary, words binary, word_counts binary, tokens long, quantised_tokens double, bytes long"
-    )
+    counted = Layout("shard int, low binary, high binary, counts binary")
+    totals = {"bytes": "long", "tokens": "long", "quantised_tokens": "double", "distinct_tokens": "long"}
+    columns = {"shard": "int", **dict.fromkeys(_SHARD_PARTS, "binary"), **totals}
+    stored = Layout(", ".join(map(" ".join, columns.items())))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], 2 * SLICE_BYTES):
                 keys, counts = np.unique(_Ngrams(batch["text"][rows], settings.order).all_keys(), return_counts=True)
-                shards, bounds = _shard_runs(keys, n_shards)
-                yield counted.batch(shards, pack(keys, bounds), pack(counts.astype(np.int32), bounds))
+                shards, bounds, low, high = _by_shard(keys, n_shards)
+                yield counted.batch(shards, low, high, pack(counts.astype(np.int32), bounds))
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = [], []
         for batch in batches:
             if sum(map(len, keys[1:])) > _MERGED_AT_ONCE:
                 keys, counts = ([merged] for merged in _sum_by_key(keys, counts))
-            keys.append(unpack(batch["keys"], np.uint64))
+            keys.append(_keys_within_shard(*(b"".join(batch[half].to_pylist()) for half in ("low", "high"))))
             counts.append(unpack(batch["counts"], np.int32))
         keys, counts = _sum_by_key(keys, counts)
-        words, word_counts = keys[_is_word(keys)], counts[_is_word(keys)]
-        cells = count_filter.build(keys, counts, settings.bits_per_entry)
-        data = cells.tobytes(), words.tobytes(), word_counts.tobytes()
-        quantised = count_filter.expected_counts(count_filter.quantise(word_counts)).sum()
-        yield stored.batch(*zip((key[0].as_py(), *data, word_counts.sum(), quantised, sum(map(len, data)))))
+        parts, word_counts = _build_shard(keys, counts, settings.bits_per_entry), counts[_is_word(keys)]
+        quantised = count_filter.expected_counts(count_filter.quantise(word_counts))
+        row = (key[0].as_py(), *parts, sum(map(len, parts)), word_counts.sum(), quantised.sum(), len(word_counts))
+        yield stored.batch(*zip(row))
 
     shards = materialize(texts.mapInArrow(count, counted.spark).groupBy("shard").applyInArrow(build, stored.spark))
-    sums = ("bytes", "tokens", "quantised_tokens", "octet_length(words) div 8")
-    size_bytes, *totals = shards.selectExpr(*(f"coalesce(sum({amount}), 0)" for amount in sums)).first()
-    return NgramModel(shards, n_shards, size_bytes, _Smoothing(*totals, settings.context_weight), settings)
+    size_bytes, *sums = shards.selectExpr(*(f"coalesce(sum({name}), 0)" for name in totals)).first()
+    return NgramModel(shards, n_shards, size_bytes, _Smoothing(*sums, settings.context_weight), settings)
