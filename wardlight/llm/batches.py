@@ -9,13 +9,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: Column | str) -> Column:
     """A text as tasks receive it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -25,7 +27,8 @@ def whole_text(column: Column | str) -> Column:
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows that hold about ``size`` bytes each. No text is ever cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    total = ends.max(initial=1)
+    cuts = np.flatnonzero(np.diff((ends - 1) * round(total / size) // total)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]) if stop > start)
 
 
@@ -49,6 +52,20 @@ def type_of(df: DataFrame, column: str) -> str:
     return df.select(column).dtypes[0][1]
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has a limit of its own. Each is held several times off the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
+def map_batches(
+    df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], layout: Layout
+) -> DataFrame:
+    """``mapInArrow`` for tables whose rows may be long."""
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(compute, layout.spark)
+
+
 def annotate(
     docs: DataFrame, text_col: str, compute: Callable[[pa.Array], Iterable[Sequence]], fields: str
 ) -> DataFrame:
@@ -57,6 +74,7 @@ def annotate(
     ``compute`` gets some texts, none of them null, and returns one sequence per field. Only the
     text goes to Python, and only once however often later steps filter on the new columns.
     """
+    _limit_batches(docs.sparkSession)
     layout = Layout(fields)
 
     @F.arrow_udf(layout.spark)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from wardlight.llm import vocabulary
-from wardlight.llm.batches import SLICE_BYTES, Layout, type_of, whole_text
+from wardlight.llm.batches import SLICE_BYTES, Layout, map_batches, type_of, whole_text
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -181,7 +181,7 @@ def format_conversations(
         for run in _runs(sequences, lambda sequence: sequence[3].nbytes, SLICE_BYTES):
             yield layout.batch(*zip(*run))
 
-    return ordered.select("conv_id", "section", "role", "text").mapInArrow(assemble, layout.spark)
+    return map_batches(ordered.select("conv_id", "section", "role", "text"), assemble, layout)
 
 
 def read_sequences(sequences: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
@@ -198,7 +198,7 @@ def read_sequences(sequences: DataFrame, chat_format: ChatFormat = ChatFormat())
             ids, masks = ((np.asarray(cell.values) for cell in column) for column in batch.columns[3:])
             yield layout.batch(*batch.columns[:3], *zip(*map(codec.read, ids, masks)))
 
-    return sequences.select("conv_id", "section", "part", "token_ids", "loss_mask").mapInArrow(read, layout.spark)
+    return map_batches(sequences.select("conv_id", "section", "part", "token_ids", "loss_mask"), read, layout)
 
 
 def conversation_checksums(sequences: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
@@ -237,4 +237,4 @@ def conversation_checksums(sequences: DataFrame, chat_format: ChatFormat = ChatF
             yield layout.batch(*zip(*run))
 
     ordered = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return ordered.drop("section", "part").mapInArrow(digest, layout.spark)
+    return map_batches(ordered.drop("section", "part"), digest, layout)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm import bloom
-from wardlight.llm.batches import SLICE_BYTES, Layout, slices, type_of, whole_text
+from wardlight.llm.batches import Layout, map_batches, slices, type_of, whole_text
 from wardlight.llm.templates import LITERAL, NAME, Templates, Windows
 from wardlight.operators.joins import broadcast_if_small, join_nulls_equal
 from wardlight.sources.scratch import materialize
@@ -55,7 +55,7 @@ def _window_rows(texts: DataFrame, choose: Callable[[Templates], Iterator[Window
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], 2 * SLICE_BYTES):
+            for rows in slices(batch["text"]):
                 read = Templates(batch["text"][rows])
                 for windows in choose(read):
                     owners, inside = read.owners[windows.starts], windows.starts[:, None] + np.arange(windows.width)
@@ -70,7 +70,7 @@ def _window_rows(texts: DataFrame, choose: Callable[[Templates], Iterator[Window
                         pa.ListArray.from_arrays(bounds, read.values[inside.ravel()].view(np.int64)),
                     )
 
-    return texts.mapInArrow(cut, layout.spark)
+    return map_batches(texts, cut, layout)
 
 
 def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm import vocabulary
-from wardlight.llm.batches import Layout, annotate, slices, whole_text
+from wardlight.llm.batches import Layout, annotate, map_batches, slices, whole_text
 from wardlight.llm.segmentation import PieceTrie
 from wardlight.llm.tokens import Tokens
 from wardlight.sources.scratch import materialize, scratch_scope
@@ -117,7 +117,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
                     counts = np.bincount(words.codes, minlength=len(words.vocabulary))
                     yield layout.batch(pa.repeat(language, len(counts)), words.vocabulary, counts).filter(counts > 0)
 
-    partial_counts = labelled.mapInArrow(count, layout.spark)
+    partial_counts = map_batches(labelled, count, layout)
     return partial_counts.groupBy("lang", "word").agg(F.sum("occurrences").alias("occurrences"))
 
 

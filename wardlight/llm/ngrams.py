@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm import count_filter
-from wardlight.llm.batches import SLICE_BYTES, Layout, pack, slices, type_of, unpack, whole_text
+from wardlight.llm.batches import SLICE_BYTES, Layout, map_batches, pack, slices, type_of, unpack, whole_text
 from wardlight.llm.tokens import Tokens, extend, hashes, places, scramble
 from wardlight.sources.scratch import materialize
 
@@ -204,7 +204,7 @@ class NgramModel:
                     ngrams = _Ngrams(batch["text"][rows], order)
                     yield layout.batch(batch["id"][rows], *smoothing.scores(ngrams, look_up))
 
-        return texts.mapInArrow(score, layout.spark)
+        return map_batches(texts, score, layout)
 
     def _score_by_shuffle(self, texts: DataFrame, layout: Layout) -> DataFrame:
         n_shards, order, smoothing = self.n_shards, self.settings.order, self.smoothing
@@ -303,6 +303,6 @@ def fit_ngram_model(
         row = (key[0].as_py(), *parts, sum(map(len, parts)), word_counts.sum(), quantised.sum(), len(word_counts))
         yield stored.batch(*zip(row))
 
-    shards = materialize(texts.mapInArrow(count, counted.spark).groupBy("shard").applyInArrow(build, stored.spark))
+    shards = materialize(map_batches(texts, count, counted).groupBy("shard").applyInArrow(build, stored.spark))
     size_bytes, *sums = shards.selectExpr(*(f"coalesce(sum({name}), 0)" for name in totals)).first()
     return NgramModel(shards, n_shards, size_bytes, _Smoothing(*sums, settings.context_weight), settings)
