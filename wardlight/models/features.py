@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.frames import fan_out
-from wardlight.operators.joins import fits_broadcast, join_dimension
+from wardlight.operators.joins import broadcast_limit, join_dimension
 from wardlight.operators.ordering import with_position
 from wardlight.session import run_together
 from wardlight.sources.scratch import materialize
@@ -135,12 +135,25 @@ def fit_levels(examples: DataFrame) -> DataFrame:
     return numbered.drop("rank", "is_null")
 
 
-def with_level_values(df: DataFrame, levels: DataFrame, value: str, small: bool) -> DataFrame:
-    """Add ``<category>_feature`` and ``<category>_<value>`` from a table of levels; null if unseen."""
+def _lookup_bytes() -> Column:
+    return F.sum(F.octet_length("feature") + 24)
+
+
+def small_categories(levels: DataFrame) -> frozenset[str]:
+    """The categories whose levels are few and short enough to be broadcast."""
+    sizes = dict(levels.groupBy(F.substring_index("feature", "_", 1)).agg(_lookup_bytes()).collect())
+    return frozenset(name for name in CATEGORIES if sizes.get(name, 0) <= broadcast_limit(levels.sparkSession))
+
+
+def with_level_values(df: DataFrame, levels: DataFrame, value: str, small: Collection[str]) -> DataFrame:
+    """Add ``<category>_feature`` and ``<category>_<value>`` from a table of levels; null if unseen.
+
+    Each category is looked up on its own, so the ``small`` ones cost no shuffle however large another is.
+    """
     for category in CATEGORIES:
         key, found = f"{category}_feature", f"{category}_{value}"
-        lookup = levels.selectExpr(f"feature AS {key}", f"{value} AS {found}")
-        df = join_dimension(df.withColumn(key, level_name(category)), lookup, key, small=small)
+        lookup = levels.where(f"startswith(feature, '{category}_')").select("feature", value).toDF(key, found)
+        df = join_dimension(df.withColumn(key, level_name(category)), lookup, key, small=category in small)
         df = df.withColumn(key, F.expr(f"if({found} IS NULL, NULL, {key})"))
     return df
 
@@ -152,14 +165,14 @@ class FeatureEncoder:
     Attributes:
         level_counts: Number of levels of each category.
         baselines: Vector index of each category's most frequent level, the lowest on a tie.
-        small: Whether ``levels`` is small enough to broadcast.
+        small: The categories whose levels can be broadcast.
     """
 
     scales: Mapping[str, Scale]
     levels: DataFrame
     level_counts: Mapping[str, int]
     baselines: tuple[int, ...]
-    small: bool
+    small: Collection[str]
 
     @classmethod
     def fit(cls, examples: DataFrame) -> FeatureEncoder:
@@ -167,16 +180,15 @@ class FeatureEncoder:
         spark = examples.sparkSession
         learnt = run_together(spark, {"scales": partial(fit_scales, examples), "levels": partial(fit_levels, examples)})
         levels = learnt["levels"]
-        per_category = levels.groupBy("category").agg(
-            F.count("*").alias("levels"), F.expr("min(struct(-rows, index)).index AS baseline")
-        )
-        measured = run_together(spark, {"categories": per_category.collect, "small": partial(fits_broadcast, levels)})
+        baseline = F.expr("min(struct(-rows, index)).index AS baseline")
+        figures = F.count("*").alias("levels"), _lookup_bytes().alias("bytes"), baseline
+        categories = levels.groupBy("category").agg(*figures).collect()
         return cls(
             scales=learnt["scales"],
             levels=levels,
-            level_counts=dict.fromkeys(CATEGORIES, 0) | {row.category: row.levels for row in measured["categories"]},
-            baselines=tuple(sorted(row.baseline for row in measured["categories"])),
-            small=measured["small"],
+            level_counts=dict.fromkeys(CATEGORIES, 0) | {row.category: row.levels for row in categories},
+            baselines=tuple(sorted(row.baseline for row in categories)),
+            small=set(CATEGORIES) - {row.category for row in categories if row.bytes > broadcast_limit(spark)},
         )
 
     @property

@@ -1,31 +1,34 @@
-"""Logistic regression with MLlib, with standard errors where they exist."""
+"""Logistic regression on some numbers and two categories, with standard errors, for any number of levels.
+
+Each Newton step is one Spark aggregation: sums of the gradient and the information per pair of
+levels. The levels of a category exclude each other, so their block of the information matrix is
+diagonal. Eliminating the wider category leaves a small dense system, whose inverse also gives every
+variance. MLlib offers standard errors only up to 4,096 features.
+"""
 
 from __future__ import annotations
 
+import json
 import math
-from contextlib import suppress
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.errors import UnsupportedOperationException
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.frames import with_computed_once
 from wardlight.sources.scratch import cached
 
 CERTAIN_LOGIT = 30.0
 """Stands in for an infinite log-odds: it leaves a probability of about 1e-13."""
 
-_NEWTON_MAX_FEATURES = 4096
-_NEWTON_MAX_ITERATIONS = 40
-_LBFGS_MAX_ITERATIONS = 500
-
-# A standard error this many times that of an uncorrelated feature betrays a singular design.
-_MAX_ERROR_INFLATION = 1e5
+_MAX_PASSES = 100
+_NEGLIGIBLE_GAIN = 1e-8
+_MAX_LEVEL_STEP = 4.0
+_SINGULAR = 1e-11
+_TINY = 1e-300
 
 
 @dataclass(frozen=True)
@@ -37,57 +40,136 @@ class LogisticFit:
     standard_errors: np.ndarray
 
 
-def fit_logistic(examples: DataFrame, width: int, ridge: float = 0.0) -> LogisticFit:
-    """Maximum-likelihood fit, with an intercept, to rows of ``features``, ``label`` and a count as ``weight``."""
-    coefficients, errors = np.full(width, np.nan), np.full(width, np.nan)
-    with cached(examples.select("features", "label", "weight")) as rows:
-        positives, total, heaviest = rows.selectExpr("sum(weight * label)", "sum(weight)", "max(weight)").first()
-        if not total:
-            return LogisticFit(0.0, coefficients, errors)
-        if positives in (0, total):
-            return LogisticFit(CERTAIN_LOGIT if positives else -CERTAIN_LOGIT, coefficients, errors)
-
-        summary = Summarizer.metrics("min", "max", "std").summary(F.col("features"), F.col("weight"))
-        [spread] = rows.select(summary).first()
-        varying = np.flatnonzero(spread["min"].toArray() < spread["max"].toArray())
-        if not varying.size:
-            return LogisticFit(math.log(positives / (total - positives)), coefficients, errors)
-
-        # MLlib starts each example the nearer to certainty the heavier it is, and from a start
-        # like that the iteration diverges. Weights up to 1 give the same estimates safely.
-        sliced = VectorSlicer(inputCol="features", outputCol="varying", indices=varying.tolist()).transform(rows)
-        with cached(sliced.selectExpr("varying AS features", "label", f"weight / {heaviest}D AS weight")) as design:
-            fit = _solve(design, total / heaviest, spread["std"].toArray()[varying], ridge)
-
-    coefficients[varying], errors[varying] = fit.coefficients, fit.standard_errors / math.sqrt(heaviest)
-    return LogisticFit(fit.intercept, coefficients, errors)
+class _Step(NamedTuple):
+    """The loss at some coefficients, the Newton step from there, its expected gain, and the variances there."""
 
+    loss: float
+    direction: np.ndarray
+    gain: float
+    variances: np.ndarray
+    centres: np.ndarray
 
-def _solve(design: DataFrame, total_weight: float, deviations: np.ndarray, ridge: float) -> LogisticFit:
-    """Fit features that all vary.
 
-    Reweighted least squares comes first: it needs some six passes where L-BFGS needs dozens, and
-    it yields standard errors. If those show that no unique finite estimate exists, L-BFGS is tried
-    too and the lower loss wins. It also takes very wide designs, and penalised fits.
+@dataclass(frozen=True)
+class _Design:
+    """Cached examples. ``numbers`` maps vector indexes to columns; the intercept is the last coefficient."""
+
+    examples: DataFrame
+    numbers: dict[int, str]
+    levels: Sequence[str]
+    penalty: float
+
+    def _sums(self, coefficients: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of level indexes, -1 for none, and its sums of loss, residuals and information."""
+        # As columns rather than literals, the numbers leave the generated code alike in all passes, and compiled.
+        arrays = {"effects": coefficients, "centres": centres}
+        given = {name: F.from_json(F.lit(json.dumps(list(array))), "array<double>") for name, array in arrays.items()}
+        terms = [f"{name} * effects[{index}]" for index, name in {**self.numbers, len(coefficients) - 1: "1"}.items()]
+        terms += [f"coalesce(effects[int({level})], 0D)" for level in self.levels]
+        margins = with_computed_once(self.examples, **given).selectExpr(
+            *self.levels,
+            *[f"{name} - centres[{place}] AS {name}" for place, name in enumerate(self.numbers.values())],
+            "weight",
+            "2 * label - 1 AS sign",
+            f"sign * ({' + '.join(terms)}) AS margin",
+            "1 / (1 + exp(margin)) AS miss",
+        )
+        parts = with_computed_once(
+            margins,
+            loss=F.expr("weight * (greatest(-margin, 0) + log1p(exp(-abs(margin))))"),
+            residual=F.expr("weight * sign * miss"),
+            spread=F.expr("weight * miss * (1 - miss)"),
+        )
+        columns = [*self.numbers.values(), "1"]
+        products = ["loss", *(f"residual * {column}" for column in columns)]
+        products += [f"spread * {columns[i]} * {columns[j]}" for i, j in zip(*np.tril_indices(len(columns)))]
+        sums = F.expr(f"array({', '.join(f'sum({product})' for product in products)})")
+        *pairs, totals = parts.groupBy(*self.levels).agg(sums).toArrow().columns
+        return np.array([level.fill_null(-1).to_numpy() for level in pairs]), np.vstack(totals.to_numpy())
+
+    def step(self, coefficients: np.ndarray, centres: np.ndarray) -> _Step:
+        """One pass. Numbers are centred where their information lies, which keeps the sums precise despite outliers."""
+        pairs, sums = self._sums(coefficients, centres)
+        fixed, size = [*self.numbers, len(coefficients) - 1], len(self.numbers) + 1
+        residuals, with_one = sums[:, 1 : size + 1], sums[:, -size:]
+
+        # A level's row holds its residual, then its information with each number and with the intercept.
+        by_level = np.zeros((len(coefficients), size + 1))
+        for indexes in pairs:
+            np.add.at(by_level, indexes[indexes >= 0], np.column_stack([residuals[:, -1], with_one])[indexes >= 0])
+        penalties = np.append(np.full(len(coefficients) - 1, self.penalty), 0)
+        gradient = by_level[:, 0] - penalties * coefficients
+        gradient[fixed] += residuals.sum(axis=0)
+
+        of_narrow, of_wide = sorted(pairs, key=lambda indexes: len(np.unique(indexes)))
+        narrow, wide = (np.unique(indexes[indexes >= 0]) for indexes in (of_narrow, of_wide))
+        dense, both = np.append(fixed, narrow), (pairs >= 0).all(axis=0)
+        lower = np.diag(np.append(np.zeros(size), by_level[narrow, -1]))
+        lower[np.tril_indices(size)], lower[size:, :size] = sums[:, size + 1 :].sum(axis=0), by_level[narrow, 1:]
+        corner = lower + np.tril(lower, -1).T + np.diag(penalties[dense])
+        border = np.pad(by_level[wide, 1:], ((0, 0), (0, len(narrow))))
+        border[np.searchsorted(wide, of_wide[both]), size + np.searchsorted(narrow, of_narrow[both])] = sums[both, -1]
+        diagonal = by_level[wide, -1] + self.penalty + _TINY
+
+        reach = border / diagonal[:, None]
+        inverse, regular = _invert(corner - border.T @ reach, np.sqrt(np.diag(corner) + _TINY))
+        direction, variances = np.zeros(len(coefficients)), np.full(len(coefficients), np.nan)
+        direction[dense] = inverse @ (gradient[dense] - reach.T @ gradient[wide])
+        direction[wide] = gradient[wide] / diagonal - reach @ direction[dense]
+        if regular:
+            variances[dense], variances[wide] = np.diag(inverse), 1 / diagonal + (reach @ inverse * reach).sum(axis=1)
+        gain, loss = gradient @ direction, sums[:, 0].sum() + penalties @ coefficients**2 / 2
+        direction[-1] -= centres @ direction[fixed[:-1]]
+        weights = with_one.sum(axis=0)
+        return _Step(loss, direction, gain, variances[:-1], centres + weights[:-1] / (weights[-1] + _TINY))
+
+
+def _invert(matrix: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The pseudo-inverse of an information matrix, and whether it is the true inverse."""
+    values, vectors = np.linalg.eigh(matrix / scales / scales[:, None])
+    kept = values > _SINGULAR
+    vectors = vectors[:, kept] / scales[:, None]
+    return vectors / values[kept] @ vectors.T, kept.all()
+
+
+def fit_logistic(
+    examples: DataFrame, numbers: Sequence[str], levels: Sequence[str], width: int, ridge: float = 0.0
+) -> LogisticFit:
+    """Maximum-likelihood fit, with an intercept, to examples with a ``label`` and a count as ``weight``.
+
+    Standard errors exist if the estimate is unpenalised, unique and finite. Where classes are
+    separated, the loss levels off while the variances keep growing from pass to pass.
+
+    Args:
+        numbers: The standardised columns, which have the first of the ``width`` vector indexes.
+        levels: Two columns with the vector index of an example's level, or null for a baseline.
+        ridge: Adds this times half the squared coefficients to the mean loss.
     """
-    losses = {}
-    if not ridge and deviations.size <= _NEWTON_MAX_FEATURES:
-        estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-4)
-        newton = estimator.setMaxIter(_NEWTON_MAX_ITERATIONS).fit(design)
-        errors = _standard_errors(newton)
-        if np.all(errors * deviations * math.sqrt(total_weight) < _MAX_ERROR_INFLATION):
-            return LogisticFit(newton.intercept, newton.coefficients.toArray(), errors)
-        losses[newton] = np.nan_to_num(newton.summary.deviance / (2 * total_weight), nan=math.inf)
-
-    lbfgs = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=_LBFGS_MAX_ITERATIONS, tol=1e-9).fit(design)
-    losses[lbfgs] = lbfgs.summary.objectiveHistory[-1]
-    best = min(losses, key=losses.get)
-    return LogisticFit(best.intercept, best.coefficients.toArray(), np.full(deviations.size, np.nan))
-
-
-def _standard_errors(model: GeneralizedLinearRegressionModel) -> np.ndarray:
-    """Those of the coefficients; NaN unless the fit converged and its normal equations were regular."""
-    if model.summary.numIterations < _NEWTON_MAX_ITERATIONS:
-        with suppress(UnsupportedOperationException):
-            return np.array(model.summary.coefficientStandardErrors[:-1])
-    return np.full(model.numFeatures, np.nan)
+    absent = np.full(width, np.nan)
+    with cached(examples.select(*numbers, *levels, "label", "weight")) as rows:
+        varies = [f"min({name}) < max({name})" for name in numbers]
+        used = f"concat({', '.join(f'collect_set({level})' for level in levels)})"
+        positives, total, seen, *varying = rows.selectExpr("sum(weight * label)", "sum(weight)", used, *varies).first()
+        if not total:
+            return LogisticFit(0.0, absent, absent)
+        if positives in (0, total):
+            return LogisticFit(CERTAIN_LOGIT if positives else -CERTAIN_LOGIT, absent, absent)
+
+        design = _Design(rows, {i: name for i, name in enumerate(numbers) if varying[i]}, levels, ridge * total)
+        coefficients = np.append(np.zeros(width), math.log(positives / (total - positives)))
+        previous = step = design.step(coefficients, np.zeros(len(design.numbers)))
+        length = 1.0
+        for _ in range(_MAX_PASSES):
+            if step.gain * length < _NEGLIGIBLE_GAIN:
+                break
+            length = min(length, _MAX_LEVEL_STEP / np.abs(step.direction[len(numbers) : -1]).max(initial=_TINY))
+            tried = design.step(coefficients + length * step.direction, step.centres)
+            if tried.loss <= step.loss * (1 + 1e-12):
+                coefficients, previous, step, length = coefficients + length * step.direction, step, tried, 1.0
+            else:
+                length /= 4
+
+    settled = step.gain < _NEGLIGIBLE_GAIN and np.allclose(step.variances, previous.variances, 0.2, 0, equal_nan=True)
+    coefficients = coefficients + step.direction if settled else coefficients
+    estimates = np.where(np.isin(np.arange(width), [*design.numbers, *seen]), coefficients[:-1], np.nan)
+    return LogisticFit(float(coefficients[-1]), estimates, np.sqrt(step.variances) if settled and not ridge else absent)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
@@ -17,18 +17,17 @@ from wardlight.models.features import (
     CATEGORIES,
     LABEL,
     NUMERIC_FEATURES,
-    WEIGHT,
     FeatureEncoder,
     Scale,
     counted_examples,
     model_rows,
+    small_categories,
     standardise,
     with_level_values,
 )
 from wardlight.models.logistic import CERTAIN_LOGIT, LogisticFit, fit_logistic
 from wardlight.operators.classification import CONFUSION_CELLS, confusion_counts, roc_auc, with_threshold_metrics
 from wardlight.operators.frames import constant_table, union_all
-from wardlight.operators.joins import fits_broadcast
 from wardlight.operators.ordering import with_position
 from wardlight.operators.sampling import DEFAULT_SEED, stratified_folds, stratified_split
 from wardlight.session import run_together
@@ -39,6 +38,7 @@ MODEL_TABLE = "no_show_model"
 
 _ONE_OUTCOME = "no_shows IN (0, rows)"
 _LEFT_OUT = -1
+_INDEXES = tuple(f"{category}_index" for category in CATEGORIES)
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class NoShowModel:
     intercept: float
     slopes: Mapping[str, float]
     scales: Mapping[str, Scale]
-    small: bool
+    small: Collection[str]
 
     @classmethod
     def fit(cls, appointments: DataFrame, ridge: float = 0.0) -> NoShowModel:
@@ -73,7 +73,7 @@ class NoShowModel:
             ridge: Strength of an L2 penalty, for data too thin to bear the plain fit.
         """
         encoder = FeatureEncoder.fit(examples)
-        fit = fit_logistic(_design(examples, encoder), encoder.width, ridge)
+        fit = fit_logistic(_design(examples, encoder), NUMERIC_FEATURES, _INDEXES, encoder.width, ridge)
         slopes = dict(zip(NUMERIC_FEATURES, np.nan_to_num(fit.coefficients[: len(NUMERIC_FEATURES)]).tolist()))
         return cls(materialize(_terms(encoder, fit)), fit.intercept, slopes, encoder.scales, encoder.small)
 
@@ -81,7 +81,7 @@ class NoShowModel:
     def load(cls, store: TableStore, name: str = MODEL_TABLE) -> NoShowModel:
         terms = store.load(name)
         fixed_terms = terms.where("kind IN ('intercept', 'numeric')")
-        read = run_together(store.spark, {"fixed": fixed_terms.collect, "small": partial(fits_broadcast, terms)})
+        read = run_together(store.spark, {"fixed": fixed_terms.collect, "small": partial(small_categories, terms)})
         fixed = {row.feature: row for row in read["fixed"]}
         slopes = {feature: fixed[feature].weight for feature in NUMERIC_FEATURES}
         scales = {feature: Scale(fixed[feature].mean, fixed[feature].deviation) for feature in NUMERIC_FEATURES}
@@ -123,12 +123,11 @@ class NoShowModel:
 
 
 def _design(examples: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """The examples that enter the fit, as vectors in which a baseline level sets no indicator."""
+    """The examples that enter the fit, standardised, with a null index for a baseline level."""
     slot = F.when(F.expr(_ONE_OUTCOME), _LEFT_OUT).when(~F.col("index").isin(*encoder.baselines), F.col("index"))
     indexed = with_level_values(examples, encoder.levels.withColumn("index", slot), "index", encoder.small)
-    fitted = indexed.where(" AND ".join(f"NOT {category}_index <=> {_LEFT_OUT}" for category in CATEGORIES))
-    vectors = encoder.assemble(standardise(fitted, encoder.scales))
-    return vectors.selectExpr("features", f"{LABEL} AS label", f"double({WEIGHT}) AS weight")
+    fitted = indexed.where(" AND ".join(f"NOT {index} <=> {_LEFT_OUT}" for index in _INDEXES))
+    return standardise(fitted, encoder.scales).withColumnRenamed(LABEL, "label")
 
 
 def _terms(encoder: FeatureEncoder, fit: LogisticFit) -> DataFrame:

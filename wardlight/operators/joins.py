@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.skew import SALT, Salting
 
 BROADCAST_LIMIT_SETTING = "spark.wardlight.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+_STREAM_SLICES = 32
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,16 +21,20 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a broadcast table may have."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to send to every executor.
 
     The planner goes by file sizes, which say little about a table that compresses well.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     texts = [f"`{name}`" for name, kind in df.dtypes if kind in ("string", "binary")]
     texts += [f"to_json(`{name}`)" for name, kind in df.dtypes if kind.startswith(("struct", "array", "map"))]
     row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *[f"coalesce(octet_length({text}), 0)" for text in texts]])
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_limit(df.sparkSession)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, *, small: b
     """Left-join facts to a dimension that is unique on ``key``, keeping every fact exactly once.
 
     A dimension that :func:`fits_broadcast` is broadcast. A larger one is joined by shuffle, with
-    the facts' hot keys salted; a stream cannot be sampled, but its batches are bounded instead.
+    the facts' hot keys salted; a stream cannot be sampled, so all of its keys are.
     Both sides are read more than once, so pass saved tables.
 
     Args:
@@ -49,8 +54,6 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, *, small: b
     """
     if fits_broadcast(dimension) if small is None else small:
         return facts.join(F.broadcast(dimension), key, "left")
-    if facts.isStreaming:
-        return facts.join(dimension, key, "left")
-    salting = Salting.measure(facts, key)
+    salting = Salting(F.lit(_STREAM_SLICES)) if facts.isStreaming else Salting.measure(facts, key)
     copies = salting.replicate(dimension).hint("merge")
     return salting.scatter(facts).join(copies, [key, SALT], "left").drop(SALT)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 _SAMPLE_FRACTION = 0.01
-_MAX_HOT_KEYS = 1000
 _SLICES_PER_PARTITION = 8
 
 
@@ -28,17 +27,21 @@ class Salting:
 
     @classmethod
     def measure(cls, df: DataFrame, key: str) -> Salting:
-        """Find the hot values of ``key``, null included, and slice each in proportion to its rows."""
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key_hash = F.xxhash64(key)
-        sampled = df.select(key_hash.alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-        heaviest = dict(sampled.rollup("hash").count().orderBy(F.desc("count")).head(_MAX_HOT_KEYS + 1))
-        rows_per_slice = max(10.0, heaviest.pop(None, 0) / (partitions * _SLICES_PER_PARTITION))
+        """Find the hot values of ``key``, null included, and slice each in proportion to its rows.
+
+        A hot key has more than one slice's share of the rows, so there are fewer hot keys than slices.
+        """
+        slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+        sampled = df.select(F.xxhash64(key).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
+        heaviest = dict(sampled.rollup("hash").count().orderBy(F.desc("count")).head(slices + 1))
+        rows_per_slice = max(10.0, heaviest.pop(None, 0) / slices)
         hot = {value: math.ceil(rows / rows_per_slice) for value, rows in heaviest.items() if rows > rows_per_slice}
         if not hot:
             return cls(F.lit(1))
-        lookup = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-        return cls(F.coalesce(F.try_element_at(lookup, key_hash), F.lit(1)))
+        # The test is a hash lookup, which spares ordinary keys the search through the array.
+        key_hash, hashes = f"xxhash64(`{key}`)", ", ".join(f"{value}L" for value in hot)
+        count = f"array({', '.join(map(str, hot.values()))})[int(array_position(array({hashes}), {key_hash})) - 1]"
+        return cls(F.expr(f"if({key_hash} IN ({hashes}), {count}, 1)"))
 
     @property
     def is_hot(self) -> Column:
