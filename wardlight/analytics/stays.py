@@ -89,16 +89,21 @@ def approximate_los_quantiles(admissions: DataFrame) -> DataFrame:
 def icu_utilisation(admissions: DataFrame) -> DataFrame:
     """Use of intensive care per ward and month of admission.
 
-    Only stays whose reported days in intensive care read as a number from 0 to the length of the stay count.
+    Every stay with a valid length counts towards ``stays`` and ``bed_days``. Days in intensive care
+    that do not read as a number from 0 to that length add nothing, and count as ``unknown_icu_stays``.
     """
+    reported = read_number(F.col("duration_of_intensive_unit_stay"))
     return (
-        admissions.withColumn("icu_days", read_number(F.col("duration_of_intensive_unit_stay")))
-        .where("d_o_a IS NOT NULL AND icu_days BETWEEN 0 AND final_los")
+        valid_stays(admissions)
+        .where("d_o_a IS NOT NULL")
+        .withColumn("icu_days", reported)
+        .withColumn("icu_days", F.expr("if(icu_days BETWEEN 0 AND final_los, icu_days, NULL)"))
         .groupBy(inpatient_label("ward").alias("ward"), year_month(F.col("d_o_a")).alias("year_month"))
         .agg(
             F.count("*").alias("stays"),
             F.expr("count_if(icu_days > 0) AS icu_stays"),
-            F.sum("icu_days").alias("icu_days"),
+            F.expr("count_if(icu_days IS NULL) AS unknown_icu_stays"),
+            F.expr("coalesce(sum(icu_days), 0) AS icu_days"),
             F.sum("final_los").alias("bed_days"),
         )
         .withColumn("icu_share", F.try_divide("icu_days", "bed_days"))
