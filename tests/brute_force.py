@@ -11,9 +11,8 @@ from datetime import UTC, date, datetime
 import numpy as np
 import pandas as pd
 
+from tests.conventions import ALIASES, MISSING_MARKERS, OUTCOME_NAMES, WHITE_SPACE
 from wardlight.exports import ADMISSIONS, APPOINTMENTS, FLAGS, Export
-from wardlight.functions.cells import MISSING_MARKERS, WHITE_SPACE
-from wardlight.functions.clinical import OUTCOME_NAMES
 from wardlight.models.features import CATEGORIES, LABEL, NUMERIC_FEATURES
 
 _YEARS = range(1678, 2262)
@@ -97,7 +96,9 @@ def delivered_records(files: Sequence[dict], export: Export) -> tuple[list[dict]
             cells = {name: cell for name, cell in zip(names, fields) if cell not in MISSING_MARKERS}
             record = {"file_id": file["file_id"], "line_no": line_no, "has_ids": bool(set(export.ids) & set(names))}
             for column in export.columns:
-                record[column] = next((cells.get(name) for name in export.names_of(column) if name in names), None)
+                source = next((name for name in (column, *ALIASES.get(column, ())) if name in names), None)
+                record[column] = cells.pop(source, None)
+            record["unknown_cells"] = "\n".join(map("=".join, sorted(cells.items()))) or None
             accepted.append(record)
     return accepted, rejected
 

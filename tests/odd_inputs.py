@@ -5,8 +5,8 @@ from __future__ import annotations
 import random
 from datetime import UTC, date, datetime, timedelta
 
+from tests.conventions import MISSING_MARKERS
 from tests.support import EARLY, LATE
-from wardlight.functions.cells import MISSING_MARKERS
 
 _READABLE_NUMBERS = ["7.", ".5", "4e1", "4E-1", " 12 ", "+3", "-0", "1.0"]
 _NUMBERS = [*_READABLE_NUMBERS, "3d", "inf", "7,5", "1e999", "\t5", "5\n", "0x1F", " "]
@@ -143,6 +143,9 @@ def report_files() -> list[dict]:
         "a/3/figures/RQ1_Fig1.pdf": b"",
         "a/0/figures/RQ1_Fig1.pdf": b"",
         "b/1/figures/RQ1_Fig1.pdf": b"one",
+        "_c[1]/1/figures/RQ1_Fig1.pdf": b"one",
+        "_c[1]/.2/figures/RQ1_Fig1.pdf": b"two",
+        "_c[1]/.2/figures/RQ2_Fig1.pdf": b"",
         "a/1/tables/RQ_Table.csv": b"\x00\xff",
         "a/1/tables/RQ2_Table1 (cópia).xlsx": b"two",
         "figures/RQ\n_Fig.pdf": b"top",
@@ -160,6 +163,13 @@ def report_files() -> list[dict]:
     ]
 
 
+def ward_beds(seed: int = 3) -> list[dict]:
+    rng = random.Random(seed)
+    days = [None, date(2020, 1, 1), date(2025, 1, 5), *(date(2023, month, 1) for month in range(1, 13))]
+    wards, beds = ["ACUTE", "ACUTE", "SURG", "Unknown", "acute", None], [0, 1, 2, 5, 9, 20, -1, None]
+    return [{"ward": rng.choice(wards), "valid_from": day, "staffed_beds": rng.choice(beds)} for day in days * 4]
+
+
 def _numbered_files(contents: list[str], first_id: int, step: int) -> list[dict]:
     return [{"content": text, "file_id": first_id + step * number} for number, text in enumerate(contents)]
 
@@ -171,4 +181,5 @@ def tables() -> dict[str, list[dict]]:
         "appointment_files": _numbered_files(APPOINTMENT_FILES, first_id=5, step=-1),
         "admission_files": _numbered_files(ADMISSION_FILES, first_id=2**62, step=1),
         "report_files": report_files(),
+        "ward_beds": ward_beds(),
     }

@@ -13,6 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.joins import BROADCAST_LIMIT_SETTING
@@ -23,6 +24,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
@@ -39,6 +41,8 @@ AS_IF_LARGE = {
 
 def given_tables(scale: str) -> str:
     """The folder of the given tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

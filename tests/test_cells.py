@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.conventions import MISSING_MARKERS
 from tests.support import frame, rows_of, settings
 from wardlight.functions import cells, clinical, dates, numeric
 
@@ -63,8 +64,8 @@ def test_month_first_reading_changes_only_dates_with_slashes(spark):
 
 def test_missing_markers_match_exactly(spark):
     near_misses = ["na", " NA", "None ", " ", "NAN"]
-    found = evaluate(spark, cells.null_if_missing, [*cells.MISSING_MARKERS, *near_misses])
-    assert found == [None] * len(cells.MISSING_MARKERS) + near_misses
+    found = evaluate(spark, cells.null_if_missing, [*MISSING_MARKERS, *near_misses])
+    assert found == [None] * len(MISSING_MARKERS) + near_misses
 
 
 def test_outcomes_are_stripped_upper_cased_and_renamed(spark):

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.support import given_tables, input_rows, rows_of, settings
 from wardlight import cli
-from wardlight.jobs import loads
+from wardlight.exports import ADMISSIONS
+from wardlight.jobs import loads, refresh
 from wardlight.plans import catalog, inputs
 from wardlight.sources.tables import DELIVERY_TABLES
-from wardlight.streaming import records
+from wardlight.streaming import files, records
 
 
 @pytest.fixture
@@ -42,11 +45,36 @@ def test_stages_run_alone_on_real_files_and_feed_the_scoring_stream(spark, store
     from_tables = catalog.named_queries()["ingest_and_clean"](spark, data_dir)
     assert rows_of(store.load("cleaning_summary")) == rows_of(from_tables)
 
+    run("stage", "los_occupancy_report", "--horizon", 3, "--folds", 2)
+    assert store.load("los_occupancy_report").where("forecast IS NOT NULL").count() == 3
+    assert rows_of(store.load("occupancy_backtest"), "horizon_days") == [(3,), (3,)]
+
+    roster = f"{data_dir}/ward_beds.parquet"
+    run("outlook", "--data", store.root, "--roster", roster, "--planning-day", "2024-06-30", "--horizon", 2)
+    assert {str(day) for (day,) in rows_of(store.load("bed_shortage_outlook"), "date")} == {"2024-07-01", "2024-07-02"}
+
     run("train", "--ridge", 0.1)
     run("stream", "scoring", "--data", data_dir)
     assert records.scores(store).count() == len(input_rows(data_dir, "appointments"))
 
 
+def test_the_main_run_can_publish_csv_and_take_forecast_settings(run):
+    with patch.object(refresh, "run_stage") as stages:
+        run("refresh", "--publish-csv", "--window", 5)
+    ran = [call.args[1] for call in stages.call_args_list]
+    assert ran.index("star") < ran.index("publish") < ran.index("manifest")
+    assert {call.args[-1].window for call in stages.call_args_list} == {5}
+
+
+def test_watched_files_keep_columns_that_appear_later(store, run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name, content in (("a", "MRD No.\n1\n"), ("b", "Blood Group,MRD No.\nA,1\nNA,1\nA,1\n")):
+        (tmp_path / "landing" / f"{name}.csv").write_text(content)
+        run("watch", "admissions", "--folder", tmp_path / "landing", "--keep-unknown", "--keep-clean")
+    clean = files.clean_deliveries(store, ADMISSIONS)
+    assert rows_of(clean, "file_id", "line_no", "unknown_cells") == [(1, 2, None), (2, 2, "blood_group=A")]
+
+
 def test_the_extract_stage_refuses_to_run_without_files(run, store, tmp_path):
     with pytest.raises(SystemExit, match="--appointments"):
         run("stage", "extract")

@@ -9,27 +9,27 @@ import pytest
 from tests import brute_force, odd_inputs
 from tests.support import assert_same_rows, input_frame, input_rows, rows_of, settings, write_inputs
 from wardlight.exports import ADMISSION_TYPE, ADMISSIONS, APPOINTMENTS
-from wardlight.jobs import ingest
+from wardlight.jobs import ingest, publish
 from wardlight.plans import inputs
 from wardlight.plans.ingestion import queries
+from wardlight.plans.streams.queries import stream_evolving_deliveries
 from wardlight.sources.deliveries import Deliveries
 from wardlight.sources.tables import DELIVERY_TABLES
 
 
-def from_texts(spark, contents, export=APPOINTMENTS, **options) -> Deliveries:
+def from_texts(spark, contents, export=APPOINTMENTS) -> Deliveries:
     table = input_frame(spark, "appointment_files", [{"content": content} for content in contents])
-    return Deliveries.from_table(table, export, **options)
+    return Deliveries.from_table(table, export)
 
 
-@pytest.mark.parametrize("large_file_bytes", [60, 10**6])
-def test_random_text_is_accepted_or_rejected_as_by_a_plain_parser(spark, large_file_bytes):
+def test_random_text_is_accepted_or_rejected_as_by_a_plain_parser(spark):
     rng = random.Random(3)
     pieces = ["a", "é", " ", "NA", "\\", ",", ",", '"', '""', '","', "\n", "\r\n", "\r"]
     contents = ["Age,Gender,No-show\n" + "".join(rng.choices(pieces, k=30)) for _ in range(600)]
     files = [{"file_id": number, "content": content} for number, content in enumerate(contents, 1)]
     accepted, rejected = brute_force.delivered_records(files, APPOINTMENTS)
 
-    delivered = from_texts(spark, contents, large_file_bytes=large_file_bytes)
+    delivered = from_texts(spark, contents)
     columns = ("file_id", "line_no", "age", "gender", "no_show")
     assert rows_of(delivered.accepted(), *columns) == [tuple(record[name] for name in columns) for record in accepted]
     assert rows_of(delivered.rejected(), "file_id", "line_no", "line") == rejected
@@ -48,7 +48,8 @@ def test_rejects_name_their_reason(spark):
 @pytest.mark.parametrize("block_bytes", ["4096", "134217728"])
 def test_a_folder_reads_like_a_table_of_the_same_files(spark, tmp_path, block_bytes):
     many_blocks = "\n" * 5000 + "PatientId,Age\r\n" + "".join(f"{n},{n % 90}\r\n\n" for n in range(3000))
-    contents = [content.removesuffix("\r") for content in (*odd_inputs.APPOINTMENT_FILES, many_blocks)]
+    contents = [*odd_inputs.APPOINTMENT_FILES, many_blocks, many_blocks + "1,2\r"]
+    contents += ["\ufeffNo-show\r\nYes\r", "\ufeffNo-show\r\nYes\r\n"]
     for number, content in enumerate(contents):
         path = tmp_path / f"site {number // 5}" / f"{number:02d} é%20+#.csv"
         path.parent.mkdir(exist_ok=True)
@@ -71,6 +72,51 @@ def test_unknown_fields_of_a_single_file_can_be_kept_and_then_tell_records_apart
     assert rows_of(clean, "line_no", "blood_group", "delivered_reason") == [(2, "A", "fall"), (3, None, "fall")]
 
 
+def test_a_garbled_header_neither_stops_the_extract_nor_loses_its_cells(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Age,Desk\n1,x\n")
+    (tmp_path / "b.csv").write_text(",".join(f"n{number}" for number in range(1500)) + "\n7,NA,9\n")
+    raw = Deliveries.from_files(spark, str(tmp_path), APPOINTMENTS, keep_unknown=True).accepted()
+    assert rows_of(raw, "file_id", "desk", "unknown_cells") == [(1, "x", None), (2, None, "n0=7\nn2=9")]
+
+
+def test_every_file_of_a_folder_is_read_or_reported(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    for name in ("a.csv", "b.Csv", "_c.csv", ".d.csv", "_staging/e.csv", "f.txt"):
+        (landing / name).parent.mkdir(exist_ok=True)
+        (landing / name).write_text("Age\n1\n")
+    counts = ingest.extract(store, [Deliveries.from_files(spark, str(landing), APPOINTMENTS)])
+    assert rows_of(counts) == [("appointments", 2, 2, 0, 2)]
+    skipped = {path.partition("landing/")[2]: reason for path, reason in rows_of(store.load("skipped_appointments"))}
+    assert skipped == {"f.txt": "not_csv"} | dict.fromkeys(("_c.csv", ".d.csv", "_staging/e.csv"), "hidden_name")
+
+
+def test_streamed_unknown_cells_tell_records_apart_as_in_a_plain_reading(spark, data_dir):
+    expected = []
+    datasets = (ADMISSIONS, brute_force.typed_admission), (APPOINTMENTS, brute_force.typed_appointment)
+    for (export, typed), patient in zip(datasets, ("mrd_no", "patientid")):
+        records, _ = brute_force.delivered_records(input_rows(data_dir, DELIVERY_TABLES[export]), export)
+        kept = {(typed(row)[0], row["has_ids"] or row["unknown_cells"]): row for row in reversed(records)}.values()
+        shown = ("file_id", "line_no", patient, "unknown_cells")
+        expected += sorted((export.name, *map(row.get, shown)) for row in kept)
+    assert rows_of(stream_evolving_deliveries(spark, data_dir)) == expected
+
+
+def test_published_files_read_back_as_saved_and_are_profiled(spark, store, odd_data):
+    with settings(spark, {inputs.OUTPUT_SETTING: store.root}):
+        profile = rows_of(queries.publish_warehouse_csv(spark, odd_data))
+    published, expected = publish.published_store(store), []
+    for name in publish.PUBLISHED_TABLES:
+        saved = store.load(name).toArrow()
+        assert_same_rows(published.load(name), saved)
+        assert all(uri.endswith(".csv") for uri in published.load(name).inputFiles())
+        for column in set(saved.column_names) - {"row_ord", "file_id", "line_no"}:
+            values = saved[column].drop_null().to_pylist()
+            length = sum(map(len, values)) if saved[column].type == "string" else None
+            expected.append((name, column, len(saved), saved[column].null_count, len(set(values)), length))
+    assert profile == sorted(expected) and len(profile) == 62
+    assert published.load("field_dictionary").dropna().count() == 25
+
+
 def test_a_large_file_without_line_feeds_is_one_header_and_no_records(spark):
     delivered = from_texts(spark, ["".join(f"{n},F,{n}\r" for n in range(100_000))])
     assert delivered.parsed().isEmpty()

@@ -11,13 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_inputs
-from tests.support import assert_same_rows, failing_commit, input_table, rows_of, run_sql
+from tests.support import assert_same_rows, failing_commit, input_table, rows_of, run_sql, settings
 from wardlight.analytics.cleaning import type_appointments
 from wardlight.exports import APPOINTMENTS
 from wardlight.jobs import loads
 from wardlight.models.no_show import NoShowModel
 from wardlight.plans import catalog, inputs
-from wardlight.sources.folders import stream_folder
+from wardlight.session import run_together
 from wardlight.sources.store import TableStore
 from wardlight.sources.tables import stream_table
 from wardlight.streaming import files, monitor, records
@@ -27,7 +27,7 @@ PARTS = 4
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(spark, str(tmp_path / "store"), max_upserts=2)
+    return TableStore(spark, str(tmp_path / "store"), max_folders=2)
 
 
 def land(folder: Path, table: str, parts: range) -> None:
@@ -66,11 +66,31 @@ def test_loads_end_at_the_full_build_despite_stops_and_repeats(spark, store, odd
     assert_matches_sql(store.load(loads.APPOINTMENT_FACTS), "fact_appointments", odd_data, without=("department_id",))
     assert_matches_sql(store.load(loads.PATIENTS), "dim_patient", odd_data)
     assert_matches_sql(store.load(loads.DAILY_CENSUS), "fact_daily_census", odd_data)
+    assert_matches_sql(store.load(loads.ADMISSION_FACTS), "fact_admissions", odd_data)
+    assert_matches_sql(store.load(loads.DISCHARGE_FACTS), "fact_discharges", odd_data)
+    star = loads.merged_star(store)
+    days = [key for (key,) in rows_of(star["dim_date"], "date_key")]
+    dated = [(name, column) for name, table in star.items() for column in table.columns if column.endswith("date_key")]
+    assert sorted({key for name, column in dated for (key,) in rows_of(star[name], column)} - {None}) == days
     departments = rows_of(store.load(loads.DEPARTMENTS))
     assert first_ids <= set(departments)
     assert sorted(row[1] for row in departments) == list(range(1, len(departments) + 1))
 
 
+def test_other_input_is_not_taken_for_a_repeated_replay(spark, tmp_path, odd_data, empty_data):
+    names = ("merge_fact_appointments", "upsert_dim_patient", "extend_dim_department", "restate_daily_census")
+
+    def replay(name: str) -> None:
+        query = catalog.named_queries()[name]
+        assert query(spark, empty_data).isEmpty()
+        merged = query(spark, odd_data)
+        assert_matches_sql(merged, name, odd_data)
+        assert sorted(query(spark, odd_data).inputFiles()) == sorted(merged.inputFiles())
+
+    with settings(spark, {inputs.OUTPUT_SETTING: str(tmp_path)}):
+        run_together(spark, {name: partial(replay, name) for name in names})
+
+
 def test_no_load_may_overtake_one_that_stopped_half_way(spark, store, odd_data):
     admissions = inputs.raw(spark, odd_data, "admissions")
     with failing_commit(f"{loads.DAILY_CENSUS}_records"), pytest.raises(OSError, match="stopped"):
@@ -146,12 +166,13 @@ def test_files_landing_in_a_folder_get_the_next_ids_once(spark, store, tmp_path)
     def catch_up(**contents: str) -> None:
         for name, content in contents.items():
             (landing / f"{name}.csv").write_text(content)
-        files.start_file_ingest(stream_folder(spark, str(landing)), APPOINTMENTS, store).awaitTermination()
+        files.start_file_ingest(str(landing), APPOINTMENTS, store).awaitTermination()
 
-    catch_up(m="Age\n1\n2,3\n", n="Age\n")
+    catch_up(m="Age\n1\n2,3\n", n="Age\n", empty="")
     with failing_commit("ledger_appointments"), pytest.raises(StreamingQueryException, match="stopped"):
         catch_up(a="Gender,Age\nF,4\n")
     catch_up()
+    catch_up(alone_and_empty="")
     ledger = rows_of(store.load("ledger_appointments"), "file_id", "records", "loaded", "rejected")
-    assert ledger == [(1, 2, 1, 1), (2, 0, 0, 0), (3, 1, 1, 0)]
-    assert rows_of(store.load("raw_appointments"), "file_id", "age") == [(1, "1"), (3, "4")]
+    assert ledger == [(1, 2, 1, 1), (2, 0, 0, 0), (3, 0, 0, 0), (4, 1, 1, 0), (5, 0, 0, 0)]
+    assert rows_of(store.load("raw_appointments"), "file_id", "age") == [(1, "1"), (4, "4")]

@@ -44,6 +44,7 @@ FITTING_QUERIES = (
     "expected_attendance",
     "no_show_calibration",
     "no_show_cross_validation",
+    "no_show_model_drift",
     "no_show_odds_ratios",
     "no_show_report",
     "no_show_roc_curve",
@@ -111,6 +112,15 @@ def test_a_two_by_two_table_has_its_closed_form(spark):
     assert constant.drop(columns="position").isna().all(axis=None)
 
 
+def test_thousands_of_levels_all_have_their_closed_form_bounds(spark):
+    counts = {f"{number:04d}": (1 + number % 3, 1 + number % 5) for number in range(4200)} | {"0000": (10, 30)}
+    found = effects(NoShowModel.fit(appointments(spark, *(({"neighbourhood": key}, *n) for key, n in counts.items()))))
+    missed, kept = np.array(list(counts.values()))[1:].T
+    estimates, margins = np.log(3 * missed / kept), 1.959964 * np.sqrt(1 / missed + 1 / kept + 1 / 10 + 1 / 30)
+    bounds = found.loc[[f"neighbourhood_{key}" for key in counts][1:], ["ci_low", "ci_high"]]
+    np.testing.assert_allclose(bounds.T, [estimates - margins, estimates + margins], atol=1e-4)
+
+
 def test_examples_that_stand_for_billions_of_rows_give_the_same_estimate_and_tighter_bounds(spark):
     examples = counted_examples(appointments(spark, ({"gender": "F"}, 20, 80), ({"gender": "M"}, 50, 50)))
     found = effects(NoShowModel.fit_examples(examples.withColumn(WEIGHT, F.col(WEIGHT) * 10**8))).loc["gender_M"]
@@ -267,12 +277,33 @@ def test_open_appointments_and_their_daily_totals_follow_the_best_model(results,
     expected = brute_force.best_probabilities(checked, labelled(clean))
     np.testing.assert_allclose(found.probability[checked.index], expected, atol=1e-4)
 
-    days = found.probability.groupby([unlabelled.neighbourhood.fillna("unknown"), unlabelled.appointmentday.dt.date])
+    booked = unlabelled[unlabelled.no_show.isna()].join(found.probability)
+    days = booked.probability.groupby([booked.neighbourhood.fillna("unknown"), booked.appointmentday.dt.date])
     totals = {key: (len(p), p.sum(), (1 - p).sum(), math.sqrt((p * (1 - p)).sum())) for key, p in days}
     attendance = {row[:2]: row[2:] for row in rows_of(results["expected_attendance"])}
     assert attendance == {key: pytest.approx(values, abs=1e-6) for key, values in totals.items()}
 
 
+def test_each_month_is_judged_by_the_best_models_of_earlier_years(results, clean):
+    found = results["no_show_model_drift"].toPandas().set_index(["model_year", "year_month"])
+    rows = labelled(clean).dropna(subset="appointmentday")
+    years, months, judged = rows.appointmentday.dt.year, rows.appointmentday.dt.strftime("%Y%m"), []
+    for year in years.unique():
+        earlier = rows[years < year]
+        if earlier[LABEL].nunique() < 2:
+            continue
+        later = rows.assign(chance=brute_force.best_probabilities(rows, earlier))[years >= year]
+        for month, group in later.groupby(months):
+            judged.append((year, month))
+            figures = found.loc[year, month].tolist()
+            assert figures[:3] == pytest.approx([len(earlier), len(group), group[LABEL].mean()])
+            if len(earlier) >= 5000:
+                error = (group.chance - group[LABEL]).groupby(group.chance // 0.1).sum().abs().sum() / len(group)
+                expected = [group.chance.mean(), error, brute_force.auc(group.chance, group[LABEL])]
+                assert figures[3:] == pytest.approx(expected, abs=0.002)
+    assert sorted(found.index) == sorted(judged)
+
+
 def test_streamed_records_are_scored_by_the_best_model(spark, data_dir, results, clean):
     records = by_row(inputs.typed_layer(spark, data_dir)["appointments"])
     found = by_row(results["stream_no_show_scoring"])

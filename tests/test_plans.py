@@ -9,10 +9,16 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.support import given_tables, settings
+from tests.support import frame, given_tables, settings
+from wardlight.analytics.cleaning import type_appointments
+from wardlight.models.features import NUMERIC_FEATURES
 from wardlight.models.no_show import NoShowModel
+from wardlight.operators.joins import BROADCAST_LIMIT_SETTING
+from wardlight.operators.skew import Salting
 from wardlight.plans import catalog, inputs
+from wardlight.sources.tables import stream_table
 
 QUERIES = catalog.named_queries()
 
@@ -87,12 +93,49 @@ def test_no_rows_are_paired_or_sorted_in_one_task_or_passed_to_python(spark, nam
     assert set(re.findall(r"windowspecdefinition\((\w+)#\w+ (?:ASC|DESC)", plan)) <= {"date", "_block"}
 
 
-def test_a_small_load_filters_the_stored_table_in_its_scan(spark, store):
-    for load_id in "abc":
-        store.upsert("table", spark.range(1000), ["id"], load_id)
-    plan = plan_of(store.matching("table", spark.range(3), ["id"]))
-    from_the_top = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan)
-    assert from_the_top == ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"]
+def shuffles_of_stored_rows(plan: str) -> list[str]:
+    """The exchanges that read a scan of a keyed table with no join in between."""
+    found, above = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(level, node) for level, node in above if level < depth]
+        if re.search(r"FileScan.*\b_key#", line):
+            moves = [node for _, node in above if re.search("Join|Exchange", node)]
+            found += [node for node in moves[-1:] if "Exchange" in node]
+        above.append((depth, line))
+    return found
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["merge_fact_appointments", "upsert_dim_patient", "restate_daily_census"])
+def test_without_broadcasts_neither_merging_nor_reading_shuffles_the_stored_table(spark, name):
+    plan = query_plan(spark, name)
+    assert "Bucketed: true" in plan and "BroadcastHashJoin [_key" not in plan
+    assert shuffles_of_stored_rows(plan) == []
+    if name == "restate_daily_census":
+        [scan] = re.findall(r"FileScan.*Bucketed: true.*", plan)
+        assert "PushedFilters: [In(month" in scan and "remarks" not in scan
+
+
+def test_the_content_of_deliveries_is_scanned_once(spark, odd_data):
+    assert [plan_of(found.parsed()).count("FileScan") for found in inputs.all_deliveries(spark, odd_data)] == [1, 1]
+
+
+def test_a_stream_is_salted_for_a_large_category_and_never_shuffled_for_a_small_one(spark, odd_data):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "200"}):
+        places = frame(spark, gender=["F"] * 20, neighbourhood=[*"abcdefghij"] * 2, no_show_flag=[0] * 10 + [1] * 10)
+        model = NoShowModel.fit(places.withColumns(dict.fromkeys(NUMERIC_FEATURES, F.lit(0.0))))
+    scored = model.score(type_appointments(stream_table(spark, odd_data, "appointments")))
+    joins = re.findall(r"Join LeftOuter.*", plan_of(scored, "extended").partition("== Optimized Logical Plan ==")[2])
+    by_place, by_gender = joins[:2]
+    assert "_salt" in by_place and "gender_feature" in by_gender and "strategy=broadcast" in by_gender
+
+
+def test_more_than_a_thousand_hot_keys_are_all_split(spark):
+    rows = spark.range(0, 15_000_000, 1, 8).selectExpr("id % 1500 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        salting = Salting.measure(rows, "key")
+    assert spark.range(2000).toDF("key").where(salting.is_hot).count() == 1500
 
 
 def test_the_code_that_parses_cleans_and_scores_is_short_enough_for_the_jvm_to_compile(spark, odd_data):

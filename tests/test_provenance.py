@@ -20,7 +20,7 @@ COLUMNS = ("position", "path", "file", "sha256", "size_bytes", "modified_at")
 
 def expected_manifest(files: list[dict]) -> list[tuple]:
     entries = []
-    for patterns in provenance.REPORT_FILES:
+    for patterns in (["figures/RQ*_Fig*.pdf"], ["tables/RQ*_Table*.xlsx", "tables/RQ*_Table*.csv"]):
         for file in sorted(files, key=lambda file: file["path"]):
             ending, content = file["path"].split("/")[-2:], file["content"]
             if any(fnmatchcase("/".join(ending), pattern) for pattern in patterns):

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.errors import PySparkException
 from tests.support import assert_same_rows, frame, rows_of
 from wardlight.session import run_together
 from wardlight.sources import scratch
+from wardlight.sources.filesystem import Location
 from wardlight.sources.formats import FORMATS
 from wardlight.sources.store import TableStore
 
@@ -62,8 +64,18 @@ def test_a_repeated_append_adds_nothing(spark, store):
     assert store.load("table").count() == 4
 
 
+def test_after_many_appends_a_reader_opens_one_commit_and_a_repeat_is_still_ignored(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_folders=3)
+    for load in (*range(9), 0, 5):
+        store.append("table", spark.range(load, load + 1, 1, 1), str(load))
+        assert len(store.folders("table")) <= 3
+    with patch.object(Location, "read_text", autospec=True, side_effect=Location.read_text) as reads:
+        assert rows_of(store.load("table")) == [(load,) for load in range(9)]
+    assert reads.call_count == 1
+
+
 def test_upserts_replace_by_key_before_and_after_they_are_folded_in(spark, tmp_path):
-    store, rng, expected = TableStore(spark, str(tmp_path), max_upserts=2), random.Random(1), {}
+    store, rng, expected = TableStore(spark, str(tmp_path / "it's a store"), max_folders=2), random.Random(1), {}
     for load in range(6):
         keys = rng.sample([None, "a", "b", "c", "d"], 2)
         store.upsert("table", frame(spark, key=keys, load=[load, load]), ["key"], str(load))
@@ -71,7 +83,7 @@ def test_upserts_replace_by_key_before_and_after_they_are_folded_in(spark, tmp_p
         assert rows_of(store.load("table")) == rows_of(frame(spark, key=[*expected], load=[*expected.values()]))
         assert len(store.folders("table")) <= 3
         wanted = frame(spark, key=[None, "a", "z"])
-        matched = dict(rows_of(store.matching("table", wanted, ["key"])))
+        matched = dict(rows_of(store.matching("table", wanted)))
         assert matched == {key: value for key, value in expected.items() if key in (None, "a")}
 
 

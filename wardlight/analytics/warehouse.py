@@ -17,6 +17,7 @@ from wardlight.operators.frames import constant_table, stack, union_all
 from wardlight.operators.joins import join_dimension
 from wardlight.operators.ordering import with_position
 from wardlight.operators.profiling import key_profile
+from wardlight.operators.versions import dated_versions
 
 Star = Mapping[str, DataFrame]
 
@@ -63,6 +64,8 @@ PATIENT_PRECEDENCE = ("source_rank", ROW_ORDER)
 
 PATIENT_COLUMNS = ("patient_key", "source", "age", "gender", "neighbourhood")
 
+VERSIONED_ATTRIBUTES = ("gender", "neighbourhood", "scholarship", "hypertension", "diabetes", "alcoholism", "handcap")
+
 
 def with_separate_patient_keys(appointments: DataFrame, admissions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both tables with their source before each patient id, for sites where equal ids are different people."""
@@ -113,6 +116,14 @@ def patient_key_collisions(appointments: DataFrame, admissions: DataFrame) -> Da
     )
 
 
+def patient_history(appointments: DataFrame) -> DataFrame:
+    """Dated versions of each outpatient's attributes, from the first booking at each time."""
+    booked = appointments.where("patientid IS NOT NULL AND scheduledday IS NOT NULL")
+    counted = first_per_key(booked, ["patientid", "scheduledday"], [ROW_ORDER])
+    versions = dated_versions(counted, "patientid", "scheduledday", VERSIONED_ATTRIBUTES)
+    return versions.withColumnsRenamed({"patientid": "patient_key", "observations": "bookings"})
+
+
 def dim_date(appointments: DataFrame, admissions: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Every day on which something was booked, held, admitted or discharged.
 
@@ -125,17 +136,16 @@ def dim_date(appointments: DataFrame, admissions: DataFrame, census: DataFrame |
     ]
     if census is not None:
         days.append(census.select(date_of_key(F.col("date_key")).alias("date")))
-    day = F.col("date")
-    return (
-        union_all(days)
-        .where(day.isNotNull())
-        .distinct()
-        .select(
-            date_key(day).alias("date_key"),
-            "date",
-            *[F.expr(f"bigint({part}(date))").alias(part) for part in ("year", "month", "day")],
-            weekday_name(day).alias("weekday"),
-        )
+    return describe_days(union_all(days).dropna().distinct())
+
+
+def describe_days(days: DataFrame) -> DataFrame:
+    """The row of the date dimension for each ``date``."""
+    return days.select(
+        date_key(F.col("date")).alias("date_key"),
+        "date",
+        *[F.expr(f"bigint({part}(date))").alias(part) for part in ("year", "month", "day")],
+        weekday_name(F.col("date")).alias("weekday"),
     )
 
 
@@ -171,10 +181,11 @@ def appointment_facts(appointments: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def fact_appointments(appointments: DataFrame, departments: DataFrame) -> DataFrame:
+def fact_appointments(appointments: DataFrame, departments: DataFrame, *carry: str) -> DataFrame:
     """One row per appointment. ``show_status`` is the export's own text, so ``Yes`` means absent."""
     ids = departments.selectExpr("department_name AS neighbourhood", "department_id")
-    return join_dimension(appointment_facts(appointments, "neighbourhood"), ids, "neighbourhood").drop("neighbourhood")
+    facts = appointment_facts(appointments, "neighbourhood", *carry)
+    return join_dimension(facts, ids, "neighbourhood").drop("neighbourhood")
 
 
 def fact_admissions(admissions: DataFrame) -> DataFrame:

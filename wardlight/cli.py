@@ -7,19 +7,23 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.analytics import provenance
+from wardlight.analytics import capacity, occupancy, provenance
 from wardlight.exports import ADMISSIONS, APPOINTMENTS, EXPORTS
 from wardlight.jobs import loads, refresh, reports
 from wardlight.models.no_show import NoShowModel
+from wardlight.operators.timeseries import DEFAULT_FORECAST, ForecastSettings
 from wardlight.plans import catalog, inputs
 from wardlight.session import get_session
 from wardlight.sources.deliveries import Deliveries
-from wardlight.sources.folders import read_archive, stream_folder
+from wardlight.sources.folders import read_archive
 from wardlight.sources.formats import FORMATS
 from wardlight.sources.store import TableStore
 from wardlight.sources.tables import stream_table
@@ -48,21 +52,35 @@ def _delivered_files(spark: SparkSession, options: Namespace) -> list[Deliveries
     return deliveries
 
 
+def _forecast_settings(options: Namespace) -> ForecastSettings:
+    return ForecastSettings(**{name: getattr(options, name) for name in asdict(DEFAULT_FORECAST) if name in options})
+
+
 def run_refresh(store: TableStore, options: Namespace) -> DataFrame:
     """Go from delivered CSV files to reports, carrying on from an unfinished run."""
     deliveries = partial(_delivered_files, store.spark, options)
-    return refresh.Refresh.open(store, deliveries, not options.restart, options.report_format).run()
+    settings = options.report_format, _forecast_settings(options), ["publish"] if options.publish_csv else []
+    return refresh.Refresh.open(store, deliveries, not options.restart, *settings).run()
 
 
 def run_stage(store: TableStore, options: Namespace) -> None:
     """Run one stage of the refresh on the tables that are saved."""
     deliveries = partial(_delivered_files, store.spark, options)
-    refresh.run_stage(store, options.name, deliveries, report_format=options.report_format)
+    refresh.run_stage(store, options.name, deliveries, None, options.report_format, _forecast_settings(options))
 
 
-def run_load(store: TableStore, options: Namespace) -> None:
-    """Merge one load of raw records into the stored facts, dimensions and census."""
+def run_load(store: TableStore, options: Namespace) -> DataFrame:
+    """Merge one load of raw records into all tables of the stored star, and show what changed."""
     loads.merge_warehouse(store, **inputs.raw_layer(store.spark, options.data), load_id=options.load_id)
+    return loads.warehouse_changes(store, options.load_id)
+
+
+def run_outlook(store: TableStore, options: Namespace) -> DataFrame:
+    """Tell how many beds each ward should staff after a planning day, and the risk that its plan falls short."""
+    series = occupancy.ward_occupancy(inputs.admissions(store.spark, options.data))
+    roster = store.spark.read.parquet(options.roster or f"{options.data}/ward_beds.parquet")
+    outlook = capacity.shortage_outlook(series, roster, options.planning_day, _forecast_settings(options))
+    return store.save("bed_shortage_outlook", outlook).orderBy(F.desc("shortage_risk"), "ward", "days_ahead")
 
 
 def run_train(store: TableStore, options: Namespace) -> DataFrame:
@@ -82,8 +100,8 @@ def run_stream(store: TableStore, options: Namespace) -> None:
 def run_watch(store: TableStore, options: Namespace) -> None:
     """Append one export's CSV files to its raw snapshot as they land."""
     export = next(export for export in EXPORTS if export.name == options.name)
-    landing = stream_folder(store.spark, options.folder)
-    files.start_file_ingest(landing, export, store, options.interval).awaitTermination()
+    kept = {"keep_unknown": options.keep_unknown, "keep_clean": options.keep_clean}
+    files.start_file_ingest(options.folder, export, store, options.interval, **kept).awaitTermination()
 
 
 def run_manifest(store: TableStore, options: Namespace) -> DataFrame:
@@ -117,6 +135,10 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-unknown": {"action": "store_true", "help": "also keep the fields that feed no standard column"},
         "--report-format": {"choices": FORMATS, "default": "parquet"},
         "--interval": {"help": "such as '1 minute'; without it, work off what has arrived and end"},
+        "--window": {"type": int, "default": DEFAULT_FORECAST.window, "help": "days in the moving average"},
+        "--horizon": {"type": int, "default": DEFAULT_FORECAST.horizon, "help": "days to forecast"},
+        "--folds": {"type": int, "default": DEFAULT_FORECAST.folds, "help": "most origins to backtest from"},
+        "--step": {"type": int, "default": DEFAULT_FORECAST.step, "help": "days between two origins"},
     }
 
     def command(name: str, run: Callable, *flags: str) -> argparse.ArgumentParser:
@@ -128,13 +150,19 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     chain_flags = ("--appointments", "--admissions", "--keep-unknown", "--report-format")
+    chain_flags += ("--window", "--horizon", "--folds", "--step")
     whole_run = command("refresh", run_refresh, *chain_flags)
     whole_run.add_argument("--restart", action="store_true", help="abandon an unfinished run")
+    whole_run.add_argument("--publish-csv", action="store_true", help="also hand over clean tables and star as CSV")
     command("stage", run_stage, *chain_flags).add_argument("name", choices=refresh.STAGES + refresh.OPTIONAL_STAGES)
     command("load", run_load, "--data").add_argument("--load-id", required=True, help="a repeated id changes nothing")
     command("train", run_train).add_argument("--ridge", type=float, default=0.0, help="strength of an L2 penalty")
     command("stream", run_stream, "--data", "--interval").add_argument("name", choices=RECORD_STREAMS)
-    watch = command("watch", run_watch, "--interval")
+    outlook = command("outlook", run_outlook, "--data", "--window", "--horizon")
+    outlook.add_argument("--planning-day", required=True, type=date.fromisoformat, help="such as 2024-12-31")
+    outlook.add_argument("--roster", help="Parquet table of staffed beds; by default ward_beds in the data folder")
+    watch = command("watch", run_watch, "--interval", "--keep-unknown")
+    watch.add_argument("--keep-clean", action="store_true", help="also keep a clean table of the files current")
     watch.add_argument("name", choices=[export.name for export in EXPORTS])
     watch.add_argument("--folder", required=True, help="folder in which the CSV files land")
     command("manifest", run_manifest).add_argument("--archive", required=True, help="folder of the report archive")

@@ -13,7 +13,7 @@ from wardlight.analytics import quality
 from wardlight.analytics.cleaning import CLEANERS
 from wardlight.analytics.quality import Layer
 from wardlight.exports import EXPORTS
-from wardlight.operators.frames import row_counts, stack, union_all
+from wardlight.operators.frames import fan_out, stack, union_all
 from wardlight.session import run_together
 from wardlight.sources.deliveries import REJECT_COLUMNS, Deliveries
 from wardlight.sources.scratch import materialize
@@ -29,10 +29,13 @@ def load_layer(store: TableStore, layer: str) -> dict[str, DataFrame]:
 
 def _counts_by_dataset(layers: Mapping[str, Layer]) -> DataFrame:
     """One row per ``dataset``, with the rows of each layer in a column named after it."""
-    counts = stack({name: row_counts(layer, "dataset") for name, layer in layers.items()}, "layer")
-    return counts.groupBy("dataset").agg(
-        *[F.max(F.when(F.col("layer") == name, F.col("row_count"))).alias(name) for name in layers]
-    )
+    bare = {name: {dataset: df.select() for dataset, df in layer.items()} for name, layer in layers.items()}
+    rows = stack({name: stack(layer, "of") for name, layer in bare.items()}, "layer")
+    per_dataset = [
+        {"dataset": dataset, **{name: F.expr(f"count_if(layer = '{name}' AND `of` = '{dataset}')") for name in layers}}
+        for dataset in next(iter(layers.values()))
+    ]
+    return rows.select(fan_out(*per_dataset))
 
 
 def save_snapshot(store: TableStore, delivered: Deliveries, load_id: str = "") -> tuple[DataFrame, DataFrame]:
@@ -50,14 +53,15 @@ def save_snapshot(store: TableStore, delivered: Deliveries, load_id: str = "") -
 def extract(store: TableStore, deliveries: Sequence[Deliveries]) -> DataFrame:
     """Save each export's snapshot, its rejects and, as ``files_<dataset>``, the path of each file id.
 
-    Returns the counts of all three.
+    Returns the counts of all three. A folder's files that are no deliveries go to ``skipped_<dataset>``.
     """
     by_dataset = {delivered.export.name: delivered for delivered in deliveries}
     listings = {f"files_{dataset}": delivered.files.drop("header") for dataset, delivered in by_dataset.items()}
+    listings |= {f"skipped_{name}": found.skipped for name, found in by_dataset.items() if found.skipped is not None}
     snapshots = {dataset: partial(save_snapshot, store, delivered) for dataset, delivered in by_dataset.items()}
     saved = run_together(store.spark, snapshots | {"listings": partial(store.save_all, listings)})
     layers = {
-        "files": dict(zip(by_dataset, saved["listings"].values(), strict=True)),
+        "files": {dataset: saved["listings"][f"files_{dataset}"] for dataset in by_dataset},
         "snapshot_rows": {dataset: saved[dataset][0] for dataset in by_dataset},
         "rejected": {dataset: saved[dataset][1] for dataset in by_dataset},
     }
@@ -75,8 +79,9 @@ def cleaning_counts(raw: Layer, clean: Layer) -> DataFrame:
 def save_clean(store: TableStore, dataset: str, raw: DataFrame) -> DataFrame:
     """Save and return ``clean_<dataset>``. The rows kept and dropped go to the log and to ``counts_<dataset>``."""
     clean = store.save(f"clean_{dataset}", CLEANERS[dataset](raw))
-    counts = store.save(f"counts_{dataset}", cleaning_counts({dataset: raw}, {dataset: clean})).first()
-    log.info("Cleaned %s: kept %d rows, dropped %d repeats", dataset, counts.rows_clean, counts.rows_removed)
+    counts = store.save(f"counts_{dataset}", cleaning_counts({dataset: raw}, {dataset: clean}))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Cleaned %s: of %d rows, kept %d and dropped %d repeats", *counts.first())
     return clean
 
 

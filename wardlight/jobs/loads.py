@@ -10,33 +10,36 @@ Stored rows remember the load that last changed them and how; see :func:`with_ac
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.analytics import cleaning, occupancy, warehouse
-from wardlight.exports import APPOINTMENTS, ROW_ORDER, data_columns
+from wardlight.exports import APPOINTMENTS, HAS_IDS, ROW_ORDER, Export, data_columns
 from wardlight.functions.clinical import outpatient_label
 from wardlight.functions.dates import date_of_key, utc_day
-from wardlight.operators.dedup import first_record_changes
-from wardlight.operators.frames import fan_out
+from wardlight.operators.dedup import digest, first_per_key, first_record_changes
+from wardlight.operators.frames import fan_out, stack, union_all
 from wardlight.operators.timeseries import running_total
 from wardlight.session import run_together
 from wardlight.sources.scratch import materialize, scratch_scope
-from wardlight.sources.store import TableStore
+from wardlight.sources.store import TableStore, checked_name
 
 # The merged tables are named apart from those of a full build, so one store can hold both.
-APPOINTMENT_FACTS = "merged_fact_appointments"
-PATIENTS = "merged_dim_patient"
-DEPARTMENTS = "merged_dim_department"
-DAILY_CENSUS = "merged_fact_daily_census"
+MERGED_STAR = {name: f"merged_{name}" for name in warehouse.STAR_TABLES}
+PATIENTS, DATES, DEPARTMENTS, APPOINTMENT_FACTS, ADMISSION_FACTS, DISCHARGE_FACTS, DAILY_CENSUS = MERGED_STAR.values()
 CLEAN_APPOINTMENTS = "merged_clean_appointments"
 NO_SHOW_RATES = "merged_no_show_rates"
 BED_BOARD = "merged_bed_board"
 
+RECORD = "record"
+"""A digest that identifies a record which has no short key."""
+
+_APPOINTMENT_KEYS = ("patient_key", "appointment_id")
+_BOOKKEEPING = (*warehouse.PATIENT_PRECEDENCE, "previous_beds", "action", "load_id")
+
 
 def with_actions(table: DataFrame, load_id: str) -> DataFrame:
     """A merged table with ``action`` telling what its latest load, ``load_id``, did to each row."""
@@ -52,57 +55,49 @@ def _stored(store: TableStore, name: str) -> DataFrame | None:
     return store.load(name) if store.exists(name) else None
 
 
-class _Derived(NamedTuple):
-    """A table that is kept up to date from the changes to another.
-
-    Attributes:
-        update: Commits the effect of the changed rows. Each has the row it displaces as ``previous``.
-        recall: The columns that it needs of ``previous``.
-    """
-
-    name: str
-    update: Callable[[DataFrame], None]
-    recall: Sequence[str] = ()
-
-
 def _changes(
-    store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], recall: Sequence[str]
+    store: TableStore,
+    name: str,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (ROW_ORDER,),
+    recall: Sequence[str] = (),
 ) -> DataFrame:
     if not store.exists(name):
         return first_record_changes(None, incoming, keys, order, recall)
     incoming = materialize(incoming)
-    return first_record_changes(store.matching(name, incoming, keys), incoming, keys, order, recall)
+    return first_record_changes(store.matching(name, incoming), incoming, keys, order, recall)
+
+
+def _commit_changes(store: TableStore, name: str, changes: DataFrame, keys: Sequence[str], load_id: str) -> None:
+    action = F.expr("if(previous IS NULL, 'inserted', 'replaced')")
+    store.upsert(name, _stamped(changes, action, load_id).drop("previous"), keys, load_id)
 
 
 def _merge_first_records(
     store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], load_id: str
 ) -> None:
     """Keep the first record per key in a table."""
-    if store.has_load(name, load_id):
-        return
-    action = F.expr("if(previous IS NULL, 'inserted', 'replaced')")
-    with scratch_scope(store.spark):
-        changes = _changes(store, name, incoming, keys, order, recall=())
-        store.upsert(name, _stamped(changes, action, load_id).drop("previous"), keys, load_id)
+    if not store.has_load(name, load_id):
+        with scratch_scope(store.spark):
+            _commit_changes(store, name, _changes(store, name, incoming, keys, order), keys, load_id)
 
 
-def _merge_derived(store: TableStore, derived: _Derived, records: DataFrame, keys: Sequence[str], load_id: str) -> None:
-    """Keep the first record per key in ``<derived>_records``, and pass the changes on to the derived table."""
-    name = f"{derived.name}_records"
-    if store.has_load(name, load_id):
-        return
-    half_done = store.load_ids(derived.name) - store.load_ids(name)
-    if others := half_done - {load_id}:
-        raise RuntimeError(f"Load {min(others)!r} stopped half-way through {derived.name}; repeat it before any other")
-    with scratch_scope(store.spark):
-        changes = _changes(store, name, records, keys, [ROW_ORDER], derived.recall)
-        store.upsert(name, changes, keys, load_id, before_commit=None if half_done else derived.update)
+def _is_due(store: TableStore, records: str, derived: Iterable[str], load_id: str) -> bool:
+    """Whether a load has yet to reach ``records``, which is committed after the tables ``derived`` from it."""
+    finished = store.load_ids(records)
+    if checked_name(load_id) in finished:
+        return False
+    for name in derived:
+        if others := store.load_ids(name) - finished - {load_id}:
+            raise RuntimeError(f"Load {min(others)!r} stopped half-way through {name}; repeat it before any other")
+    return True
 
 
 def merge_appointment_facts(store: TableStore, appointments: DataFrame, load_id: str) -> None:
     """Merge raw appointments into ``APPOINTMENT_FACTS``; a late but earlier record replaces the stored one."""
     facts = warehouse.appointment_facts(cleaning.clean_appointments(appointments), ROW_ORDER)
-    _merge_first_records(store, APPOINTMENT_FACTS, facts, ["patient_key", "appointment_id"], [ROW_ORDER], load_id)
+    _merge_first_records(store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS, [ROW_ORDER], load_id)
 
 
 def merge_patients(store: TableStore, appointments: DataFrame, admissions: DataFrame, load_id: str) -> None:
@@ -112,13 +107,16 @@ def merge_patients(store: TableStore, appointments: DataFrame, admissions: DataF
     _merge_first_records(store, PATIENTS, patients, ["patient_key"], warehouse.PATIENT_PRECEDENCE, load_id)
 
 
+def _add_departments(store: TableStore, clean_appointments: DataFrame, load_id: str) -> None:
+    if not store.has_load(DEPARTMENTS, load_id):
+        with scratch_scope(store.spark):
+            added = warehouse.dim_department(clean_appointments, _stored(store, DEPARTMENTS))
+            store.append(DEPARTMENTS, _stamped(added, F.lit("inserted"), load_id), load_id)
+
+
 def merge_departments(store: TableStore, appointments: DataFrame, load_id: str) -> None:
     """Append the new locations of raw appointments to ``DEPARTMENTS``. No id ever changes."""
-    if store.has_load(DEPARTMENTS, load_id):
-        return
-    with scratch_scope(store.spark):
-        added = warehouse.dim_department(cleaning.clean_appointments(appointments), _stored(store, DEPARTMENTS))
-        store.append(DEPARTMENTS, _stamped(added, F.lit("inserted"), load_id), load_id)
+    _add_departments(store, cleaning.clean_appointments(appointments), load_id)
 
 
 def merge_clean_appointments(store: TableStore, appointments: DataFrame, load_id: str) -> None:
@@ -146,7 +144,7 @@ def merge_no_show_rates(store: TableStore, appointments: DataFrame, load_id: str
             .agg(F.sum("sign").alias("appointments"), F.expr("sum(if(missed, sign, 0)) AS no_shows"))
         )
         if store.exists(name):
-            touched = store.matching(name, counts, group).drop("no_show_rate")
+            touched = store.matching(name, counts).drop("no_show_rate")
             counts = counts.unionByName(touched).groupBy(*group).sum().toDF(*counts.columns)
         store.upsert(name, counts.withColumn("no_show_rate", F.try_divide("no_shows", "appointments")), group, load_id)
 
@@ -157,16 +155,74 @@ def merge_no_show_rates(store: TableStore, appointments: DataFrame, load_id: str
         outpatient_label("neighbourhood").alias("department_name"),
         F.expr("no_show_flag <=> 1 AS missed"),
     )
-    _merge_derived(store, _Derived(name, update_rates, counted_as), records, APPOINTMENTS.ids, load_id)
+    if _is_due(store, f"{name}_records", [name], load_id):
+        with scratch_scope(store.spark):
+            changes = materialize(_changes(store, f"{name}_records", records, APPOINTMENTS.ids, recall=counted_as))
+            update_rates(changes)
+            store.upsert(f"{name}_records", changes.drop("previous"), APPOINTMENTS.ids, load_id)
+
+
+def delivered_table(export: Export) -> str:
+    """The name under which :func:`merge_delivered` keeps an export."""
+    return f"merged_delivered_{export.name}"
+
+
+def merge_delivered(store: TableStore, export: Export, raw: DataFrame, load_id: str) -> None:
+    """Merge the accepted records of some files into the export's clean table, by the rules of the cleaners."""
+    if export is APPOINTMENTS:
+        typed = cleaning.type_appointments(raw)
+        by_ids = F.when(F.col(HAS_IDS), digest(typed, [HAS_IDS, *export.ids]))
+        identity = by_ids.otherwise(digest(typed, data_columns(typed)))
+    else:
+        typed = cleaning.with_stay_measures(cleaning.type_admissions(raw))
+        identity = digest(typed, data_columns(typed))
+    records = first_per_key(typed.withColumn(RECORD, identity).drop(HAS_IDS), [RECORD], [ROW_ORDER])
+    _merge_first_records(store, delivered_table(export), records, [RECORD], [ROW_ORDER], load_id)
+
+
+def _new_stays(store: TableStore, records: str, admissions: DataFrame) -> DataFrame:
+    """The clean stays that no earlier load had.
+
+    ``records`` holds only a digest and the month of admission of each known stay. Its files are in
+    the order of the months, and only the months of this load are read.
+    """
+    clean = cleaning.clean_admissions(admissions)
+    month = F.expr("coalesce(year(d_o_a) * 100 + month(d_o_a), 0) AS month")
+    identity = digest(clean, data_columns(clean)).alias(RECORD)
+    stays = materialize(clean.select(identity, month, "ward", *warehouse.SOURCE_COLUMNS["admissions"]))
+    if not store.exists(records):
+        return stays
+    # Months cannot outnumber the readable calendar.
+    months = stays.select(F.collect_set("month")).first()[0]
+    return materialize(stays.join(store.matching(records, stays, F.col("month").isin(months)), RECORD, "left_anti"))
+
+
+def _remember_stays(store: TableStore, records: str, stays: DataFrame, load_id: str) -> None:
+    store.upsert(records, stays.select(RECORD, "month"), [RECORD], load_id, sort_by=["month"])
 
 
 def _merge_stays(
-    store: TableStore, name: str, admissions: DataFrame, load_id: str, count_new: Callable[[DataFrame], None]
+    store: TableStore, name: str, admissions: DataFrame, load_id: str, count_new: Callable[[DataFrame], object]
 ) -> None:
-    """Keep the clean stays behind table ``name``, and pass on those that no earlier load had."""
-    derived = _Derived(name, lambda changes: count_new(changes.where("previous IS NULL")))
-    stays = cleaning.clean_admissions(admissions)
-    _merge_derived(store, derived, stays, data_columns(cleaning.type_admissions(admissions)), load_id)
+    """Pass the stays that no earlier load had to ``count_new``, which commits table ``name``."""
+    records = f"{name}_records"
+    if _is_due(store, records, [name], load_id):
+        with scratch_scope(store.spark):
+            stays = _new_stays(store, records, admissions)
+            count_new(stays)
+            _remember_stays(store, records, stays, load_id)
+
+
+def _restated_census(store: TableStore, new_stays: DataFrame, load_id: str) -> DataFrame:
+    stored = _stored(store, DAILY_CENSUS)
+    if stored is None:
+        stored = warehouse.fact_daily_census(new_stays).limit(0)
+    dated = stored.withColumn("date", date_of_key(F.col("date_key")))
+    # A census cannot outgrow the readable calendar.
+    before = F.broadcast(stored.selectExpr("date_key", "occupied_beds AS previous_beds"))
+    action = F.expr("if(previous_beds IS NULL, 'inserted', if(previous_beds = occupied_beds, 'kept', 'replaced'))")
+    census = warehouse.census_fact(occupancy.extend_census(dated, new_stays)).join(before, "date_key", "left")
+    return _stamped(census, action, load_id)
 
 
 def merge_daily_census(store: TableStore, admissions: DataFrame, load_id: str) -> None:
@@ -174,20 +230,11 @@ def merge_daily_census(store: TableStore, admissions: DataFrame, load_id: str) -
 
     Each day also shows its ``previous_beds``, from before this load.
     """
-    name = DAILY_CENSUS
 
     def restate(new_stays: DataFrame) -> None:
-        stored = _stored(store, name)
-        if stored is None:
-            stored = warehouse.fact_daily_census(new_stays).limit(0)
-        dated = stored.withColumn("date", date_of_key(F.col("date_key")))
-        # A census cannot outgrow the readable calendar.
-        before = F.broadcast(stored.selectExpr("date_key", "occupied_beds AS previous_beds"))
-        action = F.expr("if(previous_beds IS NULL, 'inserted', if(previous_beds = occupied_beds, 'kept', 'replaced'))")
-        census = warehouse.census_fact(occupancy.extend_census(dated, new_stays)).join(before, "date_key", "left")
-        store.save(name, _stamped(census, action, load_id), load_id)
+        store.save(DAILY_CENSUS, _restated_census(store, new_stays, load_id), load_id)
 
-    _merge_stays(store, name, admissions, load_id, restate)
+    _merge_stays(store, DAILY_CENSUS, admissions, load_id, restate)
 
 
 def merge_bed_board(store: TableStore, admissions: DataFrame, load_id: str) -> None:
@@ -201,22 +248,80 @@ def merge_bed_board(store: TableStore, admissions: DataFrame, load_id: str) -> N
     def update_board(new_stays: DataFrame) -> None:
         flow = occupancy.census_flow(occupancy.with_ward_label(new_stays), by_ward).withColumn("new", F.lit(1))
         if store.exists(name):
-            touched = store.matching(name, flow.select("ward").distinct(), by_ward)
+            touched = store.matching(name, flow.select("ward").distinct())
             known = touched.select("ward", "date", *board_names.values(), F.lit(0))
             flow = flow.union(known).groupBy("ward", "date").sum().toDF(*flow.columns)
         board = occupancy.with_occupied_beds(flow, by_ward).withColumn("new", running_total(F.col("new"), by_ward))
         restated = board.where("new > 0").drop("new").withColumnsRenamed(board_names)
-        store.upsert(name, restated, ["ward", "date"], load_id)
+        store.upsert(name, restated, ["ward", "date"], load_id, lookup=by_ward)
 
     _merge_stays(store, name, admissions, load_id, update_board)
 
 
+def _new_dates(store: TableStore, appointment_facts: DataFrame, census: DataFrame) -> DataFrame:
+    """The days that ``DATES`` lacks. The census spans the days of all stays."""
+    keys = appointment_facts.selectExpr("explode(array(appointment_date_key, scheduled_date_key)) AS date_key")
+    keys = keys.union(census.select("date_key")).dropna().distinct()
+    if store.exists(DATES):
+        keys = keys.join(store.load(DATES), "date_key", "left_anti")
+    return warehouse.describe_days(keys.select(date_of_key(F.col("date_key")).alias("date")))
+
+
 def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: DataFrame, load_id: str) -> None:
-    """Merge one load of both exports into the appointment facts, both growing dimensions and the census."""
-    merges = {
-        APPOINTMENT_FACTS: partial(merge_appointment_facts, store, appointments, load_id),
-        PATIENTS: partial(merge_patients, store, appointments, admissions, load_id),
-        DEPARTMENTS: partial(merge_departments, store, appointments, load_id),
-        DAILY_CENSUS: partial(merge_daily_census, store, admissions, load_id),
-    }
-    run_together(store.spark, merges)
+    """Merge one load of both exports into all seven tables of ``MERGED_STAR``.
+
+    The three dimensions are committed before any fact, so no reader meets a key that is not saved yet.
+    """
+    records = f"{DAILY_CENSUS}_records"
+    if not _is_due(store, records, MERGED_STAR.values(), load_id):
+        return
+
+    def changed_appointments() -> DataFrame:
+        clean = materialize(cleaning.clean_appointments(appointments).select(*warehouse.SOURCE_COLUMNS["appointments"]))
+        _add_departments(store, clean, load_id)
+        facts = warehouse.fact_appointments(clean, store.load(DEPARTMENTS), ROW_ORDER)
+        return materialize(_changes(store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS))
+
+    def new_stays_and_census() -> tuple[DataFrame, DataFrame]:
+        stays = _new_stays(store, records, admissions)
+        return stays, materialize(_restated_census(store, stays, load_id))
+
+    def side_by_side(*actions: Callable) -> Iterable:
+        return run_together(store.spark, dict(enumerate(actions))).values()
+
+    with scratch_scope(store.spark):
+        patients = partial(merge_patients, store, appointments, admissions, load_id)
+        facts, (stays, census), _ = side_by_side(changed_appointments, new_stays_and_census, patients)
+        store.append(DATES, _new_dates(store, facts, census), load_id)
+        side_by_side(
+            partial(_commit_changes, store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS, load_id),
+            partial(store.append, ADMISSION_FACTS, warehouse.fact_admissions(stays), load_id),
+            partial(store.append, DISCHARGE_FACTS, warehouse.fact_discharges(stays), load_id),
+            partial(store.save, DAILY_CENSUS, census, load_id),
+        )
+        _remember_stays(store, records, stays, load_id)
+
+
+def merged_star(store: TableStore) -> warehouse.Star:
+    """The tables of :func:`merge_warehouse` under the names, and with the columns, of a full build."""
+    return {name: store.load(stored).drop(*_BOOKKEEPING) for name, stored in MERGED_STAR.items()}
+
+
+def warehouse_changes(store: TableStore, load_id: str) -> DataFrame:
+    """Per table of the star: its rows before and after a load, and how many were added and removed.
+
+    A changed row counts as both. Only the rows that the load wrote or displaced are compared.
+    """
+
+    def counts(name: str) -> DataFrame:
+        after, written, displaced = (df.drop(*_BOOKKEEPING) for df in store.change(name, load_id))
+        signed = written.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
+        balance = signed.groupBy(*written.columns).agg(F.sum("sign").alias("gain")).select("gain")
+        return union_all([balance, after.selectExpr("count(*) AS rows")]).selectExpr(
+            "max(rows) - coalesce(sum(gain), 0) AS rows_before",
+            "sum(greatest(gain, 0)) AS rows_added",
+            "sum(greatest(-gain, 0)) AS rows_removed",
+            "max(rows) AS rows_after",
+        )
+
+    return stack({name: counts(stored) for name, stored in MERGED_STAR.items()}, "table_name")

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 
 from wardlight.analytics.provenance import new_run_id
 from wardlight.analytics.warehouse import STAR_TABLES
-from wardlight.jobs import ingest, reports, star
+from wardlight.jobs import ingest, publish, reports, star
 from wardlight.operators.frames import row_counts, stack
+from wardlight.operators.timeseries import DEFAULT_FORECAST, ForecastSettings
 from wardlight.session import run_together
 from wardlight.sources.deliveries import Deliveries
 from wardlight.sources.filesystem import Location
@@ -31,8 +32,8 @@ REPORT_STAGES = ("quality_report", "no_show_report", "warehouse_report", "los_oc
 PHASES = (("extract",), ("clean",), ("star",), REPORT_STAGES, ("manifest",))
 STAGES = tuple(stage for phase in PHASES for stage in phase)
 
-# Stages that no run includes, but that can be run alone once the star is saved.
-OPTIONAL_STAGES = ("kpi_report",)
+# Stages that need only the star, and that run beside the reports if asked for.
+OPTIONAL_STAGES = ("kpi_report", "publish")
 
 # The outputs whose sizes sum up a run.
 MAIN_OUTPUTS = {
@@ -50,12 +51,16 @@ class Refresh:
     Attributes:
         deliveries: Gives the files of both exports. It is called only if the extract stage runs.
         report_format: File format of the report tables; all others are Parquet.
+        forecast: Settings of the bed forecast and its backtest.
+        extra_stages: Those of ``OPTIONAL_STAGES`` that this run includes.
     """
 
     store: TableStore
     deliveries: Callable[[], Sequence[Deliveries]]
     run_id: str
     report_format: str = "parquet"
+    forecast: ForecastSettings = DEFAULT_FORECAST
+    extra_stages: Sequence[str] = ()
 
     @classmethod
     def open(
@@ -64,17 +69,19 @@ class Refresh:
         deliveries: Callable[[], Sequence[Deliveries]],
         resume: bool = True,
         report_format: str = "parquet",
+        forecast: ForecastSettings = DEFAULT_FORECAST,
+        extra_stages: Sequence[str] = (),
     ) -> Refresh:
         """The store's latest run if it is unfinished and ``resume`` is set; otherwise a new run."""
         index = f"{store.root}/_runs/index"
         earlier = Location(store.spark, index).names()
         if resume and earlier:
-            latest = cls(store, deliveries, earlier[-1].partition("-")[2], report_format)
+            latest = cls(store, deliveries, earlier[-1].partition("-")[2], report_format, forecast, extra_stages)
             if not latest.is_finished(STAGES[-1]):
                 return latest
         run_id = new_run_id()
         Location(store.spark, f"{index}/{len(earlier) + 1:08d}-{run_id}").publish_text("")
-        return cls(store, deliveries, run_id, report_format)
+        return cls(store, deliveries, run_id, report_format, forecast, extra_stages)
 
     def is_finished(self, stage: str) -> bool:
         return self._note(stage).exists()
@@ -85,7 +92,8 @@ class Refresh:
         A failure lets the other stages of its phase finish and stops all later phases.
         """
         for phase in PHASES:
-            pending = {stage: partial(self._run_and_note, stage) for stage in phase if not self.is_finished(stage)}
+            stages = (*phase, *self.extra_stages) if phase == REPORT_STAGES else phase
+            pending = {stage: partial(self._run_and_note, stage) for stage in stages if not self.is_finished(stage)}
             run_together(self.store.spark, pending)
         return self.output_sizes()
 
@@ -105,7 +113,7 @@ class Refresh:
     def _run_and_note(self, stage: str) -> None:
         log.info("%s: starting %s", self.run_id, stage)
         with scratch_scope(self.store.spark):
-            run_stage(self.store, stage, self.deliveries, self.run_id, self.report_format)
+            run_stage(self.store, stage, self.deliveries, self.run_id, self.report_format, self.forecast)
         self._note(stage).publish_text("")
 
 
@@ -115,6 +123,7 @@ def run_stage(
     deliveries: Callable[[], Sequence[Deliveries]] | None = None,
     run_id: str | None = None,
     report_format: str = "parquet",
+    forecast: ForecastSettings = DEFAULT_FORECAST,
 ) -> None:
     """Run one stage on whatever its predecessors last saved. Only ``extract`` needs ``deliveries``."""
     published = store.writing(report_format)
@@ -134,7 +143,9 @@ def run_stage(
         case "kpi_report":
             reports.kpi_report(published, star.load_star(store))
         case "los_occupancy_report":
-            reports.los_occupancy_report(published, store.load("clean_admissions"))
+            reports.los_occupancy_report(published, store.load("clean_admissions"), forecast)
+        case "publish":
+            publish.publish_csv(store)
         case "manifest":
             reports.report_manifest(published, run_id or new_run_id())
         case _:

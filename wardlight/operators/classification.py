@@ -153,10 +153,10 @@ def approximate_auc(df: DataFrame, score: str, label: str, keys: Sequence[str],
     return accepted.unionByName(roc_auc(join_nulls_equal(df, doubtful, keys, "left_semi"), score, label, keys))
 
 
-def calibration(df: DataFrame, probability: str, label: str, bins: int = 10) -> DataFrame:
+def calibration(df: DataFrame, probability: str, label: str, bins: int = 10, keys: Sequence[str] = ()) -> DataFrame:
     """Mean predicted probability beside the observed rate, in each of ``bins`` equal ranges that has rows."""
     place = F.expr(f"least(floor(`{probability}` * {bins}) + 1, {bins})").alias("bin")
-    return df.groupBy(place).agg(
+    return df.groupBy(*keys, place).agg(
         F.count("*").alias("row_count"),
         F.avg(probability).alias("mean_probability"),
         F.avg(label).alias("observed_rate"),

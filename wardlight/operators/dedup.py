@@ -27,6 +27,14 @@ def first_of_equal_rows(df: DataFrame, columns: Sequence[str], order: str, carry
     return df.groupBy(*columns).agg(*firsts).select(order, *carry, *columns)
 
 
+def digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """32 bytes, never null, that are equal for two rows just if their ``columns`` are."""
+    # Adding 0 turns -0.0 into 0.0.
+    values = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in df[list(columns)].dtypes]
+    exact_times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), exact_times), 256))
+
+
 def first_record_changes(
     stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], recall: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.analytics import cleaning
 from wardlight.exports import ADMISSIONS, APPOINTMENTS, ROW_ORDER, Export
 from wardlight.jobs import ingest
-from wardlight.jobs.refresh import Refresh
+from wardlight.jobs.refresh import Refresh, run_stage
 from wardlight.operators.frames import stack
 from wardlight.plans import inputs
 
@@ -67,3 +67,11 @@ def clean_layer_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run or resume the whole chain from deliveries to reports, and count the rows of its main outputs."""
     return Refresh.open(inputs.output_store(spark), partial(inputs.all_deliveries, spark, data_dir)).run()
+
+
+def publish_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from deliveries to the clean tables and the star as CSV files, and profile every column as it reads back."""
+    store = inputs.output_store(spark)
+    for stage in ("extract", "clean", "star", "publish"):
+        run_stage(store, stage, partial(inputs.all_deliveries, spark, data_dir))
+    return store.load("published_columns")

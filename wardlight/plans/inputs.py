@@ -7,11 +7,13 @@ stages have saved. On a store, queries start from the saved tables and skip the
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.analytics import cleaning
 from wardlight.exports import ADMISSIONS, APPOINTMENTS, EXPORTS, Export
+from wardlight.operators.frames import union_all
 from wardlight.sources.deliveries import Deliveries
 from wardlight.sources.scratch import fresh_path
 from wardlight.sources.store import TableStore
@@ -25,13 +27,23 @@ OUTPUT_SETTING = "spark.wardlight.outputDir"
 def output_store(spark: SparkSession) -> TableStore:
     """The store under ``spark.wardlight.outputDir``, or without that setting a new one in the shared folder.
 
-    With the setting, jobs replace their earlier tables there, and merges and streams carry on from them.
+    With the setting, jobs replace their earlier tables there, and streams carry on from them.
     """
     root = spark.conf.get(OUTPUT_SETTING, None) or fresh_path(spark, "output")
     log.info("Saving tables under %s", root)
     return TableStore(spark, root)
 
 
+def output_store_for(tables: Sequence[DataFrame], label: str) -> TableStore:
+    """A store within :func:`output_store` that is the same only for the same label and the same, unchanged files."""
+    spark = tables[0].sparkSession
+    if spark.conf.get(OUTPUT_SETTING, None):
+        stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
+        files = union_all(table.selectExpr(stamp) for table in tables).distinct()
+        label += "-" + files.selectExpr("hex(coalesce(bit_xor(file), 0))").first()[0]
+    return output_store(spark).within(label)
+
+
 def raw(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """One export as delivered."""
     store, name = TableStore(spark, data_dir), f"raw_{dataset}"

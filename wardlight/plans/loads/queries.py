@@ -1,6 +1,6 @@
 """The input tables replayed as two loads: what arrived before a cut-over, and the rest.
 
-Each query returns the stored table, with what the second load did to each row as ``action``.
+A query of one table returns it as stored, with what the second load did to each row as ``action``.
 """
 
 from __future__ import annotations
@@ -14,17 +14,26 @@ from pyspark.sql import functions as F
 from wardlight.analytics.warehouse import PATIENT_COLUMNS
 from wardlight.jobs import loads
 from wardlight.plans import inputs
+from wardlight.sources.store import TableStore
 from wardlight.sources.tables import read_table
 
 CUT_OVER = datetime(2024, 7, 1, tzinfo=UTC)
 
+_FIRST_LOAD, _SECOND_LOAD = "before-cut-over", "after-cut-over"
 
-def _replay(spark: SparkSession, data_dir: str, merge: Callable[..., None], target: str, *tables: str) -> DataFrame:
-    store = inputs.output_store(spark)
+
+def _replayed(spark: SparkSession, data_dir: str, merge: Callable[..., None], *names: str) -> TableStore:
+    """The store after both loads. It belongs to this merge and these input files, so other data starts afresh."""
+    tables = [read_table(spark, data_dir, name) for name in names]
+    store = inputs.output_store_for(tables, merge.__name__)
     early = F.col("received_at") < CUT_OVER
-    for load_id, arrived in (("before-cut-over", early), ("after-cut-over", ~early)):
-        merge(store, *[read_table(spark, data_dir, name).where(arrived) for name in tables], load_id)
-    return loads.with_actions(store.load(target), "after-cut-over")
+    for load_id, arrived in ((_FIRST_LOAD, early), (_SECOND_LOAD, ~early)):
+        merge(store, *[table.where(arrived) for table in tables], load_id)
+    return store
+
+
+def _replay(spark: SparkSession, data_dir: str, merge: Callable[..., None], target: str, *tables: str) -> DataFrame:
+    return loads.with_actions(_replayed(spark, data_dir, merge, *tables).load(target), _SECOND_LOAD)
 
 
 def merge_fact_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +55,9 @@ def extend_dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily census after a second load, beside what each day showed before it."""
     return _replay(spark, data_dir, loads.merge_daily_census, loads.DAILY_CENSUS, "admissions")
+
+
+def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all seven star tables up to date with a second load, and count the rows that it added and removed."""
+    store = _replayed(spark, data_dir, loads.merge_warehouse, "appointments", "admissions")
+    return loads.warehouse_changes(store, _SECOND_LOAD)

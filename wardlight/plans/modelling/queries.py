@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlight.analytics import attendance
 from wardlight.exports import APPOINTMENTS, ROW_ORDER
 from wardlight.jobs import reports
-from wardlight.models import features, no_show, wait_models
+from wardlight.models import drift, features, no_show, wait_models
 from wardlight.models.features import CATEGORIES, FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoder, model_rows
 from wardlight.models.no_show import NoShowModel
 from wardlight.operators import classification, sampling
@@ -90,7 +90,9 @@ def score_open_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each department's open appointments will probably be kept on each day."""
-    return attendance.expected_attendance(_scored_open_appointments(spark, data_dir, "appointmentday"))
+    scored = _scored_open_appointments(spark, data_dir, "appointmentday", "no_show")
+    # An outcome such as "cancelled" gives no label either, but its appointment is not open.
+    return attendance.expected_attendance(scored.where("no_show IS NULL"))
 
 
 def no_show_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +108,8 @@ def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbourhood_wait_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each further day of waiting raises the odds of a no-show, per neighbourhood."""
     return wait_models.neighbourhood_wait_models(inputs.appointments(spark, data_dir))
+
+
+def no_show_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly AUC and calibration of each year's model, fitted on earlier years only, to tell when to retrain."""
+    return drift.monthly_drift(inputs.appointments(spark, data_dir))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.analytics import occupancy
+from wardlight.analytics import capacity, occupancy
 from wardlight.analytics.occupancy import BY_WARD
 from wardlight.exports import ADMISSION_TYPE
 from wardlight.jobs import reports
 from wardlight.operators import timeseries
 from wardlight.plans import inputs
 from wardlight.sources.scratch import materialize
+from wardlight.sources.tables import read_table
 
 CANDIDATE_WINDOWS = (3, 7, 14, 28)
+PLANNING_DAY = date(2024, 12, 31)
 
 
 def daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +70,19 @@ def ward_occupancy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_window_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which moving-average window would have forecast each ward best, over every possible origin."""
     return timeseries.compare_windows(_ward_series(spark, data_dir), "occupied_beds", BY_WARD, CANDIDATE_WINDOWS)
+
+
+def ward_occupancy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied over staffed beds per ward and day, and the days over capacity so far."""
+    return capacity.occupancy_rates(_ward_series(spark, data_dir), read_table(spark, data_dir, "ward_beds"))
+
+
+def bed_shortage_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    planning_day: date = PLANNING_DAY,
+    settings: timeseries.ForecastSettings = timeseries.DEFAULT_FORECAST,
+) -> DataFrame:
+    """The beds that each ward should staff on the days after a planning day, and the risk that its plan falls short."""
+    roster = read_table(spark, data_dir, "ward_beds")
+    return capacity.shortage_outlook(_ward_series(spark, data_dir), roster, planning_day, settings)

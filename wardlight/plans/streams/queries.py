@@ -4,22 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.exports import ADMISSIONS, APPOINTMENTS
 from wardlight.models.no_show import NoShowModel
+from wardlight.operators.frames import stack
 from wardlight.plans import inputs
+from wardlight.sources.deliveries import UNKNOWN_CELLS
+from wardlight.sources.store import TableStore
 from wardlight.sources.tables import DELIVERY_TABLES, stream_table
 from wardlight.streaming import files, monitor, records
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append arriving CSV files to the raw snapshots exactly once; returns the ledger of files."""
-    store = inputs.output_store(spark)
+def _ingest_both(store: TableStore, data_dir: str, **options: bool) -> TableStore:
     streams = [
-        files.start_file_ingest(stream_table(spark, data_dir, name), export, store)
+        files.start_file_ingest(stream_table(store.spark, data_dir, name), export, store, **options)
         for export, name in DELIVERY_TABLES.items()
     ]
     for stream in streams:
         stream.awaitTermination()
-    return files.ledger(store)
+    return store
+
+
+def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append arriving CSV files to the raw snapshots exactly once; returns the ledger of files."""
+    return files.ledger(_ingest_both(inputs.output_store(spark), data_dir))
+
+
+def stream_evolving_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both clean tables kept current from arriving CSV files, with the cells of unknown columns carried along."""
+    store = _ingest_both(inputs.output_store(spark).within("evolving"), data_dir, keep_unknown=True, keep_clean=True)
+    records = {
+        export.name: files.clean_deliveries(store, export).withColumnRenamed(patient, "patient_key")
+        for export, patient in ((APPOINTMENTS, "patientid"), (ADMISSIONS, "mrd_no"))
+    }
+    return stack(records, "dataset").select("dataset", "file_id", "line_no", "patient_key", UNKNOWN_CELLS)
 
 
 def stream_clean_appointments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,8 @@ def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star, save all five indicators and the scorecard from it, and count their rows."""
     store = inputs.output_store(spark)
     return row_counts(reports.kpi_report(store, star.build_star(store, **_star_sources(spark, data_dir))), "table_name")
+
+
+def patient_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of each outpatient's gender, location, social programme and conditions."""
+    return warehouse.patient_history(inputs.appointments(spark, data_dir))

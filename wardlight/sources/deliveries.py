@@ -18,18 +18,17 @@ from wardlight.functions.csv_text import is_well_formed, normalised_name, split_
 from wardlight.operators.dedup import first_per_key
 from wardlight.operators.frames import with_computed_once
 from wardlight.operators.joins import join_dimension
-from wardlight.sources.folders import CSV_NAMES, read_lines
+from wardlight.sources.folders import read_lines, unread_deliveries
 from wardlight.sources.scratch import materialize
 
-# The lines of a larger file are shuffled before parsing, so that it cannot hold up one task.
-LARGE_FILE_BYTES = 8 * 1024 * 1024
-_LINES_PER_SLICE = 4096
-
 # row_ord is the file id followed by the line number in this many decimal digits.
 _LINE_DIGITS = 12
 
 MAX_COLUMNS = 1000
 
+UNKNOWN_CELLS = "unknown_cells"
+"""A record's filled cells that have no column: ``name=value``, in the order of the names, one per line."""
+
 REJECT_COLUMNS = ("file_id", "line_no", "reason", "line")
 
 
@@ -41,60 +40,65 @@ class Deliveries:
         files: One row per file: ``file_id``, ``path`` and the ``header`` line, if it has one.
         records: One row per non-empty line after a header: ``file_id``, ``line_no``, ``line``
             and the ``layout`` of its file.
+        carries_unknown: Whether the records have ``unknown_cells``.
+        skipped: For a folder, the ``path`` of each file that was not read and the ``reason``.
     """
 
     export: Export
     files: DataFrame
     records: DataFrame
+    carries_unknown: bool = False
+    skipped: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, table: DataFrame, export: Export, large_file_bytes: int = LARGE_FILE_BYTES) -> Deliveries:
-        """Deliveries kept one per row, as ``file_id``, ``path`` and the whole ``content``."""
-        lines = split_lines(F.col("content"))
+    def from_table(cls, table: DataFrame, export: Export, keep_unknown: bool = False) -> Deliveries:
+        """Deliveries kept one per row, as ``file_id``, ``path`` and the whole ``content``.
 
-        def records_of(files: DataFrame) -> DataFrame:
-            split = with_computed_once(files, lines=lines).withColumn("header", _first_filled(F.col("lines")))
-            return (
-                _with_layout(split, export)
-                .withColumn("header_line_no", F.expr("array_position(lines, header)"))
-                .selectExpr("file_id", "layout", "header_line_no", "posexplode(lines) AS (index, line)")
-                .where("index >= header_line_no AND line != ''")
-                .selectExpr("file_id", "index + 1L AS line_no", "line", "layout")
-            )
+        Each file is parsed where it is scanned, without a shuffle.
 
-        is_large = F.octet_length("content") > large_file_bytes
-        spread = records_of(table.where(is_large)).repartition("file_id", F.expr(f"line_no div {_LINES_PER_SLICE}"))
-        headers = table.select("file_id", "path", _first_filled(lines).alias("header"))
-        return cls(export, headers, records_of(table.where(~is_large)).unionByName(spread))
+        Args:
+            keep_unknown: Carry the fields that feed no standard column in ``unknown_cells``.
+        """
+        lines = split_lines(F.col("content"))
+        split = with_computed_once(table, lines=lines).withColumn("header", _first_filled(F.col("lines")))
+        records = (
+            _with_layout(split, export, keep_unknown)
+            .withColumn("header_line_no", F.expr("array_position(lines, header)"))
+            .selectExpr("file_id", "layout", "header_line_no", "posexplode(lines) AS (index, line)")
+            .where("index >= header_line_no AND line != ''")
+            .selectExpr("file_id", "index + 1L AS line_no", "line", "layout")
+        )
+        return cls(export, table.select("file_id", "path", _first_filled(lines).alias("header")), records, keep_unknown)
 
     @classmethod
-    def from_files(
-        cls, spark: SparkSession, path: str, export: Export, pattern: str = CSV_NAMES, keep_unknown: bool = False
-    ) -> Deliveries:
-        """One real file, or all those under a folder, of any size. They are numbered from 1 in path order.
+    def from_files(cls, spark: SparkSession, path: str, export: Export, keep_unknown: bool = False) -> Deliveries:
+        """One real CSV file, or all those under a folder, of any size. They are numbered from 1 in path order.
 
         Args:
-            keep_unknown: Also keep the fields that feed no standard column. They then count
-                when records are compared and when missing cells are.
+            keep_unknown: Also keep the fields that feed no standard column, as columns of their own.
+                They then count when records are compared and when missing cells are. What a table has
+                no room for, such as the names of a garbled header, is carried in ``unknown_cells``.
         """
-        files, lines = read_lines(spark, path, pattern)
+        empty, skipped = unread_deliveries(spark, path)
+        files, lines = read_lines(spark, path, empty)
         filled = lines.where("line != ''")
         first_lines = first_per_key(filled, ["file_id"], ["line_no"])
         headers = materialize(first_lines.selectExpr("file_id", "line_no AS header_line_no", "line AS header"))
-        if keep_unknown:
-            export = _with_unknown_columns(export, headers)
-        layouts = _with_layout(headers, export).select("file_id", "header_line_no", "layout")
+        export, overflows = _with_unknown_columns(export, headers) if keep_unknown else (export, False)
+        layouts = _with_layout(headers, export, overflows).select("file_id", "header_line_no", "layout")
         records = join_dimension(filled, layouts, "file_id").where("line_no > header_line_no").drop("header_line_no")
-        return cls(export, files.join(headers.drop("header_line_no"), "file_id", "left"), records)
+        return cls(export, files.join(headers.drop("header_line_no"), "file_id", "left"), records, overflows, skipped)
 
     @property
     def raw_columns(self) -> tuple[str, ...]:
-        """The columns of the raw table: lineage, then the standard columns."""
-        return (ROW_ORDER, "file_id", "line_no", *([HAS_IDS] if self.export.ids else []), *self.export.columns)
+        """The columns of the raw table: lineage, then the standard columns, then any unknown cells."""
+        lineage = (ROW_ORDER, "file_id", "line_no", *([HAS_IDS] if self.export.ids else []))
+        return (*lineage, *self.export.columns, *([UNKNOWN_CELLS] if self.carries_unknown else []))
 
     def parsed(self) -> DataFrame:
         """Every record: its cells if it can be read, or else the ``reason`` why not and the ``line`` itself."""
-        return with_computed_once(self.records, fields=_fields_of("line")).select(*_record_columns(self.export))
+        columns = (*_record_columns(self.export), *([_unknown_cells()] if self.carries_unknown else []))
+        return with_computed_once(self.records, fields=_fields_of("line")).select(*columns)
 
     def accepted(self) -> DataFrame:
         """The raw table: the standard columns as text, with missing cells null, plus lineage."""
@@ -130,11 +134,24 @@ def _first_filled(lines: Column) -> Column:
     return F.get(F.array_remove(lines, ""), 0)
 
 
-def _with_layout(files: DataFrame, export: Export) -> DataFrame:
+def _with_layout(files: DataFrame, export: Export, list_unknown: bool = False) -> DataFrame:
     """Parse each ``header`` into ``raw_names``, normalised ``names`` and the file's ``layout``."""
     names, layout = _names_and_layout(export)
     named_fields = with_computed_once(files, raw_names=_fields_of("header")).withColumn("names", names)
-    return with_computed_once(named_fields, layout=layout)
+    laid_out = with_computed_once(named_fields, layout=layout)
+    if not list_unknown:
+        return laid_out
+    fields = "transform(names, (name, index) -> named_struct('name', name, 'index', index))"
+    unknown = F.expr(f"sort_array(filter({fields}, field -> NOT exists(layout.positions, fed -> fed <=> field.index)))")
+    return with_computed_once(laid_out, layout=F.col("layout").withField("unknown", unknown))
+
+
+def _unknown_cells() -> Column:
+    cells = F.transform(
+        "layout.unknown",
+        lambda field: F.concat(field["name"], F.lit("="), null_if_missing(F.get("fields", field["index"]))),
+    )
+    return F.nullif(F.array_join(cells, "\n"), F.lit("")).alias(UNKNOWN_CELLS)
 
 
 @cache
@@ -184,13 +201,15 @@ def _record_columns(export: Export) -> tuple[Column, ...]:
     )
 
 
-def _with_unknown_columns(export: Export, headers: DataFrame) -> Export:
-    """``export`` with one more column for each other name that a usable header has."""
+def _with_unknown_columns(export: Export, headers: DataFrame) -> tuple[Export, bool]:
+    """``export`` with a column for each of the commonest other names in usable headers, and whether names are left."""
     known = ["", *(name for column in export.columns for name in export.names_of(column))]
-    names = _with_layout(headers, export).where("layout.fault IS NULL").selectExpr("explode(names) AS name")
-    unknown = sorted(row.name for row in names.where(~F.col("name").isin(known)).distinct().head(MAX_COLUMNS + 1))
-    if len(unknown) > MAX_COLUMNS:
-        raise ValueError(f"The {export.name} files have over {MAX_COLUMNS} unknown columns; do some lack a header?")
-    taken = (*LINEAGE_COLUMNS, *REJECT_COLUMNS)
+    usable = _with_layout(headers, export).where("layout.fault IS NULL")
+    names = usable.selectExpr("layout.width", "explode(names) AS name").where(~F.col("name").isin(known))
+    files = names.groupBy("name").agg(F.expr(f"count_if(width <= {MAX_COLUMNS}) AS files"))
+    commonest = files.orderBy(F.desc("files"), "name").head(MAX_COLUMNS + 1)
+    unknown = sorted(row.name for row in commonest[:MAX_COLUMNS] if row.files)
+    taken = (*LINEAGE_COLUMNS, *REJECT_COLUMNS, UNKNOWN_CELLS)
     added = {f"delivered_{name}" if name in taken else name: (name,) for name in unknown}
-    return replace(export, columns=(*export.columns, *added), aliases={**export.aliases, **added})
+    widened = replace(export, columns=(*export.columns, *added), aliases={**export.aliases, **added})
+    return widened, len(commonest) > len(unknown)

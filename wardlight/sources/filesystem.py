@@ -6,12 +6,28 @@ credentials as the tables do. This is the only module that talks to the JVM dire
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_STATUS = re.compile(r"\{path=(.*); isDirectory=(true|false)(?:; length=(\d+))?.*?; modification_time=(-?\d+)", re.S)
+
+
+class Entry(NamedTuple):
+    path: str
+    is_folder: bool
+    size: int
+    modified_millis: int
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -31,17 +47,22 @@ class Location:
         """The absolute path with its scheme, as Spark's file sources report it."""
         return self._fs.makeQualified(self._path).toString().rstrip("/")
 
-    def modified_millis(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
+    def _joined(self, array) -> str:
+        """A JVM array as one text, because fetching each element would cost a round trip of its own."""
+        return self._class("scala.Predef").genericWrapArray(array).mkString("\0")
+
+    def entries(self) -> list[Entry]:
+        """The folder's entries from one listing, or the file itself."""
+        statuses = filter(None, self._joined(self._fs.listStatus(self._path)).split("\0"))
+        fields = (_STATUS.search(status).groups(0) for status in statuses)
+        return [Entry(path, is_folder == "true", int(size), int(millis)) for path, is_folder, size, millis in fields]
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries, hidden ones left out; none if it does not exist."""
         if not self.exists():
             return []
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        # Joined in the JVM, because fetching each entry would cost a round trip of its own.
-        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        names = (path.rpartition("/")[2] for path in self._joined(paths).split("\0"))
         return sorted(name for name in names if name and not name.startswith("."))
 
     def ensure_folder(self) -> None:

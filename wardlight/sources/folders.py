@@ -1,91 +1,133 @@
 """Folders of real files, as numbered lines or with one row per file.
 
-As in all Spark file sources, names that start with ``_`` or ``.`` are hidden. A file that is read
-as one cell may have up to 2 GB.
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``. Folders are
+therefore also walked, one listing each, and just those exceptions are kept, so that no file goes
+missing without a trace. A file that is read as one cell may have up to 2 GB.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+import codecs
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlight.operators.frames import union_all
 from wardlight.operators.joins import broadcast_if_small
 from wardlight.operators.ordering import with_position
-from wardlight.sources.filesystem import Location
+from wardlight.sources.filesystem import Entry, Location, escape_glob
 from wardlight.sources.scratch import materialize
 from wardlight.sources.tables import stream_options
 
-CSV_NAMES = "*.{csv,CSV}"
-
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _listed_paths(scan: DataFrame) -> DataFrame:
-    """The ``uri`` and readable ``path`` of each file that Spark listed for a scan, empty ones included."""
-    uris = [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
-    listing = pa.table({"uri": pa.array(uris, pa.string()), "path": pa.array(map(unquote, uris), pa.string())})
-    return scan.sparkSession.createDataFrame(listing)
+def _is_hidden(entry: Entry) -> bool:
+    """Whether Spark's file sources pass over a name."""
+    name = entry.path.rpartition("/")[2]
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
+
+
+def _walk(spark: SparkSession, roots: Iterable[str]) -> Iterator[tuple[Entry, bool]]:
+    """Every entry below the roots, and whether it or a folder on the way to it is hidden."""
+    pending = [(root, False) for root in roots]
+    while pending:
+        folder, inside_hidden = pending.pop()
+        for entry in Location(spark, folder).entries():
+            hidden = inside_hidden or _is_hidden(entry)
+            yield entry, hidden
+            if entry.is_folder:
+                pending.append((entry.path, hidden))
+
+
+def _as_empty_files(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
+    columns = {
+        "path": pa.array([entry.path for entry in entries], pa.string()),
+        "modified_at": pa.array([entry.modified_millis for entry in entries], pa.timestamp("ms", "UTC")),
+        "content": pa.array([b""] * len(entries), pa.binary()),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
 
+def unread_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The empty CSV files at or under ``path``, and the ``path`` of each skipped file with its ``reason``."""
+    empty, skipped = [], {}
+    for entry, hidden in _walk(spark, [path]):
+        if entry.is_folder:
+            continue
+        if hidden or not entry.path.lower().endswith(".csv"):
+            skipped[entry.path] = "hidden_name" if hidden else "not_csv"
+        elif not entry.size:
+            empty.append(entry)
+    reasons = {"path": pa.array(list(skipped), pa.string()), "reason": pa.array(skipped.values(), pa.string())}
+    return _as_empty_files(spark, empty), spark.createDataFrame(pa.table(reasons))
 
-def read_lines(spark: SparkSession, path: str, pattern: str) -> tuple[DataFrame, DataFrame]:
-    """The matching text files (``file_id``, ``path``) and their lines (``file_id``, ``line_no``, ``line``).
+
+def read_lines(spark: SparkSession, path: str, empty_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The CSV files (``file_id``, ``path``) with ``empty_files``, and their lines (``file_id``, ``line_no``, ``line``).
 
     Large files are read in blocks by many tasks, and lines are numbered from the sizes of the
     blocks without being sorted. The blocks are written out first, because a second scan could cut
     them differently once the cluster has grown or shrunk.
     """
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = with_position(_listed_paths(text), ["path"], "file_id")
     lines = materialize(
-        text.selectExpr(
+        spark.read.text(path, lineSep="\n", **_CSV_FILES).selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS counter",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+            "value",
         )
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("block")) - F.col("lines")
+    listed = spark.read.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **_CSV_FILES)
+    listed = listed.selectExpr("path", "length", "_metadata.file_path AS uri")
+    files = with_position(union_all([listed, empty_files.select("path")]), ["path"], "file_id")
+
+    of_file = Window.partitionBy("uri")
+    lines_before = F.sum("lines").over(of_file.orderBy("block")) - F.col("lines")
+    # With a line feed counted for every line, a file that ends without one is a byte over, less a byte order mark.
+    ends_open = (F.sum("bytes").over(of_file) - F.col("length")).isin(1, 1 - len(codecs.BOM_UTF8))
     shifts = materialize(
         lines.groupBy("uri", "block")
-        .agg(F.count("*").alias("lines"), F.min("counter").alias("first_counter"))
+        .agg(*map(F.expr, ["count(*) AS lines", "min(counter) AS first", "sum(octet_length(value) + 1L) AS bytes"]))
         .join(files, "uri")
-        .select("uri", "block", "file_id", (lines_before + 1 - F.col("first_counter")).alias("shift"))
+        .select(
+            "uri",
+            "block",
+            "file_id",
+            (lines_before + 1 - F.col("first")).alias("shift"),
+            F.when(ends_open, F.sum("lines").over(of_file)).alias("open_line_no"),
+        )
     )
-    numbered = lines.join(broadcast_if_small(shifts), ["uri", "block"])
-    return files.select("file_id", "path"), numbered.selectExpr("file_id", "counter + shift AS line_no", "line")
+    ends_in_crlf = r"endswith(value, '\r') AND NOT counter + shift <=> open_line_no"
+    numbered = lines.join(broadcast_if_small(shifts), ["uri", "block"]).selectExpr(
+        "file_id", "counter + shift AS line_no", f"if({ends_in_crlf}, left(value, length(value) - 1), value) AS line"
+    )
+    return files.select("file_id", "path"), numbered
 
 
 def read_archive(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     """``path`` below ``root``, ``modified_at`` and ``content`` of every file there, or of those in ``folders``.
 
-    Files are read by the executors, and only if the query needs their content.
+    Folders with hidden names are read like any other. Files with hidden names, such as ``_SUCCESS``,
+    are no reports. Files are read by the executors, and only if the query needs their content.
     """
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    scan = reader.load([root] if folders is None else list(folders))
-    files = scan.selectExpr("path", "modificationTime AS modified_at", "content").unionByName(_empty_files(scan))
+    starts = [root] if folders is None else list(folders)
+    hidden_folders, empty = [], []
+    for entry, _ in _walk(spark, starts):
+        if entry.is_folder and _is_hidden(entry):
+            hidden_folders.append(escape_glob(entry.path))
+        elif not (entry.is_folder or entry.size or _is_hidden(entry)):
+            empty.append(entry)
+    scan = spark.read.load(starts + hidden_folders, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    files = scan.selectExpr("path", "modificationTime AS modified_at", "content").union(_as_empty_files(spark, empty))
     return files.withColumn("path", F.substr("path", F.lit(len(Location(spark, root).qualified_name()) + 2)))
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """A scan gives no row for an empty file, so those are taken from the listing that Spark already holds."""
-    spark = scan.sparkSession
-    paths = [row.path for row in _listed_paths(scan).join(scan, "path", "left_anti").collect()]
-    columns = {
-        "path": pa.array(paths, pa.string()),
-        "modified_at": pa.array([Location(spark, path).modified_millis() for path in paths], pa.timestamp("ms", "UTC")),
-        "content": pa.array([b""] * len(paths), pa.binary()),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
-def stream_folder(
-    spark: SparkSession, folder: str, pattern: str = CSV_NAMES, files_per_batch: int | None = None
-) -> DataFrame:
-    """``path``, ``received_at`` and UTF-8 ``content`` of each non-empty file, as it lands under ``folder``."""
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, **stream_options(files_per_batch)}
+def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """``path``, ``received_at`` and UTF-8 ``content`` of each non-empty CSV file, as it lands under ``folder``."""
+    options = {**_CSV_FILES, **stream_options(files_per_batch)}
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(folder)
     return files.selectExpr("path", "modificationTime AS received_at", "string(content) AS content")

@@ -7,8 +7,8 @@ Each write goes to a new folder and then becomes visible through a small commit
 
 So a job that stops half-way leaves the previous table intact, a job may read the table it is
 replacing, and a load that is repeated can be recognised. Spark's ``overwrite`` mode gives none of
-these. Nothing is ever deleted; see :meth:`TableStore.superseded` for retention. Each table must
-have one writer at a time.
+these. The newest commit names all live folders, so a reader opens no other. Nothing is ever deleted;
+see :meth:`TableStore.superseded` for retention. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.operators.dedup import first_per_key
-from wardlight.operators.joins import join_nulls_equal
+from wardlight.operators.dedup import digest, first_per_key
 from wardlight.session import run_together
+from wardlight.sources.buckets import BUCKET_KEY, read_buckets, write_buckets
 from wardlight.sources.filesystem import Location
 from wardlight.sources.formats import read_files, write_files
 
@@ -45,13 +46,28 @@ def checked_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class _Commit:
-    """One finished write: the whole table, or rows added to it that replace those with equal ``keys``."""
+    """The state of a table after a write. It names all live ``folders``, that of the write last.
 
-    folder: str
+    A table with ``keys`` lies in ``buckets`` by a digest of its ``lookup`` columns. The first
+    ``compacted`` folders each came from merging many small ones.
+    """
+
+    folders: Sequence[str]
     file_format: str
     schema: dict
-    whole: bool
     keys: Sequence[str] = ()
+    lookup: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    buckets: int = 0
+    compacted: int = 0
+
+
+class Change(NamedTuple):
+    """What one load did: the table ``after`` it, the rows it has ``written``, and those that they ``displaced``."""
+
+    after: DataFrame
+    written: DataFrame
+    displaced: DataFrame
 
 
 @dataclass(frozen=True)
@@ -62,18 +78,22 @@ class TableStore:
         spark: The session that reads the tables.
         root: Folder that holds them.
         file_format: ``parquet`` or ``csv``, for new writes. Tables in either can be loaded.
-        max_upserts: After so many upserts, a table is written anew as a whole.
+        max_folders: When loads have left a table with more live folders, its newest are merged into one.
     """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
-    max_upserts: int = 200
+    max_folders: int = 200
 
     def writing(self, file_format: str) -> TableStore:
         """The same tables, with new writes in another format."""
         return replace(self, file_format=file_format)
 
+    def within(self, folder: str) -> TableStore:
+        """A store of its own in a folder of this one."""
+        return replace(self, root=f"{self.root}/{checked_name(folder)}")
+
     def exists(self, name: str) -> bool:
         return bool(self._commit_files(name))
 
@@ -87,8 +107,8 @@ class TableStore:
 
     def save(self, name: str, df: DataFrame, load_id: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table by ``df`` and return it as read from storage."""
-        folder = self._write(name, df, partition_by)
-        return self._publish(name, load_id, _Commit(folder, self.file_format, df.schema.jsonValue(), whole=True))
+        commit = _Commit([self._write(name, df, partition_by)], self.file_format, df.schema.jsonValue())
+        return self._read(self._publish(name, load_id, commit))
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Save independent tables side by side."""
@@ -105,19 +125,18 @@ class TableStore:
             load_id: If given, the rows are appended as by :meth:`append`. Otherwise the tables are replaced.
         """
         parent = self._write(next(iter(tables)), rows.withColumn(_DESTINATION, destination), [_DESTINATION])
-        saved = {}
+        saved, publish = {}, self._extend if load_id else self._publish
         for name, columns in tables.items():
             folder = f"{parent}/{_DESTINATION}={name}"
             Location(self.spark, f"{self.root}/{folder}").ensure_folder()
             schema = StructType([rows.schema[column] for column in columns]).jsonValue()
-            saved[name] = self._publish(name, load_id, _Commit(folder, self.file_format, schema, whole=not load_id))
+            saved[name] = self._written(publish(name, load_id, _Commit([folder], self.file_format, schema)))
         return saved
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Add rows to the table, unless that load is already in."""
         if not self.has_load(name, load_id):
-            commit = _Commit(self._write(name, rows), self.file_format, rows.schema.jsonValue(), whole=False)
-            self._publish(name, load_id, commit)
+            self._extend(name, load_id, _Commit([self._write(name, rows)], self.file_format, rows.schema.jsonValue()))
 
     def upsert(
         self,
@@ -125,47 +144,55 @@ class TableStore:
         rows: DataFrame,
         keys: Sequence[str],
         load_id: str,
-        before_commit: Callable[[DataFrame], None] | None = None,
+        lookup: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         """Insert rows or replace those with the same ``keys``, unless that load is already in.
 
-        ``rows`` must be unique on ``keys``, nulls being equal. Only they are written, so the cost
-        follows the size of the change rather than that of the table.
+        ``rows`` must be unique on ``keys``, nulls being equal. Only they are shuffled and written. The
+        table is Parquet, in as many buckets as the session had shuffle partitions at its first load.
 
         Args:
-            before_commit: Is given the written rows before they become visible.
+            lookup: The keys by which :meth:`matching` finds rows; all of them by default.
+            sort_by: Columns that order each file, so that a filter on them skips most of it.
         """
         if self.has_load(name, load_id):
             return
-        rows = rows.withColumn(_VERSION, F.lit(len(self._commit_files(name))))
-        commit = _Commit(self._write(name, rows), self.file_format, rows.schema.jsonValue(), whole=False, keys=keys)
-        if before_commit:
-            before_commit(self._read([commit]).drop(_VERSION))
-        self._publish(name, load_id, commit)
-        if len(self._current_commits(name)) > self.max_upserts:
-            self.save(name, self.load(name))
+        files, lookup = self._commit_files(name), lookup or keys
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self._commit(name, files[-1]).buckets if files else partitions
+        if not buckets:
+            raise ValueError(f"Table {name!r} was not saved by key, so it cannot take an upsert")
+        rows = rows.withColumns({BUCKET_KEY: digest(rows, lookup), _VERSION: F.lit(len(files))})
+        commit = _Commit([self._new_folder(name)], "parquet", rows.schema.jsonValue(), keys, lookup, sort_by, buckets)
+        write_buckets(rows, *self._absolute(commit), buckets, sort_by)
+        self._extend(name, load_id, commit)
 
     def load(self, name: str) -> DataFrame:
         """The table as of its latest commit."""
-        commits = self._current_commits(name)
-        if not commits:
-            raise FileNotFoundError(f"No table {name!r} has been saved under {self.root}")
-        base, *upserts = commits
-        if not commits[-1].keys or not upserts:
-            return self._read(commits).drop(_VERSION)
-        # The base is usually far larger than all later changes, and so is only filtered.
-        changes = _latest_versions(self._read(upserts), upserts)
-        unchanged = join_nulls_equal(self._read([base]).drop(_VERSION), changes, commits[-1].keys, "left_anti")
-        return unchanged.unionByName(changes)
-
-    def matching(self, name: str, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows of an upserted table that equal a row of ``wanted`` in some or all of the key ``columns``.
-
-        The files are narrowed before versions are compared. A small ``wanted`` is then broadcast by
-        the planner, and the table is scanned but never shuffled.
+        return self._read(self._latest(name))
+
+    def matching(self, name: str, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The rows of an upserted table that equal a row of ``wanted`` in the lookup keys.
+
+        Only ``wanted`` is shuffled, into the table's buckets, however large it is.
+
+        Args:
+            within: A condition that all versions of the wanted rows meet, to narrow the scan.
         """
-        commits = self._current_commits(name)
-        return _latest_versions(join_nulls_equal(self._read(commits), wanted, columns, "left_semi"), commits)
+        return self._matching(self._latest(name), wanted, within)
+
+    def change(self, name: str, load_id: str) -> Change:
+        """What a committed load did to a table, whatever has happened since."""
+        files = self._commit_files(name)
+        place = files.index(self._commit_files_by_load(name)[load_id])
+        commit = self._commit(name, files[place])
+        written = self._written(commit)
+        displaced = written.limit(0)
+        if place and (commit.keys or len(commit.folders) == 1):
+            before = self._commit(name, files[place - 1])
+            displaced = self._matching(before, written) if commit.keys else self._read(before)
+        return Change(self._read(commit), written, displaced)
 
     def names(self) -> list[str]:
         """The names of all saved tables."""
@@ -179,32 +206,76 @@ class TableStore:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table's current files."""
-        return self._folders(self._current_commits(name))
+        return self._paths(self._latest(name)) if self.exists(name) else []
 
     def superseded(self, name: str) -> list[str]:
         """The folders of the table's earlier versions, which a retention policy may expire."""
-        earlier = self._commit_files(name)[: -len(self._current_commits(name))]
-        return self._folders([self._commit(name, file) for file in earlier])
+        live = set(self.folders(name))
+        written = (self._paths(self._commit(name, file))[-1] for file in self._commit_files(name))
+        return [folder for folder in written if folder not in live]
+
+    def _new_folder(self, name: str) -> str:
+        return f"{checked_name(name)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().time_low:08x}"
 
     def _write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{checked_name(name)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().time_low:08x}"
+        folder = self._new_folder(name)
         write_files(df, f"{self.root}/{folder}", self.file_format, partition_by)
         return folder
 
-    def _publish(self, name: str, load_id: str, commit: _Commit) -> DataFrame:
+    def _publish(self, name: str, load_id: str, commit: _Commit) -> _Commit:
         """Make a write visible, unless an earlier attempt at its load was; returns the one that counts."""
         if load_id and (earlier := self._commit_files_by_load(name).get(checked_name(load_id))):
-            return self._read([self._commit(name, earlier)])
+            return self._commit(name, earlier)
         file = f"{len(self._commit_files(name)) + 1:08d}_{load_id}.json"
         Location(self.spark, f"{self._commit_folder(name)}/{file}").publish_text(json.dumps(asdict(commit)))
-        return self._read([commit])
-
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        latest = commits[-1]
-        return read_files(self.spark, self._folders(commits), latest.file_format, StructType.fromJson(latest.schema))
-
-    def _folders(self, commits: Sequence[_Commit]) -> list[str]:
-        return [f"{self.root}/{commit.folder}" for commit in commits]
+        return commit
+
+    def _extend(self, name: str, load_id: str, added: _Commit) -> _Commit:
+        """Publish a write beside the table's live folders."""
+        if self.exists(name):
+            latest = self._latest(name)
+            added = replace(added, folders=[*latest.folders, *added.folders], compacted=latest.compacted)
+        published = self._publish(name, load_id, added)
+        if published is added and len(added.folders) > self.max_folders:
+            self._compact(name, added)
+        return published
+
+    def _compact(self, name: str, commit: _Commit) -> None:
+        """Merge the folders added since the last time. Older ones join in only once they are half of all."""
+        start = commit.compacted if 2 * commit.compacted <= self.max_folders else 0
+        rows = self._newest(replace(commit, folders=commit.folders[start:]))
+        merged = replace(commit, folders=[*commit.folders[:start], self._new_folder(name)], compacted=start + 1)
+        if commit.keys:
+            write_buckets(rows, self._absolute(merged)[-1], commit.buckets, commit.sort_by)
+        else:
+            write_files(rows, self._paths(merged)[-1], commit.file_format)
+        self._publish(name, "", merged)
+
+    def _newest(self, commit: _Commit, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The stored rows; of a table with keys, the newest version of each row that ``narrow`` leaves."""
+        schema = StructType.fromJson(commit.schema)
+        if not commit.keys or (len(commit.folders) == 1 and not narrow):
+            return read_files(self.spark, self._paths(commit), commit.file_format, schema)
+        rows = read_buckets(self.spark, self._absolute(commit), schema, commit.buckets)
+        rows = narrow(rows) if narrow else rows
+        return first_per_key(rows, [BUCKET_KEY, *commit.keys], [F.desc(_VERSION)]) if commit.folders[1:] else rows
+
+    def _read(self, commit: _Commit, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        rows = self._newest(commit, narrow)
+        return rows.drop(BUCKET_KEY, _VERSION) if commit.keys else rows
+
+    def _written(self, commit: _Commit) -> DataFrame:
+        return self._read(replace(commit, folders=commit.folders[-1:]))
+
+    def _matching(self, commit: _Commit, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
+        keys = wanted.select(digest(wanted, commit.lookup).alias(BUCKET_KEY))
+        return self._read(commit, lambda rows: rows.where(within).join(keys, BUCKET_KEY, "left_semi"))
+
+    def _paths(self, commit: _Commit) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in commit.folders]
+
+    def _absolute(self, commit: _Commit) -> list[str]:
+        return replace(self, root=Location(self.spark, self.root).qualified_name())._paths(commit)
 
     def _commit_folder(self, name: str) -> str:
         return f"{self.root}/{checked_name(name)}/_commits"
@@ -219,18 +290,7 @@ class TableStore:
     def _commit(self, name: str, file: str) -> _Commit:
         return _Commit(**json.loads(Location(self.spark, f"{self._commit_folder(name)}/{file}").read_text()))
 
-    def _current_commits(self, name: str) -> list[_Commit]:
-        """The last commit of the whole table and those after it, oldest first."""
-        commits = []
-        for file in reversed(self._commit_files(name)):
-            commits.append(self._commit(name, file))
-            if commits[-1].whole:
-                break
-        return commits[::-1]
-
-
-def _latest_versions(rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
-    """The newest row of each key among rows of ``commits``. Those of a whole table have no version, and are oldest."""
-    if len(commits) > 1:
-        rows = first_per_key(rows, commits[-1].keys, [F.desc_nulls_last(_VERSION)])
-    return rows.drop(_VERSION)
+    def _latest(self, name: str) -> _Commit:
+        if not (files := self._commit_files(name)):
+            raise FileNotFoundError(f"No table {name!r} has been saved under {self.root}")
+        return self._commit(name, files[-1])

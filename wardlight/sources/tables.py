@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.exports import ADMISSIONS, APPOINTMENTS
+from wardlight.sources.filesystem import escape_glob
 
 
 def _record_schema(columns: list[str]) -> str:
@@ -22,6 +21,7 @@ SCHEMAS = {
     "appointment_files": _DELIVERY_SCHEMA,
     "admission_files": _DELIVERY_SCHEMA,
     "report_files": "path string, modified_at timestamp, content binary",
+    "ward_beds": "row_ord bigint, ward string, valid_from date, staffed_beds bigint",
 }
 
 DELIVERY_TABLES = {APPOINTMENTS: "appointment_files", ADMISSIONS: "admission_files"}
@@ -47,5 +47,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """An input table as a stream of the files that appear in it."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**stream_options(files_per_batch))
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
-    folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", data_dir)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

@@ -2,67 +2,114 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.exports import EXPORTS, Export
+from wardlight.jobs import loads
 from wardlight.jobs.ingest import save_snapshot
-from wardlight.operators.frames import stack
+from wardlight.operators.frames import stack, union_all
 from wardlight.operators.joins import broadcast_if_small
 from wardlight.operators.ordering import with_position
 from wardlight.sources.deliveries import Deliveries
+from wardlight.sources.folders import stream_folder, unread_deliveries
 from wardlight.sources.scratch import scratch_scope
 from wardlight.sources.store import TableStore
 from wardlight.streaming.batches import start_loads
 
 
-def append_deliveries(export: Export, store: TableStore, files: DataFrame, load_id: str) -> None:
-    """Add a load of files to ``raw_<dataset>``, ``rejected_<dataset>`` and, last, ``ledger_<dataset>``.
+@dataclass(frozen=True)
+class _Ingest:
+    export: Export
+    keep_unknown: bool = False
+    keep_clean: bool = False
+    folder: str | None = None
 
-    The ledger counts what was written, so a file that it lists is fully in the snapshot.
-    """
-    raw, rejected = save_snapshot(store, Deliveries.from_table(files, export), load_id)
-    entries = {"raw": raw.select("file_id"), "rejected": rejected.select("file_id"), "file": files.drop("content")}
-    ledger_rows = (
-        stack(entries, "layer")
-        .groupBy("file_id")
-        .agg(
-            F.max("path").alias("path"),
-            F.expr("count_if(layer != 'file') AS records"),
-            F.expr("count_if(layer = 'raw') AS loaded"),
-            F.expr("count_if(layer = 'rejected') AS rejected"),
+    @property
+    def ledger(self) -> str:
+        return f"ledger_{self.export.name}"
+
+    def append(self, store: TableStore, files: DataFrame, load_id: str, listing: DataFrame | None = None) -> None:
+        """Add a load of files to ``raw_<dataset>``, ``rejected_<dataset>`` and, last, ``ledger_<dataset>``.
+
+        The ledger counts what was written, so a file that it lists is fully in the other tables.
+        """
+        raw, rejected = save_snapshot(store, Deliveries.from_table(files, self.export, self.keep_unknown), load_id)
+        if self.keep_clean:
+            begun = store.exists(loads.delivered_table(self.export))
+            loads.merge_delivered(store, self.export, raw if begun else store.load(f"raw_{self.export.name}"), load_id)
+        listing = (files if listing is None else listing).select("file_id", "path")
+        ledger_rows = (
+            stack({"raw": raw.select("file_id"), "rejected": rejected.select("file_id"), "file": listing}, "layer")
+            .groupBy("file_id")
+            .agg(
+                F.max("path").alias("path"),
+                F.expr("count_if(layer != 'file') AS records"),
+                F.expr("count_if(layer = 'raw') AS loaded"),
+                F.expr("count_if(layer = 'rejected') AS rejected"),
+            )
         )
-    )
-    store.upsert(f"ledger_{export.name}", ledger_rows, ["file_id"], load_id)
+        store.append(self.ledger, ledger_rows, load_id)
+
+    def number_and_append(self, store: TableStore, files: DataFrame, load_id: str) -> None:
+        """Give files the next free ids in order of arrival. A repeated load finds the same ids still free.
 
+        Empty files come last, since more of them may have landed by the time a load is repeated.
+        """
+        if store.has_load(self.ledger, load_id):
+            return
+        known = store.load(self.ledger) if store.exists(self.ledger) else None
+        last_id = 0 if known is None else known.selectExpr("coalesce(max(file_id), 0)").first()[0]
+        arrivals = [files.selectExpr("path", "received_at", "false AS is_empty")]
+        if self.folder:
+            empty = self.report_skipped(store).selectExpr("path", "modified_at AS received_at", "true AS is_empty")
+            arrivals.append(empty if known is None else empty.join(known, "path", "left_anti"))
+        with scratch_scope(store.spark):
+            ids = with_position(union_all(arrivals), ["is_empty", "received_at", "path"], "file_id", start=last_id + 1)
+            self.append(store, files.join(broadcast_if_small(ids.select("path", "file_id")), "path"), load_id, ids)
 
-def _number_and_append(export: Export, store: TableStore, files: DataFrame, load_id: str) -> None:
-    """Give files the next free ids in order of arrival. A repeated load finds the same ids still free."""
-    name = f"ledger_{export.name}"
-    if store.has_load(name, load_id):
-        return
-    last_id = store.load(name).selectExpr("coalesce(max(file_id), 0)").first()[0] if store.exists(name) else 0
-    with scratch_scope(store.spark):
-        ids = with_position(files.drop("content"), ["received_at", "path"], "file_id", start=last_id + 1)
-        numbered = files.join(broadcast_if_small(ids.select("path", "file_id")), "path")
-        append_deliveries(export, store, numbered, load_id)
+    def report_skipped(self, store: TableStore) -> DataFrame:
+        """Save the folder's files that are no deliveries as ``skipped_<dataset>``, and return its empty deliveries."""
+        empty, skipped = unread_deliveries(store.spark, self.folder)
+        store.save(f"skipped_{self.export.name}", skipped)
+        return empty
 
 
 def start_file_ingest(
-    files: DataFrame, export: Export, store: TableStore, interval: str | None = None
+    files: DataFrame | str,
+    export: Export,
+    store: TableStore,
+    interval: str | None = None,
+    *,
+    keep_unknown: bool = False,
+    keep_clean: bool = False,
 ) -> StreamingQuery:
-    """Ingest a stream with one row per file exactly once.
+    """Ingest a landing folder, or a stream with one row per file, exactly once.
 
-    The stream has ``path`` and ``content``, and either a ``file_id`` or a ``received_at`` to number
+    A stream has ``path`` and ``content``, and either a ``file_id`` or a ``received_at`` to number
     the files by. No content can stop it: what cannot be read is quarantined with a reason.
+
+    Args:
+        keep_unknown: Carry the fields that feed no standard column as ``unknown_cells``, so that a
+            new column needs no change of schema. They then count when records are compared.
+        keep_clean: Also keep :func:`clean_deliveries` current.
     """
-    append = append_deliveries if "file_id" in files.columns else _number_and_append
-    return start_loads(files, store, f"{export.name}_files", partial(append, export), interval)
+    ingest = _Ingest(export, keep_unknown, keep_clean, files if isinstance(files, str) else None)
+    if ingest.folder:
+        files = stream_folder(store.spark, ingest.folder)
+        ingest.report_skipped(store)
+    append = ingest.append if "file_id" in files.columns else ingest.number_and_append
+    return start_loads(files, store, f"{export.name}_files", append, interval)
 
 
 def ledger(store: TableStore) -> DataFrame:
     """Per ``dataset`` and file: its ``records``, and how many were ``loaded`` and ``rejected``."""
     return stack({export.name: store.load(f"ledger_{export.name}") for export in EXPORTS}, "dataset")
+
+
+def clean_deliveries(store: TableStore, export: Export) -> DataFrame:
+    """The typed records of all files so far. Of repeats, that with the lowest file id and line stays."""
+    return store.load(loads.delivered_table(export)).drop(loads.RECORD, "action", "load_id")
