@@ -81,7 +81,7 @@ def save_clean(store: TableStore, dataset: str, raw: DataFrame) -> DataFrame:
     clean = store.save(f"clean_{dataset}", CLEANERS[dataset](raw))
     counts = store.save(f"counts_{dataset}", cleaning_counts({dataset: raw}, {dataset: clean}))
     if log.isEnabledFor(logging.INFO):
-        log.info("Cleaned %s: of %d rows, kept %d and dropped %d repeats", *counts.first())
+        log.info("Cleaned %s: kept %d rows, dropped %d repeats", *counts.drop("rows_raw").first())
     return clean
 
 
