@@ -62,6 +62,12 @@ def test_odd_rows_and_clashing_columns(spark, as_if_large):
     assert sorted(rows_of(drop_leaks(docs, benchmark)), key=repr) == sorted(rows_of(docs)[: len(odd_rows())], key=repr)
 
 
+def test_a_passage_in_most_documents_is_salted_and_found_in_each(spark, as_if_large):
+    texts = [SHORT if number % 3 else prose(number, 10) for number in range(3000)]
+    leaks = find_leaks(documents(spark, texts), frame(spark, "benchmark", BENCHMARK))
+    assert sorted((row["doc_id"], row["item_id"]) for row in rows_of(leaks)) == [(n, 3) for n in range(3000) if n % 3]
+
+
 def test_empty_tables(spark):
     assert drop_leaks(documents(spark, [ITEM]), frame(spark, "benchmark")).count() == 1
     assert find_leaks(documents(spark), frame(spark, "benchmark", BENCHMARK)).collect() == []

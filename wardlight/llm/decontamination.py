@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from wardlight.llm import bloom
 from wardlight.llm.batches import Layout, map_batches, slices, type_of, whole_text
 from wardlight.llm.templates import LITERAL, NAME, Templates, Windows
-from wardlight.operators.joins import broadcast_if_small, join_nulls_equal
+from wardlight.operators.joins import broadcast_if_small, fits_broadcast, join_nulls_equal
+from wardlight.operators.skew import SALT, Salting
 from wardlight.sources.scratch import materialize
 
 # The filter is broadcast, so it stops growing at 32 MiB. A fuller one only passes more windows to the join.
@@ -102,6 +103,15 @@ def _candidate_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
     return _window_rows(texts, choose)
 
 
+def _join_windows(candidates: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Join on ``key``. With a benchmark too large to broadcast, the windows that many documents share are salted."""
+    if fits_broadcast(item_windows):
+        return candidates.join(F.broadcast(item_windows), "key")
+    candidates = materialize(candidates)
+    salting = Salting.measure(candidates, "key")
+    return salting.scatter(candidates).join(salting.replicate(item_windows).hint("merge"), ["key", SALT])
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -128,7 +138,7 @@ def find_leaks(
     candidates = candidates.selectExpr("id AS doc", "key", "place AS at", "values AS found")
 
     bindings = "transform(kinds, (kind, i) -> named_struct('kind', kind, 'was', values[i], 'now', found[i]))"
-    matches = candidates.join(broadcast_if_small(item_windows), "key").selectExpr(
+    matches = _join_windows(candidates, item_windows).selectExpr(
         "doc",
         "id AS item",
         "tokens",
