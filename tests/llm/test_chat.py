@@ -74,5 +74,16 @@ def test_given_odd_and_very_long_conversations_come_back_whole(spark):
         }
 
 
+def test_only_a_conversation_in_one_row_is_whole(spark):
+    turn_numbers = {1: [0, 3], 2: [0, 4], 3: [0, None], 4: [5, 9], None: [-9, 0]}
+    rows = [(key, turn, "user", "hi") for key, turns in turn_numbers.items() for turn in turns]
+    rows += [(5, turn, "user", "long " * 20) for turn in (0, 1)] + [(6, 0, None, "long " * 20)]
+    chat_format = chat.ChatFormat(section_turns=4, part_chars=50)
+    marks = defaultdict(list)
+    for row in rows_of(chat.format_conversations(frame(spark, "conversations", rows), chat_format)):
+        marks[row["conv_id"]].append(row["whole"])
+    assert marks == {1: [True], 6: [True], **dict.fromkeys([2, 3, 4, 5, None], [False, False])}
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert chat.conversation_checksums(chat.format_conversations(frame(spark, "conversations"))).collect() == []

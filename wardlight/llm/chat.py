@@ -140,15 +140,28 @@ def _runs(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[
         yield run
 
 
+def _parts(section: int, turns: Iterator[tuple], part_chars: int) -> Iterator[tuple[int, bool, list]]:
+    """Each part of a section: its number, whether it is the whole conversation, and its turns.
+
+    A first turn without a role is no turn, but the notice that the conversation has other sections.
+    """
+    first = next(turns)
+    has_notice = first[0] is None
+    parts = _runs(turns if has_notice else chain([first], turns), lambda turn: 1 + sum(map(len, turn)), part_chars)
+    for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
+        yield number, section == number == 0 and following is None and not has_notice, part
+
+
 def format_conversations(
     turns: DataFrame,
     chat_format: ChatFormat = ChatFormat(),
     columns: Sequence[str] = ("conv_id", "turn", "role", "text"),
 ) -> DataFrame:
-    """Training sequences: ``conv_id``, ``section``, ``part``, ``token_ids`` and ``loss_mask``.
+    """Training sequences: ``conv_id``, ``section``, ``part``, ``whole``, ``token_ids`` and ``loss_mask``.
 
-    A usual conversation is one row. A very long one goes on in further rows, in the order of
-    ``section`` and ``part``, which different tasks make; a turn is never cut, however long.
+    A usual conversation fits the first part of section 0, and that row is marked ``whole``. A very long
+    one goes on in further rows, in the order of ``section`` and ``part``, which different tasks make;
+    a turn is never cut, however long.
 
     Turns are ordered by number with null last, and ties by role and then text. Repeated rows are
     repeated turns. A null role or text counts as empty, and a null id names a conversation like any
@@ -158,27 +171,31 @@ def format_conversations(
         columns: The names of the conversation id, integer turn number, role and text in ``turns``.
     """
     conversation, turn, role, text = columns
-    ordered = turns.select(conversation, F.col(turn).cast("long"), whole_text(role), whole_text(text))
-    ordered = (
-        ordered.toDF("conv_id", "turn", "role", "text")
+    dealt = (
+        turns.select(conversation, F.col(turn).cast("long"), whole_text(role), whole_text(text))
+        .toDF("conv_id", "turn", "role", "text")
         .withColumn("section", F.expr(f"coalesce(turn div {chat_format.section_turns}, {2**63 - 1}L)"))
+    )
+    notices = dealt.where("section <> 0").selectExpr("conv_id", "0L AS section").distinct()
+    ordered = (
+        dealt.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "section", F.isnotnull("role"), F.asc_nulls_last("turn"), "role", "text")
     )
     ranks = chat_format.broadcast_ranks(turns)
     layout = Layout(
-        f"conv_id {type_of(ordered, 'conv_id')}, section long, part long, "
+        f"conv_id {type_of(ordered, 'conv_id')}, section long, part long, whole boolean, "
         "token_ids array<int>, loss_mask array<boolean>"
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ChatCodec(ranks.value, chat_format)
         sequences = (
-            (*section, number, *codec.assemble(row[2:] for row in part))
-            for section, rows in groupby(_rows(batches), itemgetter(0, 1))
-            for number, part in enumerate(_runs(rows, lambda row: 1 + sum(map(len, row[2:])), chat_format.part_chars))
+            (key, section, number, whole, *codec.assemble(part))
+            for (key, section), rows in groupby(_rows(batches), itemgetter(0, 1))
+            for number, whole, part in _parts(section, map(itemgetter(2, 3), rows), chat_format.part_chars)
         )
-        for run in _runs(sequences, lambda sequence: sequence[3].nbytes, SLICE_BYTES):
+        for run in _runs(sequences, lambda sequence: sequence[-2].nbytes, SLICE_BYTES):
             yield layout.batch(*zip(*run))
 
     return map_batches(ordered.select("conv_id", "section", "role", "text"), assemble, layout)
@@ -188,17 +205,17 @@ def read_sequences(sequences: DataFrame, chat_format: ChatFormat = ChatFormat())
     """Decode each row of :func:`format_conversations` into ``formatted``, ``turns`` and ``learned_text``."""
     ranks = chat_format.broadcast_ranks(sequences)
     layout = Layout(
-        f"conv_id {type_of(sequences, 'conv_id')}, section long, part long, "
+        f"conv_id {type_of(sequences, 'conv_id')}, section long, part long, whole boolean, "
         "formatted string, turns array<struct<role: string, text: string>>, learned_text string"
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ChatCodec(ranks.value, chat_format)
         for batch in batches:
-            ids, masks = ((np.asarray(cell.values) for cell in column) for column in batch.columns[3:])
-            yield layout.batch(*batch.columns[:3], *zip(*map(codec.read, ids, masks)))
+            ids, masks = ((np.asarray(cell.values) for cell in column) for column in batch.columns[-2:])
+            yield layout.batch(*batch.columns[:-2], *zip(*map(codec.read, ids, masks)))
 
-    return map_batches(sequences.select("conv_id", "section", "part", "token_ids", "loss_mask"), read, layout)
+    return map_batches(sequences.select("conv_id", "section", "part", "whole", "token_ids", "loss_mask"), read, layout)
 
 
 def conversation_checksums(sequences: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
@@ -206,16 +223,23 @@ def conversation_checksums(sequences: DataFrame, chat_format: ChatFormat = ChatF
 
     ``turns_sha256`` covers role, newline, text, newline of each of the ``n_turns``. ``loss_chars`` and
     ``loss_sha256`` cover the text under the mask, and ``formatted_chars`` counts all code points.
-    Decoding is spread like formatting. Only the hashing of one conversation is sequential, and it
-    streams through the parts without holding them.
+    Decoding is spread like formatting, and a ``whole`` conversation is hashed on the spot, so its text
+    does not move again. Hashing a longer one is sequential, and streams through the parts without holding them.
     """
+
+    def hashed_if_whole(text: str) -> str:
+        return f"if(whole, unhex(sha2({text}, 256)), binary({text}))"
+
+    transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
     decoded = read_sequences(sequences, chat_format).selectExpr(
         "conv_id",
         "section",
         "part",
+        "whole",
         "size(turns) AS n_turns",
-        r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS transcript",
-        "learned_text",
+        f"{hashed_if_whole(transcript)} AS transcript",
+        "length(learned_text) AS loss_chars",
+        f"{hashed_if_whole('learned_text')} AS learned",
         "length(formatted) AS formatted_chars",
     )
     layout = Layout(
@@ -225,10 +249,12 @@ def conversation_checksums(sequences: DataFrame, chat_format: ChatFormat = ChatF
 
     def checksums(parts: Iterable[tuple]) -> tuple:
         n_turns, all_turns, loss_chars, all_learned, formatted_chars = 0, hashlib.sha256(), 0, hashlib.sha256(), 0
-        for _, turns, transcript, learned, chars in parts:
-            all_turns.update(transcript.encode())
-            all_learned.update(learned.encode())
-            n_turns, loss_chars, formatted_chars = n_turns + turns, loss_chars + len(learned), formatted_chars + chars
+        for _, whole, turns, said, learned_chars, learned, chars in parts:
+            if whole:
+                return turns, said.hex(), learned_chars, learned.hex(), chars
+            all_turns.update(said)
+            all_learned.update(learned)
+            n_turns, loss_chars, formatted_chars = n_turns + turns, loss_chars + learned_chars, formatted_chars + chars
         return n_turns, all_turns.hexdigest(), loss_chars, all_learned.hexdigest(), formatted_chars
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
