@@ -45,6 +45,7 @@ def test_the_queue_gives_every_leaf_once_in_the_order_of_its_cost():
     assert sorted((tree, leaf) for _, tree, leaf in walked) == [(tree, leaf) for tree in range(3) for leaf in range(32)]
     assert [cost for cost, _, _ in walked] == pytest.approx(np.sort(costs.ravel()))
     assert [leaf for _, _, leaf in walked[:3]] == list(forest.leaves(query[None])[:, 0])
+    assert list(LeafQueue(forest).cheapest_first(query, walked[39][0])) == walked[:40]
 
 
 def test_recall_on_the_given_embeddings(spark):
@@ -66,6 +67,13 @@ def test_recall_over_many_shards(spark, shape):
     assert recall(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20, MANY_SHARDS), vectors) >= 0.9
 
 
+def test_scores_that_differ_only_in_double_precision_keep_their_order(spark):
+    rows = [(key, [1 + key * 1e-12, 0.3]) for key in range(300)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id = 0"), 3, ForestSettings(shard_size=64))
+    assert [row.vec_id for row in sorted(found.collect())] == [299, 298, 297]
+
+
 def test_odd_rows_ties_and_clashing_columns(spark, as_if_large):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (4, [-1.0, 1.0]), (4, [9.0, 9.0])]

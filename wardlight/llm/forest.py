@@ -8,6 +8,7 @@ must cross to get there. One queue orders the leaves of all trees by that cost.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -71,9 +72,12 @@ class LeafQueue:
         self._directions, self._n_leaves = forest.directions, forest.n_leaves
         self._thresholds = forest.thresholds.tolist()
 
-    def cheapest_first(self, query: np.ndarray) -> Iterator[tuple[float, int, int]]:
-        """The cost, tree and number of every leaf. Each descent leaves the branches it passes in the shared queue."""
-        projections = (self._directions @ query).tolist()
+    def cheapest_first(self, query: np.ndarray, limit: float = math.inf) -> Iterator[tuple[float, int, int]]:
+        """The cost, tree and number of every leaf that costs at most ``limit``.
+
+        Each descent leaves the affordable branches that it passes in the shared queue.
+        """
+        projections, limit = (self._directions @ query).tolist(), float(limit)
         queue = [(0.0, tree, 1) for tree in range(len(projections))]
         while queue:
             cost, tree, node = heapq.heappop(queue)
@@ -81,5 +85,6 @@ class LeafQueue:
             for projection in projections[tree][node.bit_length() - 1 :]:
                 margin = projection - thresholds[node]
                 node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+                if (detour := cost + margin * margin) <= limit:
+                    heapq.heappush(queue, (detour, tree, node ^ 1))
             yield cost, tree, node - self._n_leaves

@@ -33,6 +33,7 @@ from wardlight.sources.scratch import materialize
 _SAMPLE_PER_SHARD = 64
 _CALIBRATION_QUERIES = 96
 _ROUNDING = 1e-12
+_SINGLE_PRECISION = 2.0**-23
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,7 @@ class _Shard:
         self._ids, self._vectors = members["id"].to_numpy(), sphere.matrix(members["vector"])
         self._sphere, self._k, self._trees = sphere, k, settings.trees
         points = sphere.points(self._vectors)
+        self._rough = points[:, :-1].astype(np.float32)
         depth = max(0, math.ceil(math.log2(len(points) / settings.leaf_size)))
         directions = random_directions(settings.trees, depth, points.shape[1], settings.seed + 1)
         thresholds, leaves = map(np.array, zip(*(split_at_medians(points @ levels.T) for levels in directions)))
@@ -132,21 +134,29 @@ class _Shard:
             costs += list(cheapest / self._sphere.spread(scores[-1], norms[row]))
         return float(np.quantile(costs or [0.0], recall, method="higher")) + _ROUNDING
 
+    def _contenders(self, rows: np.ndarray, point: np.ndarray, least: float) -> np.ndarray:
+        """The rows whose product with a unit vector may reach ``least``, by single precision plus its worst error."""
+        error = (self._sphere.dimension + 4) * _SINGLE_PRECISION
+        return rows[self._rough.take(rows, axis=0) @ point >= least / self._sphere.radius - error]
+
     def _search(self, own_id: int, vector: np.ndarray, point: np.ndarray, norm: float, floor: float) -> tuple:
         """Take leaves from the queue and score their vectors exactly, until the next leaf costs too much."""
-        leaves, unseen = self._queue.cheapest_first(point), self._ids != own_id
+        leaves = self._queue.cheapest_first(point, self._slack * self._sphere.spread(floor, norm))
+        unseen, rough_point = self._ids != own_id, point[:-1].astype(np.float32)
         scores, rows = np.zeros(0), np.zeros(0, np.int64)
         while True:
-            limit = self._slack * self._sphere.spread(max(floor, scores[-1]) if len(rows) == self._k else floor, norm)
+            to_beat = max(floor, scores[-1]) if len(rows) == self._k else floor
+            limit = float(self._slack * self._sphere.spread(to_beat, norm))
             offered = np.zeros(len(unseen), bool)
             taken = list(takewhile(lambda leaf, limit=limit: leaf[0] <= limit, islice(leaves, self._trees)))
             for _, tree, leaf in taken:
                 offered[self._rows[tree][leaf]] = True
             fresh = np.flatnonzero(offered & unseen)
             unseen[fresh] = False
-            # Unlike a BLAS product, einsum gives equal vectors equal scores wherever they stand.
-            exact = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), vector)
-            scores, rows = _best(np.append(scores, exact), np.append(rows, fresh), self._k)
+            if len(fresh := self._contenders(fresh, rough_point, to_beat / norm)):
+                # Unlike a BLAS product, einsum gives equal vectors equal scores wherever they stand.
+                exact = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), vector)
+                scores, rows = _best(np.append(scores, exact), np.append(rows, fresh), self._k)
             if len(taken) < self._trees:
                 good = scores >= floor
                 return np.full(good.sum(), own_id), self._ids[rows[good]], scores[good]
@@ -199,7 +209,7 @@ class _Trunk:
         slack = depth + 3 * math.sqrt(2 * depth) + _ROUNDING
 
         def reached(queue: LeafQueue, point: np.ndarray, limit: float) -> list[int]:
-            near = takewhile(lambda leaf: leaf[0] <= limit, queue.cheapest_first(point))
+            near = queue.cheapest_first(point, limit)
             return [shard for _, _, leaf in near for shard in range(*self.bounds[leaf : leaf + 2])]
 
         @F.arrow_udf("array<long>")
