@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.analytics import capacity, occupancy
+from wardlight.analytics import capacity, discharges, occupancy
 from wardlight.analytics.occupancy import BY_WARD
 from wardlight.exports import ADMISSION_TYPE
 from wardlight.jobs import reports
@@ -86,3 +86,8 @@ def bed_shortage_outlook(
     """The beds that each ward should staff on the days after a planning day, and the risk that its plan falls short."""
     roster = read_table(spark, data_dir, "ward_beds")
     return capacity.shortage_outlook(_ward_series(spark, data_dir), roster, planning_day, settings)
+
+
+def discharge_outlook(spark: SparkSession, data_dir: str, planning_day: date = PLANNING_DAY) -> DataFrame:
+    """How many of each ward's patients on a planning day are expected to leave on each of the next 14 days."""
+    return discharges.discharge_outlook(inputs.admissions(spark, data_dir), planning_day)
