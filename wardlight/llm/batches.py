@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -92,6 +93,27 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def unpack(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The values of all cells that :func:`pack` made, in one array."""
-    return np.frombuffer(b"".join(cells.to_pylist()), dtype)
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers that are mostly small, as one compressed cell. Bytes of equal significance are laid side by side."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unsqueeze(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers of one or more cells that :func:`squeeze` made, in one array."""
+    width = np.dtype(dtype).itemsize
+    planes = [np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(width, -1) for cell in cells.to_pylist()]
+    return np.frombuffer(np.hstack(planes).T.tobytes(), dtype)
+
+
+def with_compressed_text(df: DataFrame, text_col: str) -> DataFrame:
+    """Compress each text ahead of a shuffle, whose default codec does little for prose. A null becomes empty."""
+
+    def compress(texts: pa.Array) -> list[list[bytes]]:
+        return [list(map(zstandard.ZstdCompressor(1).compress, texts.cast(pa.binary()).to_pylist()))]
+
+    return annotate(df, text_col, compress, f"`{text_col}` binary")
+
+
+def decompressed_texts(cells: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The texts behind cells of :func:`with_compressed_text`."""
+    return pa.array(list(map(zstandard.ZstdDecompressor().decompress, cells.to_pylist())), pa.string())

@@ -19,7 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm import count_filter
-from wardlight.llm.batches import SLICE_BYTES, Layout, map_batches, pack, slices, type_of, unpack, whole_text
+from wardlight.llm.batches import (
+    SLICE_BYTES,
+    Layout,
+    decompressed_texts,
+    map_batches,
+    pack,
+    slices,
+    squeeze,
+    type_of,
+    unsqueeze,
+    whole_text,
+    with_compressed_text,
+)
 from wardlight.llm.tokens import Tokens, extend, hashes, places, scramble
 from wardlight.sources.scratch import materialize
 
@@ -29,6 +41,9 @@ _END = np.uint64(0x2545F4914F6CDD1D)
 _ADDED_COUNT = 0.5
 _MERGED_AT_ONCE = 1_000_000
 
+# Within this much text, each distinct n-gram is shuffled once.
+_BLOCK_BYTES = 2 * SLICE_BYTES
+
 _SHARD_PARTS = {
     "cells": np.uint64,
     "rare_words": np.uint64,
@@ -212,27 +227,28 @@ class NgramModel:
         # Repeated rows are scored once, since they would all fall in one block.
         unique_ids = texts.groupBy("id").count().where("count > 1").isEmpty()
         rows = texts.selectExpr("*", "1L AS count") if unique_ids else texts.groupBy("id", "text").count()
-        blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil(text_bytes / SLICE_BYTES))))
+        block_of_row = F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil(text_bytes / _BLOCK_BYTES)))
+        blocks = with_compressed_text(rows.withColumn("block", block_of_row), "text")
         # A shard is copied to several lanes when there is more text to score than it was sized for.
         lanes = max(1, round(_shards_for(text_bytes, self.settings) / n_shards))
         asking = Layout("shard int, block long, low binary, high binary")
         answering = Layout("shard int, block long, levels binary, word_counts binary")
 
         def ask(block: pa.Table) -> pa.Table:
-            keys, _ = np.unique(_Ngrams(block["text"].combine_chunks(), order).all_keys(), return_counts=True)
+            keys, _ = np.unique(_Ngrams(decompressed_texts(block["text"]), order).all_keys(), return_counts=True)
             shards, _, low, high = _by_shard(keys, n_shards)
             return asking.table(shards, pa.repeat(block["block"][0], len(shards)), low, high)
 
         def answer(questions: pa.Table, held: pa.Table) -> pa.Table:
             shard = [held[name][0].as_py() for name in _SHARD_PARTS] if held else _EMPTY_SHARD
             found = [_look_up(shard, *run) for run in zip(questions["low"].to_pylist(), questions["high"].to_pylist())]
-            packed = ([pair[side].tobytes() for pair in found] for side in (0, 1))
+            packed = ([squeeze(pair[side]) for pair in found] for side in (0, 1))
             return answering.table(questions["shard"].to_numpy(), questions["block"].to_numpy(), *packed)
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             answers = answers.sort_by("shard")
-            found = unpack(answers["levels"], np.uint8), unpack(answers["word_counts"], np.int64)
-            scores = smoothing.scores(_Ngrams(block["text"].combine_chunks(), order), lambda keys: found)
+            found = unsqueeze(answers["levels"], np.uint8), unsqueeze(answers["word_counts"], np.int64)
+            scores = smoothing.scores(_Ngrams(decompressed_texts(block["text"]), order), lambda keys: found)
             return layout.table(block["id"].combine_chunks(), *scores).append_column("count", block["count"])
 
         questions = blocks.groupBy("block").applyInArrow(ask, asking.spark)
@@ -285,10 +301,11 @@ def fit_ngram_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], 2 * SLICE_BYTES):
+            for rows in slices(batch["text"], _BLOCK_BYTES):
                 keys, counts = np.unique(_Ngrams(batch["text"][rows], settings.order).all_keys(), return_counts=True)
                 shards, bounds, low, high = _by_shard(keys, n_shards)
-                yield counted.batch(shards, low, high, pack(counts.astype(np.int32), bounds))
+                runs = np.split(counts.astype(np.int32), bounds[1:-1])
+                yield counted.batch(shards, low, high, list(map(squeeze, runs)))
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = [], []
@@ -296,7 +313,7 @@ def fit_ngram_model(
             if sum(map(len, keys[1:])) > _MERGED_AT_ONCE:
                 keys, counts = ([merged] for merged in _sum_by_key(keys, counts))
             keys.append(_keys_within_shard(*(b"".join(batch[half].to_pylist()) for half in ("low", "high"))))
-            counts.append(unpack(batch["counts"], np.int32))
+            counts.append(unsqueeze(batch["counts"], np.int32))
         keys, counts = _sum_by_key(keys, counts)
         parts, word_counts = _build_shard(keys, counts, settings.bits_per_entry), counts[_is_word(keys)]
         quantised = count_filter.expected_counts(count_filter.quantise(word_counts))
