@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 
 from tests.llm.support import by_id, documents, frame, given_folder, given_rows, given_texts, odd_rows, prose, rows_of
-from tests.llm.support import with_clashes
-from wardlight.llm import queries
-from wardlight.llm.decontamination import drop_leaks, find_leaks
+from tests.llm.support import with_clashes, write_tables
+from wardlight.llm import decontamination, queries
+from wardlight.llm.decontamination import LeakSettings, drop_leaks, find_leaks
 
 QUESTION = (
     "{0} walks {2} {4} to the market and then {1} carries the basket for {3} {4} along the river. "
@@ -68,6 +68,36 @@ def test_a_passage_in_most_documents_is_salted_and_found_in_each(spark, as_if_la
     assert sorted((row["doc_id"], row["item_id"]) for row in rows_of(leaks)) == [(n, 3) for n in range(3000) if n % 3]
 
 
+def test_copies_of_an_item_are_searched_once_and_all_counted(spark, tmp_path):
+    items = [(None, ITEM), (7, ITEM), *((key, ITEM) for key in range(7, 506)), (7, SUMS)]
+    leaks = find_leaks(documents(spark, [ITEM, SUMS]), frame(spark, "benchmark", items))
+    assert sorted(leaks.select("doc_id", "item_id", "copies", "coverage").collect()) == [(0, 7, 500, 1), (1, 7, 1, 1)]
+    folder = write_tables(tmp_path, documents=[(0, f"{ITEM} {SUMS}")], benchmark=items)
+    assert queries.benchmark_leaks(spark, folder).first().n_items == 501
+
+
+def test_a_stock_phrase_pairs_nothing_but_counts_towards_leaks(spark, as_if_large, monkeypatch):
+    # The opening has 11 words and the ending 9, so that either is too little for a leak and both are enough.
+    opening = "which of the following statements best describes the role played by"
+    ending = "answer with the letter of the best option only"
+    items = [(key or None, f"{opening} {prose(key, 20).lower()} {ending * (key < 20)}") for key in range(60)]
+    texts = [" ".join(items[40][1].split()[:13]), items[0][1], f"{opening} chance {ending}"]
+    docs = frame(spark, "documents", [*zip([None, 1, 2], texts), *((n, f"{opening} luck") for n in range(3, 1000))])
+    benchmark, match, joined = frame(spark, "benchmark", items), decontamination._matching_windows, []
+
+    def recorded(*arguments):
+        joined.append(match(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "_matching_windows", recorded)
+    leaks = find_leaks(docs, benchmark).collect()
+    assert set(leaks) == set(find_leaks(docs, benchmark, LeakSettings(stock_uses=1000)).collect())
+    expected = {(doc, key): 20 for doc in (1, 2) for key, _ in items[:20]} | {(1, None): 40, (None, 40): 13}
+    assert {(row.doc_id, row.item_id) for row in leaks} == expected.keys()
+    assert all(row.matched_tokens >= expected[row.doc_id, row.item_id] for row in leaks)
+    assert joined[0].where("doc > 2").isEmpty() and not joined[1].where("doc > 2").isEmpty()
+
+
 def test_empty_tables(spark):
     assert drop_leaks(documents(spark, [ITEM]), frame(spark, "benchmark")).count() == 1
     assert find_leaks(documents(spark), frame(spark, "benchmark", BENCHMARK)).collect() == []

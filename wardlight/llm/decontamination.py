@@ -4,6 +4,9 @@ Windows of both sides are hashed word for word and as templates, and joined on t
 filter of the benchmark's windows runs ahead of the join, so that of a clean document next to nothing
 leaves its task. Template matches then have their slots checked: a real variant of an item replaces
 each value by the same value throughout, and keeps different people apart.
+
+Copies of an item are searched for once. A stock phrase that many items share, such as the opening of
+a question, pairs no document with them: it only adds to pairs that a rarer window has found.
 """
 
 from __future__ import annotations
@@ -13,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm import bloom
 from wardlight.llm.batches import Layout, map_batches, slices, type_of, whole_text
 from wardlight.llm.templates import LITERAL, NAME, Templates, Windows
-from wardlight.operators.joins import broadcast_if_small, fits_broadcast, join_nulls_equal
+from wardlight.operators.joins import broadcast_if_small, fits_broadcast, join_dimension, join_nulls_equal
 from wardlight.operators.skew import SALT, Salting
 from wardlight.sources.scratch import materialize
 
@@ -27,6 +30,8 @@ from wardlight.sources.scratch import materialize
 _MAX_FILTER_CELLS = 1 << 22
 _CELLS_PER_WINDOW = 2
 
+_PLACES_IN_WINDOW = "sequence(place, place + size(values) - 1)"
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -38,6 +43,7 @@ class LeakSettings:
         min_tokens: A document leaks an item if it holds this many of the item's tokens,
         min_share: or else this share of them.
         min_consistency: The share of an occurrence's slot bindings that must be free of conflict.
+        stock_uses: A window that the benchmark uses this often may be a stock phrase. It does not affect the result.
     """
 
     window: int = 8
@@ -45,6 +51,11 @@ class LeakSettings:
     min_tokens: int = 13
     min_share: float = 0.7
     min_consistency: float = 0.8
+    stock_uses: int = 16
+
+    def is_leak(self, matched: Column, item_tokens: Column) -> Column:
+        """Whether so many matched tokens of an item are a leak."""
+        return (matched >= self.min_tokens) | (matched / item_tokens >= self.min_share)
 
 
 def _window_rows(texts: DataFrame, choose: Callable[[Templates], Iterator[Windows]]) -> DataFrame:
@@ -75,11 +86,30 @@ def _window_rows(texts: DataFrame, choose: Callable[[Templates], Iterator[Window
 
 
 def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The windows of each distinct text. Its ``id`` holds the ``first`` of its items' ids and counts the ``copies``."""
+
     def choose(read: Templates) -> Iterator[Windows]:
         for windows in read.windows(range(min(settings.min_item_tokens, settings.window), settings.window + 1)):
             yield windows.where(read.sizes[read.owners[windows.starts]].clip(max=settings.window) == windows.width)
 
-    return _window_rows(items.distinct(), choose).where(f"tokens >= {settings.min_item_tokens}")
+    texts = items.distinct().groupBy("text").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    texts = texts.select(F.struct("first", "copies", F.xxhash64("text").alias("hash")).alias("id"), "text")
+    return _window_rows(texts, choose).where(f"tokens >= {settings.min_item_tokens}")
+
+
+def _with_stock_marks(item_windows: DataFrame, frequent: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Mark as ``stock`` each item's most used windows, as far as all of them together are too little for a leak.
+
+    This is the prefix filter of set-similarity joins: every leak matches at least one unmarked window.
+    """
+    counted = join_dimension(item_windows, frequent, "key")
+    spread = counted.where("uses IS NOT NULL").withColumn("place", F.expr(f"explode({_PLACES_IN_WINDOW})"))
+    by_token = spread.groupBy("id", "tokens", "place").agg(F.max("uses").alias("uses"))
+    ranked = by_token.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("uses"))))
+    decisive = ranked.where(settings.is_leak(F.col("rank"), F.col("tokens")))
+    bounds = materialize(decisive.groupBy("id").agg(F.max("uses").alias("bound")))
+    is_stock = F.expr("coalesce(uses, 0) > coalesce(bound, 0)")
+    return join_dimension(counted, bounds, "id").select(*item_windows.columns, is_stock.alias("stock"))
 
 
 def _candidate_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -103,13 +133,24 @@ def _candidate_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
     return _window_rows(texts, choose)
 
 
-def _join_windows(candidates: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Join on ``key``. With a benchmark too large to broadcast, the windows that many documents share are salted."""
+def _join_windows(saved: DataFrame, item_windows: DataFrame, on: str) -> DataFrame:
+    """An inner join. With a benchmark too large to broadcast, the values that many documents share are salted."""
     if fits_broadcast(item_windows):
-        return candidates.join(F.broadcast(item_windows), "key")
-    candidates = materialize(candidates)
-    salting = Salting.measure(candidates, "key")
-    return salting.scatter(candidates).join(salting.replicate(item_windows).hint("merge"), ["key", SALT])
+        return saved.join(F.broadcast(item_windows), on)
+    salting = Salting.measure(saved, on)
+    return salting.scatter(saved).join(salting.replicate(item_windows).hint("merge"), [on, SALT]).drop(SALT)
+
+
+def _matching_windows(candidates: DataFrame, item_windows: DataFrame, settings: LeakSettings) -> DataFrame:
+    """All equal windows of each document and item that share more than stock phrases."""
+    uses = item_windows.groupBy("key").agg(F.count("*").alias("uses"))
+    frequent = materialize(uses.where(F.col("uses") >= settings.stock_uses))
+    if frequent.isEmpty():
+        return _join_windows(candidates, item_windows, "key")
+    marked = materialize(_with_stock_marks(item_windows, frequent, settings))
+    telling = materialize(_join_windows(candidates, marked.where("NOT stock"), "key"))
+    sought = _join_windows(materialize(telling.select("doc", "id").distinct()), marked.where("stock"), "id")
+    return telling.unionByName(join_nulls_equal(sought, candidates.hint("merge"), ["doc", "key"]))
 
 
 def find_leaks(
@@ -121,30 +162,31 @@ def find_leaks(
     item_col: str = "item_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per document and item that it leaks: both ids, ``matched_tokens``, ``coverage``, ``reparameterised``.
+    """One row per document and item that it leaks: both ids, ``copies``, and how much of the item it holds.
 
-    ``coverage`` is the share of the item's tokens that consistent occurrences hold, and
-    ``reparameterised`` tells that one of them has other values than the item. Case and punctuation
-    do not matter.
+    Items with the same text come once, under their smallest id, and ``copies`` counts their ids.
+    ``matched_tokens`` are the item's tokens that consistent occurrences hold, ``coverage`` is their
+    share, and ``reparameterised`` tells that an occurrence has other values than the item. Case and
+    punctuation do not matter.
 
     Null and empty texts match nothing on either side, and texts of any length are read whole. Rows
-    with one id, null or not, are one document or item, so repeated rows change nothing. Other columns
-    are ignored, and an empty table on either side gives no rows.
+    with one id, null or not, are one document, while each text of an item id is an item of its own.
+    Repeated rows change nothing. Other columns are ignored, and an empty table on either side gives no rows.
     """
     items = benchmark.select(F.col(item_col).alias("id"), whole_text(text_col).alias("text"))
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     item_windows = materialize(_item_windows(items, settings))
     candidates = _candidate_windows(texts, item_windows)
-    candidates = candidates.selectExpr("id AS doc", "key", "place AS at", "values AS found")
+    candidates = materialize(candidates.selectExpr("id AS doc", "key", "place AS at", "values AS found"))
 
     bindings = "transform(kinds, (kind, i) -> named_struct('kind', kind, 'was', values[i], 'now', found[i]))"
-    matches = _join_windows(candidates, item_windows).selectExpr(
+    matches = _matching_windows(candidates, item_windows, settings).selectExpr(
         "doc",
         "id AS item",
         "tokens",
         "templated",
         "at - place AS shift",
-        "sequence(place, place + size(values) - 1) AS covered",
+        f"{_PLACES_IN_WINDOW} AS covered",
         f"filter({bindings}, slot -> templated AND slot.kind <> {LITERAL}) AS bindings",
     )
 
@@ -161,18 +203,20 @@ def find_leaks(
     consistent = occurrences.where(f"size(bindings) - ({clashes}) >= {settings.min_consistency} * size(bindings)")
 
     changed = F.expr("bool_or(exists(bindings, slot -> slot.was <> slot.now))").alias("changed")
-    held = consistent.withColumn("place", F.explode("covered")).groupBy("doc", "item", "place")
-    leaks = (
-        held.agg(F.max("tokens").alias("tokens"), changed)
-        .groupBy("doc", "item")
-        .agg(
-            F.count("*").alias("matched_tokens"),
-            (F.count("*") / F.max("tokens")).alias("coverage"),
-            F.bool_or("changed").alias("reparameterised"),
+    held = consistent.withColumn("place", F.explode("covered")).groupBy("doc", "item", "tokens", "place").agg(changed)
+    return (
+        held.groupBy("doc", "item", "tokens")
+        .agg(F.count("*").alias("matched_tokens"), F.bool_or("changed").alias("reparameterised"))
+        .where(settings.is_leak(F.col("matched_tokens"), F.col("tokens")))
+        .select(
+            F.col("doc").alias(id_col),
+            F.col("item.first").alias(item_col),
+            "item.copies",
+            "matched_tokens",
+            (F.col("matched_tokens") / F.col("tokens")).alias("coverage"),
+            "reparameterised",
         )
-        .where(f"matched_tokens >= {settings.min_tokens} OR coverage >= {settings.min_share}")
     )
-    return leaks.toDF(id_col, item_col, *leaks.columns[2:])
 
 
 def drop_leaks(

@@ -113,7 +113,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     strongest = F.min(F.struct(-F.col("coverage"), "item_id", "matched_tokens", "coverage", "reparameterised"))
-    summary = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), strongest.alias("strongest"))
+    summary = leaks.groupBy("doc_id").agg(F.sum("copies").alias("n_items"), strongest.alias("strongest"))
     return (
         docs.select("doc_id")
         .join(summary, "doc_id", "left")
