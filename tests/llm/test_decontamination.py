@@ -98,6 +98,47 @@ def test_a_stock_phrase_pairs_nothing_but_counts_towards_leaks(spark, as_if_larg
     assert joined[0].where("doc > 2").isEmpty() and not joined[1].where("doc > 2").isEmpty()
 
 
+def leaks_of(spark, texts, items, settings=LeakSettings()):
+    """The matched tokens and whether values changed, by the positions of text and item."""
+    leaks = find_leaks(documents(spark, texts), frame(spark, "benchmark", enumerate(items)), settings)
+    return {(row.doc_id, row.item_id): (row.matched_tokens, row.reparameterised) for row in leaks.collect()}
+
+
+def test_variants_of_items_that_are_mostly_slots_are_found_whole(spark):
+    items = [
+        "Tom runs 5 miles in 2 hours. Ann runs 9 miles in 3 hours. Who is faster?",
+        "Tom has $5, Ann has $12 and Raj has $7. How much do they have?",
+        "What is 15% of 240 dollars?",
+        SUMS,
+        f"Find the mean of these numbers: {list(range(14))}",
+        "2 3 5 7 11 13",
+    ]
+    variants = [
+        "Eva runs 4 km in 20 minutes. Raj runs 8 km in 50 minutes. Who is faster?",
+        "Eva has €8, Omar has €3 and Kenji has €40. How much do they have?",
+        f"{prose(1)} What is 30% of 90 euros? {prose(2)}",
+        "What is 3 + 4 × 5 - 6 + 70 / 8 - 9 + 1?",
+        f"Find the mean of these numbers: {list(range(-5, 9))}",
+    ]
+    lookalikes = [
+        "Eva runs 4 km in 20 minutes. Eva runs 8 feet in 50 days. Who is faster?",
+        "Eva has €8, Omar has €3 and Kenji has €40. Nobody asks for more.",
+        "What is 30% of the 90 euros?",
+        "It is 3 + 4 * 5 - 6 + 70 / 8 - 9 + 1.",
+        f"A table: {list(range(100, 140))}",
+    ]
+    expected = {(key, key): (size, True) for key, size in enumerate([17, 18, 7, 10, 20])}
+    copies = {(5, 4): (20, False), (6, 5): (6, False)}
+    assert leaks_of(spark, [*variants, *items[4:], *lookalikes], items) == expected | copies
+
+
+def test_a_variant_is_found_where_all_words_of_its_item_are_a_stock_phrase(spark):
+    opening = "work out the value of the following"
+    items = [f"{opening} {' + '.join('123456789')}", *(f"{opening} 1 2 3 4 {prose(key, 20)}" for key in range(20))]
+    texts = [f"{opening} {' + '.join('987654321')}"]
+    assert leaks_of(spark, texts, items) == {(0, 0): (16, True)}
+
+
 def test_empty_tables(spark):
     assert drop_leaks(documents(spark, [ITEM]), frame(spark, "benchmark")).count() == 1
     assert find_leaks(documents(spark), frame(spark, "benchmark", BENCHMARK)).collect() == []

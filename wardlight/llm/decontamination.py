@@ -7,6 +7,8 @@ each value by the same value throughout, and keeps different people apart.
 
 Copies of an item are searched for once. A stock phrase that many items share, such as the opening of
 a question, pairs no document with them: it only adds to pairs that a rarer window has found.
+So does a template window with more slots than words. An item that has no other template windows is
+matched by its whole template.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from wardlight.sources.scratch import materialize
 _MAX_FILTER_CELLS = 1 << 22
 _CELLS_PER_WINDOW = 2
 
+# A window that may not pair ranks as more used than any other.
+_COUNTLESS = 1 << 62
+
 _PLACES_IN_WINDOW = "sequence(place, place + size(values) - 1)"
 
 
@@ -62,7 +67,7 @@ def _window_rows(texts: DataFrame, choose: Callable[[Templates], Iterator[Window
     """A row for each chosen window of a table of ``id`` and ``text``, with the kinds and values of its tokens."""
     layout = Layout(
         f"id {type_of(texts, 'id')}, key long, templated boolean, place long, tokens long, "
-        "kinds array<tinyint>, values array<long>"
+        "slot_heavy boolean, fixed long, kinds array<tinyint>, values array<long>"
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +83,8 @@ def _window_rows(texts: DataFrame, choose: Callable[[Templates], Iterator[Window
                         np.full(len(owners), windows.templated),
                         read.places[windows.starts],
                         read.sizes[owners],
+                        read.is_slot_heavy(windows),
+                        read.fixed_parts(windows),
                         pa.ListArray.from_arrays(bounds, read.kinds[inside.ravel()]),
                         pa.ListArray.from_arrays(bounds, read.values[inside.ravel()].view(np.int64)),
                     )
@@ -86,7 +93,10 @@ def _window_rows(texts: DataFrame, choose: Callable[[Templates], Iterator[Window
 
 
 def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The windows of each distinct text. Its ``id`` holds the ``first`` of its items' ids and counts the ``copies``."""
+    """The windows of each distinct text. Its ``id`` holds the ``first`` of its items' ids and counts the ``copies``.
+
+    Slot-heavy windows are not ``pairing``, except for the most telling one of an item that has no other templates.
+    """
 
     def choose(read: Templates) -> Iterator[Windows]:
         for windows in read.windows(range(min(settings.min_item_tokens, settings.window), settings.window + 1)):
@@ -94,21 +104,25 @@ def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
 
     texts = items.distinct().groupBy("text").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     texts = texts.select(F.struct("first", "copies", F.xxhash64("text").alias("hash")).alias("id"), "text")
-    return _window_rows(texts, choose).where(f"tokens >= {settings.min_item_tokens}")
+    windows = _window_rows(texts, choose).where(f"tokens >= {settings.min_item_tokens}")
+    rank = F.row_number().over(Window.partitionBy("id", "templated").orderBy("slot_heavy", F.desc("fixed"), "place"))
+    return windows.withColumn("pairing", ~F.col("slot_heavy") | ((rank == 1) & (F.col("fixed") > 0))).drop("fixed")
 
 
 def _with_stock_marks(item_windows: DataFrame, frequent: DataFrame, settings: LeakSettings) -> DataFrame:
     """Mark as ``stock`` each item's most used windows, as far as all of them together are too little for a leak.
 
     This is the prefix filter of set-similarity joins: every leak matches at least one unmarked window.
+    Windows that are not ``pairing`` add to a leak as well, so they are marked first, however many they are.
     """
-    counted = join_dimension(item_windows, frequent, "key")
+    uses = F.when(F.col("pairing"), F.col("uses")).otherwise(_COUNTLESS)
+    counted = join_dimension(item_windows, frequent, "key").withColumn("uses", uses)
     spread = counted.where("uses IS NOT NULL").withColumn("place", F.expr(f"explode({_PLACES_IN_WINDOW})"))
     by_token = spread.groupBy("id", "tokens", "place").agg(F.max("uses").alias("uses"))
     ranked = by_token.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("uses"))))
     decisive = ranked.where(settings.is_leak(F.col("rank"), F.col("tokens")))
     bounds = materialize(decisive.groupBy("id").agg(F.max("uses").alias("bound")))
-    is_stock = F.expr("coalesce(uses, 0) > coalesce(bound, 0)")
+    is_stock = F.expr("NOT pairing OR coalesce(uses, 0) > coalesce(bound, 0)")
     return join_dimension(counted, bounds, "id").select(*item_windows.columns, is_stock.alias("stock"))
 
 
@@ -142,12 +156,15 @@ def _join_windows(saved: DataFrame, item_windows: DataFrame, on: str) -> DataFra
 
 
 def _matching_windows(candidates: DataFrame, item_windows: DataFrame, settings: LeakSettings) -> DataFrame:
-    """All equal windows of each document and item that share more than stock phrases."""
-    uses = item_windows.groupBy("key").agg(F.count("*").alias("uses"))
+    """All equal windows of each document and item that share more than stock phrases and slot-heavy templates."""
+    uses = item_windows.where("pairing").groupBy("key").agg(F.count("*").alias("uses"))
     frequent = materialize(uses.where(F.col("uses") >= settings.stock_uses))
     if frequent.isEmpty():
+        marked = item_windows.withColumn("stock", ~F.col("pairing"))
+    else:
+        marked = materialize(_with_stock_marks(item_windows, frequent, settings))
+    if marked.where("stock").isEmpty():
         return _join_windows(candidates, item_windows, "key")
-    marked = materialize(_with_stock_marks(item_windows, frequent, settings))
     telling = materialize(_join_windows(candidates, marked.where("NOT stock"), "key"))
     sought = _join_windows(materialize(telling.select("doc", "id").distinct()), marked.where("stock"), "id")
     return telling.unionByName(join_nulls_equal(sought, candidates.hint("merge"), ["doc", "key"]))
@@ -167,7 +184,8 @@ def find_leaks(
     Items with the same text come once, under their smallest id, and ``copies`` counts their ids.
     ``matched_tokens`` are the item's tokens that consistent occurrences hold, ``coverage`` is their
     share, and ``reparameterised`` tells that an occurrence has other values than the item. Case and
-    punctuation do not matter.
+    punctuation do not matter, except for the operators in a template that is mostly slots. An item with
+    neither words nor operators, such as a bare row of numbers, is found only where some of it is copied.
 
     Null and empty texts match nothing on either side, and texts of any length are read whole. Rows
     with one id, null or not, are one document, while each text of an item id is an item of its own.
@@ -185,6 +203,8 @@ def find_leaks(
         "id AS item",
         "tokens",
         "templated",
+        "slot_heavy",
+        "pairing",
         "at - place AS shift",
         f"{_PLACES_IN_WINDOW} AS covered",
         f"filter({bindings}, slot -> templated AND slot.kind <> {LITERAL}) AS bindings",
@@ -198,16 +218,27 @@ def find_leaks(
 
     # An occurrence is the windows that line up at one shift, so it is no longer than its item.
     lined_up = matches.groupBy("doc", "item", "tokens", "templated", "shift")
-    occurrences = lined_up.agg(union("covered"), union("bindings"))
+    marks = F.bool_and("slot_heavy").alias("slot_heavy"), F.bool_or("pairing").alias("pairing")
+    occurrences = lined_up.agg(union("covered"), union("bindings"), *marks)
     clashes = f"{conflicts('bindings', 'was')} + {conflicts(f'filter(bindings, slot -> slot.kind = {NAME})', 'now')}"
     consistent = occurrences.where(f"size(bindings) - ({clashes}) >= {settings.min_consistency} * size(bindings)")
 
-    changed = F.expr("bool_or(exists(bindings, slot -> slot.was <> slot.now))").alias("changed")
-    held = consistent.withColumn("place", F.explode("covered")).groupBy("doc", "item", "tokens", "place").agg(changed)
+    # Slot-heavy windows may line up by chance. Short of a whole item, they only fill in what firm occurrences lack.
+    spread = consistent.selectExpr(
+        "doc",
+        "item",
+        "tokens",
+        "NOT slot_heavy OR (pairing AND size(covered) = tokens) AS firm",
+        "exists(bindings, slot -> slot.was <> slot.now) AS changed",
+        "covered",
+    ).withColumn("place", F.explode("covered"))
+    firm = F.bool_or("firm").alias("firm")
+    changed = F.expr("coalesce(bool_or(changed) FILTER (WHERE firm), bool_and(changed)) AS changed")
+    held = spread.groupBy("doc", "item", "tokens", "place").agg(firm, changed)
     return (
         held.groupBy("doc", "item", "tokens")
-        .agg(F.count("*").alias("matched_tokens"), F.bool_or("changed").alias("reparameterised"))
-        .where(settings.is_leak(F.col("matched_tokens"), F.col("tokens")))
+        .agg(F.count("*").alias("matched_tokens"), F.bool_or("changed").alias("reparameterised"), firm)
+        .where(F.col("firm") & settings.is_leak(F.col("matched_tokens"), F.col("tokens")))
         .select(
             F.col("doc").alias(id_col),
             F.col("item.first").alias(item_col),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,30 @@ let of on she since so suppose that the their then there these they this to we w
 with you
 """.split()
 
-# A number with its separators, a unit's sign, or what merely separates words.
-_BREAK = r"(\d+(?:[.,]\d+)*|[%$€£¥])|[^\pL\pM\d%$€£¥]+"
+# Arithmetic operators, numbered by meaning. They are no tokens, but tell a sum from a mere row of numbers.
+OPERATORS = {"+": 1, "-": 2, "−": 2, "*": 3, "×": 3, "/": 4, "÷": 4, "^": 5, "=": 6, "<": 7, ">": 8}
+
+_SIGNS = "%$€£¥" + re.escape("".join(OPERATORS))
+
+# A negative number's minus, a number with its separators, a unit's sign or an operator, or what merely separates words.
+_BREAK = rf"\B[-−]\b|(\d+(?:[.,]\d+)*|[{_SIGNS}])|[^\pL\pM\d{_SIGNS}]+"
 
 
 def _is_in(words: pa.Array, known: list[str]) -> np.ndarray:
     return np.asarray(pc.is_in(words, pa.array(known, words.type)))
 
 
+def _split_off_operators(pieces: Tokens) -> tuple[Tokens, np.ndarray]:
+    """The pieces that are no operators, and the number of the first operator in each gap between them, or 0."""
+    known = pc.index_in(pieces.vocabulary, pa.array(list(OPERATORS), pieces.vocabulary.type)).fill_null(-1)
+    numbers = np.array([*OPERATORS.values(), 0], np.uint8)[known.to_numpy()][pieces.codes]
+    found, kept = np.flatnonzero(numbers), numbers == 0
+    following, first = np.unique(found - np.arange(len(found)), return_index=True)
+    ahead = np.zeros(len(numbers) - len(found) + 1, np.uint8)
+    ahead[following] = numbers[found[first]]
+    return replace(pieces, codes=pieces.codes[kept], owners=pieces.owners[kept]), ahead[1:-1]
+
+
 @dataclass(frozen=True)
 class Windows:
     """Some windows of one ``width``: their hashes, and where each starts among the tokens."""
@@ -61,7 +78,8 @@ class Templates:
     """The tokens of some texts, each with its ``kind``, its lower-cased ``value`` as a hash, and its place."""
 
     def __init__(self, texts: pa.Array):
-        tokens = Tokens.words(texts).rewritten(lambda words: pc.replace_substring_regex(words, _BREAK, r" \1 "))
+        pieces = Tokens.words(texts).rewritten(lambda words: pc.replace_substring_regex(words, _BREAK, r" \1 "))
+        tokens, operators = _split_off_operators(pieces)
         folded = pc.utf8_lower(tokens.vocabulary)
         has_digits = np.asarray(pc.ascii_is_decimal(pc.utf8_slice_codeunits(folded, 0, 1)))
         is_number = has_digits | _is_in(folded, NUMBER_WORDS)
@@ -73,20 +91,40 @@ class Templates:
         self.sizes = tokens.sizes()
         self.places = places(self.sizes)
         self._shapes = np.where(kinds == LITERAL, ~values, scramble(kinds.astype(np.uint64)))[tokens.codes]
+        self._literals = np.append(0, np.cumsum(self.kinds == LITERAL))
+        is_amount = (self.kinds == NUMBER) | (self.kinds == UNIT)
+        self._operators = operators * (is_amount[:-1] & is_amount[1:])
 
     def windows(self, widths: Collection[int]) -> Iterator[Windows]:
         """Every window of the given widths, read twice: word for word, and as a template.
 
-        The first reading finds copies whatever their case. A template says little unless most of its
-        tokens are words, so other template windows are left out.
+        The first reading finds copies whatever their case. A template that :meth:`is_slot_heavy` has few
+        words to tell it from others, so the operators between its amounts are part of its hash.
         """
-        literals = np.append(0, np.cumsum(self.kinds == LITERAL))
         for templated, tokens in ((False, self.values), (True, self._shapes)):
             keys = np.zeros(len(tokens) + 1, np.uint64)
             for width in range(1, min(max(widths, default=0), len(tokens)) + 1):
                 keys = extend(keys[:-1], tokens[width - 1 :])
                 if width in widths:
                     valid = self.owners[: len(keys)] == self.owners[width - 1 :]
-                    if templated:
-                        valid &= 2 * (literals[width:] - literals[:-width]) >= width
-                    yield Windows(templated, width, keys[valid], np.flatnonzero(valid))
+                    windows = Windows(templated, width, keys[valid], np.flatnonzero(valid))
+                    heavy = np.flatnonzero(self.is_slot_heavy(windows))
+                    for operators in self._operators_in(windows.where(heavy)).T:
+                        windows.keys[heavy] = extend(windows.keys[heavy], operators)
+                    yield windows
+
+    def is_slot_heavy(self, windows: Windows) -> np.ndarray:
+        """Whether each window is a template with more slots than words, which says little on its own."""
+        if not windows.templated:
+            return np.zeros(len(windows.starts), bool)
+        return 2 * self._literals_in(windows) < windows.width
+
+    def fixed_parts(self, windows: Windows) -> np.ndarray:
+        """How many words and operators each window has, which a variant leaves as they are."""
+        return self._literals_in(windows) + np.count_nonzero(self._operators_in(windows), axis=1)
+
+    def _literals_in(self, windows: Windows) -> np.ndarray:
+        return self._literals[windows.starts + windows.width] - self._literals[windows.starts]
+
+    def _operators_in(self, windows: Windows) -> np.ndarray:
+        return self._operators[windows.starts[:, None] + np.arange(windows.width - 1)]
