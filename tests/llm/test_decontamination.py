@@ -139,6 +139,34 @@ def test_a_variant_is_found_where_all_words_of_its_item_are_a_stock_phrase(spark
     assert leaks_of(spark, texts, items) == {(0, 0): (16, True)}
 
 
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    apples = "小明有{}个苹果，他给了小红{}个苹果，请问小明现在还剩下多少个苹果？"
+    items = [
+        "Who wrote Paradise Lost?",
+        "一列火车从甲地开往乙地，每小时行驶六十千米，请问三小时后它行驶了多少千米？",
+        apples.format(12, 5),
+        "コーヒーはどこで生まれましたか？",
+        "ข้อใดต่อไปนี้ถูกต้องเกี่ยวกับเมืองหลวงของประเทศไทย",
+        "ใช่หรือไม่",
+    ]
+    texts = [
+        f"{prose(1)} WHO wrote paradise lost {prose(2)}",
+        f"请看下题{items[1]}答案见后",
+        apples.format(30, 7),
+        f"では{items[3]}",
+        f"คำถาม{items[4]}ครับ",
+    ]
+    lookalikes = ["Who wrote Moby Dick?", "He wrote Paradise Lost.", "一列火车从甲地开往乙地", "ข้อใดต่อไปนี้ถูกต้อง", items[5]]
+    found = leaks_of(spark, [*texts, *lookalikes], items)
+    assert {pair: changed for pair, (_, changed) in found.items()} == {(key, key): key == 2 for key in range(5)}
+    assert [found[key, key][0] for key in (0, 1, 3)] == [4, len(items[1]) - 3, len(items[3]) - 1]
+
+
+def test_items_too_short_to_search_for_are_counted(spark, caplog):
+    find_leaks(documents(spark, [ITEM]), frame(spark, "benchmark", BENCHMARK))
+    assert "3 of 6 benchmark items are too short" in caplog.text
+
+
 def test_empty_tables(spark):
     assert drop_leaks(documents(spark, [ITEM]), frame(spark, "benchmark")).count() == 1
     assert find_leaks(documents(spark), frame(spark, "benchmark", BENCHMARK)).collect() == []

@@ -13,6 +13,7 @@ matched by its whole template.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ from wardlight.operators.joins import broadcast_if_small, fits_broadcast, join_d
 from wardlight.operators.skew import SALT, Salting
 from wardlight.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The filter is broadcast, so it stops growing at 32 MiB. A fuller one only passes more windows to the join.
 _MAX_FILTER_CELLS = 1 << 22
 _CELLS_PER_WINDOW = 2
@@ -42,13 +45,17 @@ _PLACES_IN_WINDOW = "sequence(place, place + size(values) - 1)"
 class LeakSettings:
     """What counts as a leak. Sizes are in words, numbers and signs of units.
 
+    In scripts without spaces each character is a token. Where those are letters, as in Thai, four of them
+    count as one towards ``min_item_tokens`` and ``min_tokens``, so that a few common words are no leak.
+
     Args:
         window: The tokens in a window. A shorter item is one window of its own length.
-        min_item_tokens: Shorter items are too common to search for.
+        min_item_tokens: Shorter items have too common a template, and are searched for only whole and word for word.
         min_tokens: A document leaks an item if it holds this many of the item's tokens,
         min_share: or else this share of them.
         min_consistency: The share of an occurrence's slot bindings that must be free of conflict.
         stock_uses: A window that the benchmark uses this often may be a stock phrase. It does not affect the result.
+        min_item_chars: A short item with fewer characters in its tokens is too common to search for, and is counted.
     """
 
     window: int = 8
@@ -57,17 +64,18 @@ class LeakSettings:
     min_share: float = 0.7
     min_consistency: float = 0.8
     stock_uses: int = 16
+    min_item_chars: int = 12
 
-    def is_leak(self, matched: Column, item_tokens: Column) -> Column:
+    def is_leak(self, matched: Column, item_tokens: Column, item_words: Column) -> Column:
         """Whether so many matched tokens of an item are a leak."""
-        return (matched >= self.min_tokens) | (matched / item_tokens >= self.min_share)
+        return (matched * item_words >= self.min_tokens * item_tokens) | (matched / item_tokens >= self.min_share)
 
 
 def _window_rows(texts: DataFrame, choose: Callable[[Templates], Iterator[Windows]]) -> DataFrame:
     """A row for each chosen window of a table of ``id`` and ``text``, with the kinds and values of its tokens."""
     layout = Layout(
         f"id {type_of(texts, 'id')}, key long, templated boolean, place long, tokens long, "
-        "slot_heavy boolean, fixed long, kinds array<tinyint>, values array<long>"
+        "words double, slot_heavy boolean, fixed long, kinds array<tinyint>, values array<long>"
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +91,7 @@ def _window_rows(texts: DataFrame, choose: Callable[[Templates], Iterator[Window
                         np.full(len(owners), windows.templated),
                         read.places[windows.starts],
                         read.sizes[owners],
+                        read.lengths[owners],
                         read.is_slot_heavy(windows),
                         read.fixed_parts(windows),
                         pa.ListArray.from_arrays(bounds, read.kinds[inside.ravel()]),
@@ -99,16 +108,28 @@ def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
     """
 
     def choose(read: Templates) -> Iterator[Windows]:
-        for windows in read.windows(range(min(settings.min_item_tokens, settings.window), settings.window + 1)):
-            yield windows.where(read.sizes[read.owners[windows.starts]].clip(max=settings.window) == windows.width)
+        is_long = read.lengths >= settings.min_item_tokens
+        is_searched = is_long | (read.chars >= settings.min_item_chars)
+        widths = np.where(is_long, read.sizes.clip(max=settings.window), read.sizes)
+        for windows in read.windows(set(widths[is_searched].tolist())):
+            wanted = (is_long if windows.templated else is_searched) & (widths == windows.width)
+            yield windows.where(wanted[read.owners[windows.starts]])
 
     texts = items.distinct().groupBy("text").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     texts = texts.select(F.struct("first", "copies", F.xxhash64("text").alias("hash")).alias("id"), "text")
-    windows = _window_rows(texts, choose).where(f"tokens >= {settings.min_item_tokens}")
+    windows = _window_rows(texts, choose)
     rank = F.row_number().over(Window.partitionBy("id", "templated").orderBy("slot_heavy", F.desc("fixed"), "place"))
     return windows.withColumn("pairing", ~F.col("slot_heavy") | ((rank == 1) & (F.col("fixed") > 0))).drop("fixed")
 
 
+def _report_unsearched(items: DataFrame, item_windows: DataFrame) -> None:
+    """Warn of the items that have no window."""
+    total = items.distinct().count()
+    searched = item_windows.where("place = 0 AND NOT templated").selectExpr("coalesce(sum(id.copies), 0)").first()[0]
+    if searched < total:
+        log.warning("%d of %d benchmark items are too short to search for", total - searched, total)
+
+
 def _with_stock_marks(item_windows: DataFrame, frequent: DataFrame, settings: LeakSettings) -> DataFrame:
     """Mark as ``stock`` each item's most used windows, as far as all of them together are too little for a leak.
 
@@ -118,9 +139,9 @@ def _with_stock_marks(item_windows: DataFrame, frequent: DataFrame, settings: Le
     uses = F.when(F.col("pairing"), F.col("uses")).otherwise(_COUNTLESS)
     counted = join_dimension(item_windows, frequent, "key").withColumn("uses", uses)
     spread = counted.where("uses IS NOT NULL").withColumn("place", F.expr(f"explode({_PLACES_IN_WINDOW})"))
-    by_token = spread.groupBy("id", "tokens", "place").agg(F.max("uses").alias("uses"))
+    by_token = spread.groupBy("id", "tokens", "words", "place").agg(F.max("uses").alias("uses"))
     ranked = by_token.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("uses"))))
-    decisive = ranked.where(settings.is_leak(F.col("rank"), F.col("tokens")))
+    decisive = ranked.where(settings.is_leak(F.col("rank"), F.col("tokens"), F.col("words")))
     bounds = materialize(decisive.groupBy("id").agg(F.max("uses").alias("bound")))
     is_stock = F.expr("NOT pairing OR coalesce(uses, 0) > coalesce(bound, 0)")
     return join_dimension(counted, bounds, "id").select(*item_windows.columns, is_stock.alias("stock"))
@@ -187,6 +208,7 @@ def find_leaks(
     punctuation do not matter, except for the operators in a template that is mostly slots. An item with
     neither words nor operators, such as a bare row of numbers, is found only where some of it is copied.
 
+    Items too short to search for, null and empty ones included, are counted in a logged warning.
     Null and empty texts match nothing on either side, and texts of any length are read whole. Rows
     with one id, null or not, are one document, while each text of an item id is an item of its own.
     Repeated rows change nothing. Other columns are ignored, and an empty table on either side gives no rows.
@@ -194,6 +216,7 @@ def find_leaks(
     items = benchmark.select(F.col(item_col).alias("id"), whole_text(text_col).alias("text"))
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     item_windows = materialize(_item_windows(items, settings))
+    _report_unsearched(items, item_windows)
     candidates = _candidate_windows(texts, item_windows)
     candidates = materialize(candidates.selectExpr("id AS doc", "key", "place AS at", "values AS found"))
 
@@ -202,6 +225,7 @@ def find_leaks(
         "doc",
         "id AS item",
         "tokens",
+        "words",
         "templated",
         "slot_heavy",
         "pairing",
@@ -217,7 +241,7 @@ def find_leaks(
         return f"size({slots}) - size(array_distinct({slots}.{side}))"
 
     # An occurrence is the windows that line up at one shift, so it is no longer than its item.
-    lined_up = matches.groupBy("doc", "item", "tokens", "templated", "shift")
+    lined_up = matches.groupBy("doc", "item", "tokens", "words", "templated", "shift")
     marks = F.bool_and("slot_heavy").alias("slot_heavy"), F.bool_or("pairing").alias("pairing")
     occurrences = lined_up.agg(union("covered"), union("bindings"), *marks)
     clashes = f"{conflicts('bindings', 'was')} + {conflicts(f'filter(bindings, slot -> slot.kind = {NAME})', 'now')}"
@@ -228,17 +252,18 @@ def find_leaks(
         "doc",
         "item",
         "tokens",
+        "words",
         "NOT slot_heavy OR (pairing AND size(covered) = tokens) AS firm",
         "exists(bindings, slot -> slot.was <> slot.now) AS changed",
         "covered",
     ).withColumn("place", F.explode("covered"))
     firm = F.bool_or("firm").alias("firm")
     changed = F.expr("coalesce(bool_or(changed) FILTER (WHERE firm), bool_and(changed)) AS changed")
-    held = spread.groupBy("doc", "item", "tokens", "place").agg(firm, changed)
+    held = spread.groupBy("doc", "item", "tokens", "words", "place").agg(firm, changed)
     return (
-        held.groupBy("doc", "item", "tokens")
+        held.groupBy("doc", "item", "tokens", "words")
         .agg(F.count("*").alias("matched_tokens"), F.bool_or("changed").alias("reparameterised"), firm)
-        .where(F.col("firm") & settings.is_leak(F.col("matched_tokens"), F.col("tokens")))
+        .where(F.col("firm") & settings.is_leak(F.col("matched_tokens"), F.col("tokens"), F.col("words")))
         .select(
             F.col("doc").alias(id_col),
             F.col("item.first").alias(item_col),

@@ -42,8 +42,14 @@ OPERATORS = {"+": 1, "-": 2, "−": 2, "*": 3, "×": 3, "/": 4, "÷": 4, "^": 5,
 
 _SIGNS = "%$€£¥" + re.escape("".join(OPERATORS))
 
-# A negative number's minus, a number with its separators, a unit's sign or an operator, or what merely separates words.
-_BREAK = rf"\B[-−]\b|(\d+(?:[.,]\d+)*|[{_SIGNS}])|[^\pL\pM\d{_SIGNS}]+"
+# Scripts without spaces, in which each character is a token. It stands for a syllable, or only for a letter.
+_SYLLABLES = r"\p{Han}\p{Hiragana}\p{Katakana}ー\p{Yi}"
+_LETTERS = r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tai_Tham}\p{New_Tai_Lue}\p{Javanese}\p{Balinese}"
+_LETTERS_PER_WORD = 4
+
+# Dropped: a negative number's minus, and what merely separates words. Kept apart: a number with its separators,
+# a unit's sign or an operator, and a character of a script without spaces with its marks.
+_BREAK = rf"\B[-−]\b|[^\pL\pM\d{_SIGNS}]+|(\d+(?:[.,]\d+)*|[{_SIGNS}]|[{_SYLLABLES}{_LETTERS}]\pM*)"
 
 
 def _is_in(words: pa.Array, known: list[str]) -> np.ndarray:
@@ -75,7 +81,11 @@ class Windows:
 
 
 class Templates:
-    """The tokens of some texts, each with its ``kind``, its lower-cased ``value`` as a hash, and its place."""
+    """The tokens of some texts, each with its ``kind``, its lower-cased ``value`` as a hash, and its place.
+
+    Texts have ``sizes`` in tokens, ``lengths`` in words, and ``chars`` in their tokens. A token counts as a
+    word, unless it is a single letter of a script without spaces.
+    """
 
     def __init__(self, texts: pa.Array):
         pieces = Tokens.words(texts).rewritten(lambda words: pc.replace_substring_regex(words, _BREAK, r" \1 "))
@@ -89,6 +99,9 @@ class Templates:
         values = hashes(folded)
         self.kinds, self.values, self.owners = kinds[tokens.codes], values[tokens.codes], tokens.owners
         self.sizes = tokens.sizes()
+        is_letter = np.asarray(pc.match_substring_regex(folded, f"^[{_LETTERS}]"))
+        self.lengths = tokens.total(np.where(is_letter, 1 / _LETTERS_PER_WORD, 1))
+        self.chars = tokens.total(pc.utf8_length(folded))
         self.places = places(self.sizes)
         self._shapes = np.where(kinds == LITERAL, ~values, scramble(kinds.astype(np.uint64)))[tokens.codes]
         self._literals = np.append(0, np.cumsum(self.kinds == LITERAL))
