@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -77,6 +78,29 @@ def test_loads_end_at_the_full_build_despite_stops_and_repeats(spark, store, odd
     assert sorted(row[1] for row in departments) == list(range(1, len(departments) + 1))
 
 
+def test_each_load_saves_its_counts_even_if_it_stopped_half_way(spark, store, odd_data):
+    raw, before, expected = inputs.raw_layer(spark, odd_data), dict.fromkeys(loads.MERGED_STAR, Counter()), {}
+    for part, table in enumerate((loads.DAILY_CENSUS, loads.ROW_COUNTS)):
+        rows = {dataset: df.where(f"pmod(hash(row_ord), 2) = {part}") for dataset, df in raw.items()}
+        load_id = f"part-{part}"
+        with failing_commit(table), pytest.raises(OSError, match="stopped"):
+            loads.merge_warehouse(store, **rows, load_id=load_id)
+        with pytest.raises(KeyError, match=load_id):
+            loads.warehouse_changes(store, load_id)
+        loads.merge_warehouse(store, **rows, load_id=load_id)
+        after = {name: Counter(rows_of(df)) for name, df in loads.merged_star(store).items()}
+        expected[load_id] = {
+            (name, old.total(), (after[name] - old).total(), (old - after[name]).total(), after[name].total())
+            for name, old in before.items()
+        }
+        before = after
+
+    for load_id, counts in expected.items():
+        changes = loads.warehouse_changes(store, load_id)
+        assert set(rows_of(changes)) == counts
+        assert {Path(file).parts[-3] for file in changes.inputFiles()} == {loads.ROW_CHANGES, loads.ROW_COUNTS}
+
+
 def test_other_input_is_not_taken_for_a_repeated_replay(spark, tmp_path, odd_data, empty_data):
     names = ("merge_fact_appointments", "upsert_dim_patient", "extend_dim_department", "restate_daily_census")
 

@@ -74,6 +74,22 @@ def test_after_many_appends_a_reader_opens_one_commit_and_a_repeat_is_still_igno
     assert reads.call_count == 1
 
 
+def test_every_compaction_leaves_one_folder(spark, tmp_path):
+    store, folders = TableStore(spark, str(tmp_path), max_folders=2), []
+    for load in range(5):
+        store.append("table", spark.range(load, load + 1, 1, 1), str(load))
+        folders.append(len(store.folders("table")))
+    assert folders == [1, 2, 1, 2, 1]
+    assert rows_of(store.load("table")) == [(load,) for load in range(5)]
+
+
+def test_unknown_fields_of_a_commit_are_ignored(spark, store):
+    store.save("table", spark.range(1))
+    (commit,) = Path(store.root, "table", "_commits").glob("*.json")
+    commit.with_name("00000002_.json").write_text(commit.read_text().replace("{", '{"compacted": 1, ', 1))
+    assert rows_of(store.load("table")) == [(0,)]
+
+
 def test_upserts_replace_by_key_before_and_after_they_are_folded_in(spark, tmp_path):
     store, rng, expected = TableStore(spark, str(tmp_path / "it's a store"), max_folders=2), random.Random(1), {}
     for load in range(6):

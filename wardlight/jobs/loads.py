@@ -21,7 +21,7 @@ from wardlight.exports import APPOINTMENTS, HAS_IDS, ROW_ORDER, Export, data_col
 from wardlight.functions.clinical import outpatient_label
 from wardlight.functions.dates import date_of_key, utc_day
 from wardlight.operators.dedup import digest, first_per_key, first_record_changes
-from wardlight.operators.frames import fan_out, stack, union_all
+from wardlight.operators.frames import fan_out, row_counts, stack
 from wardlight.operators.timeseries import running_total
 from wardlight.session import run_together
 from wardlight.sources.scratch import materialize, scratch_scope
@@ -33,10 +33,13 @@ PATIENTS, DATES, DEPARTMENTS, APPOINTMENT_FACTS, ADMISSION_FACTS, DISCHARGE_FACT
 CLEAN_APPOINTMENTS = "merged_clean_appointments"
 NO_SHOW_RATES = "merged_no_show_rates"
 BED_BOARD = "merged_bed_board"
+ROW_CHANGES = "merged_row_changes"
+ROW_COUNTS = "merged_row_counts"
 
 RECORD = "record"
 """A digest that identifies a record which has no short key."""
 
+_PATIENT_KEYS = ("patient_key",)
 _APPOINTMENT_KEYS = ("patient_key", "appointment_id")
 _BOOKKEEPING = (*warehouse.PATIENT_PRECEDENCE, "previous_beds", "action", "load_id")
 
@@ -100,11 +103,15 @@ def merge_appointment_facts(store: TableStore, appointments: DataFrame, load_id:
     _merge_first_records(store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS, [ROW_ORDER], load_id)
 
 
+def _patient_records(appointments: DataFrame, admissions: DataFrame) -> DataFrame:
+    typed = cleaning.type_appointments(appointments), cleaning.type_admissions(admissions)
+    return warehouse.deciding_patient_records(*typed)
+
+
 def merge_patients(store: TableStore, appointments: DataFrame, admissions: DataFrame, load_id: str) -> None:
     """Merge raw records into ``PATIENTS``; an inpatient entry gives way to an outpatient one."""
-    typed = cleaning.type_appointments(appointments), cleaning.type_admissions(admissions)
-    patients = warehouse.deciding_patient_records(*typed)
-    _merge_first_records(store, PATIENTS, patients, ["patient_key"], warehouse.PATIENT_PRECEDENCE, load_id)
+    patients = _patient_records(appointments, admissions)
+    _merge_first_records(store, PATIENTS, patients, _PATIENT_KEYS, warehouse.PATIENT_PRECEDENCE, load_id)
 
 
 def _add_departments(store: TableStore, clean_appointments: DataFrame, load_id: str) -> None:
@@ -267,13 +274,28 @@ def _new_dates(store: TableStore, appointment_facts: DataFrame, census: DataFram
     return warehouse.describe_days(keys.select(date_of_key(F.col("date_key")).alias("date")))
 
 
+def _row_changes(store: TableStore, name: str, written: DataFrame) -> DataFrame:
+    """How many rows a table of the star gains and loses by a write that has not yet displaced any."""
+    if name not in (PATIENTS, APPOINTMENT_FACTS, DAILY_CENSUS) or not store.exists(name):
+        return written.selectExpr("count(*) AS rows_added", "0L AS rows_removed")
+    displaced = store.load(name) if name == DAILY_CENSUS else store.matching(name, written)
+    written, displaced = (df.drop("previous", *_BOOKKEEPING) for df in (written, displaced))
+    signed = written.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
+    balance = signed.groupBy(*written.columns).agg(F.sum("sign").alias("gain"))
+    return balance.selectExpr(
+        "coalesce(sum(greatest(gain, 0)), 0) AS rows_added", "coalesce(sum(greatest(-gain, 0)), 0) AS rows_removed"
+    )
+
+
 def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: DataFrame, load_id: str) -> None:
     """Merge one load of both exports into all seven tables of ``MERGED_STAR``.
 
     The three dimensions are committed before any fact, so no reader meets a key that is not saved yet.
+    The rows that the load adds and removes are counted into ``ROW_CHANGES`` before any is displaced, so that
+    a repeat after a stop keeps the counts. ``ROW_COUNTS`` gets the sizes of the saved tables afterwards.
     """
     records = f"{DAILY_CENSUS}_records"
-    if not _is_due(store, records, MERGED_STAR.values(), load_id):
+    if not _is_due(store, records, [*MERGED_STAR.values(), ROW_CHANGES, ROW_COUNTS], load_id):
         return
 
     def changed_appointments() -> DataFrame:
@@ -282,23 +304,44 @@ def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: Data
         facts = warehouse.fact_appointments(clean, store.load(DEPARTMENTS), ROW_ORDER)
         return materialize(_changes(store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS))
 
+    def changed_patients() -> DataFrame:
+        incoming = _patient_records(appointments, admissions)
+        return materialize(_changes(store, PATIENTS, incoming, _PATIENT_KEYS, warehouse.PATIENT_PRECEDENCE))
+
     def new_stays_and_census() -> tuple[DataFrame, DataFrame]:
         stays = _new_stays(store, records, admissions)
         return stays, materialize(_restated_census(store, stays, load_id))
 
+    def save_counts(name: str, counts: DataFrame) -> None:
+        store.append(name, counts.withColumn("load_id", F.lit(load_id)), load_id)
+
     def side_by_side(*actions: Callable) -> Iterable:
         return run_together(store.spark, dict(enumerate(actions))).values()
 
     with scratch_scope(store.spark):
-        patients = partial(merge_patients, store, appointments, admissions, load_id)
-        facts, (stays, census), _ = side_by_side(changed_appointments, new_stays_and_census, patients)
-        store.append(DATES, _new_dates(store, facts, census), load_id)
+        facts, (stays, census), patients = side_by_side(changed_appointments, new_stays_and_census, changed_patients)
+        written = {
+            PATIENTS: patients,
+            DATES: materialize(_new_dates(store, facts, census)),
+            DEPARTMENTS: store.load(DEPARTMENTS).where(F.col("load_id") == load_id),
+            APPOINTMENT_FACTS: facts,
+            ADMISSION_FACTS: warehouse.fact_admissions(stays),
+            DISCHARGE_FACTS: warehouse.fact_discharges(stays),
+            DAILY_CENSUS: census,
+        }
+        changes = {name: _row_changes(store, stored, written[stored]) for name, stored in MERGED_STAR.items()}
+        save_counts(ROW_CHANGES, stack(changes, "table_name"))
+        side_by_side(
+            partial(_commit_changes, store, PATIENTS, patients, _PATIENT_KEYS, load_id),
+            partial(store.append, DATES, written[DATES], load_id),
+        )
         side_by_side(
             partial(_commit_changes, store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS, load_id),
-            partial(store.append, ADMISSION_FACTS, warehouse.fact_admissions(stays), load_id),
-            partial(store.append, DISCHARGE_FACTS, warehouse.fact_discharges(stays), load_id),
+            partial(store.append, ADMISSION_FACTS, written[ADMISSION_FACTS], load_id),
+            partial(store.append, DISCHARGE_FACTS, written[DISCHARGE_FACTS], load_id),
             partial(store.save, DAILY_CENSUS, census, load_id),
         )
+        save_counts(ROW_COUNTS, row_counts(merged_star(store), "table_name"))
         _remember_stays(store, records, stays, load_id)
 
 
@@ -310,18 +353,15 @@ def merged_star(store: TableStore) -> warehouse.Star:
 def warehouse_changes(store: TableStore, load_id: str) -> DataFrame:
     """Per table of the star: its rows before and after a load, and how many were added and removed.
 
-    A changed row counts as both. Only the rows that the load wrote or displaced are compared.
+    A changed row counts as both. These are the counts that :func:`merge_warehouse` saved with the load.
     """
-
-    def counts(name: str) -> DataFrame:
-        after, written, displaced = (df.drop(*_BOOKKEEPING) for df in store.change(name, load_id))
-        signed = written.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
-        balance = signed.groupBy(*written.columns).agg(F.sum("sign").alias("gain")).select("gain")
-        return union_all([balance, after.selectExpr("count(*) AS rows")]).selectExpr(
-            "max(rows) - coalesce(sum(gain), 0) AS rows_before",
-            "sum(greatest(gain, 0)) AS rows_added",
-            "sum(greatest(-gain, 0)) AS rows_removed",
-            "max(rows) AS rows_after",
-        )
-
-    return stack({name: counts(stored) for name, stored in MERGED_STAR.items()}, "table_name")
+    if not store.has_load(ROW_COUNTS, load_id):
+        raise KeyError(f"No row counts have been saved for load {load_id!r}")
+    changes, sizes = (store.load(name).where(F.col("load_id") == load_id) for name in (ROW_CHANGES, ROW_COUNTS))
+    return changes.join(sizes, "table_name").selectExpr(
+        "table_name",
+        "row_count - rows_added + rows_removed AS rows_before",
+        "rows_added",
+        "rows_removed",
+        "row_count AS rows_after",
+    )

@@ -17,10 +17,9 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +47,7 @@ def checked_name(name: str) -> str:
 class _Commit:
     """The state of a table after a write. It names all live ``folders``, that of the write last.
 
-    A table with ``keys`` lies in ``buckets`` by a digest of its ``lookup`` columns. The first
-    ``compacted`` folders each came from merging many small ones.
+    A table with ``keys`` lies in ``buckets`` by a digest of its ``lookup`` columns.
     """
 
     folders: Sequence[str]
@@ -59,15 +57,6 @@ class _Commit:
     lookup: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     buckets: int = 0
-    compacted: int = 0
-
-
-class Change(NamedTuple):
-    """What one load did: the table ``after`` it, the rows it has ``written``, and those that they ``displaced``."""
-
-    after: DataFrame
-    written: DataFrame
-    displaced: DataFrame
 
 
 @dataclass(frozen=True)
@@ -78,7 +67,7 @@ class TableStore:
         spark: The session that reads the tables.
         root: Folder that holds them.
         file_format: ``parquet`` or ``csv``, for new writes. Tables in either can be loaded.
-        max_folders: When loads have left a table with more live folders, its newest are merged into one.
+        max_folders: When loads have left a table with more live folders, it is rewritten into one.
     """
 
     spark: SparkSession
@@ -180,19 +169,9 @@ class TableStore:
         Args:
             within: A condition that all versions of the wanted rows meet, to narrow the scan.
         """
-        return self._matching(self._latest(name), wanted, within)
-
-    def change(self, name: str, load_id: str) -> Change:
-        """What a committed load did to a table, whatever has happened since."""
-        files = self._commit_files(name)
-        place = files.index(self._commit_files_by_load(name)[load_id])
-        commit = self._commit(name, files[place])
-        written = self._written(commit)
-        displaced = written.limit(0)
-        if place and (commit.keys or len(commit.folders) == 1):
-            before = self._commit(name, files[place - 1])
-            displaced = self._matching(before, written) if commit.keys else self._read(before)
-        return Change(self._read(commit), written, displaced)
+        commit = self._latest(name)
+        keys = wanted.select(digest(wanted, commit.lookup).alias(BUCKET_KEY))
+        return self._read(commit, lambda rows: rows.where(within).join(keys, BUCKET_KEY, "left_semi"))
 
     def names(self) -> list[str]:
         """The names of all saved tables."""
@@ -233,18 +212,15 @@ class TableStore:
     def _extend(self, name: str, load_id: str, added: _Commit) -> _Commit:
         """Publish a write beside the table's live folders."""
         if self.exists(name):
-            latest = self._latest(name)
-            added = replace(added, folders=[*latest.folders, *added.folders], compacted=latest.compacted)
+            added = replace(added, folders=[*self._latest(name).folders, *added.folders])
         published = self._publish(name, load_id, added)
         if published is added and len(added.folders) > self.max_folders:
             self._compact(name, added)
         return published
 
     def _compact(self, name: str, commit: _Commit) -> None:
-        """Merge the folders added since the last time. Older ones join in only once they are half of all."""
-        start = commit.compacted if 2 * commit.compacted <= self.max_folders else 0
-        rows = self._newest(replace(commit, folders=commit.folders[start:]))
-        merged = replace(commit, folders=[*commit.folders[:start], self._new_folder(name)], compacted=start + 1)
+        """Rewrite the table into one folder."""
+        rows, merged = self._newest(commit), replace(commit, folders=[self._new_folder(name)])
         if commit.keys:
             write_buckets(rows, self._absolute(merged)[-1], commit.buckets, commit.sort_by)
         else:
@@ -267,10 +243,6 @@ class TableStore:
     def _written(self, commit: _Commit) -> DataFrame:
         return self._read(replace(commit, folders=commit.folders[-1:]))
 
-    def _matching(self, commit: _Commit, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
-        keys = wanted.select(digest(wanted, commit.lookup).alias(BUCKET_KEY))
-        return self._read(commit, lambda rows: rows.where(within).join(keys, BUCKET_KEY, "left_semi"))
-
     def _paths(self, commit: _Commit) -> list[str]:
         return [f"{self.root}/{folder}" for folder in commit.folders]
 
@@ -288,7 +260,8 @@ class TableStore:
         return {load_id: file for load_id, file in labelled if load_id}
 
     def _commit(self, name: str, file: str) -> _Commit:
-        return _Commit(**json.loads(Location(self.spark, f"{self._commit_folder(name)}/{file}").read_text()))
+        saved = json.loads(Location(self.spark, f"{self._commit_folder(name)}/{file}").read_text())
+        return _Commit(**{field.name: saved[field.name] for field in fields(_Commit)})
 
     def _latest(self, name: str) -> _Commit:
         if not (files := self._commit_files(name)):
