@@ -22,8 +22,10 @@ from wardlight.functions.clinical import outpatient_label
 from wardlight.functions.dates import date_of_key, utc_day
 from wardlight.operators.dedup import digest, first_per_key, first_record_changes
 from wardlight.operators.frames import fan_out, row_counts, stack
+from wardlight.operators.joins import fits_broadcast
 from wardlight.operators.timeseries import running_total
 from wardlight.session import run_together
+from wardlight.sources.formats import DENSE_CODEC
 from wardlight.sources.scratch import materialize, scratch_scope
 from wardlight.sources.store import TableStore, checked_name
 
@@ -68,13 +70,16 @@ def _changes(
 ) -> DataFrame:
     if not store.exists(name):
         return first_record_changes(None, incoming, keys, order, recall)
-    incoming = materialize(incoming)
+    incoming = materialize(incoming, DENSE_CODEC)
     return first_record_changes(store.matching(name, incoming), incoming, keys, order, recall)
 
 
-def _commit_changes(store: TableStore, name: str, changes: DataFrame, keys: Sequence[str], load_id: str) -> None:
+def _commit_changes(
+    store: TableStore, name: str, changes: DataFrame, keys: Sequence[str], load_id: str, grouped: bool = True
+) -> None:
+    """Upsert first records. Picking them left them ``grouped`` by key, unless they were shuffled again since."""
     action = F.expr("if(previous IS NULL, 'inserted', 'replaced')")
-    store.upsert(name, _stamped(changes, action, load_id).drop("previous"), keys, load_id)
+    store.upsert(name, _stamped(changes, action, load_id).drop("previous"), keys, load_id, grouped=grouped)
 
 
 def _merge_first_records(
@@ -196,12 +201,13 @@ def _new_stays(store: TableStore, records: str, admissions: DataFrame) -> DataFr
     clean = cleaning.clean_admissions(admissions)
     month = F.expr("coalesce(year(d_o_a) * 100 + month(d_o_a), 0) AS month")
     identity = digest(clean, data_columns(clean)).alias(RECORD)
-    stays = materialize(clean.select(identity, month, "ward", *warehouse.SOURCE_COLUMNS["admissions"]))
+    stays = materialize(clean.select(identity, month, "ward", *warehouse.SOURCE_COLUMNS["admissions"]), DENSE_CODEC)
     if not store.exists(records):
         return stays
     # Months cannot outnumber the readable calendar.
     months = stays.select(F.collect_set("month")).first()[0]
-    return materialize(stays.join(store.matching(records, stays, F.col("month").isin(months)), RECORD, "left_anti"))
+    known = store.matching(records, stays, F.col("month").isin(months))
+    return materialize(stays.join(known, RECORD, "left_anti"), DENSE_CODEC)
 
 
 def _remember_stays(store: TableStore, records: str, stays: DataFrame, load_id: str) -> None:
@@ -274,12 +280,30 @@ def _new_dates(store: TableStore, appointment_facts: DataFrame, census: DataFram
     return warehouse.describe_days(keys.select(date_of_key(F.col("date_key")).alias("date")))
 
 
+def _compared_changes(
+    store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The changes to a table, with the whole of each displaced row but its keys as ``previous``.
+
+    ``incoming`` is read more than once and never copied, so pass rows that come from a saved table.
+    """
+    values = incoming.drop(*keys, *order).columns
+    if not store.exists(name):
+        return first_record_changes(None, incoming, keys, order, values)
+    return materialize(first_record_changes(store.matching(name, incoming), incoming, keys, order, values), DENSE_CODEC)
+
+
 def _row_changes(store: TableStore, name: str, written: DataFrame) -> DataFrame:
     """How many rows a table of the star gains and loses by a write that has not yet displaced any."""
     if name not in (PATIENTS, APPOINTMENT_FACTS, DAILY_CENSUS) or not store.exists(name):
         return written.selectExpr("count(*) AS rows_added", "0L AS rows_removed")
-    displaced = store.load(name) if name == DAILY_CENSUS else store.matching(name, written)
-    written, displaced = (df.drop("previous", *_BOOKKEEPING) for df in (written, displaced))
+    if name != DAILY_CENSUS:
+        # Keys are unique, so a row can equal no stored row but the one that it displaces.
+        values = written.select("previous.*").drop(*_BOOKKEEPING).columns
+        unchanged = " AND ".join(f"{value} <=> previous.{value}" for value in values)
+        changed = written.where(f"previous IS NULL OR NOT ({unchanged})")
+        return changed.selectExpr("count(*) AS rows_added", "count(previous) AS rows_removed")
+    written, displaced = (df.drop(*_BOOKKEEPING) for df in (written, store.load(name)))
     signed = written.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
     balance = signed.groupBy(*written.columns).agg(F.sum("sign").alias("gain"))
     return balance.selectExpr(
@@ -298,15 +322,20 @@ def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: Data
     if not _is_due(store, records, [*MERGED_STAR.values(), ROW_CHANGES, ROW_COUNTS], load_id):
         return
 
-    def changed_appointments() -> DataFrame:
-        clean = materialize(cleaning.clean_appointments(appointments).select(*warehouse.SOURCE_COLUMNS["appointments"]))
+    def changed_appointments() -> tuple[DataFrame, bool]:
+        clean = cleaning.clean_appointments(appointments).select(*warehouse.SOURCE_COLUMNS["appointments"])
+        clean = materialize(clean.drop("age", "gender"), DENSE_CODEC)
         _add_departments(store, clean, load_id)
-        facts = warehouse.fact_appointments(clean, store.load(DEPARTMENTS), ROW_ORDER)
-        return materialize(_changes(store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS))
+        departments = store.load(DEPARTMENTS)
+        facts = warehouse.fact_appointments(clean, departments, ROW_ORDER)
+        # A broadcast lookup is cheap to repeat and leaves the rows where cleaning put them; a shuffled one is neither.
+        grouped = fits_broadcast(departments)
+        facts = facts if grouped else materialize(facts, DENSE_CODEC)
+        return _compared_changes(store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS, [ROW_ORDER]), grouped
 
     def changed_patients() -> DataFrame:
-        incoming = _patient_records(appointments, admissions)
-        return materialize(_changes(store, PATIENTS, incoming, _PATIENT_KEYS, warehouse.PATIENT_PRECEDENCE))
+        incoming = materialize(_patient_records(appointments, admissions), DENSE_CODEC)
+        return _compared_changes(store, PATIENTS, incoming, _PATIENT_KEYS, warehouse.PATIENT_PRECEDENCE)
 
     def new_stays_and_census() -> tuple[DataFrame, DataFrame]:
         stays = _new_stays(store, records, admissions)
@@ -319,7 +348,9 @@ def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: Data
         return run_together(store.spark, dict(enumerate(actions))).values()
 
     with scratch_scope(store.spark):
-        facts, (stays, census), patients = side_by_side(changed_appointments, new_stays_and_census, changed_patients)
+        (facts, grouped), (stays, census), patients = side_by_side(
+            changed_appointments, new_stays_and_census, changed_patients
+        )
         written = {
             PATIENTS: patients,
             DATES: materialize(_new_dates(store, facts, census)),
@@ -336,7 +367,7 @@ def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: Data
             partial(store.append, DATES, written[DATES], load_id),
         )
         side_by_side(
-            partial(_commit_changes, store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS, load_id),
+            partial(_commit_changes, store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS, load_id, grouped),
             partial(store.append, ADMISSION_FACTS, written[ADMISSION_FACTS], load_id),
             partial(store.append, DISCHARGE_FACTS, written[DISCHARGE_FACTS], load_id),
             partial(store.save, DAILY_CENSUS, census, load_id),

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.sources.formats import DENSE_CODEC
+
 BUCKET_KEY = "_key"
 
 _PART = "part_of_table"
@@ -27,11 +29,15 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def write_buckets(df: DataFrame, path: str, buckets: int, sort_by: Sequence[str] = ()) -> None:
-    """Write ``df`` to a new folder, one file per bucket of ``BUCKET_KEY``. ``path`` must be absolute."""
+def write_buckets(df: DataFrame, path: str, buckets: int, sort_by: Sequence[str] = (), shuffle: bool = True) -> None:
+    """Write ``df`` to a new folder, one file per bucket of ``BUCKET_KEY``. ``path`` must be absolute.
+
+    Without ``shuffle``, each task writes a file of its own for every bucket of which it holds rows.
+    """
     table = f"wardlight_{uuid.uuid4().hex}"
-    writer = df.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY).sortBy(*sort_by, BUCKET_KEY)
-    writer.saveAsTable(table, format="parquet", path=path)
+    rows = df.repartition(buckets, BUCKET_KEY) if shuffle else df
+    writer = rows.write.bucketBy(buckets, BUCKET_KEY).sortBy(*sort_by, BUCKET_KEY)
+    writer.saveAsTable(table, format="parquet", path=path, compression=DENSE_CODEC)
     df.sparkSession.sql(f"DROP TABLE {table}")
 
 

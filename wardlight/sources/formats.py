@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 FORMATS = ("parquet", "csv")
 
+DENSE_CODEC = "zstd"
+"""For Parquet tables that consist mostly of ids in text form, which Snappy hardly shrinks."""
+
 # RFC 4180 quoting. Null is an empty field and the empty text is "". Left to its defaults for the
 # line separator and the second escape, the reader would alter CR and NUL inside quoted text.
 _CSV_DIALECT = {

@@ -39,12 +39,15 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/wardlight-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` now, once, and return it as a Parquet table in the shared folder.
 
     This cuts the lineage like ``checkpoint()``. Unlike a checkpoint, later passes read only the
     columns they need and the planner knows the table's true size. The files last until the
     enclosing :func:`scratch_scope` ends, or without one until the application does.
+
+    Args:
+        compression: The Parquet codec; the session's by default.
     """
     spark = df.sparkSession
     folder = _scope_folder.get()
@@ -52,7 +55,7 @@ def materialize(df: DataFrame) -> DataFrame:
         folder = fresh_path(spark, "scratch")
         Location(spark, folder).create_folder_until_exit()
     path = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

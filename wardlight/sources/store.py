@@ -47,7 +47,8 @@ def checked_name(name: str) -> str:
 class _Commit:
     """The state of a table after a write. It names all live ``folders``, that of the write last.
 
-    A table with ``keys`` lies in ``buckets`` by a digest of its ``lookup`` columns.
+    A table with ``keys`` lies in ``buckets`` by a struct of its ``lookup`` columns, in which nulls are equal.
+    One that was begun with a digest of those columns in place of the struct keeps that layout.
     """
 
     folders: Sequence[str]
@@ -58,6 +59,15 @@ class _Commit:
     sort_by: Sequence[str] = ()
     buckets: int = 0
 
+    @property
+    def packed(self) -> Sequence[str]:
+        """The columns that the files hold only as fields of ``BUCKET_KEY``."""
+        by_struct = self.keys and isinstance(StructType.fromJson(self.schema)[BUCKET_KEY].dataType, StructType)
+        return self.lookup if by_struct else ()
+
+    def bucket_key(self, rows: DataFrame) -> Column:
+        return F.struct(*self.lookup) if self.packed else digest(rows, self.lookup)
+
 
 @dataclass(frozen=True)
 class TableStore:
@@ -135,6 +145,7 @@ class TableStore:
         load_id: str,
         lookup: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        grouped: bool = False,
     ) -> None:
         """Insert rows or replace those with the same ``keys``, unless that load is already in.
 
@@ -144,17 +155,21 @@ class TableStore:
         Args:
             lookup: The keys by which :meth:`matching` finds rows; all of them by default.
             sort_by: Columns that order each file, so that a filter on them skips most of it.
+            grouped: Whether ``rows`` still lie as a shuffle on the lookup keys left them. The first load
+                then needs no other. If they do not, the table is the same, but in more files.
         """
         if self.has_load(name, load_id):
             return
         files, lookup = self._commit_files(name), lookup or keys
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = self._commit(name, files[-1]).buckets if files else partitions
+        latest = self._commit(name, files[-1]) if files else None
+        buckets = latest.buckets if latest else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         if not buckets:
             raise ValueError(f"Table {name!r} was not saved by key, so it cannot take an upsert")
-        rows = rows.withColumns({BUCKET_KEY: digest(rows, lookup), _VERSION: F.lit(len(files))})
+        key = latest.bucket_key(rows) if latest else F.struct(*lookup)
+        rows = rows.withColumns({BUCKET_KEY: key, _VERSION: F.lit(len(files))})
         commit = _Commit([self._new_folder(name)], "parquet", rows.schema.jsonValue(), keys, lookup, sort_by, buckets)
-        write_buckets(rows, *self._absolute(commit), buckets, sort_by)
+        shuffle = latest is not None or not grouped
+        write_buckets(rows.drop(*commit.packed), *self._absolute(commit), buckets, sort_by, shuffle)
         self._extend(name, load_id, commit)
 
     def load(self, name: str) -> DataFrame:
@@ -170,7 +185,7 @@ class TableStore:
             within: A condition that all versions of the wanted rows meet, to narrow the scan.
         """
         commit = self._latest(name)
-        keys = wanted.select(digest(wanted, commit.lookup).alias(BUCKET_KEY))
+        keys = wanted.select(commit.bucket_key(wanted).alias(BUCKET_KEY))
         return self._read(commit, lambda rows: rows.where(within).join(keys, BUCKET_KEY, "left_semi"))
 
     def names(self) -> list[str]:
@@ -222,7 +237,7 @@ class TableStore:
         """Rewrite the table into one folder."""
         rows, merged = self._newest(commit), replace(commit, folders=[self._new_folder(name)])
         if commit.keys:
-            write_buckets(rows, self._absolute(merged)[-1], commit.buckets, commit.sort_by)
+            write_buckets(rows.drop(*commit.packed), self._absolute(merged)[-1], commit.buckets, commit.sort_by)
         else:
             write_files(rows, self._paths(merged)[-1], commit.file_format)
         self._publish(name, "", merged)
@@ -234,11 +249,12 @@ class TableStore:
             return read_files(self.spark, self._paths(commit), commit.file_format, schema)
         rows = read_buckets(self.spark, self._absolute(commit), schema, commit.buckets)
         rows = narrow(rows) if narrow else rows
-        return first_per_key(rows, [BUCKET_KEY, *commit.keys], [F.desc(_VERSION)]) if commit.folders[1:] else rows
+        keys = [BUCKET_KEY, *(key for key in commit.keys if key not in commit.packed)]
+        return first_per_key(rows, keys, [F.desc(_VERSION)]) if commit.folders[1:] else rows
 
     def _read(self, commit: _Commit, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        rows = self._newest(commit, narrow)
-        return rows.drop(BUCKET_KEY, _VERSION) if commit.keys else rows
+        rows, unpacked = self._newest(commit, narrow), {name: F.col(BUCKET_KEY)[name] for name in commit.packed}
+        return rows.withColumns(unpacked).drop(BUCKET_KEY, _VERSION) if commit.keys else rows
 
     def _written(self, commit: _Commit) -> DataFrame:
         return self._read(replace(commit, folders=commit.folders[-1:]))
