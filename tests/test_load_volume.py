@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,8 +12,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, input_frame, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, failing_commit, frame, input_frame, rows_of, settings
 from tests.test_plans import plan_of
+from wardlight.analytics.warehouse import describe_days
 from wardlight.jobs import loads
 from wardlight.operators.dedup import digest
 from wardlight.sources.buckets import BUCKET_KEY, write_buckets
@@ -22,8 +25,8 @@ def data_files(store: TableStore, name: str) -> list[Path]:
     return [file for folder in store.folders(name) for file in Path(folder).glob("*.parquet")]
 
 
-def merge(store: TableStore, load_id: str, appointments: list[dict]) -> None:
-    raw = input_frame(store.spark, "appointments", appointments), input_frame(store.spark, "admissions", [])
+def merge(store: TableStore, load_id: str, appointments: Sequence[dict], admissions: Sequence[dict] = ()) -> None:
+    raw = input_frame(store.spark, "appointments", appointments), input_frame(store.spark, "admissions", admissions)
     loads.merge_warehouse(store, *raw, load_id)
 
 
@@ -49,6 +52,47 @@ def test_a_first_load_neither_copies_its_facts_nor_shuffles_them_again(spark, st
     assert [len(data_files(store, name)) for name in (loads.APPOINTMENT_FACTS, loads.PATIENTS)] == [buckets, buckets]
 
 
+def test_a_first_load_makes_no_pass_just_to_count_its_records_or_find_their_days(spark, store):
+    appointments = [{"patientid": "1", "appointmentid": "1", "neighbourhood": "N", "appointmentday": "2024-01-05"}]
+    with patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writers:
+        merge(store, "first", appointments, [{"mrd_no": "2", "d_o_a": "2024-01-01", "d_o_d": "2024-01-03"}])
+
+    def plans_that_write(column: str) -> list[str]:
+        return [plan_of(call.args[1]) for call in writers.call_args_list if column in call.args[1].columns]
+
+    assert ["Aggregate" in plan for plan in plans_that_write("rows_added")] == [False]
+    assert ["neighbourhood" in plan for plan in plans_that_write("weekday")] == [False, False]
+
+
+def test_rows_saved_without_a_load_id_do_not_count_as_added_by_the_first_load(spark, store):
+    store.save(loads.DATES, describe_days(frame(spark, date=[date(2024, 1, 1)])))
+    merge(store, "first", [{"scheduledday": "2024-01-01", "appointmentday": "2024-01-02"}])
+    assert ("dim_date", 1, 1, 0, 2) in rows_of(loads.warehouse_changes(store, "first"))
+
+
+def test_repeats_empty_records_and_empty_loads_are_counted_and_a_dropped_record_adds_no_day(spark, store):
+    booking = {"patientid": "1", "appointmentid": "1", "scheduledday": "2024-01-05T23:30:00-02:00"}
+    stay = {"mrd_no": "2", "d_o_a": "2024-01-01", "d_o_d": "2024-01-03"}
+    resent = {**booking, "row_ord": 9, "appointmentday": "2024-03-01", "neighbourhood": "N"}
+    with failing_commit(loads.ROW_CHANGES), pytest.raises(OSError, match="stopped"):
+        merge(store, "first", [booking, booking, {}], [stay, stay, {}])
+    merge(store, "first", [booking, booking, {}], [stay, stay, {}])
+    merge(store, "second", [resent], [stay, {}, {"d_o_a": "2024-01-03", "d_o_d": "2024-01-04"}])
+    merge(store, "empty", [])
+    assert rows_of(loads.warehouse_changes(store, "second")) == [
+        ("dim_date", 4, 1, 0, 5),
+        ("dim_department", 0, 1, 0, 1),
+        ("dim_patient", 2, 0, 0, 2),
+        ("fact_admissions", 2, 1, 0, 3),
+        ("fact_appointments", 2, 0, 0, 2),
+        ("fact_daily_census", 3, 2, 1, 4),
+        ("fact_discharges", 2, 1, 0, 3),
+    ]
+    assert set(rows_of(loads.warehouse_changes(store, "first"), "rows_before", "rows_removed")) == {(0, 0)}
+    assert set(rows_of(loads.warehouse_changes(store, "empty"), "rows_added", "rows_removed")) == {(0, 0)}
+    assert rows_of(store.load(loads.DATES), "date_key") == [(20240100 + day,) for day in (1, 2, 3, 4, 6)]
+
+
 def test_rows_that_are_wrongly_declared_grouped_are_still_found_and_replaced(spark, store):
     store.upsert("table", spark.range(0, 50, 1, 3).withColumn("load", F.lit(1)), ["id"], "first", grouped=True)
     store.upsert("table", spark.range(25).withColumn("load", F.lit(2)), ["id"], "second")

@@ -124,6 +124,17 @@ def patient_history(appointments: DataFrame) -> DataFrame:
     return versions.withColumnsRenamed({"patientid": "patient_key", "observations": "bookings"})
 
 
+def places_and_days(appointments: DataFrame) -> DataFrame:
+    """A summary from which :func:`dim_department` and :func:`dim_date` give the same as from all appointments.
+
+    One pass leaves a row per location with its first ``row_ord``, and a row per day with its first time.
+    """
+    days = {"booked_on": utc_day(F.col("scheduledday")), "held_on": utc_day(F.col("appointmentday"))}
+    groups = ["neighbourhood", *days]
+    firsts = [F.min(name).alias(name) for name in (ROW_ORDER, "scheduledday", "appointmentday")]
+    return appointments.withColumns(days).groupingSets([[name] for name in groups], *groups).agg(*firsts).drop(*days)
+
+
 def dim_date(appointments: DataFrame, admissions: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Every day on which something was booked, held, admitted or discharged.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardlight.analytics import cleaning, occupancy, warehouse
 from wardlight.exports import APPOINTMENTS, HAS_IDS, ROW_ORDER, Export, data_columns
 from wardlight.functions.clinical import outpatient_label
-from wardlight.functions.dates import date_of_key, utc_day
+from wardlight.functions.dates import date_key, date_of_key, utc_day
 from wardlight.operators.dedup import digest, first_per_key, first_record_changes
 from wardlight.operators.frames import fan_out, row_counts, stack
 from wardlight.operators.joins import fits_broadcast
@@ -271,9 +271,9 @@ def merge_bed_board(store: TableStore, admissions: DataFrame, load_id: str) -> N
     _merge_stays(store, name, admissions, load_id, update_board)
 
 
-def _new_dates(store: TableStore, appointment_facts: DataFrame, census: DataFrame) -> DataFrame:
-    """The days that ``DATES`` lacks. The census spans the days of all stays."""
-    keys = appointment_facts.selectExpr("explode(array(appointment_date_key, scheduled_date_key)) AS date_key")
+def _new_dates(store: TableStore, appointment_days: DataFrame, census: DataFrame) -> DataFrame:
+    """The days that ``DATES`` lacks. ``appointment_days`` holds only date keys; the census spans those of all stays."""
+    keys = appointment_days.selectExpr("explode(array(*)) AS date_key")
     keys = keys.union(census.select("date_key")).dropna().distinct()
     if store.exists(DATES):
         keys = keys.join(store.load(DATES), "date_key", "left_anti")
@@ -303,11 +303,9 @@ def _row_changes(store: TableStore, name: str, written: DataFrame) -> DataFrame:
         unchanged = " AND ".join(f"{value} <=> previous.{value}" for value in values)
         changed = written.where(f"previous IS NULL OR NOT ({unchanged})")
         return changed.selectExpr("count(*) AS rows_added", "count(previous) AS rows_removed")
-    written, displaced = (df.drop(*_BOOKKEEPING) for df in (written, store.load(name)))
-    signed = written.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
-    balance = signed.groupBy(*written.columns).agg(F.sum("sign").alias("gain"))
-    return balance.selectExpr(
-        "coalesce(sum(greatest(gain, 0)), 0) AS rows_added", "coalesce(sum(greatest(-gain, 0)), 0) AS rows_removed"
+    # A restated census keeps every stored day, and has already been compared with each.
+    return written.selectExpr(
+        "count_if(action != 'kept') AS rows_added", "count_if(action = 'replaced') AS rows_removed"
     )
 
 
@@ -317,21 +315,30 @@ def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: Data
     The three dimensions are committed before any fact, so no reader meets a key that is not saved yet.
     The rows that the load adds and removes are counted into ``ROW_CHANGES`` before any is displaced, so that
     a repeat after a stop keeps the counts. ``ROW_COUNTS`` gets the sizes of the saved tables afterwards.
+    A first load displaces nothing, so those sizes also tell what it added.
     """
     records = f"{DAILY_CENSUS}_records"
     if not _is_due(store, records, [*MERGED_STAR.values(), ROW_CHANGES, ROW_COUNTS], load_id):
         return
+    first_load = not any(store.has_other_writes(name, load_id) for name in MERGED_STAR.values())
 
-    def changed_appointments() -> tuple[DataFrame, bool]:
+    def changed_appointments() -> tuple[DataFrame, DataFrame, bool]:
         clean = cleaning.clean_appointments(appointments).select(*warehouse.SOURCE_COLUMNS["appointments"])
         clean = materialize(clean.drop("age", "gender"), DENSE_CODEC)
-        _add_departments(store, clean, load_id)
+        # Only a first load keeps every clean record, so only then can one pass find both its locations and its days.
+        places = materialize(warehouse.places_and_days(clean)) if first_load else clean
+        _add_departments(store, places, load_id)
         departments = store.load(DEPARTMENTS)
         facts = warehouse.fact_appointments(clean, departments, ROW_ORDER)
         # A broadcast lookup is cheap to repeat and leaves the rows where cleaning put them; a shuffled one is neither.
         grouped = fits_broadcast(departments)
         facts = facts if grouped else materialize(facts, DENSE_CODEC)
-        return _compared_changes(store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS, [ROW_ORDER]), grouped
+        facts = _compared_changes(store, APPOINTMENT_FACTS, facts, _APPOINTMENT_KEYS, [ROW_ORDER])
+        if first_load:
+            days = places.select(*[date_key(utc_day(F.col(time))) for time in ("appointmentday", "scheduledday")])
+        else:
+            days = facts.select("appointment_date_key", "scheduled_date_key")
+        return facts, days, grouped
 
     def changed_patients() -> DataFrame:
         incoming = materialize(_patient_records(appointments, admissions), DENSE_CODEC)
@@ -348,20 +355,21 @@ def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: Data
         return run_together(store.spark, dict(enumerate(actions))).values()
 
     with scratch_scope(store.spark):
-        (facts, grouped), (stays, census), patients = side_by_side(
+        (facts, days, grouped), (stays, census), patients = side_by_side(
             changed_appointments, new_stays_and_census, changed_patients
         )
         written = {
             PATIENTS: patients,
-            DATES: materialize(_new_dates(store, facts, census)),
+            DATES: materialize(_new_dates(store, days, census)),
             DEPARTMENTS: store.load(DEPARTMENTS).where(F.col("load_id") == load_id),
             APPOINTMENT_FACTS: facts,
             ADMISSION_FACTS: warehouse.fact_admissions(stays),
             DISCHARGE_FACTS: warehouse.fact_discharges(stays),
             DAILY_CENSUS: census,
         }
-        changes = {name: _row_changes(store, stored, written[stored]) for name, stored in MERGED_STAR.items()}
-        save_counts(ROW_CHANGES, stack(changes, "table_name"))
+        if not first_load:
+            changes = {name: _row_changes(store, stored, written[stored]) for name, stored in MERGED_STAR.items()}
+            save_counts(ROW_CHANGES, stack(changes, "table_name"))
         side_by_side(
             partial(_commit_changes, store, PATIENTS, patients, _PATIENT_KEYS, load_id),
             partial(store.append, DATES, written[DATES], load_id),
@@ -372,7 +380,11 @@ def merge_warehouse(store: TableStore, appointments: DataFrame, admissions: Data
             partial(store.append, DISCHARGE_FACTS, written[DISCHARGE_FACTS], load_id),
             partial(store.save, DAILY_CENSUS, census, load_id),
         )
-        save_counts(ROW_COUNTS, row_counts(merged_star(store), "table_name"))
+        sizes = row_counts(merged_star(store), "table_name")
+        if first_load:
+            sizes = materialize(sizes)
+            save_counts(ROW_CHANGES, sizes.selectExpr("table_name", "row_count AS rows_added", "0L AS rows_removed"))
+        save_counts(ROW_COUNTS, sizes)
         _remember_stays(store, records, stays, load_id)
 
 

@@ -104,6 +104,10 @@ class TableStore:
         """Whether a write labelled ``load_id`` has been committed to the table."""
         return checked_name(load_id) in self.load_ids(name)
 
+    def has_other_writes(self, name: str, load_id: str) -> bool:
+        """Whether anything but the write labelled ``load_id`` has been committed to the table."""
+        return len(self._commit_files(name)) > (1 if self.has_load(name, load_id) else 0)
+
     def save(self, name: str, df: DataFrame, load_id: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table by ``df`` and return it as read from storage."""
         commit = _Commit([self._write(name, df, partition_by)], self.file_format, df.schema.jsonValue())
