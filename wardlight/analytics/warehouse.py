patient_attribute_history: shuffle ordinary patients once

Symptom: 0.06 GB of appointments caused 802 MB of shuffle, written and read.
Evidence: Cleaning takes 131 MB; the rest was nine shuffles that cut every patient into days to protect against a hot one, although 2.87 million bookings still left 2.57 million daily summaries.
Fix: Ordinary patients are shuffled and sorted once, for ties and all windows; only patients measured as hot take the day-by-day path, which gives the same versions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 762 s, shuffle 8.39 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.40 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5221 -> 2846 s, shuffle 50.75 -> 16.67 GB, spill 0.00 -> 0.00 GB, read 13.76 -> 8.48 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 1083 -> 781 s, shuffle 7.65 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.52 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 587 -> 571 MB.

@@ -119,8 +119,7 @@ def patient_key_collisions(appointments: DataFrame, admissions: DataFrame) -> Da
 def patient_history(appointments: DataFrame) -> DataFrame:
     """Dated versions of each outpatient's attributes, from the first booking at each time."""
     booked = appointments.where("patientid IS NOT NULL AND scheduledday IS NOT NULL")
-    counted = first_per_key(booked, ["patientid", "scheduledday"], [ROW_ORDER])
-    versions = dated_versions(counted, "patientid", "scheduledday", VERSIONED_ATTRIBUTES)
+    versions = dated_versions(booked, "patientid", "scheduledday", VERSIONED_ATTRIBUTES, ties=[ROW_ORDER])
     return versions.withColumnsRenamed({"patientid": "patient_key", "observations": "bookings"})
 
 

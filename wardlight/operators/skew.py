@@ -14,6 +14,18 @@ _SAMPLE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 8
 
 
+def hot_keys(df: DataFrame, key: str) -> list:
+    """The values of a non-null ``key`` that are hot in the sense of :meth:`Salting.measure`.
+
+    A filter on these values can be pushed into a scan, unlike one on their hashes.
+    """
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    counts = df.select(key).sample(_SAMPLE_FRACTION, seed=0).rollup(key).count()
+    heaviest = dict(counts.orderBy(F.desc("count")).head(slices + 1))
+    rows_per_slice = max(10.0, heaviest.pop(None, 0) / slices)
+    return [value for value, rows in heaviest.items() if rows > rows_per_slice]
+
+
 @dataclass(frozen=True)
 class Salting:
     """Into how many slices each key is cut: one for ordinary keys, more for hot ones.

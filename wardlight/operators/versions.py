@@ -1,7 +1,8 @@
 """Turning timed observations of attributes into dated versions: a slowly changing dimension.
 
-One key may hold a large share of all rows, so no window spans a key's observations. Windows run within
-a key's day, and one summary row per day carries the state along the calendar.
+An ordinary key's observations are shuffled and sorted once, and all windows share that order. A hot key
+may hold a large share of all rows, so no window spans its observations. Its windows run within a day,
+and one summary row per day carries the state along the calendar. Both ways give the same versions.
 """
 
 from __future__ import annotations
@@ -12,9 +13,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import utc_day
+from wardlight.operators.dedup import first_per_key
+from wardlight.operators.skew import hot_keys
+from wardlight.sources.formats import DENSE_CODEC
 from wardlight.sources.scratch import materialize
 
 
+def _versions_by_key(observations: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The versions of keys whose observations are few enough for one task."""
+    in_order = Window.partitionBy(key).orderBy("valid_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled = observations.select(
+        key,
+        "valid_from",
+        F.struct(*[F.last(name, True).over(so_far).alias(name) for name in attributes]).alias("state"),
+        F.row_number().over(in_order).alias("place"),
+        F.count("*").over(whole_key).alias("total"),
+    )
+    changes = filled.withColumn("before", F.lag("state").over(in_order)).where("NOT state <=> before")
+    return changes.select(
+        key,
+        F.row_number().over(in_order).cast("long").alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        "state.*",
+        (F.coalesce(F.lead("place").over(in_order), F.col("total") + 1) - F.col("place")).alias("observations"),
+    )
+
+
 def _changes(observations: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The observations whose filled ``state`` differs from the one before, with their ``place`` among the ``total``."""
     days = Window.partitionBy(key).orderBy("day")
@@ -43,13 +70,9 @@ def _changes(observations: DataFrame, key: str, attributes: Sequence[str]) -> Da
     )
 
 
-def dated_versions(observations: DataFrame, key: str, time: str, attributes: Sequence[str]) -> DataFrame:
-    """One row per run of a key's observations with equal attributes; a null attribute keeps its earlier value.
-
-    ``key`` and ``time`` must be non-null, and unique together. Each run has its ``version`` from 1,
-    ``valid_from``, the exclusive ``valid_to`` (null for the last), the attributes and its ``observations``.
-    """
-    timed = observations.select(key, utc_day(F.col(time)).alias("day"), F.col(time).alias("valid_from"), *attributes)
+def _versions_by_day(observations: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The same versions for keys of any size, at the price of several shuffles."""
+    timed = observations.select(key, utc_day(F.col("valid_from")).alias("day"), "valid_from", *attributes)
     changes = materialize(_changes(materialize(timed), key, attributes))
     start, days = F.struct("valid_from", "place"), Window.partitionBy(key).orderBy("day")
     neighbours = (
@@ -72,3 +95,26 @@ def dated_versions(observations: DataFrame, key: str, time: str, attributes: Seq
             "coalesce(next.place, total + 1) - place AS observations",
         )
     )
+
+
+def dated_versions(
+    observations: DataFrame, key: str, time: str, attributes: Sequence[str], ties: Sequence[str] = ()
+) -> DataFrame:
+    """One row per run of a key's observations with equal attributes; a null attribute keeps its earlier value.
+
+    ``key`` and ``time`` must be non-null. Each run has its ``version`` from 1, ``valid_from``, the
+    exclusive ``valid_to`` (null for the last), the attributes and its ``observations``.
+
+    Args:
+        ties: Of a key's observations at one time, only the first by these columns counts. Without
+            any, ``key`` and ``time`` must be unique together.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, [key, "valid_from"], ties) if ties else rows
+
+    timed = materialize(observations.select(key, F.col(time).alias("valid_from"), *ties, *attributes), DENSE_CODEC)
+    is_hot = F.col(key).isin(hot_keys(timed, key))
+    # Dealt by key alone, the rows need no further shuffle once their ties are settled.
+    ordinary = _versions_by_key(counted(timed.where(~is_hot).repartition(key)), key, attributes)
+    return ordinary.unionByName(_versions_by_day(counted(timed.where(is_hot)), key, attributes))
