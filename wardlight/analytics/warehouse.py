@@ -137,14 +137,14 @@ def places_and_days(appointments: DataFrame) -> DataFrame:
 def dim_date(appointments: DataFrame, admissions: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Every day on which something was booked, held, admitted or discharged.
 
-    Pass the census fact to add the quiet days between stays, so that each of its rows joins.
+    Pass the census fact of these admissions to add the quiet days between stays, so that each of
+    its rows joins. It holds the days of all stays, so the admissions are then not read.
     """
     outpatient_days = F.array(utc_day(F.col("scheduledday")), utc_day(F.col("appointmentday")))
-    days = [
-        appointments.select(F.explode(outpatient_days).alias("date")),
-        admissions.selectExpr("explode(array(d_o_a, d_o_d)) AS date"),
-    ]
-    if census is not None:
+    days = [appointments.select(F.explode(outpatient_days).alias("date"))]
+    if census is None:
+        days.append(admissions.selectExpr("explode(array(d_o_a, d_o_d)) AS date"))
+    else:
         days.append(census.select(date_of_key(F.col("date_key")).alias("date")))
     return describe_days(union_all(days).dropna().distinct())
 
@@ -229,22 +229,22 @@ def fact_daily_census(admissions: DataFrame) -> DataFrame:
 
 def care_events(star: Star) -> DataFrame:
     """The three event facts as one wide table with their patient, date and department attributes."""
-    appointments = join_dimension(
-        star["fact_appointments"].selectExpr("patient_key", "appointment_date_key AS date_key", "department_id"),
-        star["dim_department"].select("department_id", "department_name"),
-        "department_id",
-    )
     events = {
-        "appointment": appointments.drop("department_id"),
+        "appointment": star["fact_appointments"].selectExpr(
+            "patient_key", "appointment_date_key AS date_key", "department_id"
+        ),
         "admission": star["fact_admissions"].selectExpr("patient_key", "admission_date_key AS date_key"),
         "discharge": star["fact_discharges"].selectExpr("patient_key", "discharge_date_key AS date_key"),
     }
     attributes = {name: f"patient_{name}" for name in ("source", "age", "gender")}
     patients = star["dim_patient"].select("patient_key", *attributes).withColumnsRenamed(attributes)
+    departments = star["dim_department"].select("department_id", "department_name")
     # The date dimension cannot outgrow the readable calendar.
     weekdays = F.broadcast(star["dim_date"].select("date_key", "weekday"))
+    # Patients come first: their join may read the events twice and shuffle them, which needs no department names.
+    with_patients = join_dimension(stack(events, "event"), patients, "patient_key")
     return (
-        join_dimension(stack(events, "event"), patients, "patient_key")
+        join_dimension(with_patients, departments, "department_id")
         .join(weekdays, "date_key", "left")
         .select("event", "patient_key", "date_key", "weekday", *attributes.values(), "department_name")
     )

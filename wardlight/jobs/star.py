@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -52,8 +52,8 @@ def derive_star(appointments: DataFrame, admissions: DataFrame) -> Star:
 def _assemble(appointments: DataFrame, admissions: DataFrame, keep: Callable[[str, DataFrame], DataFrame]) -> Star:
     """Pass each table through ``keep``, side by side.
 
-    Only two wait for another: appointments need the department ids, and the date dimension needs
-    the days of the census.
+    Departments and dates come from one summary of the appointments, and dates also from the days
+    of the census. Appointments wait for the department ids.
     """
     star = {}
 
@@ -61,22 +61,29 @@ def _assemble(appointments: DataFrame, admissions: DataFrame, keep: Callable[[st
         star[name] = keep(name, table)
         return star[name]
 
-    def departments_then_appointments() -> None:
-        departments = add("dim_department", warehouse.dim_department(appointments))
-        add("fact_appointments", warehouse.fact_appointments(appointments, departments))
+    def side_by_side(*actions: Callable) -> Iterable:
+        return run_together(appointments.sparkSession, dict(enumerate(actions))).values()
 
-    def census_then_dates() -> None:
-        census = add("fact_daily_census", warehouse.fact_daily_census(admissions))
-        add("dim_date", warehouse.dim_date(appointments, admissions, census))
+    def departments_then_appointments(places: DataFrame) -> None:
+        departments = add("dim_department", warehouse.dim_department(places))
+        add("fact_appointments", warehouse.fact_appointments(appointments, departments))
 
-    branches = (
-        departments_then_appointments,
-        census_then_dates,
+    def summaries_then_their_tables() -> None:
+        places, census = side_by_side(
+            partial(materialize, warehouse.places_and_days(appointments)),
+            partial(add, "fact_daily_census", warehouse.fact_daily_census(admissions)),
+        )
+        side_by_side(
+            partial(departments_then_appointments, places),
+            partial(add, "dim_date", warehouse.dim_date(places, admissions, census)),
+        )
+
+    side_by_side(
+        summaries_then_their_tables,
         partial(add, "dim_patient", warehouse.dim_patient(appointments, admissions)),
         partial(add, "fact_admissions", warehouse.fact_admissions(admissions)),
         partial(add, "fact_discharges", warehouse.fact_discharges(admissions)),
     )
-    run_together(appointments.sparkSession, dict(enumerate(branches)))
     return {name: star[name] for name in STAR_TABLES}
 
 
